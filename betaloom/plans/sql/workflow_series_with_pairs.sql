@@ -1,0 +1 @@
+SELECT index_name, snapshot_date, factor, beta, pairs FROM workflow_series
