@@ -75,14 +75,15 @@ class Location:
         """Replace the content of a small file in one step, so that a stop leaves either the old or the new."""
         draft = Location(self.spark, f"{self}.draft")
         draft.write_text(text)
-        draft.move_to(self)
+        draft.move_over(self)
 
     def move_to(self, target: Location) -> None:
-        """Rename, taking the place of a file that is already there."""
-        if not target.exists():
-            if not self._fs.rename(self._path, target._path):
-                raise OSError(f"Could not move {self} to {target}")
-            return
+        """Rename to a name that is free."""
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"Could not move {self} to {target}")
+
+    def move_over(self, target: Location) -> None:
+        """Rename a file, taking the place of any file that is already there."""
         hadoop = self.spark._jvm.org.apache.hadoop.fs
         options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from betaloom.errors import UnknownIndexError
 from betaloom.operators.ranking import first_rows
-from betaloom.runtime import small_frame
+from betaloom.runtime import own_stage, small_frame
 
 
 def _is_invalid() -> Column:
@@ -56,7 +56,7 @@ def select_indices(catalog: DataFrame, index_names: Sequence[str]) -> DataFrame:
 def with_flag(rows: DataFrame, flag: str, key: str, having: DataFrame) -> DataFrame:
     """Add a column that tells whether another DataFrame has a row with the same key."""
     marks = having.select(key).distinct().withColumn(flag, F.lit(True))
-    return rows.join(marks, key, "left").fillna({flag: False})
+    return rows.join(own_stage(marks), key, "left").fillna({flag: False})
 
 
 def delivery_status(catalog: DataFrame, holdings_files: DataFrame) -> DataFrame:

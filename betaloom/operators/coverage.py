@@ -19,6 +19,12 @@ def unmatched_holdings(holdings: DataFrame, panel: DataFrame) -> DataFrame:
     return unmatched.select("index_name", "snapshot_date", "symbol", "weight")
 
 
+def on_last_matched_date(holdings: DataFrame, panel: DataFrame) -> DataFrame:
+    """The holdings of each index on the last date of its series."""
+    last_dates = matched_holdings(holdings, panel).groupBy("index_name").agg(F.max("snapshot_date").alias("snapshot_date"))
+    return holdings.join(materialize(last_dates), ["index_name", "snapshot_date"], "left_semi")
+
+
 def key_copies(panel: DataFrame) -> DataFrame:
     """A stored table of how many ``copies`` the panel has of each date and symbol."""
     return materialize(panel.where("symbol IS NOT NULL").groupBy(*PAIR_KEY).agg(F.count("*").alias("copies")))

@@ -86,51 +86,56 @@ def share_history(unique_positions: DataFrame, calendar: DataFrame) -> DataFrame
 
 
 def turnover(holdings: DataFrame) -> DataFrame:
-    """Half the absolute change in shares since each index's previous date, and the symbols that came and went."""
-    share, leaving = F.col("share"), F.col("next_share").isNull()
-    changes = (
-        share_history(positions(holdings), materialize(weighted_calendar(holdings)))
-        .groupBy(*SERIES_KEY, "previous_date")
+    """Half the absolute change in shares since each index's previous date, and the symbols that came and went.
+
+    Each row counts towards its own date and, as the old share, towards the next. So one aggregation compares them.
+    """
+    both_dates = """stack(2, previous_date, snapshot_date, share, NULL, snapshot_date, next_date, NULL, share)
+        AS (earlier, later, new_share, old_share)"""
+    return (
+        holdings.join(materialize(weighted_calendar(holdings)), SERIES_KEY)
+        .withColumn("share", F.col("weight") / F.col("total_weight"))
+        .selectExpr(*MEMBER_KEY, both_dates)
+        .where("earlier IS NOT NULL AND later IS NOT NULL")
+        .groupBy(*MEMBER_KEY, "earlier", "later")
+        .agg(F.sum("new_share").alias("new_share"), F.sum("old_share").alias("old_share"))
+        .groupBy("index_name", F.col("later").alias("snapshot_date"), F.col("earlier").alias("previous_date"))
         .agg(
-            F.sum(F.abs(share - F.coalesce("previous_share", F.lit(0.0)))).alias("moved"),
-            F.count_if(F.col("previous_share").isNull()).alias("entered"),
-            F.sum(F.when(leaving, F.abs(share)).otherwise(0.0)).alias("leaving_share"),
-            F.count_if(leaving).alias("leaving"),
+            F.expr("sum(abs(coalesce(new_share, 0) - coalesce(old_share, 0))) / 2 AS turnover"),
+            F.expr("count_if(old_share IS NULL) AS entered"),
+            F.expr("count_if(new_share IS NULL) AS exited"),
         )
     )
-    dates = Window.partitionBy("index_name").orderBy("snapshot_date")
-    return changes.select(
-        *SERIES_KEY,
-        "previous_date",
-        ((F.col("moved") + F.lag("leaving_share").over(dates)) / 2).alias("turnover"),
-        "entered",
-        F.lag("leaving").over(dates).alias("exited"),
-    ).where("previous_date IS NOT NULL")
 
 
 def spells(holdings: DataFrame) -> DataFrame:
-    """The unbroken runs of its index's dates on which a symbol is a member, with the date on which each ended."""
+    """The unbroken runs of its index's dates on which a symbol is a member, with the date on which each ended.
+
+    A member's dates are gathered as a set of calendar entries, which is small however often its rows repeat.
+    """
     dates = Window.partitionBy("index_name").orderBy("snapshot_date")
-    calendar = (
+    calendar = materialize(
         holdings.select(*SERIES_KEY)
         .distinct()
         .withColumns({"entry": F.row_number().over(dates), "next_date": F.lead("snapshot_date").over(dates)})
     )
-    # Along a run, the calendar entry and the count of the member's own dates rise together.
-    run = F.col("entry") - F.row_number().over(Window.partitionBy(*MEMBER_KEY).orderBy("entry"))
+
+    def without_neighbor(step: int) -> Column:
+        return F.filter("entries", lambda entry, i: ~F.get("entries", i + step).eqNullSafe(entry + step))
+
+    runs = F.inline(F.arrays_zip(without_neighbor(-1), without_neighbor(1))).alias("first_entry", "last_entry")
+    starts = calendar.selectExpr("index_name", "entry AS first_entry", "snapshot_date AS first_date")
+    ends = calendar.selectExpr("index_name", "entry AS last_entry", "snapshot_date AS last_date", "next_date")
     return (
-        holdings.select(*SERIES_KEY, "symbol")
-        .distinct()
-        .join(materialize(calendar), SERIES_KEY)
-        .withColumn("run", run)
-        .groupBy(*MEMBER_KEY, "run")
-        .agg(
-            F.min("snapshot_date").alias("first_date"),
-            F.max("snapshot_date").alias("last_date"),
-            F.count("*").alias("dates"),
-            F.max_by("next_date", "entry").alias("exit_date"),
+        holdings.join(calendar, SERIES_KEY)
+        .groupBy(*MEMBER_KEY)
+        .agg(F.sort_array(F.collect_set("entry")).alias("entries"))
+        .select(*MEMBER_KEY, runs)
+        .join(starts, ["index_name", "first_entry"])
+        .join(ends, ["index_name", "last_entry"])
+        .selectExpr(
+            *MEMBER_KEY, "first_date", "last_date", "last_entry - first_entry + 1L AS dates", "next_date AS exit_date"
         )
-        .drop("run")
     )
 
 

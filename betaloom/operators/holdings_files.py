@@ -1,5 +1,7 @@
 """Cleaning of holdings files, whose headers and weight formats vary by sender."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,6 +123,19 @@ def holdings_rows(drop: FileDrop, checked_files: DataFrame) -> DataFrame:
     )
 
 
+class CleanedHoldings(NamedTuple):
+    """Stored tables of the checked files and of their usable lines."""
+
+    files: DataFrame
+    rows: DataFrame
+
+
+def clean_holdings(drop: FileDrop, catalog: DataFrame) -> CleanedHoldings:
+    """Check and clean the files of all catalogued indices."""
+    files = materialize(check_holdings_files(drop, offered_files(drop, catalog)))
+    return CleanedHoldings(files, materialize(holdings_rows(drop, files)))
+
+
 def dropped_lines(drop: FileDrop, checked_files: DataFrame) -> DataFrame:
     """The other lines of the loaded files, with the reason and their full text."""
     return (

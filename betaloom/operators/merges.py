@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from betaloom.operators.pairing import PAIR_KEY
 from betaloom.operators.ranking import first_rows
+from betaloom.runtime import own_stage
 
 
 def as_history(rows: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def replace_keys(stored: DataFrame, delivered: DataFrame, keys: Sequence[str], a
     """
     keys = list(keys)
     historic = stored.where("action != 'inserted'").select(*keys).distinct().withColumn("action", F.lit(action))
-    added = delivered.join(historic, keys, "left").fillna({"action": "inserted"})
+    added = delivered.join(own_stage(historic), keys, "left").fillna({"action": "inserted"})
     return stored.join(delivered.select(*keys), keys, "left_anti").unionByName(added).select(*stored.columns)
 
 

@@ -28,40 +28,43 @@ SKETCH_ACCURACY = 2000
 SCALE_COLUMNS = ["mean_beta", "std_beta", "min_beta", "max_beta"]
 
 
-def z_score(beta: Column, mean: Column, std: Column, is_constant: Column) -> Column:
-    """A factor that does not vary scores 0 on every row, also where its beta is missing."""
-    return F.when(is_constant | (std == 0), 0.0).otherwise((beta - mean) / std)
-
-
 def standardize(rows: DataFrame, scales: DataFrame, snapshot: str) -> DataFrame:
-    """Replace the vector ``betas`` by its z-scores, and add the number of ``snapshot_cells``.
+    """Replace the vector ``betas`` by its z-scores. A factor that does not vary scores 0, also where it is missing.
 
     ``scales`` has one row per snapshot, with its ``row_count`` and the vectors of ``SCALE_COLUMNS``. It should be a
     stored table, so that a task that is run again works with exactly the same means.
     """
+    spreads = F.transform(
+        "std_beta", lambda std, i: F.when(F.get("min_beta", i) == F.get("max_beta", i), 0.0).otherwise(std)
+    )
 
-    def score(mean: Column, i: Column) -> Column:
-        is_constant = F.get("min_beta", i) == F.get("max_beta", i)
-        return z_score(F.get("betas", i), mean, F.get("std_beta", i), is_constant)
+    def score(spread: Column, i: Column) -> Column:
+        return F.when(spread == 0, 0.0).otherwise((F.get("betas", i) - F.get("mean_beta", i)) / spread)
 
     return (
-        rows.join(scales.select(snapshot, "row_count", *SCALE_COLUMNS), snapshot)
-        .withColumn("betas", F.transform("mean_beta", score))
-        .select(*rows.columns, (F.col("row_count") * F.size("mean_beta")).alias("snapshot_cells"))
+        rows.join(scales.select(snapshot, "mean_beta", spreads.alias("spreads")), snapshot)
+        .withColumn("betas", F.transform("spreads", score))
+        .select(*rows.columns)
     )
 
 
-def rescale(scores: DataFrame, snapshot: str, row_id: str, block_cells: int = BLOCK_CELLS) -> DataFrame:
-    """Replace standardised ``betas`` by their exact percentiles within the snapshot, on the common scale."""
-    kept = scores.drop("snapshot_cells")
-    blocks = scores.withColumn("blocks", F.ceil(F.col("snapshot_cells") / block_cells)).select(
-        *kept.columns, "blocks", F.pmod(F.xxhash64(row_id), F.col("blocks")).alias("block")
+def normalize(
+    rows: DataFrame, scales: DataFrame, snapshot: str, row_id: str, block_cells: int = BLOCK_CELLS
+) -> DataFrame:
+    """Replace ``betas`` by the exact percentiles of their z-scores within the snapshot, on the common scale."""
+    scores = standardize(rows, scales, snapshot)
+    sizes = scales.select(snapshot, F.ceil(F.col("row_count") * F.size("mean_beta") / block_cells).alias("blocks"))
+    if sizes.where("blocks > 1").isEmpty():
+        return scores.groupBy(snapshot).applyInArrow(lambda block: _rescale_block(block, None), scores.schema)
+
+    blocks = scores.join(sizes, snapshot).select(
+        *scores.columns, "blocks", F.pmod(F.xxhash64(row_id), F.col("blocks")).alias("block")
     )
     percentiles = _rank_across_blocks(blocks.where("blocks > 1").select(snapshot, "block", "blocks", "betas"), snapshot)
     return (
         blocks.groupBy(snapshot, "block")
         .cogroup(percentiles.groupBy("snapshot", "block"))
-        .applyInArrow(_rescale_block, kept.schema)
+        .applyInArrow(lambda block, ranked: _rescale_block(block.drop_columns(["blocks", "block"]), ranked), scores.schema)
     )
 
 
@@ -134,14 +137,14 @@ def _rank_range(pieces: pa.Table) -> pa.Table:
     return pieces.select(["snapshot", "block", "range"]).append_column("percentiles", pa.array(returned))
 
 
-def _rescale_block(block: pa.Table, ranked: pa.Table) -> pa.Table:
-    rows = block.drop_columns(["blocks", "block"])
+def _rescale_block(rows: pa.Table, ranked: pa.Table | None) -> pa.Table:
+    """A block with no ranked pieces is a whole snapshot and ranks itself."""
     if not len(rows):
         return rows
     scores = to_matrix(rows["betas"])
     present = ~np.isnan(scores)
     _, ranks, repeats = np.unique(scores[present], return_inverse=True, return_counts=True)
-    if len(ranked):
+    if ranked:
         percentiles = np.frombuffer(b"".join(ranked.sort_by("range")["percentiles"].to_pylist()))
     else:
         percentiles = _exclusive_percentiles(repeats, 0, repeats.sum())

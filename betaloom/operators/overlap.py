@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from betaloom.operators.components import connected_components
-from betaloom.runtime import materialize
+from betaloom.runtime import materialize, own_stage
 
 MIN_SHARED = 5
 MIN_JACCARD = 0.5
@@ -64,7 +64,7 @@ def _baskets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.count("*").alias("size"), *(digest.alias(name) for name, digest in digests.items())
     )
     first_holders = signed.groupBy("size", *digests).agg(F.min("index_name").alias("basket"))
-    indices = materialize(signed.join(first_holders, ["size", *digests]).select("index_name", "basket", "size"))
+    indices = materialize(signed.join(own_stage(first_holders), ["size", *digests]).select("index_name", "basket", "size"))
     return indices, members.join(indices.where("index_name = basket"), "index_name").drop("index_name")
 
 

@@ -102,7 +102,7 @@ def newest_rows(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.min(precedence).alias("newest"), F.count("*").alias("observations"))
         .select(
             "symbol",
-            "newest.snapshot_date",
+            "snapshot_date" if "snapshot_date" in keys else "newest.snapshot_date",
             "newest.company_name",
             "observations",
             finite_elements(F.col("newest.betas")).alias("betas"),

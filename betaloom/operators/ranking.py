@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from betaloom.functions.numbers import TOLERANCE
+from betaloom.operators.vectors import explode_numbered
+from betaloom.runtime import own_stage
 
 # A tier and a factor number are packed into one sortable integer; no vector is as long as this.
 _TIER = 1 << 15
@@ -33,7 +35,7 @@ def top_rows(rows: DataFrame, group: Sequence[str], score: Column, tie_breaker:
         .agg(F.collect_set("score").alias("leaders"), (F.min("score") - TOLERANCE).alias("cutoff"))
     )
     contenders = (
-        scored.join(leaders, list(group))
+        scored.join(own_stage(leaders), list(group))
         .where(F.col("score") >= F.col("cutoff"))
         .select(*rows.columns, _clearly_higher(F.col("score")).alias("tier"))
     )
@@ -67,7 +69,7 @@ def with_most_volatile(statistics: DataFrame, count: int) -> DataFrame:
 def explode_ranked(rows: DataFrame, place: str, *vectors: str) -> DataFrame:
     """One row per entry of ``factors``, with its place from 1. Each named vector gives way to that factor's element."""
     others = [column for column in rows.columns if column not in (*vectors, "factors")]
-    return rows.select("*", F.posexplode("factors").alias("entry", "factor")).select(
+    return explode_numbered(rows, "factors", "entry", "factor").select(
         *others,
         (F.col("entry") + 1).alias(place),
         "factor",

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from betaloom.functions.csv_text import join_numbers, leading_text, unless_missing
 from betaloom.functions.numbers import out_of_range
 from betaloom.operators.audit import LEADING_COLUMNS
-from betaloom.operators.normalize import SCALE_COLUMNS, rescale, standardize
+from betaloom.operators.normalize import SCALE_COLUMNS, normalize, standardize
+from betaloom.operators.vectors import explode_numbered
 from betaloom.runtime import materialize
 from betaloom.sources.drop import NEW_TRANSFORMED, RAW, FileDrop
 
@@ -32,36 +33,35 @@ def with_scales(files: DataFrame, tallies: DataFrame) -> DataFrame:
     return materialize(files.drop(*SCALE_COLUMNS).join(scales, "file_id"))
 
 
-def standardized_lines(drop: FileDrop, scaled_files: DataFrame) -> DataFrame:
-    """Each line with its ``leading_text`` and the z-scores of its value columns as ``betas``."""
+def _numeric_lines(drop: FileDrop, files: DataFrame) -> DataFrame:
     values = F.slice("fields", LEADING_COLUMNS + 1, F.size("fields"))
-    lines = drop.records(scaled_files.select("file_id")).select(
+    return drop.records(files.select("file_id")).select(
         "file_id",
         "line_id",
         leading_text(F.col("line_text"), LEADING_COLUMNS).alias("leading_text"),
         F.transform(values, lambda field: unless_missing(field).try_cast("double")).alias("betas"),
     )
-    return standardize(lines, scaled_files, "file_id")
+
+
+def standardized_lines(drop: FileDrop, scaled_files: DataFrame) -> DataFrame:
+    """Each line with its ``leading_text`` and the z-scores of its value columns as ``betas``."""
+    return standardize(_numeric_lines(drop, scaled_files), scaled_files, "file_id")
 
 
 def normalized_lines(drop: FileDrop, scaled_files: DataFrame) -> DataFrame:
     """Each line with its ``leading_text`` and its value columns on the common scale as ``betas``."""
-    return rescale(standardized_lines(drop, scaled_files), "file_id", "line_id")
+    return normalize(_numeric_lines(drop, scaled_files), scaled_files, "file_id", "line_id")
 
 
 def line_cells(lines: DataFrame, files: DataFrame, value: str = "beta") -> DataFrame:
     """One row per line and element of ``betas``, named by its file and column."""
-    return (
-        lines.select("file_id", "line_id", "betas")
-        .join(files.select("file_id", "file_name", "header"), "file_id")
-        .selectExpr("*", f"posexplode(betas) AS (element, {value})")
-        .selectExpr(
-            "file_name",
-            "line_id",
-            f"element + {LEADING_COLUMNS + 1} AS position",
-            f"get(header, element + {LEADING_COLUMNS}) AS column_name",
-            value,
-        )
+    named = lines.select("file_id", "line_id", "betas").join(files.select("file_id", "file_name", "header"), "file_id")
+    return explode_numbered(named, "betas", "element", value).selectExpr(
+        "file_name",
+        "line_id",
+        f"element + {LEADING_COLUMNS + 1} AS position",
+        f"get(header, element + {LEADING_COLUMNS}) AS column_name",
+        value,
     )
 
 

@@ -10,7 +10,7 @@ from betaloom.operators.ranking import explode_ranked, first_rows, with_most_vol
 from betaloom.operators.series import SERIES_KEY
 from betaloom.operators.series_reports import explode_groups, mean_of_members
 from betaloom.operators.stocks import stock_extents, stock_statistics, with_strongest_factors
-from betaloom.runtime import materialize
+from betaloom.runtime import materialize, own_stage
 
 REPORT_FACTORS = 6
 COMPARED_FACTORS = 5
@@ -106,7 +106,7 @@ def comparison_requests(requests: DataFrame, panel: DataFrame) -> DataFrame:
     open_choice = panel.join(asked.where("factors IS NULL"), "symbol", "left_semi")
     volatile = with_most_volatile(stock_statistics(open_choice, "std_beta"), COMPARED_FACTORS)
     return (
-        asked.join(volatile.selectExpr("symbol", "factors AS volatile"), "symbol", "left")
+        asked.join(own_stage(volatile.selectExpr("symbol", "factors AS volatile")), "symbol", "left")
         .withColumn("factors", F.coalesce("factors", "volatile"))
         .select(
             "request_id",
@@ -155,7 +155,7 @@ def look_up(requests: DataFrame, panel: DataFrame) -> DataFrame:
     asked = ticker_requests(requests).select("request_id", "symbol")
     rows = panel.join(asked, "symbol", "left_semi")
     found = stock_extents(rows).join(with_strongest_factors(rows).select("symbol", "factors"), "symbol")
-    return asked.join(found, "symbol", "left").select(
+    return asked.join(own_stage(found), "symbol", "left").select(
         "request_id",
         "symbol",
         F.col("observations").isNotNull().alias("found"),
@@ -189,4 +189,4 @@ def suggestions(requests: DataFrame, panel: DataFrame, count: int = 10) -> DataF
 
     candidates = containing(symbols, searches).unionByName(containing(searches, symbols)).distinct()
     best = first_rows(candidates, ["searched"], ["symbol"], count)
-    return unknown.join(best, "searched").select("request_id", "place", "searched", "symbol")
+    return unknown.join(own_stage(best), "searched").select("request_id", "place", "searched", "symbol")

@@ -39,10 +39,14 @@ def series_strips(holdings: DataFrame, panel: DataFrame, factor_count: int = FAC
 
 
 def weighted_series(holdings: DataFrame, panel: DataFrame, factor_count: int = FACTOR_COUNT) -> DataFrame:
-    """The series with one row per index and date. The ``betas`` of a row are either all null or all present.
+    """The series with one row per index and date. The ``betas`` of a row are either all null or all present."""
+    return join_strips(series_strips(holdings, panel, factor_count), SERIES_KEY)
 
-    Rows are partitioned by index, which spares the reports on them a shuffle. However large an index is, it has only
-    one row per date here.
+
+def series_by_index(holdings: DataFrame, panel: DataFrame, factor_count: int = FACTOR_COUNT) -> DataFrame:
+    """The same series partitioned by index, which spares a report per index its shuffle.
+
+    However large an index is, it has only one row per date here.
     """
     return join_strips(series_strips(holdings, panel, factor_count).repartition("index_name"), SERIES_KEY)
 

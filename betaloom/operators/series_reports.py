@@ -14,7 +14,7 @@ from betaloom.factors import FACTOR_COUNT, FACTOR_GROUPS
 from betaloom.functions.numbers import TOLERANCE, correlation
 from betaloom.operators.ranking import explode_ranked, first_rows, with_most_volatile
 from betaloom.operators.series import SERIES_KEY
-from betaloom.operators.vectors import aggregate_strips, beta_statistics, explode_factors, join_strips
+from betaloom.operators.vectors import aggregate_strips, beta_statistics, explode_factors, explode_numbered, join_strips
 
 STATISTICS = ["observations", "mean_beta", "std_beta", "min_beta", "max_beta"]
 
@@ -78,7 +78,7 @@ def factor_correlations(series: DataFrame, chosen: DataFrame, count: int = 10) -
     per_column = {"covariance": "covar_samp(beta_a, get(betas, {i}))"}
     per_row = {"observations": "count(beta_a)", "std_a": "stddev_samp(beta_a)"}
     strips = aggregate_strips(
-        matrix_rows.selectExpr("*", "posexplode(betas) AS (entry, beta_a)").withColumn("factor_a", F.expr("factors[entry]")),
+        explode_numbered(matrix_rows, "betas", "entry", "beta_a").withColumn("factor_a", F.expr("factors[entry]")),
         ["index_name", "entry", "factor_a"],
         per_column,
         per_row,

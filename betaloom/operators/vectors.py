@@ -46,7 +46,10 @@ def pack_betas(wide: DataFrame, factors: Sequence[str] = STANDARD_FACTORS) -> Da
 def unpack_betas(rows: DataFrame, factors: Sequence[str] = STANDARD_FACTORS) -> DataFrame:
     """Replace the vector ``betas`` by one column per factor."""
     others = [column for column in rows.columns if column != "betas"]
-    return rows.selectExpr(*others, *(f"get(betas, {i}) AS f{factor}" for i, factor in enumerate(factors)))
+    # The lambda keeps this projection out of whole-stage code generation, where it would be one method too long for
+    # the JVM to compile. On its own it is split into small ones and runs about five times as fast.
+    elements = ["transform(array(get(betas, 0)), beta -> beta)[0]", *(f"get(betas, {i})" for i in range(1, len(factors)))]
+    return rows.selectExpr(*others, *(f"{element} AS f{factor}" for element, factor in zip(elements, factors)))
 
 
 def aggregate_strips(
@@ -93,11 +96,20 @@ def join_strips(strips: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def explode_numbered(rows: DataFrame, array: str, index: str, value: str) -> DataFrame:
+    """Repeat each row for the elements of an array column, with their ``index`` from 0 and their ``value``.
+
+    For a plain explode, Spark adds a filter on the size of the array and pushes it down. That copies the whole
+    expression which builds the array, and evaluates it again. The outer form gets no such filter.
+    """
+    return rows.selectExpr("*", f"posexplode_outer({array}) AS ({index}, {value})").where(f"{index} IS NOT NULL")
+
+
 def explode_factors(rows: DataFrame, *vectors: str) -> DataFrame:
     """One row per factor, from whole vectors or strips. Each named vector gives way to its element."""
     start = F.col("strip_start") if "strip_start" in rows.columns else F.lit(0)
     others = [column for column in rows.columns if column not in (*vectors, "strip_start")]
-    return rows.select("*", F.posexplode(vectors[0]).alias("element", "first_value")).select(
+    return explode_numbered(rows, vectors[0], "element", "first_value").select(
         *others,
         (start + F.col("element") + 1).alias("factor"),
         F.col("first_value").alias(vectors[0]),

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from betaloom.operators import holdings, holdings_files, overlap
-from betaloom.operators.catalog import resolve_catalog
+from betaloom.operators.catalog import delivery_status, resolve_catalog
 from betaloom.operators.file_reports import file_totals
 from betaloom.plans.stages import store_holdings
-from betaloom.runtime import materialize
+from betaloom.runtime import materialize, run_together
 from betaloom.sinks.warehouse import Warehouse
 from betaloom.sources.tables import InputTables
 
@@ -19,9 +19,14 @@ def _checked_files(tables: InputTables) -> DataFrame:
 
 def build_holdings_panel(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Clean the holdings files of every index, whatever their headers and weight formats, into one stored table."""
-    tables = InputTables(spark, data_dir)
-    catalog = resolve_catalog(tables.catalog_entries())
-    return store_holdings(tables.holdings_drop(), catalog, Warehouse(spark, output_root))
+    tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, output_root)
+    drop, catalog = tables.holdings_drop(), resolve_catalog(tables.catalog_entries())
+    rows, _ = run_together(
+        spark,
+        lambda: store_holdings(holdings_files.clean_holdings(drop, catalog), warehouse),
+        lambda: warehouse.save_reports(holdings_folders=delivery_status(catalog, drop.files)),
+    )
+    return rows
 
 
 def holdings_ingest_report(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

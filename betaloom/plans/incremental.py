@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from betaloom.operators import holdings_files, merges, panel
+from betaloom.operators import merges, panel
 from betaloom.operators.catalog import resolve_catalog
+from betaloom.operators.holdings_files import clean_holdings
 from betaloom.operators.pairing import PAIR_KEY
 from betaloom.operators.series import SERIES_KEY, weighted_series
 from betaloom.operators.vectors import beta_cells, pack_betas, unpack_betas
@@ -74,10 +75,8 @@ class History:
         return marked(pack_betas(self.series.read()))
 
     def _delivered_holdings(self) -> DataFrame:
-        drop = self.tables.holdings_drop()
-        offered = holdings_files.offered_files(drop, resolve_catalog(self.tables.catalog_entries()))
-        rows = holdings_files.holdings_rows(drop, materialize(holdings_files.check_holdings_files(drop, offered)))
-        return materialize(rows.drop("line_id").withColumnRenamed("landed_at", "loaded_at"))
+        cleaned = clean_holdings(self.tables.holdings_drop(), resolve_catalog(self.tables.catalog_entries()))
+        return cleaned.rows.drop("line_id").withColumnRenamed("landed_at", "loaded_at")
 
 
 def upsert_beta_panel(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from betaloom.factors import FACTOR_COUNT
 from betaloom.operators import requests, series_reports, series_trends
-from betaloom.operators.series import weighted_series
+from betaloom.operators.coverage import on_last_matched_date
+from betaloom.operators.series import series_by_index, weighted_series
 from betaloom.runtime import materialize
 from betaloom.sinks.warehouse import Warehouse
 from betaloom.sources.tables import InputTables
@@ -14,7 +15,7 @@ from betaloom.sources.tables import InputTables
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
-    return weighted_series(tables.holdings(), tables.panel())
+    return series_by_index(tables.holdings(), tables.panel())
 
 
 def index_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,13 +48,15 @@ def index_factor_evolution(
 
 def index_factor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each index's correlation matrix of its ten most volatile exposures."""
-    series = materialize(_series(spark, data_dir))
-    return series_reports.factor_correlations(series, materialize(series_reports.choose_factors(series)))
+    series = _series(spark, data_dir)
+    return series_reports.factor_correlations(series, series_reports.choose_factors(series))
 
 
 def latest_strong_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first ten factors to which each index is strongly exposed on its latest date."""
-    return series_reports.strong_exposures(_series(spark, data_dir))
+    tables = InputTables(spark, data_dir)
+    panel = tables.panel()
+    return series_reports.strong_exposures(series_by_index(on_last_matched_date(tables.holdings(), panel), panel))
 
 
 def index_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +80,8 @@ def requested_group_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every index's exposures with those of the broadest index."""
-    benchmark = materialize(series_trends.broadest_index(InputTables(spark, data_dir).holdings()))
-    return series_trends.active_exposures(materialize(_series(spark, data_dir)), benchmark)
+    benchmark = series_trends.broadest_index(InputTables(spark, data_dir).holdings())
+    return series_trends.active_exposures(_series(spark, data_dir), benchmark)
 
 
 def exposure_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

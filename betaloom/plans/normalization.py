@@ -50,10 +50,11 @@ def approx_normalize_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renormalize_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every stored week on the common scale again, as if it were one raw snapshot."""
-    rows = InputTables(spark, data_dir).numbered_panel().select("row_id", "symbol", "snapshot_date", "betas")
-    strips = beta_statistics(rows, ["snapshot_date"], normalize.SCALE_COLUMNS, {"row_count": "count(*)"})
-    scores = normalize.standardize(rows, materialize(join_strips(strips, ["snapshot_date"])), "snapshot_date")
-    return normalize.rescale(scores, "snapshot_date", "row_id").drop("row_id")
+    tables = InputTables(spark, data_dir)
+    rows = tables.spread_panel().select("row_id", "symbol", "snapshot_date", "betas")
+    strips = beta_statistics(tables.panel(), ["snapshot_date"], normalize.SCALE_COLUMNS, {"row_count": "count(*)"})
+    scales = materialize(join_strips(strips, ["snapshot_date"]))
+    return normalize.normalize(rows, scales, "snapshot_date", "row_id").drop("row_id")
 
 
 def percentile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +63,4 @@ def percentile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     drop = tables.snapshot_drop()
     delivered = panel.panel_rows(drop, materialize(panel.check_snapshot_files(drop)))
     lookups = beta_cells(materialize(delivered).select("line_id", "betas")).where("beta IS NOT NULL")
-    return exclusive_percentiles(lookups, beta_cells(tables.panel().select("betas")), "factor")
+    return exclusive_percentiles(lookups, beta_cells(tables.spread_panel().select("betas")), "factor")

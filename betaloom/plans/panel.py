@@ -37,7 +37,7 @@ def analyze_beta_panel(spark: SparkSession, data_dir: str, output_root: str | No
 
 def factor_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each factor of the stored panel by count, mean, spread, range and exact quartiles."""
-    return panel_reports.describe_factors(InputTables(spark, data_dir).panel())
+    return panel_reports.describe_factors(InputTables(spark, data_dir).spread_panel())
 
 
 def panel_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,12 @@ from betaloom.errors import VerificationError
 from betaloom.factors import STANDARD_FACTORS
 from betaloom.filesystem import Location
 from betaloom.functions.csv_text import join_numbers
-from betaloom.operators import audit, coverage, holdings_files, panel, raw_snapshots, series_reports
-from betaloom.operators.catalog import delivery_status
+from betaloom.operators import audit, coverage, panel, raw_snapshots, series_reports
 from betaloom.operators.file_reports import file_totals, rejected_files
 from betaloom.operators.holdings import largest_holdings, summarize_holdings
+from betaloom.operators.holdings_files import HOLDINGS_COLUMNS, CleanedHoldings
 from betaloom.operators.panel_reports import panel_size
-from betaloom.operators.series import weighted_series
+from betaloom.operators.series import series_by_index
 from betaloom.operators.vectors import name_factors, unpack_betas
 from betaloom.runtime import materialize, run_together
 from betaloom.sinks.csv_files import read_csv_lines, write_csv_files
@@ -93,13 +93,11 @@ def store_panel(drop: FileDrop, warehouse: Warehouse) -> DataFrame:
     return stored
 
 
-def store_holdings(drop: FileDrop, catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
+def store_holdings(cleaned: CleanedHoldings, warehouse: Warehouse) -> DataFrame:
     """Replace the stored holdings of each index that has usable files, and return these rows."""
-    files = materialize(holdings_files.check_holdings_files(drop, holdings_files.offered_files(drop, catalog)))
-    rows = materialize(holdings_files.holdings_rows(drop, files).select(*holdings_files.HOLDINGS_COLUMNS))
+    files, rows = cleaned.files, cleaned.rows.select(*HOLDINGS_COLUMNS)
     reports = partial(
         warehouse.save_reports,
-        indices_without_files=delivery_status(catalog, drop.files).where("NOT has_files"),
         rejected_holdings=rejected_files(files, "index_name"),
         holdings_totals=file_totals(files, "index_name"),
         holdings_summary=summarize_holdings(rows),
@@ -115,7 +113,7 @@ def store_series(
     """Replace the stored series of each index that has a matched holding, and return these rows."""
 
     def compute_and_store() -> DataFrame:
-        series = materialize(weighted_series(holdings, betas, len(factors)))
+        series = materialize(series_by_index(holdings, betas, len(factors)))
         reports = partial(
             warehouse.save_reports,
             series_statistics=name_factors(series_reports.summarize_series(series, len(factors)), factors),

@@ -55,15 +55,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of a DataFrame; for a stored table, the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def own_stage(aggregated: DataFrame) -> DataFrame:
+    """End a stage after an aggregate that is about to be joined back on its key.
+
+    Otherwise the aggregate runs inside the join's tasks, and adaptive execution can neither see that it is small enough
+    to broadcast nor split the partitions in which the other side has a hot key.
+    """
+    return aggregated.hint("rebalance")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share out a stored table before costly per-row work, if it is too small to give every core a split."""
+    """Share out a stored table before costly per-row work, if it has too few files and bytes to occupy every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * SPLIT_BYTES else rows
+    size = int(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
+    return rows.repartition(cores, *keys) if size < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores else rows
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:

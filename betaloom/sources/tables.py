@@ -59,10 +59,13 @@ class InputTables:
         """The stored betas, as one vector per row in which every missing beta is null."""
         return pack_betas(self.read("beta_history"))
 
-    def numbered_panel(self) -> DataFrame:
-        """The panel with a ``row_id`` that tells exact repeats apart and is the same whenever a task is run again."""
+    def spread_panel(self) -> DataFrame:
+        """The panel for work on every cell: shared out over all cores, with a ``row_id``.
+
+        The id tells exact repeats apart, and is the same whenever a task is run again.
+        """
         row_id = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        return pack_betas(self.read("beta_history").withColumn("row_id", row_id))
+        return spread(pack_betas(self.read("beta_history").withColumn("row_id", row_id)), "row_id")
 
     def holdings(self) -> DataFrame:
         return self.read("holdings_history")
