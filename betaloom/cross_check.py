@@ -5,19 +5,32 @@ relations in ``plans/sql/shared`` by the names of their files.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 _PACKAGE = files("betaloom")
+_JOB_FOLDERS = ("plans/sql", "streaming/sql")
 
 
+@cache
 def _statements(*folders: str) -> dict[str, str]:
     found = (file for folder in folders for file in (_PACKAGE / folder).iterdir() if file.name.endswith(".sql"))
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}
 
 
+def statement_names() -> list[str]:
+    """The jobs that have a statement."""
+    return sorted(_statements(*_JOB_FOLDERS))
+
+
 def duckdb_sql(name: str) -> str:
-    """The statement of a job, preceded by the shared relations that it needs."""
-    statement, shared = _statements("plans/sql", "streaming/sql")[name], _statements("plans/sql/shared")
+    """The complete statement of a job."""
+    return with_shared_relations(_statements(*_JOB_FOLDERS)[name])
+
+
+def with_shared_relations(statement: str) -> str:
+    """A statement preceded by the shared relations that it needs."""
+    shared = _statements("plans/sql/shared")
     needed: dict[str, str] = {}
 
     def gather(sql: str) -> None:

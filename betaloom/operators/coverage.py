@@ -46,6 +46,17 @@ def coverage(holdings: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
+def covered_weight(holdings: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per index and date, the sum of its absolute weights and the share of it that has betas."""
+    matched = F.sum(F.when(F.col("copies").isNotNull(), F.abs("weight")).otherwise(0.0))
+    return (
+        holdings.join(key_copies(panel), PAIR_KEY, "left")
+        .groupBy("index_name", "snapshot_date")
+        .agg(F.sum(F.abs("weight")).alias("gross_weight"), matched.alias("matched_weight"))
+        .withColumn("matched_share", F.try_divide("matched_weight", "gross_weight"))
+    )
+
+
 def most_missed_symbols(holdings: DataFrame, panel: DataFrame, count: int = 10) -> DataFrame:
     """Each index's symbols with the most rows that lack betas."""
     missed = (

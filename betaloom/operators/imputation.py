@@ -55,13 +55,12 @@ def estimate_missing(unique_panel: DataFrame) -> DataFrame:
     """The ``estimate`` and the ``baseline`` of each null cell of a panel with one row per symbol and date."""
     means, scatter = mean_and_scatter(unique_panel)
     precision = np.linalg.inv(scatter + np.eye(FACTOR_COUNT) * (SHRINKAGE * np.trace(scatter) / FACTOR_COUNT + 1))
-    regression = np.eye(FACTOR_COUNT) - precision / np.diag(precision)
 
     block = F.pmod(F.xxhash64("symbol"), F.lit(math.ceil(unique_panel.count() / BLOCK_ROWS) or 1))
     blocks = unique_panel.select("symbol", "snapshot_date", "betas", block.alias("block")).groupBy("block")
 
     def normal_equations(rows: pa.Table) -> pa.Table:
-        evidence = _gather(_in_order(rows), means, regression)
+        evidence = _gather(_in_order(rows), means, precision)
         terms = np.column_stack([evidence.pulls, np.clip(evidence.betas - evidence.baseline, -MAX_PULL, MAX_PULL)])
         cases = (terms[(evidence.situation == case) & ~np.isnan(evidence.betas)] for case in range(_SITUATIONS))
         sums = np.array([known.T @ known for known in cases]).ravel()
@@ -75,7 +74,7 @@ def estimate_missing(unique_panel: DataFrame) -> DataFrame:
 
     def estimates(rows: pa.Table) -> pa.Table:
         rows = _in_order(rows)
-        evidence = _gather(rows, means, regression)
+        evidence = _gather(rows, means, precision)
         gaps = np.flatnonzero(np.isnan(evidence.betas))
         moves = np.einsum("ij,ij->i", evidence.pulls[gaps], weights[evidence.situation[gaps]])
         return pa.table(
@@ -104,7 +103,7 @@ def _in_order(rows: pa.Table) -> pa.Table:
     return rows.sort_by([("symbol", "ascending"), ("snapshot_date", "ascending")])
 
 
-def _gather(rows: pa.Table, means: np.ndarray, regression: np.ndarray) -> _Evidence:
+def _gather(rows: pa.Table, means: np.ndarray, precision: np.ndarray) -> _Evidence:
     betas = to_matrix(rows["betas"])
     known, values = ~np.isnan(betas), np.nan_to_num(betas)
     stock = rows["symbol"].combine_chunks().dictionary_encode().indices.to_numpy()
@@ -115,12 +114,23 @@ def _gather(rows: pa.Table, means: np.ndarray, regression: np.ndarray) -> _Evide
     baseline = np.where(other_count > 0, other_sum / np.maximum(other_count, 1), means)
 
     before, after = _last_known(betas, stock), _last_known(betas[::-1], stock[::-1])[::-1]
-    across = means + (known * (values - means)) @ regression
+    across = means + _from_other_factors(known * (values - means), precision)
     pulls = np.column_stack([(hint - baseline).ravel() for hint in (before, after, across, means)])
     situation = 2 * np.isnan(before) + np.isnan(after)
     return _Evidence(betas.ravel(), baseline.ravel(), np.nan_to_num(pulls.clip(-MAX_PULL, MAX_PULL)), situation.ravel())
 
 
+def _from_other_factors(deviations: np.ndarray, precision: np.ndarray) -> np.ndarray:
+    """Each deviation as predicted from the others of its row, by a regression that is fitted without that row.
+
+    Were the row left in, known cells would seem easier to predict than missing ones are, and the hint would be trusted
+    too much. The Sherman-Morrison formula takes it out of the precision matrix.
+    """
+    solved = deviations @ precision
+    leverage = np.einsum("ij,ij->i", solved, deviations)[:, None]
+    return deviations - solved / (np.diag(precision) * (1 - leverage) + solved**2)
+
+
 def _last_known(betas: np.ndarray, stock: np.ndarray) -> np.ndarray:
     """For each cell, the nearest known beta in an earlier row of the same stock; NaN if there is none."""
     source = np.full(betas.shape, -1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from betaloom.operators.pairing import PAIR_KEY
+from betaloom.operators.panel import newest_rows
 from betaloom.operators.ranking import first_rows
 from betaloom.runtime import own_stage
 
@@ -31,3 +32,27 @@ def latest_delivered(panel_rows: DataFrame) -> DataFrame:
     """Of the delivered rows of each symbol and date, the last line of the file that landed last."""
     winners = first_rows(panel_rows.where("symbol IS NOT NULL"), PAIR_KEY, [F.desc("landed_at"), F.desc("line_id")], 1)
     return winners.selectExpr("symbol", "company_name", "snapshot_date", "landed_at AS loaded_at", "betas")
+
+
+def restatements(delivered: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per delivered date, how many stocks are new, and how far the others differ from their newest stored betas."""
+    stored = newest_rows(panel.join(delivered, PAIR_KEY, "left_semi"), PAIR_KEY).selectExpr(*PAIR_KEY, "betas AS stored")
+    is_stored = F.col("stored").isNotNull()
+    differing = F.zip_with("betas", "stored", lambda new, old: ~new.eqNullSafe(old))
+    changes = F.zip_with("betas", "stored", lambda new, old: F.abs(new.cast("double") - old))
+    return (
+        delivered.join(stored, PAIR_KEY, "left")
+        .select(
+            "snapshot_date",
+            F.when(is_stored, F.size(F.array_remove(differing, False))).alias("changed"),
+            F.array_max(changes).alias("change"),
+        )
+        .groupBy("snapshot_date")
+        .agg(
+            F.expr("count_if(changed IS NULL) AS new_symbols"),
+            F.expr("count_if(changed = 0) AS unchanged_symbols"),
+            F.expr("count_if(changed > 0) AS restated_symbols"),
+            F.expr("coalesce(sum(changed), 0) AS changed_cells"),
+            F.max("change").alias("largest_change"),
+        )
+    )

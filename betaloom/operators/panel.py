@@ -12,6 +12,7 @@ from betaloom.functions.file_names import date_in_name
 from betaloom.functions.numbers import finite_elements
 from betaloom.operators.audit import check_readable
 from betaloom.operators.vectors import factor_names
+from betaloom.runtime import materialize
 from betaloom.sources.drop import NEW_TRANSFORMED, TRANSFORMED, FileDrop
 
 PANEL_FOLDERS = (TRANSFORMED, NEW_TRANSFORMED)
@@ -81,6 +82,11 @@ def panel_rows(drop: FileDrop, checked_files: DataFrame, factors: Sequence[str]
     )
 
 
+def delivered_rows(drop: FileDrop) -> DataFrame:
+    """A stored table of the panel rows of all acceptable files."""
+    return materialize(panel_rows(drop, materialize(check_snapshot_files(drop))))
+
+
 def newest_rows(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest row of each key and the number of its ``observations``; rows without a symbol are left out.
 

@@ -53,7 +53,7 @@ def series_by_index(holdings: DataFrame, panel: DataFrame, factor_count: int = F
 
 def defined_dates(series: DataFrame) -> DataFrame:
     """The rows of a series whose weights did not cancel out."""
-    return series.where(F.get("betas", 0).isNotNull())
+    return series.where(F.array_max("betas").isNotNull())
 
 
 def undiluted_series(holdings: DataFrame, panel: DataFrame) -> DataFrame:

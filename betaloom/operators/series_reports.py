@@ -106,23 +106,27 @@ def strong_exposures(series: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def dashboard_panels(series: DataFrame, chosen: DataFrame) -> dict[str, DataFrame]:
+    """The series of five chosen factors, the volatility of all, the strong exposures, and the correlations of eight."""
+    return {
+        "series": factor_histories(series, chosen.withColumn("factors", F.slice("factors", 1, 5))),
+        "volatility": volatility_ranks(chosen),
+        "latest": strong_exposures(series),
+        "correlation": factor_correlations(series, chosen, 8),
+    }
+
+
 def dashboard(series: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Four panels per index: five series, the volatility of the ten chosen factors, strong exposures, correlations."""
-    leading = chosen.withColumn("factors", F.slice("factors", 1, 5))
-    correlations = factor_correlations(series, chosen, 8).withColumnRenamed("factor_a", "factor")
-    panels = [
-        ("series", factor_histories(series, leading), "snapshot_date", "beta"),
-        ("volatility", volatility_ranks(chosen), "volatility_rank", "volatility"),
-        ("latest", strong_exposures(series), "snapshot_date", "beta"),
-        ("correlation", correlations, "factor_b", "correlation"),
-    ]
-    return reduce(
-        DataFrame.union,
-        (
-            rows.selectExpr("index_name", f"'{name}' AS panel", "factor", f"string({item}) AS item", f"{amount} AS amount")
-            for name, rows, item, amount in panels
-        ),
-    )
+    """All panels as one table, in which a ``factor`` and an ``item`` name each ``amount``."""
+    cells = {
+        "series": ("factor", "string(snapshot_date)", "beta"),
+        "volatility": ("factor", "string(volatility_rank)", "volatility"),
+        "latest": ("factor", "string(snapshot_date)", "beta"),
+        "correlation": ("factor_a", "string(factor_b)", "correlation"),
+    }
+    panels = dashboard_panels(series, chosen)
+    stacked = reduce(DataFrame.union, (panels[name].selectExpr("index_name", f"'{name}'", *cells[name]) for name in cells))
+    return stacked.toDF("index_name", "panel", "factor", "item", "amount")
 
 
 def explode_groups() -> Column:

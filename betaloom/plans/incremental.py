@@ -31,10 +31,9 @@ class History:
 
     def merge_snapshots(self) -> list[date]:
         """Upsert the delivered betas by date and symbol, quarantine those without one, and return their dates."""
-        drop = self.tables.snapshot_drop()
         delivered, _ = run_together(
             self.tables.spark,
-            lambda: materialize(panel.panel_rows(drop, materialize(panel.check_snapshot_files(drop)))),
+            lambda: panel.delivered_rows(self.tables.snapshot_drop()),
             lambda: self.betas.prepare(lambda: merges.as_history(self.tables.read("beta_history"))),
         )
         self.warehouse.table("beta_quarantine").replace(delivered.where("symbol IS NULL"))
@@ -79,6 +78,12 @@ class History:
         return cleaned.rows.drop("line_id").withColumnRenamed("landed_at", "loaded_at")
 
 
+def preview_beta_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what merging the delivered snapshots would change, so that a bad re-sent week is seen before it is merged."""
+    tables = InputTables(spark, data_dir)
+    return merges.restatements(merges.latest_delivered(panel.delivered_rows(tables.snapshot_drop())), tables.panel())
+
+
 def upsert_beta_panel(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Merge new, late and restated snapshot files into the stored panel, and return all of it."""
     history = History(InputTables(spark, data_dir), Warehouse(spark, output_root))

@@ -60,7 +60,6 @@ def renormalize_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def percentile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each newly delivered beta in the stored distribution of its factor."""
     tables = InputTables(spark, data_dir)
-    drop = tables.snapshot_drop()
-    delivered = panel.panel_rows(drop, materialize(panel.check_snapshot_files(drop)))
-    lookups = beta_cells(materialize(delivered).select("line_id", "betas")).where("beta IS NOT NULL")
+    delivered = panel.delivered_rows(tables.snapshot_drop())
+    lookups = beta_cells(delivered.select("line_id", "betas")).where("beta IS NOT NULL")
     return exclusive_percentiles(lookups, beta_cells(tables.spread_panel().select("betas")), "factor")

@@ -46,6 +46,12 @@ def ticker_report_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.stock_history_statistics(served, tables.panel()).where("observations > 0")
 
 
+def unserved_ticker_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ticker requests that get no report because their index has no series or their ticker no betas."""
+    tables = InputTables(spark, data_dir)
+    return requests.unserved_requests(tables.requests(), tables.panel(), _indices_with_series(tables))
+
+
 def ticker_vs_index(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Compare each requested stock with its index on their common dates, for the stock's leading factor.
 

@@ -33,6 +33,10 @@ class PerIndexTable:
             rows = rows.join(indices.select(portable_name(F.col("index_name")).alias("index")), "index", "left_semi")
         return rows.drop("index")
 
+    def read_index(self, index_name: str) -> DataFrame:
+        """The rows of one index; no other partition is opened."""
+        return self._table.read().where(F.col("index") == portable_name(F.lit(index_name))).drop("index")
+
     def replace_indices(self, rows: DataFrame) -> None:
         """Replace the indices that the rows belong to and leave all others untouched."""
         self._table.replace_partitions(rows.withColumn("index", portable_name(F.col("index_name"))))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from betaloom.filesystem import Location
-from betaloom.operators.ranking import first_rows
 from betaloom.runtime import spread
 from betaloom.sources.drop import FileDrop
 
@@ -38,10 +37,6 @@ class BatchLog:
     def read(self) -> DataFrame:
         return self.location.spark.read.parquet(self.location.uri)
 
-    def latest(self, *keys: str) -> DataFrame:
-        """The row of each key from the last batch that had one."""
-        return first_rows(self.read(), keys, [F.desc("batch")], 1).drop("place")
-
 
 def received_so_far(files: DataFrame, arrivals: BatchLog) -> FileDrop:
     """Some files with all the lines that have come for them, since a verdict on a file rests on all of its lines.

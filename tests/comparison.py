@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -25,6 +26,22 @@ def expected_rows(data_dir: str, statement: str) -> pa.Table:
     return query(data_dir, duckdb_sql(statement))
 
 
+def stored_betas(data_dir: str) -> tuple[pd.DataFrame, np.ndarray]:
+    """The symbols and dates of beta_history, and its betas as a matrix with NaN for every missing one."""
+    history = query(data_dir, "FROM beta_history").to_pandas()
+    betas = history.filter(regex=r"^f\d+$").to_numpy(float)
+    return history[["symbol", "snapshot_date"]], np.where(np.isfinite(betas), betas, np.nan)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def file_states(folder: Path) -> dict[str, int]:
+    """The files below a folder with their times of modification, to tell whether any was rewritten."""
+    return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a small DataFrame in sorted order, nulls first."""
     chosen = rows.select(*columns) if columns else rows
@@ -43,13 +60,11 @@ def _flattened(table: pa.Table) -> pa.Table:
         else:
             columns[name] = column
     exact = [column for column in columns.values() if not pa.types.is_floating(column.type)]
-    # The odd offset keeps short decimals away from the edges of the steps.
-    coarse = [
-        pc.floor(pc.add(pc.multiply(column.cast(pa.float64()), 1e7), 0.318))
-        for column in columns.values()
-        if pa.types.is_floating(column.type)
-    ]
-    keys = pa.table({str(i): column for i, column in enumerate(exact + coarse)})
+    inexact = [column.cast(pa.float64()) for column in columns.values() if pa.types.is_floating(column.type)]
+    # Numbers are first compared in steps, so that error in one does not outweigh a real difference in the next. The
+    # odd offset keeps short decimals away from the edges of the steps.
+    coarse = [pc.floor(pc.add(pc.multiply(column, 1e7), 0.318)) for column in inexact]
+    keys = pa.table({str(i): column for i, column in enumerate(exact + coarse + inexact)})
     return pa.table(columns).take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
