@@ -62,13 +62,13 @@ def with_flag(rows: DataFrame, flag: str, key: str, having: DataFrame) -> DataFr
 def delivery_status(catalog: DataFrame, holdings_files: DataFrame) -> DataFrame:
     """Per index, whether anything lies in or below its holdings folder, and whether a CSV file lies directly in it."""
     depth = F.explode(F.sequence(F.lit(1), F.size(F.split("folder", "/"))))
-    folders_and_parents = (
-        holdings_files.select("folder", depth.alias("depth"))
-        .selectExpr("substring_index(folder, '/', depth) AS holdings_folder")
+    folders_and_parents = holdings_files.select("folder", depth.alias("depth")).selectExpr(
+        "substring_index(folder, '/', depth) AS holdings_folder"
     )
     csv_folders = holdings_files.where(F.col("file_name").endswith(".csv")).selectExpr("folder AS holdings_folder")
     status = with_flag(catalog, "has_folder", "holdings_folder", folders_and_parents)
-    return with_flag(status, "has_files", "holdings_folder", csv_folders).select("index_name", "has_folder", "has_files")
+    status = with_flag(status, "has_files", "holdings_folder", csv_folders)
+    return status.select("index_name", "has_folder", "has_files")
 
 
 def availability(
@@ -79,3 +79,19 @@ def availability(
     status = with_flag(status, "has_holdings", "index_name", holdings)
     status = with_flag(status, "has_series", "index_name", series)
     return status.withColumn("ready", F.expr("has_folder AND has_files AND has_betas AND has_holdings"))
+
+
+def index_status(progress: DataFrame, has_betas: bool) -> DataFrame:
+    """The first thing that stopped each index, or ``ok``.
+
+    ``progress`` is the delivery status with ``holdings_rows`` and ``series_dates``, which are null if there are none.
+    """
+    status = (
+        F.when(~F.col("has_folder"), "no_folder")
+        .when(~F.col("has_files"), "no_files")
+        .when(F.lit(not has_betas), "no_panel")
+        .when(F.col("holdings_rows").isNull(), "no_holdings")
+        .when(F.col("series_dates").isNull(), "no_match")
+        .otherwise("ok")
+    )
+    return progress.select("index_name", status.alias("status"), "holdings_rows", "series_dates").fillna(0)

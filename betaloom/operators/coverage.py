@@ -21,7 +21,8 @@ def unmatched_holdings(holdings: DataFrame, panel: DataFrame) -> DataFrame:
 
 def on_last_matched_date(holdings: DataFrame, panel: DataFrame) -> DataFrame:
     """The holdings of each index on the last date of its series."""
-    last_dates = matched_holdings(holdings, panel).groupBy("index_name").agg(F.max("snapshot_date").alias("snapshot_date"))
+    last_date = F.max("snapshot_date").alias("snapshot_date")
+    last_dates = matched_holdings(holdings, panel).groupBy("index_name").agg(last_date)
     return holdings.join(materialize(last_dates), ["index_name", "snapshot_date"], "left_semi")
 
 

@@ -62,7 +62,8 @@ def weighted_calendar(holdings: DataFrame) -> DataFrame:
     return (
         total_weights(holdings)
         .where(nonzero(F.col("total_weight")).isNotNull())
-        .withColumns({"previous_date": F.lag("snapshot_date").over(dates), "next_date": F.lead("snapshot_date").over(dates)})
+        .withColumn("previous_date", F.lag("snapshot_date").over(dates))
+        .withColumn("next_date", F.lead("snapshot_date").over(dates))
     )
 
 

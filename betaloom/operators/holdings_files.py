@@ -78,7 +78,8 @@ def check_holdings_files(drop: FileDrop, offered: DataFrame) -> DataFrame:
             *any_line_fault(),
         )
     )
-    rivals = F.filter("header", lambda name, i: name.isin(*STANDARD_NAMES) & ~(i + 1).isin(F.col("weight_at"), F.col("symbol_at")))
+    chosen = [F.col("weight_at"), F.col("symbol_at")]
+    rivals = F.filter("header", lambda name, i: name.isin(*STANDARD_NAMES) & ~(i + 1).isin(chosen))
     status = (
         F.when(F.col("snapshot_date").isNull(), "bad_name")
         .when(F.col("reason").isNotNull(), "unreadable")

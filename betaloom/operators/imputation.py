@@ -47,7 +47,8 @@ def withhold(unique_panel: DataFrame, every: int = 20) -> tuple[DataFrame, DataF
     day = F.unix_date("snapshot_date")
     remaining = F.transform("betas", lambda beta, i: F.when(F.pmod(day + i + 1, F.lit(every)) != 0, beta))
     factors = F.sequence(every - F.pmod(day, F.lit(every)), F.lit(FACTOR_COUNT), F.lit(every))
-    withheld = unique_panel.withColumn("factor", F.explode(factors)).selectExpr(*CELL_KEY, "betas[factor - 1] AS actual")
+    cells = unique_panel.withColumn("factor", F.explode(factors))
+    withheld = cells.selectExpr(*CELL_KEY, "betas[factor - 1] AS actual")
     return unique_panel.withColumn("betas", remaining), withheld.where("actual IS NOT NULL")
 
 
@@ -87,7 +88,8 @@ def estimate_missing(unique_panel: DataFrame) -> DataFrame:
             }
         )
 
-    return blocks.applyInArrow(estimates, "symbol string, snapshot_date date, factor int, estimate double, baseline double")
+    schema = "symbol string, snapshot_date date, factor int, estimate double, baseline double"
+    return blocks.applyInArrow(estimates, schema)
 
 
 def estimate_errors(tested: DataFrame) -> DataFrame:
@@ -135,4 +137,5 @@ def _last_known(betas: np.ndarray, stock: np.ndarray) -> np.ndarray:
     """For each cell, the nearest known beta in an earlier row of the same stock; NaN if there is none."""
     source = np.full(betas.shape, -1)
     source[1:] = np.maximum.accumulate(np.where(np.isnan(betas), -1, np.arange(len(betas))[:, None]), axis=0)[:-1]
-    return np.where((source >= 0) & (stock[source] == stock[:, None]), np.take_along_axis(betas, source, axis=0), np.nan)
+    same_stock = (source >= 0) & (stock[source] == stock[:, None])
+    return np.where(same_stock, np.take_along_axis(betas, source, axis=0), np.nan)

@@ -36,7 +36,8 @@ def latest_delivered(panel_rows: DataFrame) -> DataFrame:
 
 def restatements(delivered: DataFrame, panel: DataFrame) -> DataFrame:
     """Per delivered date, how many stocks are new, and how far the others differ from their newest stored betas."""
-    stored = newest_rows(panel.join(delivered, PAIR_KEY, "left_semi"), PAIR_KEY).selectExpr(*PAIR_KEY, "betas AS stored")
+    redelivered = panel.join(delivered, PAIR_KEY, "left_semi")
+    stored = newest_rows(redelivered, PAIR_KEY).selectExpr(*PAIR_KEY, "betas AS stored")
     is_stored = F.col("stored").isNotNull()
     differing = F.zip_with("betas", "stored", lambda new, old: ~new.eqNullSafe(old))
     changes = F.zip_with("betas", "stored", lambda new, old: F.abs(new.cast("double") - old))

@@ -6,13 +6,15 @@ A snapshot of several blocks is then ranked as in a sample sort: the blocks cut
 one task per range of values adds up the counts of all blocks, and each block gets back the percentiles of its values.
 """
 
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from betaloom.functions.matrices import to_matrix, to_vectors
-from betaloom.runtime import materialize
+from betaloom.runtime import lookup_table
 
 # A percentile, from 0 to 100, becomes the beta (percentile - SCALE_CENTRE) / SCALE_DIVISOR.
 SCALE_CENTRE = 50.5
@@ -27,6 +29,8 @@ SKETCH_ACCURACY = 2000
 
 SCALE_COLUMNS = ["mean_beta", "std_beta", "min_beta", "max_beta"]
 
+Numbers = TypeVar("Numbers", np.ndarray, Column)
+
 
 def standardize(rows: DataFrame, scales: DataFrame, snapshot: str) -> DataFrame:
     """Replace the vector ``betas`` by its z-scores. A factor that does not vary scores 0, also where it is missing.
@@ -64,7 +68,7 @@ def normalize(
     return (
         blocks.groupBy(snapshot, "block")
         .cogroup(percentiles.groupBy("snapshot", "block"))
-        .applyInArrow(lambda block, ranked: _rescale_block(block.drop_columns(["blocks", "block"]), ranked), scores.schema)
+        .applyInArrow(_rescale_block, scores.schema)
     )
 
 
@@ -137,8 +141,9 @@ def _rank_range(pieces: pa.Table) -> pa.Table:
     return pieces.select(["snapshot", "block", "range"]).append_column("percentiles", pa.array(returned))
 
 
-def _rescale_block(rows: pa.Table, ranked: pa.Table | None) -> pa.Table:
+def _rescale_block(block: pa.Table, ranked: pa.Table | None) -> pa.Table:
     """A block with no ranked pieces is a whole snapshot and ranks itself."""
+    rows = block.select([name for name in block.column_names if name not in ("block", "blocks")])
     if not len(rows):
         return rows
     scores = to_matrix(rows["betas"])
@@ -153,7 +158,7 @@ def _rescale_block(rows: pa.Table, ranked: pa.Table | None) -> pa.Table:
     return rows.set_column(rows.column_names.index("betas"), "betas", to_vectors(betas))
 
 
-def _to_common_scale(percentile):
+def _to_common_scale(percentile: Numbers) -> Numbers:
     return (100 * percentile - SCALE_CENTRE) / SCALE_DIVISOR
 
 
@@ -171,7 +176,7 @@ def rescale_approximately(cells: DataFrame, snapshot: str) -> DataFrame:
         F.max("z").alias("highest"),
     )
     # A binary search for the number of quantiles that are at most z.
-    placed = cells.join(materialize(sketches), snapshot).withColumn("step", F.lit(0))
+    placed = cells.join(lookup_table(sketches), snapshot).withColumn("step", F.lit(0))
     for bit in reversed(range(SKETCH_DEPTH)):
         placed = placed.withColumn("step", F.expr(f"step + if(get(quantiles, step + {2**bit - 1}) <= z, {2**bit}, 0)"))
     rank = (

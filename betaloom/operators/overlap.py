@@ -15,6 +15,9 @@ from betaloom.runtime import materialize, own_stage
 MIN_SHARED = 5
 MIN_JACCARD = 0.5
 
+# A symbol in the prefixes of more baskets than this may be the mark of a crowd of near copies.
+CROWD_SIZE = 200
+
 # Symbols that are equally common are ordered by one of this many hash buckets.
 _BUCKETS = 256
 
@@ -27,7 +30,7 @@ def overlapping_pairs(members: DataFrame, min_shared: int = MIN_SHARED, min_jacc
     indices, baskets = _baskets(members)
     indices = indices.where(F.col("size") >= min_shared)
     with_itself = indices.selectExpr("basket AS basket_a", "basket AS basket_b", "size AS shared").distinct()
-    pairs = _similar_baskets(baskets, min_shared, min_jaccard).unionByName(with_itself)
+    pairs = _BasketJoin(baskets, min_shared, min_jaccard).all_pairs().unionByName(with_itself)
     for side in "ab":
         named = indices.select(F.col("basket").alias(f"basket_{side}"), F.struct("index_name", "size").alias(side))
         pairs = pairs.join(named, f"basket_{side}")
@@ -42,10 +45,12 @@ def overlapping_pairs(members: DataFrame, min_shared: int = MIN_SHARED, min_jacc
     )
 
 
-def families(members: DataFrame, min_shared: int = MIN_SHARED, min_jaccard: float = MIN_JACCARD) -> DataFrame:
+def families(
+    members: DataFrame, min_shared: int = MIN_SHARED, min_jaccard: float = MIN_JACCARD, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
     """Each index with the smallest name and the size of the group that chains of overlapping pairs connect it to."""
     indices, baskets = _baskets(members)
-    links = _similar_baskets(baskets, min_shared, min_jaccard).select("basket_a", "basket_b")
+    links = _BasketJoin(baskets, min_shared, min_jaccard).connecting_pairs(crowd_size).select("basket_a", "basket_b")
     components = connected_components(links).withColumnRenamed("node", "basket")
     own_component = F.when(F.col("size") >= min_shared, F.col("basket")).otherwise(F.col("index_name"))
     labelled = indices.join(components, "basket", "left").select(
@@ -64,38 +69,79 @@ def _baskets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.count("*").alias("size"), *(digest.alias(name) for name, digest in digests.items())
     )
     first_holders = signed.groupBy("size", *digests).agg(F.min("index_name").alias("basket"))
-    indices = materialize(signed.join(own_stage(first_holders), ["size", *digests]).select("index_name", "basket", "size"))
+    named = signed.join(own_stage(first_holders), ["size", *digests])
+    indices = materialize(named.select("index_name", "basket", "size"))
     return indices, members.join(indices.where("index_name = basket"), "index_name").drop("index_name")
 
 
-def _similar_baskets(baskets: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
-    """Each pair of different baskets that overlap enough, once, with the number of ``shared`` symbols."""
-
-    def needed(size_a: Column, size_b: Column) -> Column:
-        by_share = F.ceil((size_a + size_b) * (min_jaccard / (1 + min_jaccard)) - _SLACK)
-        return F.greatest(by_share, F.lit(min_shared))
-
-    size, remaining = F.col("size"), F.col("remaining")
-    prefixes = materialize(_with_remaining(baskets).where(remaining >= needed(size, size * min_jaccard)))
-    # The smaller basket of a pair needs at least what two of its own size would, so its prefix is shorter.
-    smaller = _suffixed(prefixes.where(remaining >= needed(size, size)), "a")
-    enough = needed(F.col("size_a"), F.col("size_b"))
-    candidates = (
-        smaller.join(_suffixed(prefixes, "b"), "symbol")
-        .where("size_a < size_b OR (size_a = size_b AND basket_a < basket_b)")
-        .where(F.least("remaining_a", "remaining_b") >= enough)
-        .select("basket_a", "basket_b", enough.alias("needed"))
-        .distinct()
-    )
-    symbols = baskets.select("basket", "symbol")
-    return (
-        candidates.join(_suffixed(symbols, "a"), "basket_a")
-        .join(_suffixed(symbols, "b"), ["basket_b", "symbol"])
-        .groupBy("basket_a", "basket_b", "needed")
-        .agg(F.count("*").alias("shared"))
-        .where("shared >= needed")
-        .drop("needed")
-    )
+class _BasketJoin:
+    """Finds the pairs of different baskets that overlap enough, as ``basket_a``, ``basket_b`` and ``shared``."""
+
+    def __init__(self, baskets: DataFrame, min_shared: int, min_jaccard: float):
+        self.min_shared = min_shared
+        self.min_jaccard = min_jaccard
+        self.symbols = baskets.select("basket", "symbol")
+        with_smallest_partner = self._needed(F.col("size"), F.col("size") * min_jaccard)
+        self.prefixes = materialize(_with_remaining(baskets).where(F.col("remaining") >= with_smallest_partner))
+
+    def all_pairs(self) -> DataFrame:
+        """Every pair, once."""
+        meetings = self._as_smaller(self.prefixes).join(_suffixed(self.prefixes, "b"), "symbol")
+        return self._verified(self._ordered(meetings))
+
+    def connecting_pairs(self, crowd_size: int) -> DataFrame:
+        """Enough of the pairs to connect whatever all of them would, without comparing a crowd of near copies pairwise.
+
+        The holders of a crowded symbol are first compared with just one of them. That forms groups, and the exact
+        search then needs only the pairs that lie in different groups.
+        """
+        crowds = self.prefixes.groupBy("symbol").agg(
+            F.min_by("basket", F.xxhash64("basket")).alias("basket"), F.count("*").alias("holders")
+        )
+        anchors = self.prefixes.join(crowds.where(F.col("holders") > crowd_size), ["symbol", "basket"], "left_semi")
+        if anchors.isEmpty():
+            return self.all_pairs()
+
+        to_anchors = _suffixed(anchors, "a").join(_suffixed(self.prefixes, "b"), "symbol").where("basket_a != basket_b")
+        stars = materialize(self._verified(to_anchors))
+        groups = connected_components(stars.select("basket_a", "basket_b")).toDF("basket", "group")
+        grouped = materialize(
+            self.prefixes.join(groups, "basket", "left").withColumn("group", F.coalesce("group", "basket"))
+        )
+        across_groups = (
+            self._as_smaller(grouped)
+            .join(_suffixed(grouped.select("symbol", "group").distinct(), "b"), "symbol")
+            .where("group_a != group_b")
+            .join(_suffixed(grouped, "b"), ["symbol", "group_b"])
+        )
+        return stars.union(self._verified(self._ordered(across_groups)))
+
+    def _needed(self, size_a: Column, size_b: Column) -> Column:
+        by_share = F.ceil((size_a + size_b) * (self.min_jaccard / (1 + self.min_jaccard)) - _SLACK)
+        return F.greatest(by_share, F.lit(self.min_shared))
+
+    def _as_smaller(self, prefixes: DataFrame) -> DataFrame:
+        """The smaller basket of a pair needs at least what two of its own size would, so its prefix is shorter."""
+        return _suffixed(prefixes.where(F.col("remaining") >= self._needed(F.col("size"), F.col("size"))), "a")
+
+    @staticmethod
+    def _ordered(meetings: DataFrame) -> DataFrame:
+        return meetings.where("size_a < size_b OR (size_a = size_b AND basket_a < basket_b)")
+
+    def _verified(self, meetings: DataFrame) -> DataFrame:
+        """Count the shared symbols of the baskets that meet in a symbol with enough others still to come."""
+        needed = self._needed(F.col("size_a"), F.col("size_b"))
+        return (
+            meetings.where(F.least("remaining_a", "remaining_b") >= needed)
+            .select("basket_a", "basket_b", needed.alias("needed"))
+            .distinct()
+            .join(_suffixed(self.symbols, "a"), "basket_a")
+            .join(_suffixed(self.symbols, "b"), ["basket_b", "symbol"])
+            .groupBy("basket_a", "basket_b", "needed")
+            .agg(F.count("*").alias("shared"))
+            .where("shared >= needed")
+            .drop("needed")
+        )
 
 
 def _with_remaining(baskets: DataFrame) -> DataFrame:

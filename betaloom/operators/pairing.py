@@ -5,14 +5,15 @@ nothing, and every pair would cross the next shuffle with a whole vector. Here e
 partitions, as long as its measured share of the rows. A light date is summed up within one task, and a heavy one is
 split by symbol over as many as it needs.
 
-The same measurement finds hot keys. Copies of a key are added up before they can multiply, and a stock that is held
-too widely for one task is salted by index.
+The same measurement finds hot keys. Their copies are added up before they can multiply, and a stock that is held too
+widely for one task is salted by index.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType
 
@@ -22,46 +23,47 @@ from betaloom.runtime import materialize, small_frame
 
 PAIR_KEY = ["snapshot_date", "symbol"]
 
-# Work is counted in panel rows. A partition's hash table then stays near 100 MB.
+# Load is counted in panel rows. A partition's hash table then stays near 100 MB.
 PARTITION_LOAD = 250_000
 HOLDING_LOAD = 0.25
 
+# A key with more panel rows than this is worth adding up.
+MAX_COPIES = 4
+
 _HASH_RANGE = 1 << 30
 
 
 @dataclass(frozen=True)
 class _Workload:
-    """The row counts of each date that has pairs; there are as many as the calendar has dates."""
+    """The measurements of each date that has pairs, of which there are no more than the calendar has."""
 
     days: list[Row]
     cores: int
     partition_load: int
 
-    @property
+    @cached_property
     def total(self) -> float:
         return sum(day.load for day in self.days)
 
+    @property
+    def negligible(self) -> float:
+        """A load too small to be worth a task."""
+        return self.partition_load / 50
+
     @property
     def partitions(self) -> int:
-        """Full waves of tasks, but none with under a fiftieth of the usual load."""
         waves = math.ceil(self.total / (self.partition_load * self.cores))
-        return max(1, min(waves * self.cores, math.ceil(50 * self.total / self.partition_load)))
+        return max(1, min(waves * self.cores, math.ceil(self.total / self.negligible)))
 
     @property
     def key_limit(self) -> float:
         """The load from which a single key would unbalance its partition."""
-        return max(self.total / self.partitions / 2, self.partition_load / 50)
-
-    @property
-    def has_hot_holdings(self) -> bool:
-        return any(day.most_holdings * HOLDING_LOAD > self.key_limit for day in self.days)
+        return max(self.total / self.partitions / 2, self.negligible)
 
     @property
-    def has_hot_betas(self) -> bool:
-        return any(
-            day.most_betas > self.key_limit or day.pairs * HOLDING_LOAD > 2 * day.load + self.key_limit
-            for day in self.days
-        )
+    def has_hot_keys(self) -> bool:
+        """Whether any stock is held too widely, or copies would multiply the work of any date."""
+        return any(max(day.widest_load, day.load_of_copies - day.load) > self.key_limit for day in self.days)
 
 
 def pair(
@@ -73,19 +75,15 @@ def pair(
     vectors of that side are sums over the rows, so pass only columns for which that makes sense. Columns of other types
     keep rows apart.
     """
-    holdings, panel = holdings.withColumn("lots", F.lit(1)), panel.withColumn("copies", F.lit(1))
-    workload = _measure(holdings, panel, partition_load)
-    if workload.has_hot_holdings or workload.has_hot_betas:
-        holdings = materialize(add_up_repeats(holdings)) if workload.has_hot_holdings else holdings
-        panel = add_up_repeats(panel, factor_count) if workload.has_hot_betas else panel
-        workload = _measure(holdings, panel, partition_load)
-
-    keys = PAIR_KEY
-    if workload.has_hot_holdings:
-        holdings, panel = _salt(holdings, panel, workload.key_limit)
+    spark, counts = holdings.sparkSession, _key_counts(holdings, panel)
+    workload = _Workload(_measure_days(counts), spark.sparkContext.defaultParallelism, partition_load)
+
+    keys, holdings, panel = PAIR_KEY, holdings.withColumn("lots", F.lit(1)), panel.withColumn("copies", F.lit(1))
+    if workload.has_hot_keys:
         keys = [*PAIR_KEY, "salt"]
+        holdings, panel = _tame_hot_keys(holdings, panel, counts, workload.key_limit, factor_count)
 
-    layout = _layout(holdings, workload)
+    layout = F.broadcast(_layout(spark, workload))
     within_run = F.pmod(F.xxhash64(*keys), F.lit(_HASH_RANGE)) / _HASH_RANGE
     slot = F.least((F.col("run_start") + F.col("run_length") * within_run).cast("int"), F.lit(workload.partitions - 1))
 
@@ -96,57 +94,59 @@ def pair(
     return place(holdings).join(place(panel).hint("shuffle_hash"), ["slot", *keys]).drop("slot", "salt")
 
 
-def add_up_repeats(rows: DataFrame, factor_count: int = FACTOR_COUNT) -> DataFrame:
-    """Sum the numbers and vectors of rows that agree in all their other columns."""
-    numbers = {field.name: f"sum({field.name})" for field in rows.schema if isinstance(field.dataType, NumericType)}
-    vectors = {
-        field.name: f"sum(get({field.name}, {{i}}))" for field in rows.schema if isinstance(field.dataType, ArrayType)
-    }
-    keys = [column for column in rows.columns if column not in numbers | vectors]
-    if vectors:
-        return join_strips(aggregate_strips(rows, keys, vectors, numbers, factor_count), keys)
-    return rows.groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in numbers.items()))
-
-
-def _measure(holdings: DataFrame, panel: DataFrame, partition_load: int) -> _Workload:
-    days = (
-        holdings.selectExpr(*PAIR_KEY, "true AS is_holding")
-        .union(panel.selectExpr(*PAIR_KEY, "false"))
+def _key_counts(holdings: DataFrame, panel: DataFrame) -> DataFrame:
+    """The load of the ``holdings`` and the number of ``panel_rows`` of each key. No betas are read."""
+    return (
+        holdings.selectExpr(*PAIR_KEY, f"{HOLDING_LOAD}D AS holdings", "0 AS panel_rows")
+        .union(panel.selectExpr(*PAIR_KEY, "0D", "1"))
         .where("symbol IS NOT NULL")
         .groupBy(*PAIR_KEY)
-        .agg(F.expr("count_if(is_holding) AS holdings"), F.expr("count_if(NOT is_holding) AS betas"))
-        .groupBy("snapshot_date")
-        .agg(
-            (F.sum("betas") + F.sum("holdings") * HOLDING_LOAD).alias("load"),
-            F.expr("sum(double(holdings) * betas) AS pairs"),
-            F.max("holdings").alias("most_holdings"),
-            F.max("betas").alias("most_betas"),
-        )
-        .where("pairs > 0")
+        .agg(F.sum("holdings").alias("holdings"), F.sum("panel_rows").alias("panel_rows"))
     )
-    return _Workload(sorted(days.collect()), holdings.sparkSession.sparkContext.defaultParallelism, partition_load)
 
 
-def _layout(holdings: DataFrame, workload: _Workload) -> DataFrame:
+def _measure_days(counts: DataFrame) -> list[Row]:
+    days = counts.groupBy("snapshot_date").agg(
+        F.expr(f"sum(holdings + least(panel_rows, {MAX_COPIES})) AS load"),
+        F.expr(f"sum((holdings + 1) * greatest(panel_rows - {MAX_COPIES}, 0)) AS load_of_copies"),
+        F.expr("max(holdings + panel_rows) AS widest_load"),
+        F.expr("bool_or(holdings * panel_rows > 0) AS has_pairs"),
+    )
+    return sorted(days.where("has_pairs").collect())
+
+
+def _layout(spark: SparkSession, workload: _Workload) -> DataFrame:
     """Where each date's run starts and how long it is, both in fractions of partitions."""
     runs, start, capacity = [], 0.0, workload.total / workload.partitions
     for day in workload.days:
         runs.append((day.snapshot_date, start, day.load / capacity))
         start += day.load / capacity
-    schema = "snapshot_date date, run_start double, run_length double"
-    return F.broadcast(small_frame(holdings.sparkSession, runs, schema))
+    return small_frame(spark, runs, "snapshot_date date, run_start double, run_length double")
 
 
-def _salt(holdings: DataFrame, panel: DataFrame, key_limit: float) -> tuple[DataFrame, DataFrame]:
-    """Deal the holders of each hot stock out over salts, and repeat its betas for every salt."""
-    salts = F.ceil(F.count("*") * HOLDING_LOAD / key_limit).alias("salts")
-    # A hot key fills over half a partition, so there are at most twice as many as partitions.
-    hot = F.broadcast(materialize(holdings.groupBy(*PAIR_KEY).agg(salts).where("salts > 1")))
-    return (
-        holdings.join(hot, PAIR_KEY, "left").selectExpr(
-            *holdings.columns, "pmod(xxhash64(index_name), coalesce(salts, 1)) AS salt"
-        ),
-        panel.join(hot, PAIR_KEY, "left").selectExpr(
-            *panel.columns, "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
-        ),
-    )
+def _tame_hot_keys(
+    holdings: DataFrame, panel: DataFrame, counts: DataFrame, key_limit: float, factor_count: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add up the repeats of hot keys, deal their holders out over salts, and give every salt their betas."""
+    salts = F.greatest(F.ceil(F.col("holdings") / (key_limit / 4)), F.lit(1)).alias("salts")
+    hot = counts.where((F.col("holdings") > key_limit) | (F.col("panel_rows") > MAX_COPIES))
+    hot = materialize(hot.select(*PAIR_KEY, salts))
+
+    def tame(side: DataFrame, salt: str) -> DataFrame:
+        added_up = _add_up_repeats(side.join(hot, PAIR_KEY, "left_semi"), factor_count)
+        salted = added_up.join(hot, PAIR_KEY).selectExpr(*side.columns, f"{salt} AS salt")
+        return salted.unionByName(side.join(hot, PAIR_KEY, "left_anti").withColumn("salt", F.lit(0)))
+
+    return tame(holdings, "pmod(xxhash64(index_name), salts)"), tame(panel, "explode(sequence(0, salts - 1))")
+
+
+def _add_up_repeats(rows: DataFrame, factor_count: int) -> DataFrame:
+    """Sum the numbers and vectors of rows that agree in all their other columns."""
+    numbers = {field.name: f"sum({field.name})" for field in rows.schema if isinstance(field.dataType, NumericType)}
+    vectors = {
+        field.name: f"sum(get({field.name}, {{i}}))" for field in rows.schema if isinstance(field.dataType, ArrayType)
+    }
+    keys = [column for column in rows.columns if column not in numbers | vectors]
+    if vectors:
+        return join_strips(aggregate_strips(rows, keys, vectors, numbers, factor_count), keys)
+    return rows.groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in numbers.items()))

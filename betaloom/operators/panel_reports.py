@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from betaloom.factors import FACTOR_COUNT
@@ -17,6 +17,9 @@ QUANTILE_SKETCH_SIZE = 2048
 # A HyperLogLog sketch of 2^14 registers has a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
+# Sketches are merged in two steps, first those of this many input tasks, so that no task merges all of a huge date.
+TASKS_PER_MERGE = 500
+
 
 def summarize_panel(panel: DataFrame) -> DataFrame:
     """One row: the size of the panel, its coverage by date and by symbol, and the range and size of its betas."""
@@ -96,12 +99,19 @@ def date_coverage(panel: DataFrame) -> DataFrame:
     return stocks.join(cells, "snapshot_date").withColumn("days_since_previous", gap)
 
 
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.expr(f"spark_partition_id() DIV {TASKS_PER_MERGE}"))
+
+
 def sketch_quantiles(panel: DataFrame, percentages: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
     """Approximate quantiles of every factor on every date, from sketches that are built on the map side."""
     sketch = f"kll_sketch_agg_float(get(betas, {{i}}), {QUANTILE_SKETCH_SIZE})"
     fractions = F.lit([pct / 100 for pct in percentages])
+    strips = aggregate_strips(_with_merge_group(panel), ["snapshot_date", "merge_group"], {"sketch": sketch})
     return (
-        explode_factors(aggregate_strips(panel, ["snapshot_date"], {"sketch": sketch}), "sketch")
+        explode_factors(strips, "sketch")
+        .groupBy("snapshot_date", "factor")
+        .agg(F.kll_merge_agg_float("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
         .withColumn("observations", F.kll_sketch_get_n_float("sketch"))
         .where("observations > 0")
         .select("*", F.posexplode(F.kll_sketch_get_quantile_float("sketch", fractions)).alias("entry", "beta"))
@@ -113,11 +123,12 @@ def sketch_quantiles(panel: DataFrame, percentages: Sequence[int] = (1, 25, 50,
 def sketch_distinct_symbols(rows: DataFrame) -> DataFrame:
     """Per ``source``, by month and in all, the exact rows and the approximate distinct symbols and symbol-dates."""
 
-    def sketch(*columns: str):
+    def sketch(*columns: str) -> Column:
         return F.hll_sketch_agg(F.when(F.col("symbol").isNotNull(), F.xxhash64(*columns)), DISTINCT_SKETCH_BITS)
 
     return (
-        rows.groupBy("source", F.trunc("snapshot_date", "month").alias("month"))
+        _with_merge_group(rows)
+        .groupBy("source", F.trunc("snapshot_date", "month").alias("month"), "merge_group")
         .agg(
             F.count("*").alias("row_count"),
             sketch("symbol").alias("symbols"),

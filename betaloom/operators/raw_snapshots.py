@@ -95,7 +95,8 @@ def outcomes(audit: DataFrame, normalized: DataFrame) -> DataFrame:
 
 def with_text(normalized: DataFrame) -> DataFrame:
     """Normalised lines with the ``line_text`` to write: the leading fields as delivered, then the new betas."""
-    return normalized.withColumn("line_text", F.concat("leading_text", join_numbers(F.col("betas")))).drop("leading_text")
+    text = F.concat("leading_text", join_numbers(F.col("betas")))
+    return normalized.withColumn("line_text", text).drop("leading_text")
 
 
 def output_files(scaled_files: DataFrame) -> DataFrame:

@@ -96,8 +96,10 @@ def series_as_of(holdings: DataFrame, unique_panel: DataFrame, max_age_days: int
         F.date_add("snapshot_date", max_age_days),
         F.date_sub(F.lead("snapshot_date").over(Window.partitionBy("symbol").orderBy("snapshot_date")), 1),
     )
-    reach = holdings.select(F.col("snapshot_date").alias("holdings_date")).distinct()
-    reach = reach.withColumn("snapshot_date", F.explode(F.sequence(F.date_sub("holdings_date", max_age_days), "holdings_date")))
+    calendar = holdings.select(F.col("snapshot_date").alias("holdings_date")).distinct()
+    in_reach = F.sequence(F.date_sub("holdings_date", max_age_days), "holdings_date")
+    # A few rows for each date of the calendar, so small enough to broadcast.
+    reach = calendar.withColumn("snapshot_date", F.explode(in_reach))
     carried = (
         unique_panel.withColumn("valid_until", valid_until)
         .join(F.broadcast(reach), "snapshot_date")
@@ -105,7 +107,8 @@ def series_as_of(holdings: DataFrame, unique_panel: DataFrame, max_age_days: int
         .selectExpr("holdings_date > snapshot_date AS is_stale", "holdings_date AS snapshot_date", "symbol", "betas")
     )
     counts = {"matched_rows": "sum(lots)", "stale_rows": "sum(if(is_stale, lots, 0))"}
-    strips = aggregate_strips(pair(holdings.select(*_POSITION), carried), SERIES_KEY, {"beta": _weighted_mean()}, counts)
+    pairs = pair(holdings.select(*_POSITION), carried)
+    strips = aggregate_strips(pairs, SERIES_KEY, {"beta": _weighted_mean()}, counts)
     return explode_factors(strips, "beta").select(*SERIES_KEY, "factor", "beta", *counts)
 
 

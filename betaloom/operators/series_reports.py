@@ -125,8 +125,8 @@ def dashboard(series: DataFrame, chosen: DataFrame) -> DataFrame:
         "correlation": ("factor_a", "string(factor_b)", "correlation"),
     }
     panels = dashboard_panels(series, chosen)
-    stacked = reduce(DataFrame.union, (panels[name].selectExpr("index_name", f"'{name}'", *cells[name]) for name in cells))
-    return stacked.toDF("index_name", "panel", "factor", "item", "amount")
+    parts = [panels[name].selectExpr("index_name", f"'{name}'", *columns) for name, columns in cells.items()]
+    return reduce(DataFrame.union, parts).toDF("index_name", "panel", "factor", "item", "amount")
 
 
 def explode_groups() -> Column:

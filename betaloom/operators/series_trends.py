@@ -6,7 +6,7 @@ Windows here run over the vectors of one index, so they sort one row per date an
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from betaloom.operators.series import SERIES_KEY, defined_dates
+from betaloom.operators.series import defined_dates
 from betaloom.operators.vectors import explode_factors
 
 # An exposure that varies less than this gives no score and no slope.
@@ -24,6 +24,7 @@ def active_exposures(series: DataFrame, benchmark: DataFrame) -> DataFrame:
     baseline = defined.join(F.broadcast(benchmark.limit(1)), "index_name").selectExpr(
         "snapshot_date", "index_name AS benchmark", "betas AS benchmark_betas"
     )
+    # One index has a row per date, so its series is small enough to broadcast.
     compared = defined.join(F.broadcast(baseline), "snapshot_date").where("index_name != benchmark")
     return (
         explode_factors(compared, "betas", "benchmark_betas")
@@ -38,21 +39,23 @@ def active_exposures(series: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def _sum_of(terms: list[str]) -> str:
+    """A sum in balanced brackets. The time that Spark takes to plan a flat one doubles with every term."""
+    half = len(terms) // 2
+    return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})" if half else terms[0]
+
+
 def shift_alerts(series: DataFrame, lookback: int = 13, threshold: float = 3.0) -> DataFrame:
     """The betas that lie over ``threshold`` standard deviations from the mean of the ``lookback`` before them."""
     dates = Window.partitionBy("index_name").orderBy("snapshot_date")
-    earlier = [f"back{steps}" for steps in range(1, lookback + 1)]
-    with_past = (
-        defined_dates(series)
-        .select(*SERIES_KEY, "betas", *(F.lag("betas", i + 1).over(dates).alias(name) for i, name in enumerate(earlier)))
-        .where(F.col(earlier[-1]).isNotNull())
-    )
-    squares = " + ".join(f"({name} - trailing_mean) * ({name} - trailing_mean)" for name in earlier)
+    earlier = {f"back{steps}": F.lag("betas", steps).over(dates) for steps in range(1, lookback + 1)}
+    with_past = defined_dates(series).withColumns(earlier).where(f"back{lookback} IS NOT NULL")
+    squares = _sum_of([f"({name} - trailing_mean) * ({name} - trailing_mean)" for name in earlier])
     # The generator keeps Spark from copying both long sums into the filter.
     return (
         explode_factors(with_past, "betas", *earlier)
-        .selectExpr("*", f"({' + '.join(earlier)}) / {lookback} AS trailing_mean")
-        .selectExpr("*", f"explode(array(sqrt(({squares}) / {lookback - 1}))) AS trailing_std")
+        .selectExpr("*", f"{_sum_of(list(earlier))} / {lookback} AS trailing_mean")
+        .selectExpr("*", f"explode(array(sqrt({squares} / {lookback - 1}))) AS trailing_std")
         .withColumn("score", F.expr("try_divide(betas - trailing_mean, trailing_std)"))
         .where((F.col("trailing_std") >= MIN_MOVEMENT) & (F.abs("score") > threshold))
         .selectExpr("index_name", "factor", "snapshot_date", "betas AS beta", "trailing_mean", "trailing_std", "score")

@@ -87,7 +87,8 @@ def _condense(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 def _best_start(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
     rng = np.random.default_rng(seed)
-    starts = [refine_centres(points, weights, seed_centres(points, weights, count, rng), MAX_STEPS)[0] for _ in range(STARTS)]
+    seeds = [seed_centres(points, weights, count, rng) for _ in range(STARTS)]
+    starts = [refine_centres(points, weights, centres, MAX_STEPS)[0] for centres in seeds]
     return min(starts, key=lambda centres: weights @ squared_distances(points, centres).min(axis=1))
 
 
@@ -115,12 +116,16 @@ def _split(profiles: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> _Sp
     return _Split(centres, means, moved.sum() / members.sum())
 
 
-def _cluster_sums(centres: np.ndarray, earlier: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cluster_sums(
+    centres: np.ndarray, earlier: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per cluster: the number of stocks, the number that came from another, and the sum of their profiles."""
     for batch in batches:
         points = to_matrix(batch["profile"])
         labels = nearest_centre(points, centres)
         terms = np.column_stack([np.ones(len(points)), labels != nearest_centre(points, earlier), points])
-        yield pa.record_batch({"cluster": np.arange(len(centres)), "sums": to_vectors(sum_by_label(terms, labels, len(centres)))})
+        sums = sum_by_label(terms, labels, len(centres))
+        yield pa.record_batch({"cluster": np.arange(len(centres)), "sums": to_vectors(sums)})
 
 
 def _assign(centres: np.ndarray, means: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

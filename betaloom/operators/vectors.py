@@ -48,7 +48,8 @@ def unpack_betas(rows: DataFrame, factors: Sequence[str] = STANDARD_FACTORS) ->
     others = [column for column in rows.columns if column != "betas"]
     # The lambda keeps this projection out of whole-stage code generation, where it would be one method too long for
     # the JVM to compile. On its own it is split into small ones and runs about five times as fast.
-    elements = ["transform(array(get(betas, 0)), beta -> beta)[0]", *(f"get(betas, {i})" for i in range(1, len(factors)))]
+    first = "transform(array(get(betas, 0)), beta -> beta)[0]"
+    elements = [first, *(f"get(betas, {i})" for i in range(1, len(factors)))]
     return rows.selectExpr(*others, *(f"{element} AS f{factor}" for element, factor in zip(elements, factors)))
 
 

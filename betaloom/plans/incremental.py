@@ -19,7 +19,8 @@ from betaloom.sources.tables import InputTables
 class History:
     """The stored betas, holdings and series, partitioned by date so that a delivery rewrites only its own dates.
 
-    A table is seeded from the input tables the first time it is needed. Any step can be run again after a stop.
+    A table is seeded from the input tables the first time it is needed. Any step can be run again after a stop. The
+    series stays current as long as every delivery is applied through ``refresh_series``.
     """
 
     def __init__(self, tables: InputTables, warehouse: Warehouse):
@@ -56,10 +57,7 @@ class History:
     def refresh_series(self) -> DataFrame:
         """Apply the delivery, recompute the series where it reaches, and return the series marked as ``refreshed``."""
         beta_dates, delivered, _ = run_together(
-            self.tables.spark,
-            self.merge_snapshots,
-            self.load_holdings,
-            lambda: self.series.prepare(lambda: unpack_betas(weighted_series(self.tables.holdings(), self.tables.panel()))),
+            self.tables.spark, self.merge_snapshots, self.load_holdings, lambda: self.series.prepare(self._first_series)
         )
         keys = materialize(delivered.select(*SERIES_KEY).distinct().withColumn("refreshed", F.lit(True)))
         dates = sorted({*beta_dates, *distinct_values(keys, "snapshot_date")})
@@ -69,17 +67,21 @@ class History:
             return rows.join(keys, SERIES_KEY, "left").withColumn("refreshed", refreshed)
 
         untouched = marked(self.series.read(dates)).where("NOT refreshed").drop("refreshed")
-        fresh = weighted_series(marked(self.holdings.read(dates)).where("refreshed"), pack_betas(self.betas.read(dates)))
+        affected = marked(self.holdings.read(dates)).where("refreshed")
+        fresh = weighted_series(affected, pack_betas(self.betas.read(dates)))
         self.series.merge_partitions(untouched.unionByName(unpack_betas(fresh)), dates)
         return marked(pack_betas(self.series.read()))
 
+    def _first_series(self) -> DataFrame:
+        return unpack_betas(weighted_series(self.tables.holdings(), self.tables.panel()))
+
     def _delivered_holdings(self) -> DataFrame:
         cleaned = clean_holdings(self.tables.holdings_drop(), resolve_catalog(self.tables.catalog_entries()))
         return cleaned.rows.drop("line_id").withColumnRenamed("landed_at", "loaded_at")
 
 
 def preview_beta_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what merging the delivered snapshots would change, so that a bad re-sent week is seen before it is merged."""
+    """Show what merging the delivered snapshots would change, to catch a bad re-sent week before it is stored."""
     tables = InputTables(spark, data_dir)
     return merges.restatements(merges.latest_delivered(panel.delivered_rows(tables.snapshot_drop())), tables.panel())
 

@@ -13,7 +13,8 @@ from betaloom.sources.tables import InputTables
 def read_snapshot_cells(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Read every snapshot file, by its own header, into typed cells. A report tells why any file is unreadable."""
     drop = InputTables(spark, data_dir).snapshot_drop()
-    files = Warehouse(spark, output_root).report("snapshot_readability").stored(audit.check_readable(drop, drop.csv_files()))
+    report = Warehouse(spark, output_root).report("snapshot_readability")
+    files = report.stored(audit.check_readable(drop, drop.csv_files()))
     return audit.typed_cells(drop, files.where("reason IS NULL"))
 
 

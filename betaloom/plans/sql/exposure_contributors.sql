@@ -7,6 +7,7 @@ WITH latest AS (
     JOIN stored_cells USING (symbol, snapshot_date, factor) GROUP BY ALL
 )
 SELECT index_name, factor,
-    row_number() OVER (PARTITION BY index_name, factor ORDER BY round(abs(contribution), 12) DESC, symbol)::INT AS place,
+    row_number() OVER (
+        PARTITION BY index_name, factor ORDER BY round(abs(contribution), 12) DESC, symbol)::INT AS place,
     snapshot_date, symbol, contribution
 FROM contributions QUALIFY place <= 5

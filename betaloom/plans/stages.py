@@ -25,19 +25,24 @@ from betaloom.sources.drop import NEW_TRANSFORMED, FileDrop
 
 log = logging.getLogger(__name__)
 
+# The log names this many files with issues; the stored report has them all.
+LOGGED_FILES = 20
+
 
 def report_audit(verdicts: DataFrame, folders: Sequence[str], warehouse: Warehouse, name: str) -> DataFrame:
-    """Store the verdicts on the files of some folders as a report, and warn of empty folders and files with issues."""
+    """Store the verdicts on the files of some folders as a report, and warn of absent folders and files with issues."""
     stored = warehouse.report(name).stored(verdicts.select(*audit.AUDIT_COLUMNS, "reason"))
-    for folder in audit.roll_up(stored, folders).collect():
-        if not folder.files:
-            log.warning("The folder %s is absent or holds no CSV files", folder.folder)
-        elif not folder.all_clear:
-            log.warning(
-                "Of %(files)d files in %(folder)s, %(unreadable_files)d are unreadable and %(failed_files)d have "
-                "%(violations)d betas out of range",
-                folder.asDict(),
-            )
+    worst_first = stored.where("status != 'passed'").orderBy(F.desc_nulls_first("violations"), "folder", "file_name")
+    totals, worst_files = run_together(
+        warehouse.spark, audit.roll_up(stored, folders).collect, partial(worst_first.take, LOGGED_FILES)
+    )
+    for total in totals:
+        if not total.files:
+            log.warning("The folder %s is absent or holds no CSV files", total.folder)
+        elif not total.all_clear:
+            log.warning("%d of %d files in %s have issues", total.files - total.passed_files, total.files, total.folder)
+    for file in worst_files:
+        log.warning("%s/%s: %s", file.folder, file.file_name, file.reason or f"{file.violations} betas out of range")
     return stored
 
 
@@ -47,9 +52,10 @@ def publish_normalized(drop: FileDrop, verdicts: DataFrame, tallies: DataFrame,
     The written text is audited again. It is also kept as tables, from which the panel is built.
     """
     files = raw_snapshots.with_scales(raw_snapshots.files_to_normalize(verdicts), tallies)
+    normalized = raw_snapshots.normalized_lines(drop, files)
     lines, _ = run_together(
         warehouse.spark,
-        partial(warehouse.normalized_lines.stored, raw_snapshots.with_text(raw_snapshots.normalized_lines(drop, files))),
+        partial(warehouse.normalized_lines.stored, raw_snapshots.with_text(normalized)),
         partial(warehouse.normalized_files.replace, raw_snapshots.output_files(files)),
     )
     written = warehouse.normalized_drop()
@@ -124,7 +130,8 @@ def store_series(
 
     def report_coverage() -> None:
         warehouse.save_reports(
-            coverage=coverage.coverage(holdings, betas), most_missed_symbols=coverage.most_missed_symbols(holdings, betas)
+            coverage=coverage.coverage(holdings, betas),
+            most_missed_symbols=coverage.most_missed_symbols(holdings, betas),
         )
 
     return run_together(warehouse.spark, compute_and_store, report_coverage)[0]

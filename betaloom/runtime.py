@@ -17,8 +17,9 @@ from betaloom.filesystem import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Spark's default size of an input split.
+# Spark's defaults for the size of an input split and for the largest table to broadcast.
 SPLIT_BYTES = 128 * 1024 * 1024
+BROADCAST_BYTES = 10 * 1024 * 1024
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
@@ -64,11 +65,26 @@ def own_stage(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files of the one table that a DataFrame reads."""
+    return int(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """A stored copy to join with exploded rows: broadcast if its files are small, else sorted and merged.
+
+    Spark's estimates ignore how much an explode multiplies rows, so left alone it may broadcast the wrong side.
+    """
+    stored = materialize(rows)
+    return stored.hint("broadcast" if stored_bytes(stored) <= BROADCAST_BYTES else "merge")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share out a stored table before costly per-row work, if it has too few files and bytes to occupy every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
-    return rows.repartition(cores, *keys) if size < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores else rows
+    if stored_bytes(rows) < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores:
+        return rows.repartition(cores, *keys)
+    return rows
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:

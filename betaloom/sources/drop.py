@@ -49,7 +49,8 @@ class FileDrop:
 
     def overlaid(self, newer: FileDrop) -> FileDrop:
         """This delivery with the files of another, which take the place of those of equal id or location."""
-        kept = self.files.join(newer.files, "file_id", "left_anti").join(newer.files, ["folder", "file_name"], "left_anti")
+        kept = self.files.join(newer.files, "file_id", "left_anti")
+        kept = kept.join(newer.files, ["folder", "file_name"], "left_anti")
         kept_lines = self.lines.join(newer.files, "file_id", "left_anti")
         return FileDrop(kept.unionByName(newer.files.select(*kept.columns)), kept_lines.unionByName(newer.lines))
 

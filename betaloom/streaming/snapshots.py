@@ -20,9 +20,9 @@ def stream_range_audit(
 ) -> DataFrame:
     """Keep the range audit current while lines arrive. The state is one row of tallies per file and column."""
     tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, output_root)
+    lines = tables.stream("snapshot_lines", files_per_batch)
     # A batch may be a single file, whose cells would otherwise all be parsed by one task.
-    lines = tables.stream("snapshot_lines", files_per_batch).repartition(spark.sparkContext.defaultParallelism, "line_id")
-    drop = FileDrop(tables.read("snapshot_files"), lines)
+    drop = FileDrop(tables.read("snapshot_files"), lines.repartition(spark.sparkContext.defaultParallelism, "line_id"))
     files, table = drop.csv_files(*SNAPSHOT_FOLDERS), warehouse.table("live_range_audit")
 
     def update(tallies: DataFrame, batch_id: int) -> None:

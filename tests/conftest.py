@@ -15,10 +15,9 @@ def spark():
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            # On a few rows, large memory pages, listing jobs and the optimising compiler cost more than they save.
+            # On a few rows, large memory pages and listing jobs cost more than they save.
             "spark.buffer.pageSize": "1m",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

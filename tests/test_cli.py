@@ -7,7 +7,7 @@ import pytest
 from betaloom.cli import main
 
 FILES = {
-    "raw_data/incoming/master_factor_betas_01_12_2024.csv": "Symbol,Company Name,1,2\nAA,Alpha,9,1\nAAB,Beta,3,4\nCC,,1,2",
+    "raw_data/inbox/master_factor_betas_01_12_2024.csv": "Symbol,Company Name,1,2\nAA,Alpha,9,1\nAAB,Beta,3,4\nCC,,1,2",
     "raw_data/transformed/master_factor_betas_01_05_2024.csv": "Symbol,Company Name,2,1\nAA,Alpha,1,0.5\nAAB,Beta,,-1",
     "raw_data/small/SMALL_Holdings_01_05_2024.csv": "Ticker,Weight (%)\nAA,75%\nAAB,25%",
     "raw_data/small/SMALL_Holdings_01_12_2024.csv": "Symbol,Weight\nAA,1",
@@ -21,7 +21,7 @@ def root(spark, tmp_path_factory):
     for path, text in FILES.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_text(text)
-    assert main(["run", str(folder), "SMALL", "--export-csv", "--raw-folder", "incoming"]) == 0
+    assert main(["run", str(folder), "SMALL", "--export-csv", "--raw-folder", "inbox"]) == 0
     return folder
 
 
@@ -30,7 +30,7 @@ def test_a_second_run_gives_the_same_export_and_signals_failed_indices(root, cap
     first = export.read_text().splitlines()
     assert first[:2] == ["Date,1,2", "2024-01-05,0.125,0.75"] and first[2].startswith("2024-01-12,")
 
-    assert main(["run", str(root), "--export-csv", "--raw-folder", "incoming"]) == 1
+    assert main(["run", str(root), "--export-csv", "--raw-folder", "inbox"]) == 1
     assert "no_folder" in capsys.readouterr().out
     assert export.read_text().splitlines() == first
 

@@ -43,8 +43,10 @@ def test_very_long_fields_and_lines_do_not_overflow_the_stack(spark):
 
 def test_only_finite_ascii_decimals_are_numbers(spark):
     numbers = {"1": 1.0, " -1.5 ": -1.5, "+.5": 0.5, "5.": 5.0, "1E-2": 0.01, "1e-999": 0.0}
-    others = ["", ".", "e5", "1e", "1d", "2f", "0x1p3", "1 2", "1,5", "1\t", "1\n", "inf", "Infinity", "NaN", "1e999", "٣"]
-    assert evaluate(spark, [*numbers, *others], finite(csv_text.parse_decimal(F.col("text")))) == numbers | dict.fromkeys(others)
+    others = ["", ".", "e5", "1e", "1d", "2f", "0x1p3", "1 2", "1,5", "1\t", "1\n", "٣"]
+    others += ["inf", "Infinity", "NaN", "1e999"]
+    parsed = evaluate(spark, [*numbers, *others], finite(csv_text.parse_decimal(F.col("text"))))
+    assert parsed == numbers | dict.fromkeys(others)
 
 
 def test_written_numbers_read_back_exactly(spark):
@@ -57,7 +59,8 @@ def test_dates_come_only_from_exact_names(spark):
     dated = {"a.b_1_2_2024.csv": date(2024, 1, 2), "a.b_02_29_2024.csv": date(2024, 2, 29)}
     undated = ["a.b_02_29_2023.csv", "a.b_1_2_24.csv", "a.b_001_2_2024.csv", "axb_1_2_2024.csv", "A.b_1_2_2024.csv"]
     undated += ["a.b_1_2_2024.CSV", "a.b_1_2_2024.csv\n", "a.b_1_2_0000.csv", "a.b_a.b_1_2_2024.csv", "a"]
-    assert evaluate(spark, [*dated, *undated], date_in_name(F.col("text"), F.lit("a.b_"))) == dated | dict.fromkeys(undated)
+    parsed = evaluate(spark, [*dated, *undated], date_in_name(F.col("text"), F.lit("a.b_")))
+    assert parsed == dated | dict.fromkeys(undated)
 
 
 def test_portable_names_stay_in_their_folder_and_apart(spark):

@@ -1,6 +1,7 @@
 """Exact and approximate quantiles and counts."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from betaloom.operators.distribution import band_moments, exact_quantiles, exclusive_percentiles, merge_moments
@@ -9,11 +10,12 @@ from betaloom.operators.stocks import distributions, volatile_cells
 from betaloom.plans.panel import approx_distinct_symbols, approx_factor_quantiles
 from betaloom.runtime import small_frame
 from betaloom.sources.tables import InputTables
-from tests.comparison import assert_same_rows, expected_rows, query, stored_betas, tuples
+from tests.comparison import assert_same_rows, expected_rows, stored_betas, tuples
 
 
 def cells(spark, groups: dict[int, list]):
-    return small_frame(spark, [(key, beta) for key, betas in groups.items() for beta in betas], "factor int, beta float")
+    rows = [(key, beta) for key, betas in groups.items() for beta in betas]
+    return small_frame(spark, rows, "factor int, beta float")
 
 
 def test_quartiles_and_moments_are_exact_for_any_shape(spark):
@@ -74,15 +76,10 @@ def test_quantiles_stay_close_when_the_sketch_is_full(spark):
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_distinct_counts_are_within_five_percent(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = query(
-        data_dir,
-        """SELECT source, coalesce(month, 'all'), count(*), count(DISTINCT symbol), count(DISTINCT symbol || snapshot_date)
-        FROM (SELECT *, strftime(snapshot_date, '%Y-%m') AS month FROM (
-            SELECT 'betas' AS source, symbol, snapshot_date FROM beta_history
-            UNION ALL SELECT 'holdings', symbol, snapshot_date FROM holdings_history))
-        GROUP BY source, ROLLUP(month) ORDER BY ALL""",
-    )
-    assert tuples(approx_distinct_symbols(spark, data_dir)) == [
-        (source, period, rows, pytest.approx(symbols, rel=0.05), pytest.approx(keys, rel=0.05))
-        for source, period, rows, symbols, keys in map(dict.values, exact.to_pylist())
-    ]
+    exact = []
+    for source, table in [("betas", "beta_history"), ("holdings", "holdings_history")]:
+        rows = pd.read_parquet(f"{data_dir}/{table}.parquet", columns=["symbol", "snapshot_date"])
+        for period, part in [*rows.groupby(rows.snapshot_date.map("{:%Y-%m}".format)), ("all", rows)]:
+            distinct = part.symbol.nunique(), len(part.dropna().drop_duplicates())
+            exact.append((source, period, len(part), *(pytest.approx(count, rel=0.05) for count in distinct)))
+    assert tuples(approx_distinct_symbols(spark, data_dir)) == exact

@@ -77,7 +77,8 @@ def assert_good_neighbors(found, profiles: pd.DataFrame) -> None:
     assert list(found.place) == list(range(1, count + 1)) * len(profiles)
     assert (found.symbol != found.neighbor).all() and not found.duplicated(["symbol", "neighbor"]).any()
     assert found.equals(found.sort_values(["symbol", "distance", "neighbor"]))
-    true_distances = np.linalg.norm(profiles.loc[found.symbol].to_numpy() - profiles.loc[found.neighbor].to_numpy(), axis=1)
+    offsets = profiles.loc[found.symbol].to_numpy() - profiles.loc[found.neighbor].to_numpy()
+    true_distances = np.linalg.norm(offsets, axis=1)
     np.testing.assert_allclose(found.distance, true_distances, atol=1e-9)
     points = profiles.to_numpy()
     tenth = pd.Series([np.sort(np.linalg.norm(points - point, axis=1))[count] for point in points], profiles.index)

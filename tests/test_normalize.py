@@ -11,8 +11,9 @@ from tests.odd_tables import delivery, snapshot_files, write_tables
 
 
 def normalized(spark, snapshots: list[np.ndarray], **options) -> np.ndarray:
-    vectors = [(number, [None if np.isnan(x) else x for x in row]) for number, rows in enumerate(snapshots) for row in rows]
-    rows = small_frame(spark, [(i, *row) for i, row in enumerate(vectors)], "row int, snapshot int, betas array<double>")
+    vectors = [(number, row) for number, snapshot in enumerate(snapshots) for row in snapshot]
+    numbered = [(i, number, [None if np.isnan(x) else x for x in row]) for i, (number, row) in enumerate(vectors)]
+    rows = small_frame(spark, numbered, "row int, snapshot int, betas array<double>")
     strips = beta_statistics(rows, ["snapshot"], SCALE_COLUMNS, {"row_count": "count(*)"}, snapshots[0].shape[1])
     result = normalize(rows, materialize(join_strips(strips, ["snapshot"])), "snapshot", "row", **options)
     return np.array([betas for _, betas in tuples(result, "row", "betas")], dtype=float)
@@ -60,7 +61,7 @@ def test_normalised_files_keep_their_names_headers_and_leading_fields(spark, odd
     normalize_failed_snapshots(spark, odd_dir, str(tmp_path))
     folder = tmp_path / "raw_data" / "new_transformed"
     stamps = ["01_05_2024", "01_12_2024", "02_09_2024", "03_01_2024", "latest"]
-    assert sorted(file.name for file in folder.glob("*.csv")) == [f"master_factor_betas_{stamp}.csv" for stamp in stamps]
+    assert {file.name for file in folder.glob("*.csv")} == {f"master_factor_betas_{stamp}.csv" for stamp in stamps}
 
     header, *lines = (folder / "master_factor_betas_01_12_2024.csv").read_text().splitlines()
     assert header == "Symbol,Company Name,3,2,1,90,Price"

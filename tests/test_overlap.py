@@ -42,13 +42,15 @@ def test_no_pair_is_missed(spark, min_shared, min_jaccard):
     assert found == every_pair(indices, min_shared, min_jaccard)
 
 
-def test_families_follow_every_chain_of_pairs(spark):
+@pytest.mark.parametrize("crowd_size", [1000, 10])
+def test_families_follow_every_chain_of_pairs(spark, crowd_size):
     indices = related_indices()
     family = {name: {name} for name in indices}
     for a, b, *_ in every_pair(indices, 5, 0.5):
         joined = family[a] | family[b]
         family |= dict.fromkeys(joined, joined)
-    assert tuples(families(members(spark, indices))) == sorted((name, min(kin), len(kin)) for name, kin in family.items())
+    found = tuples(families(members(spark, indices), crowd_size=crowd_size))
+    assert found == sorted((name, min(kin), len(kin)) for name, kin in family.items())
 
 
 def test_a_long_chain_is_one_component(spark):

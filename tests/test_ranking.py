@@ -11,7 +11,8 @@ JUST_BELOW, JUST_ABOVE = 0.25 + 0.4e-12, 0.25 + 0.6e-12
 def test_tied_rows_go_to_the_smaller_name_however_many_tie(spark):
     scores = [("a", JUST_BELOW), ("b", 0.25 - 5e-12), ("z", 0.25 + 5e-12), *((f"m{n}", JUST_ABOVE) for n in range(50))]
     rows = small_frame(spark, scores, "name string, value double").withColumn("group", F.lit(1))
-    assert tuples(top_rows(rows, ["group"], F.col("value"), "name", 3), "place", "name") == [(1, "z"), (2, "a"), (3, "m0")]
+    best = top_rows(rows, ["group"], F.col("value"), "name", 3)
+    assert tuples(best, "place", "name") == [(1, "z"), (2, "a"), (3, "m0")]
 
 
 def test_tied_factors_go_to_the_lower_one_and_null_scores_are_left_out(spark):

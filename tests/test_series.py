@@ -22,11 +22,13 @@ DAYS = [date(2024, 1, day) for day in (5, 12, 19)]
 def test_a_missing_beta_keeps_its_weight_and_an_unmatched_holding_has_none(spark):
     first, second, third = DAYS
     betas = [(first, "A", [1.0]), (first, "B", [None]), (first, "C", [3.0]), (second, "A", [None]), (third, "A", [4.0])]
-    weights = [(first, "A", 0.2), (first, "B", 0.3), (first, "C", 0.1), (first, "D", 0.4), (second, "A", 1), (third, "A", 0)]
+    weights = [(first, "A", 0.2), (first, "B", 0.3), (first, "C", 0.1), (first, "D", 0.4)]
+    weights += [(second, "A", 1), (third, "A", 0)]
     panel = small_frame(spark, betas, "snapshot_date date, symbol string, betas array<float>")
     holdings = small_frame(spark, weights, "snapshot_date date, symbol string, weight double")
     series = weighted_series(holdings.withColumn("index_name", F.lit("X")), panel, factor_count=1)
-    assert tuples(series, "snapshot_date", "betas") == [(first, [pytest.approx(5 / 6)]), (second, [0.0]), (third, [None])]
+    found = dict(tuples(series, "snapshot_date", "betas"))
+    assert found == {first: [pytest.approx(5 / 6)], second: [0.0], third: [None]}
 
 
 @pytest.mark.parametrize("length", [0, 1, 24, 25, 89, 301])

@@ -19,7 +19,8 @@ def test_an_upsert_replaces_keys_empties_partitions_and_leaves_the_rest(spark, t
     table.replace(rows(spark, ("a", 1, 1), ("b", 1, 1), ("c", 1, 2), ("d", 1, 3)))
     untouched = file_states(tmp_path / "data_warehouse/things/part=3")
 
-    table.upsert(rows(spark, ("a", 2, 1), ("e", 2, 4)), small_frame(spark, ["a", "c", "e"], "name string"), [1, 2, 4, 5])
+    keys = small_frame(spark, [("a",), ("c",), ("e",)], "name string")
+    table.upsert(rows(spark, ("a", 2, 1), ("e", 2, 4)), keys, partitions=[1, 2, 4, 5])
     assert tuples(table.read()) == [("a", 2, 1), ("b", 1, 1), ("d", 1, 3), ("e", 2, 4)]
     assert tuples(spark.read.parquet(table.location.uri)) == tuples(table.read())
     assert file_states(tmp_path / "data_warehouse/things/part=3") == untouched

@@ -20,7 +20,8 @@ def workflow(spark, odd_dir, tmp_path):
     """Makes a new workflow on the test's folder, as a new application would."""
 
     def make(**options) -> Workflow:
-        return Workflow(InputTables(spark, odd_dir).deliveries(), Warehouse(spark, str(tmp_path)), WorkflowOptions(**options))
+        deliveries = InputTables(spark, odd_dir).deliveries()
+        return Workflow(deliveries, Warehouse(spark, str(tmp_path)), WorkflowOptions(**options))
 
     return make
 
@@ -104,9 +105,10 @@ def test_the_stored_panel_is_ordered_and_has_every_delivered_factor(spark, odd_d
     files = sorted((tmp_path / "data_warehouse/beta_panel").glob("part-*.snappy.parquet"))
     stored = pq.read_table(files)
     assert stored.column_names[5:] == ["f1", "f2", "f3", "f007", "f7", "f88", "f91"]
-    assert stored.equals(stored.sort_by([("symbol", "ascending"), ("snapshot_date", "ascending")], null_placement="at_start"))
+    order = [("symbol", "ascending"), ("snapshot_date", "ascending")]
+    assert stored.equals(stored.sort_by(order, null_placement="at_start"))
     rejected = Warehouse(spark, str(tmp_path)).report("rejected_snapshots").read()
-    assert {reason for (reason,) in tuples(rejected, "reason")} == {None, "blank_header", "open_quote", "too_many_fields"}
+    assert {file.reason for file in rejected.collect()} == {None, "blank_header", "open_quote", "too_many_fields"}
 
 
 def test_a_panel_that_lost_rows_fails_its_verification(spark, odd_dir, monkeypatch):
