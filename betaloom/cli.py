@@ -89,8 +89,9 @@ class Commands:
             self._show(requests.first_symbols(panel))
             raise BetaloomError(f"There are no betas for {self.args.ticker!r}; some known tickers are listed above")
         served = requests.report_requests(request, series)
-        statistics = requests.stock_history_statistics(served, panel)
-        self._show(requests.overlay_with_index(served, panel, series, statistics))
+        histories = requests.stock_histories(served, panel)
+        statistics = requests.history_statistics(histories)
+        self._show(requests.overlay_with_index(served, histories, series, statistics))
         self._show(statistics)
 
     def lookup(self) -> None:

@@ -6,6 +6,7 @@ A snapshot of several blocks is then ranked as in a sample sort: the blocks cut
 one task per range of values adds up the counts of all blocks, and each block gets back the percentiles of its values.
 """
 
+import math
 from typing import TypeVar
 
 import numpy as np
@@ -21,6 +22,7 @@ SCALE_CENTRE = 50.5
 SCALE_DIVISOR = 34.0
 
 BLOCK_CELLS = 4_000_000
+SAMPLE_CELLS_PER_BLOCK = 50_000
 
 # The approximate form looks values up among 2^SKETCH_DEPTH - 1 quantiles, each within 1 / SKETCH_ACCURACY in rank.
 # Together that is at most 0.0015 in rank, or 0.0045 in beta.
@@ -56,36 +58,39 @@ def normalize(
     rows: DataFrame, scales: DataFrame, snapshot: str, row_id: str, block_cells: int = BLOCK_CELLS
 ) -> DataFrame:
     """Replace ``betas`` by the exact percentiles of their z-scores within the snapshot, on the common scale."""
-    scores = standardize(rows, scales, snapshot)
+    schema = standardize(rows, scales, snapshot).schema
     sizes = scales.select(snapshot, F.ceil(F.col("row_count") * F.size("mean_beta") / block_cells).alias("blocks"))
-    if sizes.where("blocks > 1").isEmpty():
-        return scores.groupBy(snapshot).applyInArrow(lambda block: _rescale_block(block, None), scores.schema)
-
-    blocks = scores.join(sizes, snapshot).select(
-        *scores.columns, "blocks", F.pmod(F.xxhash64(row_id), F.col("blocks")).alias("block")
-    )
-    percentiles = _rank_across_blocks(blocks.where("blocks > 1").select(snapshot, "block", "blocks", "betas"), snapshot)
-    return (
-        blocks.groupBy(snapshot, "block")
-        .cogroup(percentiles.groupBy("snapshot", "block"))
-        .applyInArrow(_rescale_block, scores.schema)
-    )
-
-
-def _rank_across_blocks(blocks: DataFrame, snapshot: str) -> DataFrame:
+    large = sizes.where("blocks > 1")
+    if large.isEmpty():
+        snapshots = standardize(rows, scales, snapshot).groupBy(snapshot)
+        return snapshots.applyInArrow(lambda whole: _rescale_block(whole, None), schema)
+
+    def dealt(some_rows: DataFrame, some_sizes: DataFrame) -> DataFrame:
+        scores = standardize(some_rows, scales, snapshot).join(some_sizes, snapshot)
+        return scores.withColumn("block", F.pmod(F.xxhash64(row_id), F.col("blocks")))
+
+    # The cuts only balance the ranges, so a thinned share of the rows will do, and never more than one block's worth.
+    thinning = math.ceil(block_cells / SAMPLE_CELLS_PER_BLOCK)
+    sample = dealt(rows.where(F.hash(row_id) % thinning == 0), large).where(F.col("block") < thinning)
+    # Both passes over the blocks read this one shuffle.
+    blocks = dealt(rows, sizes).repartition(snapshot, "block")
+    percentiles = _rank_across_blocks(blocks.join(large.select(snapshot), snapshot), sample, snapshot)
+    ranked_blocks = blocks.groupBy(snapshot, "block").cogroup(percentiles.groupBy("snapshot", "block"))
+    return ranked_blocks.applyInArrow(_rescale_block, schema)
+
+
+def _rank_across_blocks(blocks: DataFrame, sample: DataFrame, snapshot: str) -> DataFrame:
     """Per snapshot, block and range, the percentiles of the block's distinct values in that range."""
     key = f"snapshot {blocks.schema[snapshot].dataType.simpleString()}"
-    blocks = blocks.withColumnRenamed(snapshot, "snapshot")
-    # Rows are dealt out by hash, so the first block is a fair sample from which to choose the cuts.
     cuts = (
-        blocks.where("block = 0")
+        sample.select(F.col(snapshot).alias("snapshot"), "blocks", "betas")
         .groupBy("snapshot")
         .applyInArrow(_choose_cuts, f"{key}, blocks bigint, cuts binary")
         .selectExpr("snapshot", "explode(sequence(0, blocks - 1)) AS block", "cuts")
     )
     piece = f"{key}, block bigint, range int"
     return (
-        blocks.groupBy("snapshot", "block")
+        blocks.groupBy(snapshot, "block")
         .cogroup(cuts.groupBy("snapshot", "block"))
         .applyInArrow(_cut_block, f"{piece}, cells_below bigint, cells bigint, values binary, repeats binary")
         .groupBy("snapshot", "range")

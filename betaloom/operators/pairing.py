@@ -84,11 +84,14 @@ def pair(
         holdings, panel = _tame_hot_keys(holdings, panel, counts, workload.key_limit, factor_count)
 
     layout = F.broadcast(_layout(spark, workload))
+    # The join with the layout drops the dates without pairs; this range lets the scans skip most of them.
+    dates = [day.snapshot_date for day in workload.days]
+    in_span = F.col("snapshot_date").between(min(dates, default=None), max(dates, default=None))
     within_run = F.pmod(F.xxhash64(*keys), F.lit(_HASH_RANGE)) / _HASH_RANGE
     slot = F.least((F.col("run_start") + F.col("run_length") * within_run).cast("int"), F.lit(workload.partitions - 1))
 
     def place(side: DataFrame) -> DataFrame:
-        slotted = side.join(layout, "snapshot_date").select(*side.columns, slot.alias("slot"))
+        slotted = side.where(in_span).join(layout, "snapshot_date").select(*side.columns, slot.alias("slot"))
         return slotted.repartitionById(workload.partitions, "slot")
 
     return place(holdings).join(place(panel).hint("shuffle_hash"), ["slot", *keys]).drop("slot", "salt")

@@ -10,6 +10,7 @@ from betaloom.operators.ranking import explode_ranked, first_rows, with_most_vol
 from betaloom.operators.series import SERIES_KEY
 from betaloom.operators.series_reports import explode_groups, mean_of_members
 from betaloom.operators.stocks import stock_extents, stock_statistics, with_strongest_factors
+from betaloom.operators.vectors import cell_statistics
 from betaloom.runtime import materialize, own_stage
 
 REPORT_FACTORS = 6
@@ -63,11 +64,22 @@ def report_requests(requests: DataFrame, indices: DataFrame) -> DataFrame:
 def stock_histories(served: DataFrame, panel: DataFrame) -> DataFrame:
     """The requested factors of every panel row of each request's symbol and period."""
     rows = panel.select("symbol", "snapshot_date", "betas").join(served, "symbol").where(_in_period())
-    return explode_ranked(rows, "place", "betas").selectExpr("request_id", "factor", "snapshot_date", "betas AS beta")
+    cells = explode_ranked(rows, "place", "betas")
+    return cells.selectExpr("request_id", "factor", "snapshot_date", "double(betas) AS beta")
 
 
-def stock_history_statistics(served: DataFrame, panel: DataFrame) -> DataFrame:
-    """Per request and factor, the extent of the stock's rows in the period and the statistics of their betas.
+def history_statistics(histories: DataFrame) -> DataFrame:
+    """Per request and factor, the extent of the stock's rows and the statistics of their betas."""
+    return histories.groupBy("request_id", "factor").agg(
+        F.count("*").alias("row_count"),
+        F.min("snapshot_date").alias("first_date"),
+        F.max("snapshot_date").alias("last_date"),
+        *cell_statistics(),
+    )
+
+
+def period_statistics(served: DataFrame, panel: DataFrame) -> DataFrame:
+    """The same statistics for when the histories themselves are not wanted.
 
     The panel is first reduced to moments per date, so many requests for a much-repeated stock do not multiply.
     """
@@ -85,16 +97,13 @@ def stock_history_statistics(served: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
-def overlay_with_index(served: DataFrame, panel: DataFrame, series: DataFrame, statistics: DataFrame) -> DataFrame:
+def overlay_with_index(served: DataFrame, histories: DataFrame, series: DataFrame, statistics: DataFrame) -> DataFrame:
     """The stock's betas and those of the index on all its dates from the stock's first to its last."""
     spans = statistics.selectExpr("request_id", "first_date AS start_date", "last_date AS end_date").distinct()
     spanned = materialize(served.select("request_id", "index_name", "factors").join(spans, "request_id"))
     index_rows = explode_ranked(series.join(spanned, "index_name").where(_in_period()), "place", "betas")
-    return (
-        stock_histories(served, panel)
-        .selectExpr("request_id", "'stock' AS kind", "factor", "snapshot_date", "double(beta) AS beta")
-        .union(index_rows.selectExpr("request_id", "'index'", "factor", "snapshot_date", "betas"))
-    )
+    stock_rows = histories.selectExpr("request_id", "'stock' AS kind", "factor", "snapshot_date", "beta")
+    return stock_rows.union(index_rows.selectExpr("request_id", "'index'", "factor", "snapshot_date", "betas"))
 
 
 def comparison_requests(requests: DataFrame, panel: DataFrame) -> DataFrame:
@@ -119,15 +128,15 @@ def comparison_requests(requests: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
-def compare_with_index(compared: DataFrame, panel: DataFrame, series: DataFrame) -> DataFrame:
+def compare_with_index(compared: DataFrame, histories: DataFrame, series: DataFrame) -> DataFrame:
     """The leading factor of the stock and of the index on the dates that they have in common."""
-    beta = F.get("betas", F.col("factor") - 1).cast("double")
     leading = compared.selectExpr("request_id", "index_name", "symbol", "leading_factor AS factor")
     return (
-        panel.join(leading.where(F.col("factor").between(1, FACTOR_COUNT)), "symbol")
-        .select("request_id", "symbol", "factor", *SERIES_KEY, beta.alias("stock_beta"))
+        histories.join(leading, ["request_id", "factor"])
         .join(series, SERIES_KEY)
-        .select("request_id", "symbol", "factor", "snapshot_date", "stock_beta", beta.alias("index_beta"))
+        .selectExpr(
+            "request_id", "symbol", "factor", "snapshot_date", "beta AS stock_beta", "betas[factor - 1] AS index_beta"
+        )
     )
 
 

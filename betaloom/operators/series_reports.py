@@ -14,7 +14,14 @@ from betaloom.factors import FACTOR_COUNT, FACTOR_GROUPS
 from betaloom.functions.numbers import TOLERANCE, correlation
 from betaloom.operators.ranking import explode_ranked, first_rows, with_most_volatile
 from betaloom.operators.series import SERIES_KEY
-from betaloom.operators.vectors import aggregate_strips, beta_statistics, explode_factors, explode_numbered, join_strips
+from betaloom.operators.vectors import (
+    aggregate_strips,
+    beta_statistics,
+    cell_statistics,
+    explode_factors,
+    explode_numbered,
+    join_strips,
+)
 
 STATISTICS = ["observations", "mean_beta", "std_beta", "min_beta", "max_beta"]
 
@@ -58,13 +65,8 @@ def factor_histories(series: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def history_statistics(histories: DataFrame) -> DataFrame:
-    """The mean, standard deviation and range of each factor's history."""
-    return histories.groupBy("index_name", "factor").agg(
-        F.avg("beta").alias("mean_beta"),
-        F.stddev_samp("beta").alias("std_beta"),
-        F.min("beta").alias("min_beta"),
-        F.max("beta").alias("max_beta"),
-    )
+    """The count, mean, standard deviation and range of each factor's history."""
+    return histories.groupBy("index_name", "factor").agg(*cell_statistics())
 
 
 def factor_correlations(series: DataFrame, chosen: DataFrame, count: int = 10) -> DataFrame:

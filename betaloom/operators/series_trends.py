@@ -39,23 +39,19 @@ def active_exposures(series: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _sum_of(terms: list[str]) -> str:
-    """A sum in balanced brackets. The time that Spark takes to plan a flat one doubles with every term."""
-    half = len(terms) // 2
-    return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})" if half else terms[0]
-
-
 def shift_alerts(series: DataFrame, lookback: int = 13, threshold: float = 3.0) -> DataFrame:
     """The betas that lie over ``threshold`` standard deviations from the mean of the ``lookback`` before them."""
     dates = Window.partitionBy("index_name").orderBy("snapshot_date")
     earlier = {f"back{steps}": F.lag("betas", steps).over(dates) for steps in range(1, lookback + 1)}
     with_past = defined_dates(series).withColumns(earlier).where(f"back{lookback} IS NOT NULL")
-    squares = _sum_of([f"({name} - trailing_mean) * ({name} - trailing_mean)" for name in earlier])
-    # The generator keeps Spark from copying both long sums into the filter.
+    total = " + ".join(earlier)
+    squares = " + ".join(f"({name} - trailing_mean) * ({name} - trailing_mean)" for name in earlier)
+    # Exploding a single value computes it once. From a plain projection, Spark would copy these long sums into each
+    # other and into the filter.
     return (
         explode_factors(with_past, "betas", *earlier)
-        .selectExpr("*", f"{_sum_of(list(earlier))} / {lookback} AS trailing_mean")
-        .selectExpr("*", f"explode(array(sqrt({squares} / {lookback - 1}))) AS trailing_std")
+        .selectExpr("*", f"explode(array(({total}) / {lookback})) AS trailing_mean")
+        .selectExpr("*", f"explode(array(sqrt(({squares}) / {lookback - 1}))) AS trailing_std")
         .withColumn("score", F.expr("try_divide(betas - trailing_mean, trailing_std)"))
         .where((F.col("trailing_std") >= MIN_MOVEMENT) & (F.abs("score") > threshold))
         .selectExpr("index_name", "factor", "snapshot_date", "betas AS beta", "trailing_mean", "trailing_std", "score")

@@ -133,6 +133,11 @@ def factor_names(factors: Sequence[str]) -> Column:
     return F.expr("array({})".format(", ".join(f"'{factor}'" for factor in factors))).cast("array<string>")
 
 
+def cell_statistics() -> list[Column]:
+    """Aggregates for the count, mean, standard deviation and range of the column ``beta``, in double precision."""
+    return [F.expr(f"{function}(double(beta))").alias(name) for name, function in _STATISTICS.items()]
+
+
 def beta_statistics(
     rows: DataFrame,
     keys: Sequence[str],

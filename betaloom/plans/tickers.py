@@ -27,23 +27,24 @@ def ticker_report(spark: SparkSession, data_dir: str, output_root: str | None =
     tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, output_root)
     asked, panel, indices = tables.requests(), tables.panel(), _indices_with_series(tables)
     served = requests.report_requests(asked, indices)
+    histories = requests.stock_histories(served, panel)
     series, statistics, _ = run_together(
         spark,
         lambda: weighted_series(_requested_holdings(tables), panel),
-        lambda: warehouse.report("ticker_statistics").stored(requests.stock_history_statistics(served, panel)),
+        lambda: warehouse.report("ticker_statistics").stored(requests.history_statistics(histories)),
         lambda: warehouse.save_reports(
             unserved_requests=requests.unserved_requests(asked, panel, indices),
             example_tickers=requests.first_symbols(panel),
         ),
     )
-    return requests.overlay_with_index(served, panel, series, statistics)
+    return requests.overlay_with_index(served, histories, series, statistics)
 
 
 def ticker_report_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the statistics that go with each ticker report, for the factors that have any beta."""
     tables = InputTables(spark, data_dir)
     served = requests.report_requests(tables.requests(), _indices_with_series(tables))
-    return requests.stock_history_statistics(served, tables.panel()).where("observations > 0")
+    return requests.period_statistics(served, tables.panel()).where("observations > 0")
 
 
 def unserved_ticker_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,16 +61,16 @@ def ticker_vs_index(spark: SparkSession, data_dir: str, output_root: str | None
     tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, output_root)
     asked, panel = tables.requests(), tables.panel()
     compared = materialize(requests.comparison_requests(asked, panel))
-    series, _ = run_together(
+    series, histories = run_together(
         spark,
         lambda: weighted_series(_requested_holdings(tables), panel),
-        lambda: warehouse.save_reports(
-            compared_histories=requests.stock_histories(compared, panel),
-            compared_statistics=requests.stock_history_statistics(compared, panel),
-            unknown_tickers=requests.unknown_tickers(asked, panel),
-        ),
+        lambda: warehouse.report("compared_histories").stored(requests.stock_histories(compared, panel)),
+    )
+    warehouse.save_reports(
+        compared_statistics=requests.history_statistics(histories),
+        unknown_tickers=requests.unknown_tickers(asked, panel),
     )
-    return requests.compare_with_index(compared, panel, series)
+    return requests.compare_with_index(compared, histories, series)
 
 
 def ticker_lookup(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

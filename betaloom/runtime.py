@@ -1,8 +1,10 @@
 """Shared scratch space and other services that jobs need from their Spark session."""
 
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import lru_cache
 from typing import Any
 
@@ -21,10 +23,27 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SPLIT_BYTES = 128 * 1024 * 1024
 BROADCAST_BYTES = 10 * 1024 * 1024
 
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """A new folder that every executor can reach and that lasts as long as the application."""
-    return TemporaryFolder(_scratch_root(spark, _checkpoint_dir(spark)), label)
+    """A new folder that every executor can reach. It lasts as long as the current scope, or else the application."""
+    return TemporaryFolder(_scope.get() or _scratch_root(spark, _checkpoint_dir(spark)), label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders made in a block when it ends, so that a long-lived application does not pile them up.
+
+    DataFrames that were built in the block must not be used after it.
+    """
+    folder = TemporaryFolder(_scratch_root(spark, _checkpoint_dir(spark)), "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.delete()
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
@@ -66,8 +85,9 @@ def own_stage(aggregated: DataFrame) -> DataFrame:
 
 
 def stored_bytes(rows: DataFrame) -> int:
-    """The size of the files of the one table that a DataFrame reads."""
-    return int(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
+    """The size of all the files that a DataFrame reads."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -102,5 +122,5 @@ def distinct_values(rows: DataFrame, column: str) -> list[Any]:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

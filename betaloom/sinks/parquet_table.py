@@ -9,11 +9,14 @@ from pyspark.sql.types import StructType
 
 from betaloom.errors import MissingTableError
 from betaloom.filesystem import Location, TemporaryFolder
+from betaloom.runtime import stored_bytes
+
+SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A folder of snappy Parquet files, at most partitioned by one column, with one writer at a time.
+    """A folder of snappy Parquet files, with one writer at a time. It may have partitions, each sorted by ``sort_by``.
 
     The schema is saved beside the data once a write has ended. That marks the table as complete, and lets it be read
     when it is empty.
@@ -48,6 +51,8 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
+        if self.exists():
+            self._schema_file.write_text("")
         self._writer(rows, "static").parquet(self.location.uri)
         self._schema_file.write_text(rows.schema.json())
 
@@ -58,6 +63,7 @@ class ParquetTable:
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
         """Replace the partitions that the rows fall in. Any of ``partitions`` that they do not fall in is emptied."""
+        # Every write gives its files new names, so a partition that still has an old file got no rows.
         existing = [folder for folder in map(self._partition, partitions) if folder.exists()]
         old_files = [set(folder.matches("part-*")) for folder in existing]
         self._writer(rows, "dynamic").parquet(self.location.uri)
@@ -65,7 +71,7 @@ class ParquetTable:
             if files & set(folder.matches("part-*")):
                 rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(folder.uri)
         if self._schema_file.read_text() != rows.schema.json():
-            self._schema_file.write_text(rows.schema.json())
+            self._schema_file.swap_text(rows.schema.json())
 
     def merge_partitions(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
         """Like ``replace_partitions``, for rows that are computed from this very table.
@@ -105,11 +111,15 @@ class ParquetTable:
         return self.location / f"{self.partition_by}={value}"
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        partitioning = [self.partition_by] if self.partition_by else []
-        if partitioning:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *partitioning)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*partitioning, *self.sort_by)
-        writer = rows.write.mode("overwrite").options(compression="snappy", partitionOverwriteMode=overwrite_mode)
-        return writer.partitionBy(*partitioning) if partitioning else writer
+        options = {"compression": "snappy", "partitionOverwriteMode": overwrite_mode}
+        if not self.partition_by:
+            return rows.write.mode("overwrite").options(**options)
+        # Rebalancing gives a small partition one file and splits a large one over many tasks. But it would leave all
+        # the files of a small table to one task, and creating a file is slow however few rows it gets.
+        cores = self.location.spark.sparkContext.defaultParallelism
+        if stored_bytes(rows) < SMALL_TABLE_BYTES:
+            rows = rows.repartition(cores, self.partition_by)
+        else:
+            rows = rows.hint("rebalance", self.partition_by)
+        ordered = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
+        return ordered.write.mode("overwrite").options(**options).partitionBy(self.partition_by)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from betaloom.filesystem import Location
-from betaloom.runtime import spread
+from betaloom.runtime import scratch_scope, spread
 from betaloom.sources.drop import FileDrop
 
 
@@ -18,8 +18,13 @@ def drain(
     stream: DataFrame, checkpoint: Location, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:
     """Process, batch by batch, all that has arrived since the last run with this checkpoint."""
+
+    def handle_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(checkpoint.spark):
+            handle(rows, batch_id)
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.uri)
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    writer.foreachBatch(handle_and_tidy).trigger(availableNow=True).start().awaitTermination()
 
 
 class BatchLog:

@@ -1,10 +1,12 @@
 """The command line, from folders of real CSV files to printed reports."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from betaloom.cli import main
+from betaloom.plans import stages
 
 FILES = {
     "raw_data/inbox/master_factor_betas_01_12_2024.csv": "Symbol,Company Name,1,2\nAA,Alpha,9,1\nAAB,Beta,3,4\nCC,,1,2",
@@ -15,16 +17,36 @@ FILES = {
 }
 
 
-@pytest.fixture(scope="module")
-def root(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("root")
+def write_files(folder: Path) -> None:
     for path, text in FILES.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_text(text)
+
+
+@pytest.fixture(scope="module")
+def root(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("root")
+    write_files(folder)
     assert main(["run", str(folder), "SMALL", "--export-csv", "--raw-folder", "inbox"]) == 0
     return folder
 
 
+def test_a_resumed_run_is_not_confused_by_the_files_that_it_added_itself(root, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    write_files(tmp_path)
+    # The output folder sorts before all others, so that every file has another place in the second listing.
+    options = ["--export-csv", "--raw-folder", "inbox", "--new-transformed-folder", "added"]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(stages, "store_panel", stop)
+        main(["run", str(tmp_path), "SMALL", *options])
+    assert main(["run", str(tmp_path), "SMALL", *options, "--resume"]) == 0
+
+    export = "data_marts/SMALL_weekly_factor_betas.csv"
+    assert (tmp_path / export).read_text() == (root / export).read_text()
+
+
 def test_a_second_run_gives_the_same_export_and_signals_failed_indices(root, capsys):
     export = root / "data_marts" / "SMALL_weekly_factor_betas.csv"
     first = export.read_text().splitlines()

@@ -3,8 +3,9 @@
 import pytest
 
 from betaloom.errors import MissingTableError
+from betaloom.filesystem import Location
 from betaloom.plans import incremental
-from betaloom.runtime import materialize, small_frame
+from betaloom.runtime import materialize, run_together, scratch_scope, small_frame
 from betaloom.sinks.parquet_table import ParquetTable
 from betaloom.sinks.warehouse import Warehouse
 from tests.comparison import assert_same_rows, expected_rows, file_states, tuples
@@ -70,7 +71,14 @@ def test_applying_a_delivery_again_changes_nothing_and_rewrites_no_other_date(sp
     assert before and file_states(undelivered) == before
 
 
-def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
-    (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+def test_intermediate_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
+    def intermediate_file() -> str:
+        return materialize(spark.range(3, numPartitions=1)).inputFiles()[0]
+
+    lasting = intermediate_file()
+    with scratch_scope(spark):
+        (passing,) = run_together(spark, intermediate_file)
+        assert Location(spark, passing).exists()
+    assert Location(spark, lasting).exists() and not Location(spark, passing).exists()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in file
+    assert shared.removeprefix("file:") in lasting
