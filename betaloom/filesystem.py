@@ -24,6 +24,14 @@ class Location:
     def __str__(self) -> str:
         return self.uri
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.uri.rpartition("/")[0])
+
     @cached_property
     def _path_class(self) -> JavaClass:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
@@ -71,32 +79,17 @@ class Location:
         finally:
             stream.close()
 
-    def swap_text(self, text: str) -> None:
-        """Replace the content of a small file in one step, so that a stop leaves either the old or the new."""
-        draft = Location(self.spark, f"{self}.draft")
-        draft.write_text(text)
-        draft.move_over(self)
-
     def move_to(self, target: Location) -> None:
         """Rename to a name that is free."""
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
-    def move_over(self, target: Location) -> None:
-        """Rename a file, taking the place of any file that is already there."""
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
-        context.rename(self._path, target._path, options)
-
 
-class TemporaryFolder(Location):
+class UniqueFolder(Location):
     """A folder under a new, unique name. Only such folders are ever deleted."""
 
     def __init__(self, parent: Location, label: str):
-        self.name = f"{label}-{uuid4().hex}"
-        super().__init__(parent.spark, f"{parent}/{self.name}")
+        super().__init__(parent.spark, f"{parent}/{label}-{uuid4().hex}")
 
     def delete(self) -> None:
         self._fs.delete(self._path, True)

@@ -1,13 +1,14 @@
 """Reading snapshot files into cells, and auditing the range of their betas."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from betaloom.functions.csv_text import field_at, is_factor_name, parse_decimal, position_of
 from betaloom.functions.numbers import finite, out_of_range
-from betaloom.runtime import small_frame
+from betaloom.runtime import materialize, small_frame
 from betaloom.sources.drop import FileDrop, any_line_fault, unreadable_reason
 
 # A snapshot starts with this many columns that describe the stock; all later ones are value columns.
@@ -106,12 +107,25 @@ def audit_files(files: DataFrame, tallies: DataFrame) -> DataFrame:
     )
 
 
-def audit_folders(drop: FileDrop, *folders: str) -> DataFrame:
-    """The verdict on each CSV file directly in the folders."""
-    files = drop.csv_files(*folders)
+def audit_drop(drop: FileDrop) -> DataFrame:
+    """The verdict on each CSV file of a delivery."""
+    files = drop.csv_files()
     return audit_files(files, tally_columns(drop, files))
 
 
+class TalliedAudit(NamedTuple):
+    """The verdicts on some files, and the stored tallies of their columns, from which they can be standardised."""
+
+    verdicts: DataFrame
+    tallies: DataFrame
+
+
+def audit_and_keep_tallies(drop: FileDrop) -> TalliedAudit:
+    files = drop.csv_files()
+    tallies = materialize(tally_columns(drop, files))
+    return TalliedAudit(audit_files(files, tallies), tallies)
+
+
 def roll_up(audit: DataFrame, folders: Sequence[str]) -> DataFrame:
     """One verdict per folder, also for a folder without files."""
     failed = F.col("status") == "failed"

@@ -111,15 +111,19 @@ def _distinct_scores(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(scores[~np.isnan(scores)], return_counts=True)
 
 
-def _choose_cuts(block: pa.Table) -> pa.Table:
-    values, _ = _distinct_scores(block)
-    ranges = min(block["blocks"][0].as_py(), len(values))
+def _choose_cuts(sample: pa.Table) -> pa.Table:
+    """The values that split a snapshot's distinct values evenly into as many ranges as it has blocks."""
+    values, _ = _distinct_scores(sample)
+    ranges = min(sample["blocks"][0].as_py(), len(values))
     cuts = values[np.arange(1, ranges) * len(values) // max(ranges, 1)]
-    return block.select(["snapshot", "blocks"]).slice(0, 1).append_column("cuts", pa.array([cuts.tobytes()]))
+    return sample.select(["snapshot", "blocks"]).slice(0, 1).append_column("cuts", pa.array([cuts.tobytes()]))
 
 
 def _cut_block(key: tuple[pa.Scalar, ...], block: pa.Table, chosen: pa.Table) -> pa.Table:
-    """One piece per range. Equal values travel once with their count, so a flood of ties loads no range."""
+    """One piece per range: the block's distinct values in it, and how many of its cells lie below it and in all.
+
+    Equal values travel once with their count, so a flood of ties loads no range.
+    """
     values, repeats = _distinct_scores(block)
     ends = np.searchsorted(values, np.frombuffer(chosen["cuts"][0].as_py() if len(chosen) else b""))
     ranges = len(ends) + 1
@@ -137,6 +141,7 @@ def _cut_block(key: tuple[pa.Scalar, ...], block: pa.Table, chosen: pa.Table) ->
 
 
 def _rank_range(pieces: pa.Table) -> pa.Table:
+    """Merge the pieces of one range, and answer each with the percentiles of its values."""
     values = [np.frombuffer(piece) for piece in pieces["values"].to_pylist()]
     _, ranks = np.unique(np.concatenate(values), return_inverse=True)
     repeats = np.bincount(ranks, np.frombuffer(b"".join(pieces["repeats"].to_pylist()), np.int32))

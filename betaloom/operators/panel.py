@@ -84,6 +84,7 @@ def panel_rows(drop: FileDrop, checked_files: DataFrame, factors: Sequence[str]
 
 def delivered_rows(drop: FileDrop) -> DataFrame:
     """A stored table of the panel rows of all acceptable files."""
+    drop = drop.within(*PANEL_FOLDERS)
     return materialize(panel_rows(drop, materialize(check_snapshot_files(drop))))
 
 

@@ -5,24 +5,26 @@ from pyspark.sql import functions as F
 
 from betaloom.functions.csv_text import join_numbers, leading_text, unless_missing
 from betaloom.functions.numbers import out_of_range
-from betaloom.operators.audit import LEADING_COLUMNS
+from betaloom.operators.audit import LEADING_COLUMNS, TalliedAudit
 from betaloom.operators.normalize import SCALE_COLUMNS, normalize, standardize
 from betaloom.operators.vectors import explode_numbered
 from betaloom.runtime import materialize
 from betaloom.sources.drop import NEW_TRANSFORMED, RAW, FileDrop
 
 
-def numeric_raw_files(audit: DataFrame) -> DataFrame:
-    """The readable raw files with no text in their value columns."""
-    return audit.where((F.col("folder") == RAW) & (F.col("status") != "unreadable") & (F.col("text_cells") == 0))
+def files_to_standardize(audit: TalliedAudit) -> DataFrame:
+    """The readable raw files with no text in their value columns, with their scales."""
+    return _scaled_raw_files(audit.verdicts.where("status != 'unreadable'"), audit.tallies)
 
 
-def files_to_normalize(audit: DataFrame) -> DataFrame:
-    return numeric_raw_files(audit).where("status = 'failed'")
+def files_to_normalize(audit: TalliedAudit) -> DataFrame:
+    """Those of them that failed the audit."""
+    return _scaled_raw_files(audit.verdicts.where("status = 'failed'"), audit.tallies)
 
 
-def with_scales(files: DataFrame, tallies: DataFrame) -> DataFrame:
-    """A stored table of audited files, with the statistics of their value columns as vectors."""
+def _scaled_raw_files(verdicts: DataFrame, tallies: DataFrame) -> DataFrame:
+    """A stored table of the numeric raw files, with the statistics of their value columns as vectors."""
+    files = verdicts.where((F.col("folder") == RAW) & (F.col("text_cells") == 0))
     columns = F.sort_array(F.collect_list(F.struct("position", *SCALE_COLUMNS))).alias("columns")
     scales = (
         tallies.where("position IS NOT NULL")
@@ -43,9 +45,9 @@ def _numeric_lines(drop: FileDrop, files: DataFrame) -> DataFrame:
     )
 
 
-def standardized_lines(drop: FileDrop, scaled_files: DataFrame) -> DataFrame:
-    """Each line with its ``leading_text`` and the z-scores of its value columns as ``betas``."""
-    return standardize(_numeric_lines(drop, scaled_files), scaled_files, "file_id")
+def score_cells(drop: FileDrop, scaled_files: DataFrame) -> DataFrame:
+    """One row per line and value column, with its ``z``."""
+    return line_cells(standardize(_numeric_lines(drop, scaled_files), scaled_files, "file_id"), scaled_files, "z")
 
 
 def normalized_lines(drop: FileDrop, scaled_files: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def line_cells(lines: DataFrame, files: DataFrame, value: str = "beta") -> DataF
     )
 
 
-def outcomes(audit: DataFrame, normalized: DataFrame) -> DataFrame:
+def outcomes(verdicts: DataFrame, normalized: DataFrame) -> DataFrame:
     """What became of each raw file that did not pass its audit, with the range of the betas that it gave."""
     produced = (
         normalized.select("file_id", F.explode("betas").alias("beta"))
@@ -85,7 +87,7 @@ def outcomes(audit: DataFrame, normalized: DataFrame) -> DataFrame:
         .otherwise("done")
     )
     return (
-        audit.where((F.col("folder") == RAW) & (F.col("status") != "passed"))
+        verdicts.where((F.col("folder") == RAW) & (F.col("status") != "passed"))
         .select("file_id", "file_name", "status", "text_cells", F.col("violations").alias("violations_before"))
         .join(produced, "file_id", "left")
         .withColumn("status", status)

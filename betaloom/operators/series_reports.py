@@ -77,6 +77,7 @@ def factor_correlations(series: DataFrame, chosen: DataFrame, count: int = 10) -
         "factors",
         F.transform("factors", lambda factor: F.get("betas", factor - 1)).alias("betas"),
     )
+    # Each group is one row of the matrix: the covariances of one factor with the vector of all chosen ones.
     per_column = {"covariance": "covar_samp(beta_a, get(betas, {i}))"}
     per_row = {"observations": "count(beta_a)", "std_a": "stddev_samp(beta_a)"}
     strips = aggregate_strips(
@@ -86,6 +87,7 @@ def factor_correlations(series: DataFrame, chosen: DataFrame, count: int = 10) -
         per_row,
         count,
     )
+    # The matrix is symmetric, so its rows also tell the factor and the standard deviation of each column.
     axis = F.sort_array(F.collect_set(F.struct("entry", "factor_a", "std_a")).over(Window.partitionBy("index_name")))
     cells = explode_factors(strips.withColumn("axis", axis), "covariance").where("factor <= size(axis)")
     column = F.get("axis", F.col("factor") - 1)

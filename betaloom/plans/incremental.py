@@ -40,7 +40,7 @@ class History:
         self.warehouse.table("beta_quarantine").replace(delivered.where("symbol IS NULL"))
         dates = distinct_values(delivered.where("symbol IS NOT NULL"), "snapshot_date")
         winners = unpack_betas(merges.latest_delivered(delivered))
-        self.betas.merge_partitions(merges.replace_keys(self.betas.read(dates), winners, PAIR_KEY, "updated"))
+        self.betas.replace_partitions(merges.replace_keys(self.betas.read(dates), winners, PAIR_KEY, "updated"))
         return dates
 
     def load_holdings(self) -> DataFrame:
@@ -51,7 +51,7 @@ class History:
             lambda: self.holdings.prepare(lambda: merges.as_history(self.tables.holdings())),
         )
         stored = self.holdings.read(distinct_values(delivered, "snapshot_date"))
-        self.holdings.merge_partitions(merges.replace_keys(stored, delivered, SERIES_KEY, "replaced"))
+        self.holdings.replace_partitions(merges.replace_keys(stored, delivered, SERIES_KEY, "replaced"))
         return delivered
 
     def refresh_series(self) -> DataFrame:
@@ -69,7 +69,7 @@ class History:
         untouched = marked(self.series.read(dates)).where("NOT refreshed").drop("refreshed")
         affected = marked(self.holdings.read(dates)).where("refreshed")
         fresh = weighted_series(affected, pack_betas(self.betas.read(dates)))
-        self.series.merge_partitions(untouched.unionByName(unpack_betas(fresh)), dates)
+        self.series.replace_partitions(untouched.unionByName(unpack_betas(fresh)), dates)
         return marked(pack_betas(self.series.read()))
 
     def _first_series(self) -> DataFrame:

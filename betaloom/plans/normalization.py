@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from betaloom.operators import audit, normalize, panel, raw_snapshots
+from betaloom.operators import normalize, panel, raw_snapshots
+from betaloom.operators.audit import audit_and_keep_tallies
 from betaloom.operators.distribution import exclusive_percentiles
 from betaloom.operators.vectors import beta_cells, beta_statistics, join_strips
 from betaloom.plans.stages import publish_normalized, report_normalization
@@ -12,40 +13,35 @@ from betaloom.sources.drop import RAW, FileDrop
 from betaloom.sources.tables import InputTables
 
 
-def _audited_raw_files(spark: SparkSession, data_dir: str) -> tuple[FileDrop, DataFrame, DataFrame]:
-    """The delivered snapshots, the verdicts on the raw ones, and the stored tallies of their columns."""
-    drop = InputTables(spark, data_dir).snapshot_drop()
-    files = drop.csv_files(RAW)
-    tallies = materialize(audit.tally_columns(drop, files))
-    return drop, audit.audit_files(files, tallies), tallies
+def _raw_drop(spark: SparkSession, data_dir: str) -> FileDrop:
+    return InputTables(spark, data_dir).snapshot_drop().within(RAW)
 
 
 def normalize_failed_snapshots(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Normalise the raw snapshots that fail the range audit, write them as new CSV files, and return their cells."""
-    return publish_normalized(*_audited_raw_files(spark, data_dir), Warehouse(spark, output_root))
+    drop = _raw_drop(spark, data_dir)
+    return publish_normalized(drop, audit_and_keep_tallies(drop), Warehouse(spark, output_root))
 
 
 def normalization_report(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Report per raw file whether normalising it succeeds, and audit the betas that it gives. No CSV is written."""
-    drop, verdicts, tallies = _audited_raw_files(spark, data_dir)
-    files = raw_snapshots.with_scales(raw_snapshots.files_to_normalize(verdicts), tallies)
-    outcomes = raw_snapshots.outcomes(verdicts, raw_snapshots.normalized_lines(drop, files))
-    return report_normalization(outcomes, Warehouse(spark, output_root))
+    drop = _raw_drop(spark, data_dir)
+    audit = audit_and_keep_tallies(drop)
+    normalized = raw_snapshots.normalized_lines(drop, raw_snapshots.files_to_normalize(audit))
+    return report_normalization(raw_snapshots.outcomes(audit.verdicts, normalized), Warehouse(spark, output_root))
 
 
 def snapshot_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise every value column within each raw snapshot that holds only numbers."""
-    drop, verdicts, tallies = _audited_raw_files(spark, data_dir)
-    files = raw_snapshots.with_scales(raw_snapshots.numeric_raw_files(verdicts), tallies)
-    return raw_snapshots.line_cells(raw_snapshots.standardized_lines(drop, files), files, "z")
+    drop = _raw_drop(spark, data_dir)
+    return raw_snapshots.score_cells(drop, raw_snapshots.files_to_standardize(audit_and_keep_tallies(drop)))
 
 
 def approx_normalize_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the failed raw snapshots to within 0.01 without sorting them, for when they are very large."""
-    drop, verdicts, tallies = _audited_raw_files(spark, data_dir)
-    files = raw_snapshots.with_scales(raw_snapshots.files_to_normalize(verdicts), tallies)
-    cells = raw_snapshots.line_cells(raw_snapshots.standardized_lines(drop, files), files, "z")
-    return normalize.rescale_approximately(cells, "file_name")
+    drop = _raw_drop(spark, data_dir)
+    scores = raw_snapshots.score_cells(drop, raw_snapshots.files_to_normalize(audit_and_keep_tallies(drop)))
+    return normalize.rescale_approximately(scores, "file_name")
 
 
 def renormalize_history(spark: SparkSession, data_dir: str) -> DataFrame:

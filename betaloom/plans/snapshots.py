@@ -21,20 +21,20 @@ def read_snapshot_cells(spark: SparkSession, data_dir: str, output_root: str | N
 def audit_snapshot_ranges(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Check every raw and transformed snapshot for betas outside the common scale."""
     folders = [RAW, TRANSFORMED]
-    verdicts = audit.audit_folders(InputTables(spark, data_dir).snapshot_drop(), *folders)
+    verdicts = audit.audit_drop(InputTables(spark, data_dir).snapshot_drop().within(*folders))
     return report_audit(verdicts, folders, Warehouse(spark, output_root), "range_audit").drop("reason")
 
 
 def audit_new_snapshots(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Check the newly normalised snapshots for betas outside the common scale, before they enter the panel."""
-    verdicts = audit.audit_folders(InputTables(spark, data_dir).snapshot_drop(), NEW_TRANSFORMED)
+    verdicts = audit.audit_drop(InputTables(spark, data_dir).snapshot_drop().within(NEW_TRANSFORMED))
     stored = report_audit(verdicts, [NEW_TRANSFORMED], Warehouse(spark, output_root), "new_snapshot_audit")
     return stored.drop("folder", "reason")
 
 
 def range_audit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the range audits of all files up to one verdict per snapshot folder."""
-    verdicts = audit.audit_folders(InputTables(spark, data_dir).snapshot_drop(), *SNAPSHOT_FOLDERS)
+    verdicts = audit.audit_drop(InputTables(spark, data_dir).snapshot_drop().within(*SNAPSHOT_FOLDERS))
     return audit.roll_up(verdicts, SNAPSHOT_FOLDERS)
 
 
@@ -48,7 +48,7 @@ def snapshot_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_ingest_report(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Account for every file offered to the panel: its date, whether it is loaded, and what it adds."""
     warehouse = Warehouse(spark, output_root)
-    files = panel.check_snapshot_files(InputTables(spark, data_dir).snapshot_drop())
+    files = panel.check_snapshot_files(InputTables(spark, data_dir).snapshot_drop().within(*panel.PANEL_FOLDERS))
     report = warehouse.report("snapshot_ingest").stored(panel.ingest_report(files))
     warehouse.save_reports(snapshot_totals=file_totals(report, "folder"))
     return report

@@ -46,12 +46,12 @@ def report_audit(verdicts: DataFrame, folders: Sequence[str], warehouse: Warehou
     return stored
 
 
-def publish_normalized(drop: FileDrop, verdicts: DataFrame, tallies: DataFrame, warehouse: Warehouse) -> DataFrame:
+def publish_normalized(drop: FileDrop, audited: audit.TalliedAudit, warehouse: Warehouse) -> DataFrame:
     """Normalise the raw files that failed their audit, write each as CSV under its name, and return their cells.
 
     The written text is audited again. It is also kept as tables, from which the panel is built.
     """
-    files = raw_snapshots.with_scales(raw_snapshots.files_to_normalize(verdicts), tallies)
+    files = raw_snapshots.files_to_normalize(audited)
     normalized = raw_snapshots.normalized_lines(drop, files)
     lines, _ = run_together(
         warehouse.spark,
@@ -62,9 +62,9 @@ def publish_normalized(drop: FileDrop, verdicts: DataFrame, tallies: DataFrame,
     named_lines = written.lines_of(written.files.select("file_id", "file_name"))
     run_together(
         warehouse.spark,
-        partial(report_normalization, raw_snapshots.outcomes(verdicts, lines), warehouse),
+        partial(report_normalization, raw_snapshots.outcomes(audited.verdicts, lines), warehouse),
         partial(write_csv_files, written.files, named_lines, warehouse.normalized_folder),
-        partial(report_audit, audit.audit_folders(written), [NEW_TRANSFORMED], warehouse, "normalized_audit"),
+        partial(report_audit, audit.audit_drop(written), [NEW_TRANSFORMED], warehouse, "normalized_audit"),
     )
     return raw_snapshots.line_cells(lines, files)
 
@@ -79,6 +79,7 @@ def report_normalization(outcomes: DataFrame, warehouse: Warehouse) -> DataFrame
 
 def store_panel(drop: FileDrop, warehouse: Warehouse) -> DataFrame:
     """Replace the stored panel by the lines of all normalised snapshots, verify it, and return it as read back."""
+    drop = drop.within(*panel.PANEL_FOLDERS)
     files = materialize(panel.check_snapshot_files(drop))
     factors = panel.delivered_factors(files)
     rows = panel.panel_rows(drop, files, factors).select(*panel.PANEL_COLUMNS)

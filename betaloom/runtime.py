@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from betaloom.errors import BetaloomError
-from betaloom.filesystem import Location, TemporaryFolder
+from betaloom.filesystem import Location, UniqueFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,7 +28,7 @@ _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A new folder that every executor can reach. It lasts as long as the current scope, or else the application."""
-    return TemporaryFolder(_scope.get() or _scratch_root(spark, _checkpoint_dir(spark)), label)
+    return UniqueFolder(_scope.get() or _scratch_root(spark, _checkpoint_dir(spark)), label)
 
 
 @contextmanager
@@ -37,7 +37,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     DataFrames that were built in the block must not be used after it.
     """
-    folder = TemporaryFolder(_scratch_root(spark, _checkpoint_dir(spark)), "scope")
+    folder = UniqueFolder(_scratch_root(spark, _checkpoint_dir(spark)), "scope")
     token = _scope.set(folder)
     try:
         yield
@@ -59,7 +59,7 @@ def _checkpoint_dir(spark: SparkSession) -> str:
 
 @lru_cache(maxsize=8)
 def _scratch_root(spark: SparkSession, checkpoint_dir: str) -> Location:
-    root = TemporaryFolder(Location(spark, checkpoint_dir), "betaloom")
+    root = UniqueFolder(Location(spark, checkpoint_dir), "betaloom")
     root.keep_until_exit()
     return root
 

@@ -4,15 +4,19 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from betaloom.errors import MissingTableError
-from betaloom.filesystem import Location, TemporaryFolder
+from betaloom.filesystem import Location, UniqueFolder
 from betaloom.runtime import stored_bytes
+from betaloom.sinks.publishing import publish
 
 SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
+_SCHEMA_FILE = "_schema.json"
+_PENDING_FILE = "_pending.json"
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -26,100 +30,86 @@ class ParquetTable:
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
 
-    @property
-    def _schema_file(self) -> Location:
-        return self.location / "_schema.json"
-
-    @property
-    def _pending_file(self) -> Location:
-        return self.location / "_pending_merge.json"
-
     def exists(self) -> bool:
-        return bool(self._schema_file.read_text())
+        return bool((self.location / _SCHEMA_FILE).read_text())
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """All rows, or only those of some partition values, without listing the other partitions."""
-        if self._pending_file.read_text():
-            raise MissingTableError(f"A merge into {self.location} has not ended; run it again")
-        if not (schema := self._schema_file.read_text()):
+        if (self.location / _PENDING_FILE).read_text():
+            raise MissingTableError(f"A change of {self.location} has not ended; run its job again")
+        if not (schema := (self.location / _SCHEMA_FILE).read_text()):
             raise MissingTableError(f"There is no complete table at {self.location}")
         reader = self.location.spark.read.schema(StructType.fromJson(json.loads(schema)))
         if partitions is None:
             return reader.parquet(self.location.uri)
-        folders = [folder.uri for folder in map(self._partition, partitions) if folder.exists()]
-        return reader.option("basePath", self.location.uri).parquet(*folders)
+        folders = [self.location / name for name in self._folder_names(partitions)]
+        return reader.option("basePath", self.location.uri).parquet(*(path.uri for path in folders if path.exists()))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        if self.exists():
-            self._schema_file.write_text("")
-        self._writer(rows, "static").parquet(self.location.uri)
-        self._schema_file.write_text(rows.schema.json())
+        """Make these rows the whole table. An earlier table stays in place until they are all written."""
+        if self.location.exists():
+            staging = UniqueFolder(self.location.parent, "_staging")
+            self._write(rows, staging)
+            publish(self.location.parent, {self.location.name: staging})
+        else:
+            self._write(rows, self.location)
+        (self.location / _SCHEMA_FILE).write_text(rows.schema.json())
 
     def stored(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table and return them as read back."""
         self.replace(rows)
         return self.read()
 
+    def prepare(self, first_rows: Callable[[], DataFrame]) -> None:
+        """Make the table ready to be read: complete a change that was stopped, or create it if there is none."""
+        self._complete_change()
+        if not self.exists():
+            self.replace(first_rows())
+
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
-        """Replace the partitions that the rows fall in. Any of ``partitions`` that they do not fall in is emptied."""
-        # Every write gives its files new names, so a partition that still has an old file got no rows.
-        existing = [folder for folder in map(self._partition, partitions) if folder.exists()]
-        old_files = [set(folder.matches("part-*")) for folder in existing]
-        self._writer(rows, "dynamic").parquet(self.location.uri)
-        for folder, files in zip(existing, old_files):
-            if files & set(folder.matches("part-*")):
-                rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(folder.uri)
-        if self._schema_file.read_text() != rows.schema.json():
-            self._schema_file.swap_text(rows.schema.json())
-
-    def merge_partitions(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
-        """Like ``replace_partitions``, for rows that are computed from this very table.
-
-        A stop between dropping an old partition and moving in the new one would lose rows that no input can bring back.
-        So the new rows are staged and noted first, and ``prepare`` completes a merge that did not end.
+        """Replace the partitions that the rows fall in, and withdraw any of ``partitions`` that they do not fall in.
+
+        The rows may be computed from this very table. They are staged and noted before any partition is touched, so
+        the next change can complete this one if it is stopped.
         """
-        staging = TemporaryFolder(self.location / "_staging", "merge")
-        rows.write.parquet(staging.uri)
-        self._pending_file.write_text(json.dumps({"rows": staging.name, "partitions": list(map(str, partitions))}))
-        self._complete_merge()
+        self._complete_change()
+        if not self.exists():
+            self.replace(rows)
+            return
+        staging = UniqueFolder(self.location, "_staging")
+        self._write(rows, staging)
+        (staging / _SCHEMA_FILE).write_text(rows.schema.json())
+        withdrawn = sorted(self._folder_names(partitions).difference(staging.matches("*")))
+        (self.location / _PENDING_FILE).write_text(json.dumps({"staging": staging.name, "withdrawn": withdrawn}))
+        self._complete_change()
         staging.delete()
 
     def upsert(self, rows: DataFrame, keys: DataFrame, partitions: Sequence[object]) -> None:
         """Put rows in the place of the stored ones that match ``keys``. Both must lie within the given partitions."""
-        self._complete_merge()
-        if not self.exists():
-            self.replace(rows)
-        else:
-            kept = self.read(partitions).join(keys, keys.columns, "left_anti")
-            self.merge_partitions(rows.unionByName(kept), partitions)
-
-    def prepare(self, first_rows: Callable[[], DataFrame]) -> None:
-        """Make the table ready for a merge: complete one that was stopped, or create the table if there is none."""
-        self._complete_merge()
-        if not self.exists():
-            self.replace(first_rows())
+        self._complete_change()
+        if self.exists():
+            rows = rows.unionByName(self.read(partitions).join(keys, keys.columns, "left_anti"))
+        self.replace_partitions(rows, partitions)
 
-    def _complete_merge(self) -> None:
-        if note := self._pending_file.read_text():
+    def _complete_change(self) -> None:
+        """Publish whatever is still staged. Doing so again after a stop repeats nothing."""
+        if note := (self.location / _PENDING_FILE).read_text():
             pending = json.loads(note)
-            staged = self.location.spark.read.parquet((self.location / "_staging" / pending["rows"]).uri)
-            self.replace_partitions(staged, pending["partitions"])
-            self._pending_file.write_text("")
-
-    def _partition(self, value: object) -> Location:
-        return self.location / f"{self.partition_by}={value}"
-
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        options = {"compression": "snappy", "partitionOverwriteMode": overwrite_mode}
-        if not self.partition_by:
-            return rows.write.mode("overwrite").options(**options)
-        # Rebalancing gives a small partition one file and splits a large one over many tasks. But it would leave all
-        # the files of a small table to one task, and creating a file is slow however few rows it gets.
-        cores = self.location.spark.sparkContext.defaultParallelism
-        if stored_bytes(rows) < SMALL_TABLE_BYTES:
-            rows = rows.repartition(cores, self.partition_by)
-        else:
-            rows = rows.hint("rebalance", self.partition_by)
-        ordered = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
-        return ordered.write.mode("overwrite").options(**options).partitionBy(self.partition_by)
+            staging = self.location / pending["staging"]
+            staged = staging.matches(f"{self.partition_by}=*") + staging.matches(_SCHEMA_FILE)
+            publish(self.location, {name: staging / name for name in staged}, pending["withdrawn"])
+            (self.location / _PENDING_FILE).write_text("")
+
+    def _folder_names(self, partitions: Iterable[object]) -> set[str]:
+        return {f"{self.partition_by}={value}" for value in partitions}
+
+    def _write(self, rows: DataFrame, folder: Location) -> None:
+        if self.partition_by:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks. But it would leave
+            # all the files of a small table to one task, and creating a file is slow however few rows it gets.
+            if stored_bytes(rows) < SMALL_TABLE_BYTES:
+                rows = rows.repartition(folder.spark.sparkContext.defaultParallelism, self.partition_by)
+            else:
+                rows = rows.hint("rebalance", self.partition_by)
+            rows = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
+        rows.write.parquet(folder.uri, partitionBy=self.partition_by, compression="snappy")

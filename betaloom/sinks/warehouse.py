@@ -56,7 +56,7 @@ class Warehouse:
         self.normalized_files = self.table("normalized_files")
         self.normalized_lines = self.table("normalized_lines")
         self.exports = self.root / "data_marts"
-        self.ledger = self.root / "workflow_ledger.json"
+        self.runs = self.root / "runs"
         self.panel = self.table("beta_panel")
         self.holdings = PerIndexTable(self.root / "data_warehouse/holdings", ["snapshot_date", "symbol"])
         self.series = PerIndexTable(self.root / "data_warehouse/index_series", ["snapshot_date"])

@@ -14,18 +14,28 @@ RAW, TRANSFORMED, NEW_TRANSFORMED = SNAPSHOT_FOLDERS = ("raw", "transformed", "n
 
 FILE_COLUMNS = ["file_id", "folder", "file_name", "header_text", "landed_at"]
 
+MAX_FILTER_IDS = 1000
+
 
 @dataclass(frozen=True)
 class FileDrop:
     """Delivered files. A line is a row, so a file of any size is worked on by all tasks at once.
 
     ``files`` has file_id, folder, file_name, header_text and landed_at. ``lines`` has line_id, file_id and line_text,
-    for the lines after the header; line_id is unique and rises along a file.
+    for the lines after the header; line_id is unique and rises along a file. Lines of unlisted files are ignored.
     """
 
     files: DataFrame
     lines: DataFrame
 
+    def within(self, *folders: str) -> FileDrop:
+        """Only the files directly in some folders. If they are few, their ids become a filter on the scan of lines."""
+        files = self.files.where(F.col("folder").isin(*folders))
+        file_ids = [row.file_id for row in files.select("file_id").take(MAX_FILTER_IDS + 1)]
+        if len(file_ids) > MAX_FILTER_IDS:
+            return FileDrop(files, self.lines)
+        return FileDrop(files, self.lines.where(F.col("file_id").isin(file_ids)))
+
     def csv_files(self, *folders: str) -> DataFrame:
         """The ``*.csv`` files directly in the given folders, or in any, with the names of their ``header``."""
         files = self.files.select(*FILE_COLUMNS).where(F.col("file_name").endswith(".csv"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from betaloom.filesystem import Location
 from betaloom.runtime import scratch_scope, spread
+from betaloom.sinks.parquet_table import ParquetTable
 from betaloom.sources.drop import FileDrop
 
 
@@ -35,9 +36,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Keep the rows of a batch, and return them as read back."""
-        folder = self.location / f"batch={batch_id}"
-        rows.write.mode("overwrite").parquet(folder.uri)
-        return self.location.spark.read.schema(rows.schema).parquet(folder.uri)
+        return ParquetTable(self.location / f"batch={batch_id}").stored(rows)
 
     def read(self) -> DataFrame:
         return self.location.spark.read.parquet(self.location.uri)

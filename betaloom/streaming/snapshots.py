@@ -45,12 +45,10 @@ def stream_normalize_snapshots(
     def normalize(lines: DataFrame, batch_id: int) -> None:
         touched = materialize(raw_files.join(arrivals.append(lines, batch_id), "file_id", "left_semi"))
         drop = received_so_far(touched, arrivals)
-        tallies = materialize(audit.tally_columns(drop, touched))
-        verdicts = audit.audit_files(touched, tallies)
-        chosen = raw_snapshots.with_scales(raw_snapshots.files_to_normalize(verdicts), tallies)
-        file_ids = distinct_values(touched, "file_id")
-        table.replace_partitions(raw_snapshots.normalized_lines(drop, chosen), file_ids)
-        outcomes.append(raw_snapshots.outcomes(verdicts, table.read(file_ids)), batch_id)
+        audited, file_ids = audit.audit_and_keep_tallies(drop), distinct_values(touched, "file_id")
+        normalized = raw_snapshots.normalized_lines(drop, raw_snapshots.files_to_normalize(audited))
+        table.replace_partitions(normalized, file_ids)
+        outcomes.append(raw_snapshots.outcomes(audited.verdicts, table.read(file_ids)), batch_id)
 
     stream = tables.stream("snapshot_lines", files_per_batch).join(raw_files, "file_id", "left_semi")
     drain(stream, state / "checkpoint", normalize)

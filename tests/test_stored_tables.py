@@ -27,23 +27,34 @@ def test_an_upsert_replaces_keys_empties_partitions_and_leaves_the_rest(spark, t
     assert file_states(tmp_path / "data_warehouse/things/part=3") == untouched
 
 
-def test_a_merge_that_lost_its_partition_is_completed_from_its_staging(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("renames", range(7))
+def test_a_change_that_is_stopped_after_any_rename_is_completed_by_the_next(spark, tmp_path, monkeypatch, renames):
     table = Warehouse(spark, str(tmp_path)).table("things", "part")
-    table.replace(rows(spark, ("a", 1, 1), ("b", 1, 1)))
-    update = rows(spark, ("a", 2, 1))
+    table.replace(rows(spark, ("a", 1, 1), ("b", 1, 1), ("c", 1, 2), ("d", 1, 2), ("e", 1, 3)))
+    update, keys = rows(spark, ("a", 2, 1), ("c", 2, 2)), small_frame(spark, [("a",), ("c",), ("e",)], "name string")
+    allowed, move_to = iter(range(renames)), Location.move_to
 
-    def lose_partition_and_stop(self, staged, partitions):
-        staged.drop("part").limit(0).write.mode("overwrite").parquet(f"{self.location}/part=1")
-        raise InterruptedError
+    def move_or_stop(source, target):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move_to(source, target)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ParquetTable, "replace_partitions", lose_partition_and_stop)
-        table.upsert(update, update.select("name"), [1])
+        patch.setattr(Location, "move_to", move_or_stop)
+        table.upsert(update, keys, [1, 2, 3])
     with pytest.raises(MissingTableError, match="has not ended"):
         table.read()
 
-    table.upsert(update, update.select("name"), [1])
-    assert tuples(table.read()) == [("a", 2, 1), ("b", 1, 1)]
+    table.upsert(update, keys, [1, 2, 3])
+    assert tuples(table.read()) == [("a", 2, 1), ("b", 1, 1), ("c", 2, 2), ("d", 1, 2)]
+
+
+def test_a_replaced_table_is_kept_as_an_earlier_version(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).table("things")
+    table.replace(rows(spark, ("a", 1, 1)))
+    assert tuples(table.stored(table.read().selectExpr("name", "amount + 1 AS amount"))) == [("a", 2)]
+    (earlier,) = tmp_path.glob("data_warehouse/_earlier_versions/*/things")
+    assert tuples(ParquetTable(Location(spark, earlier)).read()) == [("a", 1, 1)]
 
 
 def test_files_without_an_ended_write_are_no_table(spark, tmp_path):

@@ -1,5 +1,3 @@
-import json
-
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -73,9 +71,10 @@ def test_skipped_stages_write_nothing_and_other_indices_stay_untouched(workflow,
     assert before and outputs_of_broad() == before
     expected = expected_rows(odd_dir, "workflow_with_options").filter(pc.field("index_name") == "007")
     assert_same_rows(stored_cells(second), expected)
-    assert not [path for path in file_states(tmp_path) if "normaliz" in path or "audit" in path or "raw_data" in path]
+    outputs = [path for path in file_states(tmp_path) if not path.startswith("runs/")]
+    assert not [path for path in outputs if "normaliz" in path or "audit" in path or "raw_data" in path]
     assert not (tmp_path / "data_warehouse/index_series/index=UNMATCHED").exists()
-    assert json.loads((tmp_path / "workflow_ledger.json").read_text())["stages"]["audit"] == "skipped"
+    assert [(tmp_path / "runs/000002" / stage).read_text() for stage in ("audit", "panel")] == ["skipped", "done"]
 
 
 def test_validating_builds_nothing(workflow, tmp_path):
