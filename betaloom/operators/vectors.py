@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType
 from betaloom.factors import FACTOR_COUNT, STANDARD_FACTORS
 from betaloom.functions.numbers import finite_elements
 
+# With more, the generated method that finishes a strip of weighted means would outgrow what the JVM compiles.
 AGGREGATES_PER_STRIP = 24
 
 _STATISTICS = {
@@ -30,6 +31,15 @@ _STATISTICS = {
 }
 
 
+def _in_small_methods(elements: list[str]) -> list[str]:
+    """The same SQL expressions, in a form that keeps their operator out of whole-stage code generation.
+
+    There they would become one method, which the JVM compiles late or, beyond 8,000 bytes, never. An operator with a
+    lambda is generated on its own and split into small methods.
+    """
+    return [f"transform(array({first}), value -> value)[0]" for first in elements[:1]] + elements[1:]
+
+
 def stored_factors(wide: DataFrame) -> list[str]:
     """The factors of a stored table: ``7`` for the column ``f7``."""
     return [column[1:] for column in wide.columns if re.fullmatch("f[0-9]+", column)]
@@ -46,10 +56,7 @@ def pack_betas(wide: DataFrame, factors: Sequence[str] = STANDARD_FACTORS) -> Da
 def unpack_betas(rows: DataFrame, factors: Sequence[str] = STANDARD_FACTORS) -> DataFrame:
     """Replace the vector ``betas`` by one column per factor."""
     others = [column for column in rows.columns if column != "betas"]
-    # The lambda keeps this projection out of whole-stage code generation, where it would be one method too long for
-    # the JVM to compile. On its own it is split into small ones and runs about five times as fast.
-    first = "transform(array(get(betas, 0)), beta -> beta)[0]"
-    elements = [first, *(f"get(betas, {i})" for i in range(1, len(factors)))]
+    elements = _in_small_methods([f"get(betas, {i})" for i in range(len(factors))])
     return rows.selectExpr(*others, *(f"{element} AS f{factor}" for element, factor in zip(elements, factors)))
 
 

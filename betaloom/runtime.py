@@ -99,10 +99,11 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if stored_bytes(stored) <= BROADCAST_BYTES else "merge")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share out a stored table before costly per-row work, if it has too few files and bytes to occupy every core."""
+def spread(rows: DataFrame, *keys: str, min_busy_share: float = 1.0) -> DataFrame:
+    """Share out a stored table before costly per-row work, if its splits would leave too many cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if stored_bytes(rows) < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores:
+    wanted = cores * min_busy_share
+    if stored_bytes(rows) < wanted * SPLIT_BYTES and len(rows.inputFiles()) < wanted:
         return rows.repartition(cores, *keys)
     return rows
 

@@ -60,12 +60,13 @@ class InputTables:
         return pack_betas(self.read("beta_history"))
 
     def spread_panel(self) -> DataFrame:
-        """The panel for work on every cell: shared out over all cores, with a ``row_id``.
+        """The panel for work on every cell: shared out if need be, and with a ``row_id``.
 
         The id tells exact repeats apart, and is the same whenever a task is run again.
         """
         row_id = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        return spread(pack_betas(self.read("beta_history").withColumn("row_id", row_id)), "row_id")
+        # Shuffling a cell costs about as much as working on it, so this pays only if most cores would be idle.
+        return spread(pack_betas(self.read("beta_history").withColumn("row_id", row_id)), "row_id", min_busy_share=0.2)
 
     def holdings(self) -> DataFrame:
         return self.read("holdings_history")
