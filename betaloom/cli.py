@@ -11,29 +11,32 @@ from pyspark.sql import functions as F
 from betaloom.errors import BetaloomError
 from betaloom.filesystem import Location
 from betaloom.operators import requests, series_reports, stocks
+from betaloom.operators.audit import audit_and_keep_tallies, audit_drop
 from betaloom.operators.catalog import dropped_config_files, resolve_catalog, select_indices
+from betaloom.operators.holdings_files import clean_holdings
 from betaloom.operators.panel_reports import summarize_panel
 from betaloom.operators.vectors import name_factors, pack_betas, stored_factors
-from betaloom.plans.stages import export_series
+from betaloom.plans import stages
+from betaloom.plans.landing import land_tables
 from betaloom.plans.workflow import Workflow, WorkflowOptions
 from betaloom.runtime import small_frame
 from betaloom.session import build_session
 from betaloom.sinks.warehouse import Warehouse
 from betaloom.sources.catalog_files import built_in_entries, with_config_files
 from betaloom.sources.csv_folders import read_deliveries
-from betaloom.sources.drop import NEW_TRANSFORMED, SNAPSHOT_FOLDERS
+from betaloom.sources.drop import RAW, SNAPSHOT_FOLDERS, Deliveries
 from betaloom.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
 
 class Commands:
-    """One method per command. The first line of its docstring is its help text."""
+    """One method per command. Its docstring is its help text."""
 
     def __init__(self, args: argparse.Namespace):
         self.args = args
         self.spark = build_session()
-        self.warehouse = Warehouse(self.spark, args.root, getattr(args, NEW_TRANSFORMED, NEW_TRANSFORMED))
+        self.warehouse = Warehouse(self.spark, args.root, args.new_transformed)
         default_config = self.warehouse.root / "config.json"
         config_files = args.config or ([default_config.uri] if default_config.exists() else [])
         self.entries = with_config_files(built_in_entries(self.spark), config_files)
@@ -43,15 +46,48 @@ class Commands:
     def run(self) -> None:
         """Build the exposures of the named indices, or of all, from the files under ROOT/raw_data."""
         args = self.args
-        folders = {role: getattr(args, role) for role in SNAPSHOT_FOLDERS}
         options = WorkflowOptions(
             args.indices or None, args.skip_validation, args.skip_transformation, args.export_csv, args.validate_only
         )
-        workflow = Workflow(read_deliveries(self.warehouse.deliveries, self.entries, folders), self.warehouse, options)
+        workflow = Workflow(self._deliveries(), self.warehouse, options)
         self._show(workflow.run(args.resume))
         if not options.validate_only:
             workflow.raise_for_failures()
 
+    def audit(self) -> None:
+        """Check the snapshots of all three folders for betas outside the common scale."""
+        verdicts = audit_drop(self._deliveries().snapshots)
+        self._show(stages.report_audit(verdicts, SNAPSHOT_FOLDERS, self.warehouse, "folder_audit"))
+
+    def normalize(self) -> None:
+        """Normalise the raw snapshots that fail the audit."""
+        drop = self._deliveries().snapshots.within(RAW)
+        stages.publish_normalized(drop, audit_and_keep_tallies(drop), self.warehouse)
+        self._show(self.warehouse.report("normalization").read())
+
+    def build_panel(self) -> None:
+        """Stack the normalised snapshots into the stored panel."""
+        stages.store_panel(self._deliveries().snapshots, self.warehouse)
+        self._show(self.warehouse.report("panel_size").read())
+
+    def build_holdings(self) -> None:
+        """Clean and store the holdings of an index."""
+        stages.store_holdings(clean_holdings(self._deliveries().holdings, self._catalog_row()), self.warehouse)
+        self._show(self.warehouse.report("holdings_summary").read())
+        self._show(self.warehouse.report("largest_holdings").read())
+
+    def build_series(self) -> None:
+        """Compute and store the exposures of an index from its stored holdings and the stored panel."""
+        holdings, wide = self.warehouse.holdings.read_index(self.args.index), self.warehouse.panel.read()
+        factors = stored_factors(wide)
+        stages.store_series(holdings, pack_betas(wide, factors), self.warehouse, factors)
+        self._show(self.warehouse.report("coverage").read())
+        self._show(self.warehouse.report("most_missed_symbols").read())
+
+    def tables(self) -> None:
+        """Write the deliveries into a folder as the Parquet tables that the library's jobs read."""
+        land_tables(self._deliveries(), Location(self.spark, self.args.target))
+
     def indices(self) -> None:
         """List the catalogued indices."""
         self._show(resolve_catalog(self.entries).select("index_name", "display_name", "holdings_path"))
@@ -109,14 +145,20 @@ class Commands:
         wide = self._wide_series()
         factors = stored_factors(wide)
         folder = Location(self.spark, self.args.target) if self.args.target else self.warehouse.exports
-        files = export_series(pack_betas(wide, factors), resolve_catalog(self.entries), folder, factors)
+        files = stages.export_series(pack_betas(wide, factors), resolve_catalog(self.entries), folder, factors)
         self._show(files.select("index_name", "file_name", "row_count"))
 
+    def _deliveries(self) -> Deliveries:
+        folders = {role: getattr(self.args, role) for role in SNAPSHOT_FOLDERS}
+        return read_deliveries(self.warehouse.deliveries, self.entries, folders)
+
+    def _catalog_row(self) -> DataFrame:
+        return select_indices(resolve_catalog(self.entries), [self.args.index])
+
     def _panel(self) -> DataFrame:
         return pack_betas(self.warehouse.panel.read())
 
     def _wide_series(self) -> DataFrame:
-        select_indices(resolve_catalog(self.entries), [self.args.index])
         return self.warehouse.series.read_index(self.args.index)
 
     def _request(self, ticker: str | None, factors: Sequence[int] | None) -> DataFrame:
@@ -133,13 +175,16 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True)
 
     def command(method, *positional: str) -> argparse.ArgumentParser:
-        sub = subparsers.add_parser(method.__name__, help=method.__doc__, description=method.__doc__)
+        sub = subparsers.add_parser(method.__name__.replace("_", "-"), help=method.__doc__, description=method.__doc__)
         sub.set_defaults(method=method)
         sub.add_argument("root", help="the storage root: a local path or any URI that Spark can reach")
         for name in positional:
             sub.add_argument(name)
         sub.add_argument("--config", action="append", help="a JSON catalog file (default: ROOT/config.json, if any)")
         sub.add_argument("--rows", type=int, default=100, help="the most rows to print of a table")
+        for role in SNAPSHOT_FOLDERS:
+            option = f"--{role.replace('_', '-')}-folder"
+            sub.add_argument(option, dest=role, default=role, metavar="NAME", help="its name under ROOT/raw_data")
         return sub
 
     run = command(Commands.run)
@@ -149,9 +194,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--export-csv", action="store_true", help="also write each series as a CSV file")
     run.add_argument("--validate-only", action="store_true", help="only report what is available")
     run.add_argument("--resume", action="store_true", help="finish the last run without redoing its finished stages")
-    for role in SNAPSHOT_FOLDERS:
-        option = f"--{role.replace('_', '-')}-folder"
-        run.add_argument(option, dest=role, default=role, metavar="NAME", help="its name under ROOT/raw_data")
+
+    command(Commands.audit)
+    command(Commands.normalize)
+    command(Commands.build_panel)
+    command(Commands.build_holdings, "index")
+    command(Commands.build_series, "index")
+    command(Commands.tables, "target")
 
     command(Commands.indices)
     command(Commands.panel)

@@ -10,7 +10,7 @@ class MissingTableError(BetaloomError):
 
 
 class UnknownIndexError(BetaloomError):
-    """An index name is not in the catalog."""
+    """An index name is not in the catalog, or not in the table that is asked for it."""
 
 
 class VerificationError(BetaloomError):

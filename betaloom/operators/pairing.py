@@ -131,16 +131,19 @@ def _tame_hot_keys(
     holdings: DataFrame, panel: DataFrame, counts: DataFrame, key_limit: float, factor_count: int
 ) -> tuple[DataFrame, DataFrame]:
     """Add up the repeats of hot keys, deal their holders out over salts, and give every salt their betas."""
-    salts = F.greatest(F.ceil(F.col("holdings") / (key_limit / 4)), F.lit(1)).alias("salts")
-    hot = counts.where((F.col("holdings") > key_limit) | (F.col("panel_rows") > MAX_COPIES))
-    hot = materialize(hot.select(*PAIR_KEY, salts))
+    salts = F.when(F.col("holdings") > key_limit, F.ceil(F.col("holdings") / (key_limit / 4))).otherwise(1)
+    hot = counts.withColumn("salts", salts).where(f"salts > 1 OR panel_rows > {MAX_COPIES}")
+    hot = materialize(hot.select(*PAIR_KEY, "salts"))
 
-    def tame(side: DataFrame, salt: str) -> DataFrame:
-        added_up = _add_up_repeats(side.join(hot, PAIR_KEY, "left_semi"), factor_count)
-        salted = added_up.join(hot, PAIR_KEY).selectExpr(*side.columns, f"{salt} AS salt")
-        return salted.unionByName(side.join(hot, PAIR_KEY, "left_anti").withColumn("salt", F.lit(0)))
+    def tame(side: DataFrame, keys: DataFrame, salt: str) -> DataFrame:
+        added_up = _add_up_repeats(side.join(keys, PAIR_KEY, "left_semi"), factor_count)
+        salted = added_up.join(keys, PAIR_KEY).selectExpr(*side.columns, f"{salt} AS salt")
+        return salted.unionByName(side.join(keys, PAIR_KEY, "left_anti").withColumn("salt", F.lit(0)))
 
-    return tame(holdings, "pmod(xxhash64(index_name), salts)"), tame(panel, "explode(sequence(0, salts - 1))")
+    return (
+        tame(holdings, hot.where("salts > 1"), "pmod(xxhash64(index_name), salts)"),
+        tame(panel, hot, "explode(sequence(0, salts - 1))"),
+    )
 
 
 def _add_up_repeats(rows: DataFrame, factor_count: int) -> DataFrame:

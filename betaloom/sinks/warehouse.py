@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from betaloom.errors import UnknownIndexError
 from betaloom.filesystem import Location
 from betaloom.functions.file_names import portable_name
 from betaloom.runtime import run_together, scratch_folder
@@ -34,8 +35,11 @@ class PerIndexTable:
         return rows.drop("index")
 
     def read_index(self, index_name: str) -> DataFrame:
-        """The rows of one index; no other partition is opened."""
-        return self._table.read().where(F.col("index") == portable_name(F.lit(index_name))).drop("index")
+        """The rows of one index, which must have some. No other partition is opened."""
+        rows = self._table.read().where(F.col("index") == portable_name(F.lit(index_name))).drop("index")
+        if rows.isEmpty():
+            raise UnknownIndexError(f"Nothing is stored for the index {index_name!r} in {self.location}")
+        return rows
 
     def replace_indices(self, rows: DataFrame) -> None:
         """Replace the indices that the rows belong to and leave all others untouched."""

@@ -3,10 +3,12 @@
 import json
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from betaloom.cli import main
 from betaloom.plans import stages
+from betaloom.plans.index_reports import index_summary
 
 FILES = {
     "raw_data/inbox/master_factor_betas_01_12_2024.csv": "Symbol,Company Name,1,2\nAA,Alpha,9,1\nAAB,Beta,3,4\nCC,,1,2",
@@ -15,6 +17,7 @@ FILES = {
     "raw_data/small/SMALL_Holdings_01_12_2024.csv": "Symbol,Weight\nAA,1",
     "config.json": json.dumps({"indices": {"SMALL": {"name": "SMALL", "holdings_folder": "small"}}}),
 }
+EXPORT = "data_marts/SMALL_weekly_factor_betas.csv"
 
 
 def write_files(folder: Path) -> None:
@@ -42,13 +45,24 @@ def test_a_resumed_run_is_not_confused_by_the_files_that_it_added_itself(root, t
         patch.setattr(stages, "store_panel", stop)
         main(["run", str(tmp_path), "SMALL", *options])
     assert main(["run", str(tmp_path), "SMALL", *options, "--resume"]) == 0
+    assert (tmp_path / EXPORT).read_text() == (root / EXPORT).read_text()
 
-    export = "data_marts/SMALL_weekly_factor_betas.csv"
-    assert (tmp_path / export).read_text() == (root / export).read_text()
+
+def test_the_stages_one_by_one_give_the_same_export_and_tables_for_other_jobs(spark, root, tmp_path, capsys):
+    write_files(tmp_path)
+    commands = ["audit", "normalize", "build-panel", "build-holdings SMALL", "build-series SMALL", "export SMALL"]
+    for name, *arguments in [*map(str.split, commands), ("tables", str(tmp_path / "tables"))]:
+        assert main([name, str(tmp_path), *arguments, "--raw-folder", "inbox"]) == 0
+    assert "failed" in capsys.readouterr().out
+    assert (tmp_path / EXPORT).read_text() == (root / EXPORT).read_text()
+
+    landed = index_summary(spark, str(tmp_path / "tables")).where("factor <= 2")
+    exported = pd.read_csv(root / EXPORT, index_col="Date")
+    assert [row.mean_beta for row in landed.orderBy("factor").collect()] == pytest.approx(list(exported.mean()))
 
 
 def test_a_second_run_gives_the_same_export_and_signals_failed_indices(root, capsys):
-    export = root / "data_marts" / "SMALL_weekly_factor_betas.csv"
+    export = root / EXPORT
     first = export.read_text().splitlines()
     assert first[:2] == ["Date,1,2", "2024-01-05,0.125,0.75"] and first[2].startswith("2024-01-12,")
 
