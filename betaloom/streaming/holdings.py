@@ -18,7 +18,7 @@ def stream_holdings_ingest(
 ) -> DataFrame:
     """Clean holdings files as they arrive, and keep only the newest usable delivery of each index and date.
 
-    A batch reopens every index and date that it has lines for. All the files of these are judged again, so an older
+    A batch reopens every index and date that it has lines for. All the files of these are checked again, so an older
     delivery returns if a later line spoils a newer one. The verdicts are logged.
     """
     tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, output_root)

@@ -1,7 +1,7 @@
 """Streaming jobs over the lines of snapshot files, whose names and headers are known beforehand.
 
 Lines may come in any order and batching. A file that arrives whole is written once; one that arrives in pieces is
-judged and written anew with each piece, and withdrawn if a later line makes it unusable.
+checked and written anew with each piece, and withdrawn if a later line makes it unusable.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -182,7 +182,7 @@ def index_configs() -> list[tuple]:
         ("desk.json", "UNMATCHED", "unmatched", None),
         ("desk.json", "REJECTED", "rejected", None),
         ("desk.json", "NESTED", "deep/er", None),
-        ("desk.json", "A/B", "dee", "_hidden.csv"),
+        ("desk.json", "A/B", "dee", "_hidden.csv.gz"),
         ("draft.json", "BROAD", "stray", None),
         ("draft.json", "STRAY", "", None),
         (None, None, "stray", None),
