@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from betaloom.errors import UnknownIndexError
+from betaloom.operators.matching import with_flag
 from betaloom.operators.ranking import first_rows
-from betaloom.runtime import own_stage, small_frame
+from betaloom.runtime import small_frame
 
 
 def _is_invalid() -> Column:
@@ -53,12 +54,6 @@ def select_indices(catalog: DataFrame, index_names: Sequence[str]) -> DataFrame:
     return catalog.join(wanted, "index_name", "left_semi")
 
 
-def with_flag(rows: DataFrame, flag: str, key: str, having: DataFrame) -> DataFrame:
-    """Add a column that tells whether another DataFrame has a row with the same key."""
-    marks = having.select(key).distinct().withColumn(flag, F.lit(True))
-    return rows.join(own_stage(marks), key, "left").fillna({flag: False})
-
-
 def delivery_status(catalog: DataFrame, holdings_files: DataFrame) -> DataFrame:
     """Per index, whether anything lies in or below its holdings folder, and whether a CSV file lies directly in it."""
     depth = F.explode(F.sequence(F.lit(1), F.size(F.split("folder", "/"))))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from betaloom.operators.matching import matching, not_matching
 from betaloom.operators.pairing import PAIR_KEY
 from betaloom.operators.ranking import first_rows
 from betaloom.runtime import materialize
@@ -10,13 +11,12 @@ from betaloom.runtime import materialize
 
 def matched_holdings(holdings: DataFrame, panel: DataFrame) -> DataFrame:
     """The holdings rows with a panel row of their date and symbol."""
-    return holdings.join(panel.select(*PAIR_KEY), PAIR_KEY, "left_semi")
+    return matching(holdings, panel, *PAIR_KEY)
 
 
 def unmatched_holdings(holdings: DataFrame, panel: DataFrame) -> DataFrame:
     """The holdings rows that drop out of the weighted means."""
-    unmatched = holdings.join(panel.select(*PAIR_KEY), PAIR_KEY, "left_anti")
-    return unmatched.select("index_name", "snapshot_date", "symbol", "weight")
+    return not_matching(holdings, panel, *PAIR_KEY).select("index_name", "snapshot_date", "symbol", "weight")
 
 
 def on_last_matched_date(holdings: DataFrame, panel: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from betaloom.operators.matching import not_matching
 from betaloom.operators.pairing import PAIR_KEY
 from betaloom.operators.panel import newest_rows
 from betaloom.operators.ranking import first_rows
@@ -25,7 +26,7 @@ def replace_keys(stored: DataFrame, delivered: DataFrame, keys: Sequence[str], a
     keys = list(keys)
     historic = stored.where("action != 'inserted'").select(*keys).distinct().withColumn("action", F.lit(action))
     added = delivered.join(own_stage(historic), keys, "left").fillna({"action": "inserted"})
-    return stored.join(delivered.select(*keys), keys, "left_anti").unionByName(added).select(*stored.columns)
+    return not_matching(stored, delivered, *keys).unionByName(added).select(*stored.columns)
 
 
 def latest_delivered(panel_rows: DataFrame) -> DataFrame:

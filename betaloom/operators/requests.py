@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from betaloom.factors import FACTOR_COUNT
-from betaloom.operators.catalog import with_flag
 from betaloom.operators.distribution import merge_moments, moments
+from betaloom.operators.matching import matching, not_matching, with_flag
 from betaloom.operators.ranking import explode_ranked, first_rows, with_most_volatile
 from betaloom.operators.series import SERIES_KEY
 from betaloom.operators.series_reports import explode_groups, mean_of_members
@@ -42,7 +42,7 @@ def unserved_requests(requests: DataFrame, panel: DataFrame, indices: DataFrame)
 
 def unknown_tickers(requests: DataFrame, panel: DataFrame) -> DataFrame:
     """The ticker requests whose ``searched`` symbol is not in the panel."""
-    unknown = ticker_requests(requests).join(panel.select("symbol"), "symbol", "left_anti")
+    unknown = not_matching(ticker_requests(requests), panel, "symbol")
     return unknown.selectExpr("request_id", "symbol AS searched")
 
 
@@ -54,11 +54,8 @@ def first_symbols(panel: DataFrame, count: int = 20) -> DataFrame:
 def report_requests(requests: DataFrame, indices: DataFrame) -> DataFrame:
     """The ticker requests for the given indices, with the ``factors`` to report: by default the first six."""
     chosen = F.array_distinct(F.slice(_known("factors"), 1, REPORT_FACTORS))
-    return (
-        ticker_requests(requests)
-        .join(indices.select("index_name").distinct(), "index_name", "left_semi")
-        .withColumn("factors", F.coalesce(chosen, F.sequence(F.lit(1), F.lit(REPORT_FACTORS))))
-    )
+    served = matching(ticker_requests(requests), indices, "index_name")
+    return served.withColumn("factors", F.coalesce(chosen, F.sequence(F.lit(1), F.lit(REPORT_FACTORS))))
 
 
 def stock_histories(served: DataFrame, panel: DataFrame) -> DataFrame:
@@ -112,7 +109,7 @@ def comparison_requests(requests: DataFrame, panel: DataFrame) -> DataFrame:
     A request that lists no factors gets the stock's most volatile ones.
     """
     asked = ticker_requests(requests)
-    open_choice = panel.join(asked.where("factors IS NULL"), "symbol", "left_semi")
+    open_choice = matching(panel, asked.where("factors IS NULL"), "symbol")
     volatile = with_most_volatile(stock_statistics(open_choice, "std_beta"), COMPARED_FACTORS)
     return (
         asked.join(own_stage(volatile.selectExpr("symbol", "factors AS volatile")), "symbol", "left")
@@ -162,7 +159,7 @@ def requested_group_means(requests: DataFrame, series: DataFrame) -> DataFrame:
 def look_up(requests: DataFrame, panel: DataFrame) -> DataFrame:
     """Per ticker request, whether the stock is known, the extent of its data and its strongest factors."""
     asked = ticker_requests(requests).select("request_id", "symbol")
-    rows = panel.join(asked, "symbol", "left_semi")
+    rows = matching(panel, asked, "symbol")
     found = stock_extents(rows).join(with_strongest_factors(rows).select("symbol", "factors"), "symbol")
     return asked.join(own_stage(found), "symbol", "left").select(
         "request_id",

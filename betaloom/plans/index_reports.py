@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from betaloom.factors import FACTOR_COUNT
 from betaloom.operators import requests, series_reports, series_trends
 from betaloom.operators.coverage import on_last_matched_date
+from betaloom.operators.matching import matching
 from betaloom.operators.series import series_by_index, weighted_series
 from betaloom.runtime import materialize
 from betaloom.sinks.warehouse import Warehouse
@@ -74,7 +75,7 @@ def requested_group_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve requests for an index's factor-group history within a period, optionally over chosen factors only."""
     tables = InputTables(spark, data_dir)
     asked = requests.group_requests(tables.requests())
-    holdings = tables.holdings().join(asked, "index_name", "left_semi")
+    holdings = matching(tables.holdings(), asked, "index_name")
     return requests.requested_group_means(asked, weighted_series(holdings, tables.panel()))
 
 

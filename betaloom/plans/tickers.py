@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from betaloom.operators import requests, stocks
 from betaloom.operators.coverage import matched_holdings
+from betaloom.operators.matching import matching
 from betaloom.operators.series import weighted_series
 from betaloom.runtime import materialize, run_together
 from betaloom.sinks.warehouse import Warehouse
@@ -11,7 +12,7 @@ from betaloom.sources.tables import InputTables
 
 
 def _requested_holdings(tables: InputTables) -> DataFrame:
-    return tables.holdings().join(requests.ticker_requests(tables.requests()), "index_name", "left_semi")
+    return matching(tables.holdings(), requests.ticker_requests(tables.requests()), "index_name")
 
 
 def _indices_with_series(tables: InputTables) -> DataFrame:

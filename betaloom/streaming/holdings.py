@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from betaloom.operators.catalog import resolve_catalog
 from betaloom.operators.holdings_files import HOLDINGS_COLUMNS, check_holdings_files, holdings_rows, offered_files
+from betaloom.operators.matching import matching
 from betaloom.operators.ranking import first_rows
 from betaloom.operators.series import SERIES_KEY
 from betaloom.runtime import distinct_values, materialize
@@ -27,7 +28,7 @@ def stream_holdings_ingest(
     offered = offered_files(tables.holdings_drop(), resolve_catalog(tables.catalog_entries()))
 
     def ingest(lines: DataFrame, batch_id: int) -> None:
-        touched = offered.join(arrivals.append(lines, batch_id), "file_id", "left_semi")
+        touched = matching(offered, arrivals.append(lines, batch_id), "file_id")
         rivals = offered.join(touched, SERIES_KEY, "left_semi")
         reopened = materialize(rivals.unionByName(touched.where("snapshot_date IS NULL")))
         drop = received_so_far(reopened, arrivals)

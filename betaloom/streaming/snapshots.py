@@ -7,6 +7,7 @@ checked and written anew with each piece, and withdrawn if a later line makes it
 from pyspark.sql import DataFrame, SparkSession
 
 from betaloom.operators import audit, panel, raw_snapshots
+from betaloom.operators.matching import matching
 from betaloom.operators.vectors import pack_betas, unpack_betas
 from betaloom.runtime import distinct_values, materialize
 from betaloom.sinks.warehouse import Warehouse
@@ -43,7 +44,7 @@ def stream_normalize_snapshots(
     raw_files = tables.snapshot_drop().csv_files(RAW)
 
     def normalize(lines: DataFrame, batch_id: int) -> None:
-        touched = materialize(raw_files.join(arrivals.append(lines, batch_id), "file_id", "left_semi"))
+        touched = materialize(matching(raw_files, arrivals.append(lines, batch_id), "file_id"))
         drop = received_so_far(touched, arrivals)
         audited, file_ids = audit.audit_and_keep_tallies(drop), distinct_values(touched, "file_id")
         normalized = raw_snapshots.normalized_lines(drop, raw_snapshots.files_to_normalize(audited))
@@ -65,7 +66,7 @@ def stream_panel_ingest(
     offered = tables.snapshot_drop().csv_files(*panel.PANEL_FOLDERS)
 
     def ingest(lines: DataFrame, batch_id: int) -> None:
-        touched = materialize(offered.join(arrivals.append(lines, batch_id), "file_id", "left_semi"))
+        touched = materialize(matching(offered, arrivals.append(lines, batch_id), "file_id"))
         drop = received_so_far(touched, arrivals)
         files = verdicts.append(panel.check_snapshot_files(drop), batch_id)
         table.replace_partitions(unpack_betas(panel.panel_rows(drop, files)), distinct_values(files, "file_id"))
