@@ -18,6 +18,7 @@ from betaloom.errors import BetaloomError
 from betaloom.filesystem import Location, UniqueFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Spark's defaults for the size of an input split and for the largest table to broadcast.
 SPLIT_BYTES = 128 * 1024 * 1024
@@ -64,14 +65,32 @@ def _scratch_root(spark: SparkSession, checkpoint_dir: str) -> Location:
     return root
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting of the session for the length of a block."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute rows once and keep them as Parquet in the shared scratch space.
 
     The copy outlives lost executors and cuts the lineage. Spark also knows its true size, so a later join broadcasts
     it only if it is small, and otherwise plans a shuffle join whose skewed partitions it can split.
+
+    ``compact`` saves disk on large steps: the copy is compressed harder, and the shuffle files that led to it are
+    released at once instead of at some later garbage collection.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder.uri)
+    if compact:
+        with session_setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+            rows.write.parquet(folder.uri, compression="zstd")
+    else:
+        rows.write.parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
