@@ -30,7 +30,7 @@ BLOCKS = CONTAINERS.union(
     "ol p pre summary table tbody tfoot th thead tr ul".split(),
 )
 UNREAD = frozenset("audio button canvas datalist label object select svg template video".split())
-FURNITURE = frozenset("aside dialog footer menu nav".split())
+FURNITURE = frozenset("aside dialog footer form menu nav".split())
 # The open elements that a start tag ends, as their end tags may be left out.
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDED_BY |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS | {"p"}, HEADINGS)
@@ -134,7 +134,7 @@ class _Page:
         element.article = element if tag in ("article", "main") or attributes.get("role") == "main" else parent.article
         element.unread = parent.unread or hidden or tag in UNREAD
         page_header = (tag == "header" or "header" in words) and tag not in HEADINGS and not parent.article
-        element.suspect = page_header or tag == "form" or tag in FURNITURE or not words.isdisjoint(FURNITURE_WORDS)
+        element.suspect = tag != "body" and (page_header or tag in FURNITURE or not words.isdisjoint(FURNITURE_WORDS))
         element.has_title = tag in ("h1", "main")
         self.elements.append(element)
         self.stack.append(element)
@@ -155,12 +155,13 @@ class _Page:
             block.element.chars += len(block.text) - block.link_chars
         root, *elements = self.elements
         for element in reversed(elements):
-            element.parent.chars += element.chars
-            element.parent.has_title |= element.has_title
+            element.has_title &= element.tag != "header" or not element.suspect
+            if element.has_title or not element.suspect:
+                element.parent.chars += element.chars
+                element.parent.has_title |= element.has_title
         furniture = set()
         for element in elements:
-            titled = element.has_title and element.tag != "header"
-            wrapper = element.tag == "body" or (titled and 2 * element.chars > root.chars)
+            wrapper = element.has_title and 2 * element.chars > root.chars
             if element.parent in furniture or (element.suspect and not wrapper):
                 furniture.add(element)
         return [block for block in self.blocks if block.element not in furniture]
@@ -209,14 +210,18 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     blocks = page.candidates()
     scores, plain_shares = _path_ratios(blocks)
     smoothed, least = _smoothed(page, blocks, scores), threshold * max(scores.values(), default=0.0)
-    kept, before_content = [], False
+    kept, before_content, before_links = [], False, None
     for block in reversed(blocks):
         element = block.element
-        # A heading goes with what follows it, and a path that is mostly links shares in no neighbour's score.
-        introduces = before_content and element.tag in HEADINGS and smoothed[element] >= least * DECAY
-        before_content = introduces or (smoothed[element] >= least and plain_shares[element.path] > 1 / 3)
-        if before_content:
+        is_link = plain_shares[element.path] < 0.5 and 2 * block.link_chars > len(block.text)
+        selected = smoothed[element] >= least and not is_link
+        if element.tag in HEADINGS:
+            # A heading goes with what it stands above.
+            above_links = before_links is element.container and element.tag != "h1"
+            selected = (selected and not above_links) or (before_content and smoothed[element] >= least * DECAY)
+        if selected:
             kept.append(block.text)
+        before_content, before_links = selected, element.container if is_link else None
     return "\n".join(reversed(kept))
 
 
