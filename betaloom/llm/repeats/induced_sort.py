@@ -86,6 +86,10 @@ def _stable_order(symbols: np.ndarray) -> np.ndarray:
     return np.sort(symbols.astype(np.int64) << 31 | np.arange(len(symbols))) & ((1 << 31) - 1)
 
 
+def _ranks(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1]
+
+
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The least value in each of some ranges that are not empty, from a table of minima over powers of two."""
     powers = np.frexp(ends - starts)[1].astype(np.int64) - 1
@@ -124,17 +128,28 @@ class _Sweep:
     def _beyond(self, symbols: np.ndarray, frontier: np.ndarray | int) -> np.ndarray:
         return symbols >= frontier if self.rising else symbols < frontier
 
-    def _blocks(self, queue: SpillQueue, band: int) -> Iterator[tuple[Suffixes, np.ndarray, int]]:
+    def _blocks(self, queue: SpillQueue, band: int) -> Iterator[tuple[Suffixes, np.ndarray, np.ndarray | int]]:
         """The blocks of a band, each with the bound in the alphabet beyond which it has yet to induce."""
         low, high = self.level.bounds[band : band + 2].tolist()
         near, far = (low, high) if self.rising else (high, low)
         queued, seeds = queue.drain(band, self.level.block), self.seeds.drain(band, self.level.block)
         if high - low == 1:
-            yield from ((_unpacked(items), np.ones(len(items), bool), near) for items in queued)
+            for turn, items in enumerate(queued):
+                # A run of this symbol induces one suffix per turn. Where runs are long, many turns are taken at once.
+                turns = 1 if queue.runs[band] else min(turn**2 // 8, self.level.block // len(items))
+                suffixes, frontier = self._along_runs(items, turns, near, far) if turns > 1 else (_unpacked(items), near)
+                yield suffixes, np.ones(len(suffixes.starts), bool), frontier
             yield from ((_unpacked(items), np.zeros(len(items), bool), far) for items in seeds)
         elif runs := (queued := list(queued)) + list(seeds):
             yield *self._settled(_unpacked(np.concatenate(runs)), sum(map(len, queued)), far), far
 
+    def _along_runs(self, items: np.ndarray, turns: int, near: int, far: int) -> tuple[Suffixes, np.ndarray]:
+        """Suffixes of one symbol and what they induce under it in some turns. Only the last turn has more to induce."""
+        starts = _unpacked(items).starts - np.arange(turns)[:, None]
+        symbols = self.level.text.take(starts, mode="clip")
+        running = np.logical_and.accumulate((symbols == symbols[0]) & (starts >= 0))
+        return _uncompared(starts[running]), np.where(running.nonzero()[0] == turns - 1, near, far)
+
     def _settled(self, outer: Suffixes, n_queued: int, far: int) -> tuple[Suffixes, np.ndarray]:
         """A band of several symbols in order: its queued suffixes, its seeds, and what they induce inside of it."""
         text, n_outer = self.level.text, len(outer.starts)
@@ -151,9 +166,10 @@ class _Sweep:
         # Under a symbol come the queued suffixes, then the inner ones in the order of their parents, then the seeds.
         base = text[starts].astype(np.int64) * (len(starts) if self.rising else -len(starts))
         keys = base + np.concatenate([np.arange(n_outer) + is_seed * len(parents), np.full(len(parents), n_queued)])
-        for _ in waves[2:]:
-            by_parent = np.argsort(keys[parents]) + n_outer
-            keys[by_parent] = base[by_parent] + n_queued + np.arange(len(parents))
+        ancestors, ranks = np.concatenate([np.arange(n_outer), parents]), 0
+        for _ in range(len(waves[2:]).bit_length()):
+            ranks = _ranks(ranks * len(parents) + _ranks(keys[ancestors[n_outer:]]))
+            keys[n_outer:], ancestors = base[n_outer:] + n_queued + ranks, ancestors[ancestors]
         order = np.argsort(keys)
         common = np.concatenate([outer.common, np.zeros(len(parents), np.uint16)])
         return Suffixes(starts[order], common[order]), (order < n_queued) | (order >= n_outer)

@@ -44,7 +44,7 @@ def fibonacci_word(size):
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(block):
     chance = random.Random(block)
     texts = [b"", b"a", b"ba", b"aaaaaaaaa", b"mississippi", b"ab" * 90, bytes(range(256)), b"\xff\x00" * 9 + b"\xff"]
-    texts += [fibonacci_word(600), (prose(1, 40) * 3).encode()]
+    texts += [fibonacci_word(600), (prose(1, 40) * 3).encode(), b"b" * 90 + b"a" + b"b" * 70 + b"c" + b"b" * 150 + b"c"]
     texts += [bytes(chance.choices(b"abcdefg"[: chance.randint(2, 7)], k=chance.randint(2, 400))) for _ in range(12)]
     for text in texts:
         blocks = list(sorted_suffixes(np.frombuffer(text, np.uint8), 20, block))
@@ -63,6 +63,13 @@ def test_sorting_needs_far_less_memory_than_the_suffix_array():
     assert count == len(text) and peak < 4 * len(text)
 
 
+def test_long_runs_and_periods_take_few_steps():
+    text = b"a" * 200_000 + b"b" + b"xyz" * 50_000 + b"pq" * 3000 + prose(1, 5000).encode()
+    blocks = list(sorted_suffixes(np.frombuffer(text, np.uint8), 50, 1 << 15))
+    heads = [text[start : start + 30] for block in blocks for start in block.starts]
+    assert len(blocks) < 1000 and len(heads) == len(text) and heads == sorted(heads, reverse=True)
+
+
 def test_the_queue_keeps_its_order_on_disk():
     queue = SpillQueue(memory=3)
     for priority, items in [(2, [5, 6]), (1, [1, 2]), (2, [7]), (1, [3])]:
