@@ -85,7 +85,17 @@ def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     ``compact`` saves disk on large steps: the copy is compressed harder, and the shuffle files that led to it are
     released at once instead of at some later garbage collection.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
+    return _stored(rows, scratch_folder(rows.sparkSession, "rows"), compact)
+
+
+def distilled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation of many steps, and release the scratch tables of the steps."""
+    folder = scratch_folder(spark, "rows")
+    with scratch_scope(spark):
+        return _stored(build(), folder, compact=True)
+
+
+def _stored(rows: DataFrame, folder: Location, compact: bool) -> DataFrame:
     if compact:
         with session_setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
             rows.write.parquet(folder.uri, compression="zstd")
