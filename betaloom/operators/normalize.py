@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from betaloom.functions.matrices import to_matrix, to_vectors
-from betaloom.runtime import lookup_table
+from betaloom.runtime import lookup_table, materialize
 
 # A percentile, from 0 to 100, becomes the beta (percentile - SCALE_CENTRE) / SCALE_DIVISOR.
 SCALE_CENTRE = 50.5
@@ -34,6 +34,36 @@ SCALE_COLUMNS = ["mean_beta", "std_beta", "min_beta", "max_beta"]
 Numbers = TypeVar("Numbers", np.ndarray, Column)
 
 
+def steadied(rows: DataFrame, scales: DataFrame, snapshot: str) -> tuple[DataFrame, DataFrame]:
+    """Rows and scales that have the same z-scores, but lose no digits to them.
+
+    A factor that lies far from zero for its range, or whose squares would leave the doubles, is mapped to the range
+    from 0 to 1, and its moments are taken again. Only snapshots with such a factor are read for that.
+    """
+    low, high = "get(min_beta, i)", "get(max_beta, i)"
+    width = f"({high} / 2 - {low} / 2)"
+    is_shaky = f"{width} > 0 AND ({width} NOT BETWEEN 1e-100 AND 1e100 OR abs({low}) > 1e3 * {width})"
+    shaky = scales.where(f"array_contains(transform(min_beta, (beta, i) -> {is_shaky}), true)")
+    if shaky.isEmpty():
+        return rows, scales
+
+    ranges = shaky.select(snapshot, "min_beta", "max_beta")
+    mapped = F.expr(f"transform(betas, (beta, i) -> if({is_shaky}, (beta / 2 - {low} / 2) / {width}, beta))")
+    moments = (
+        rows.join(ranges, snapshot)
+        .select(snapshot, F.posexplode(F.zip_with(mapped, "min_beta", lambda beta, _: beta)).alias("place", "beta"))
+        .groupBy(snapshot, "place")
+        .agg(F.avg("beta").alias("mean_beta"), F.stddev_samp("beta").alias("std_beta"))
+        .groupBy(snapshot)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "mean_beta", "std_beta"))).alias("steady"))
+    )
+    retaken = {name: F.coalesce(f"steady.{name}", name) for name in ("mean_beta", "std_beta")}
+    return (
+        rows.join(ranges, snapshot, "left").withColumn("betas", mapped).select(*rows.columns),
+        materialize(scales.join(moments, snapshot, "left").withColumns(retaken).drop("steady")),
+    )
+
+
 def standardize(rows: DataFrame, scales: DataFrame, snapshot: str) -> DataFrame:
     """Replace the vector ``betas`` by its z-scores. A factor that does not vary scores 0, also where it is missing.
 
