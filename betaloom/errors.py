@@ -17,5 +17,9 @@ class VerificationError(BetaloomError):
     """What was read back differs from what was written."""
 
 
+class ConvergenceError(BetaloomError):
+    """An iteration has not settled."""
+
+
 class WorkflowError(BetaloomError):
     """A workflow run cannot go on, or ended with failed indices."""

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from betaloom.errors import ConvergenceError
 from betaloom.functions.kmeans import nearest_centre, refine_centres, seed_centres
 from betaloom.functions.matrices import squared_distances, sum_by_label, to_matrix, to_vectors
 from betaloom.runtime import materialize, small_frame
@@ -54,6 +55,8 @@ def cluster_profiles(profiles: DataFrame, count: int = 8, seed: int = 0) -> tupl
         if refined.moved_share <= SETTLED_SHARE:
             break
         split = refined
+    else:
+        raise ConvergenceError(f"{refined.moved_share:.1%} of the stocks still change style after {MAX_STEPS} steps")
     assignments = profiles.mapInArrow(partial(_assign, split.centres, split.means), _ASSIGNMENT_SCHEMA)
     return assignments, small_frame(spark, list(enumerate(split.means)), _CENTRES_SCHEMA)
 

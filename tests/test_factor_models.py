@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from betaloom.operators import styles
+from betaloom.errors import ConvergenceError
+from betaloom.operators import neighbors, styles
 from betaloom.operators.imputation import estimate_missing, withhold
 from betaloom.operators.neighbors import nearest_neighbors
 from betaloom.operators.panel import newest_rows
@@ -96,6 +97,15 @@ def test_the_search_deepens_on_shapeless_profiles_and_copes_with_a_crowd_of_equa
     assert_good_neighbors(nearest_neighbors(rows, cell_size=100, tile_rows=150), profiles)
 
 
+def test_the_search_stops_early_on_clustered_profiles(spark, monkeypatch):
+    rng, searched, in_cells = np.random.default_rng(1), [], neighbors._in_cells
+    monkeypatch.setattr(neighbors, "_in_cells", lambda *args: searched.append(args[2].stop) or in_cells(*args))
+    points = 5 * rng.normal(size=(30, 88)).repeat(80, axis=0) + rng.normal(size=(2400, 88))
+    profiles, rows = made_up_profiles(spark, points)
+    assert_good_neighbors(nearest_neighbors(rows, cell_size=50), profiles)
+    assert max(searched) == 8
+
+
 def cluster_error(assignments, profiles: pd.DataFrame, count: int) -> float:
     found = assignments.toArrow().to_pandas().set_index("symbol").loc[profiles.index]
     means = profiles.groupby(found.cluster).mean()
@@ -124,6 +134,13 @@ def test_planted_styles_of_very_different_sizes_are_found(spark, monkeypatch):
     assert cluster_error(styles.cluster_profiles(rows)[0], profiles, 8) <= 1.05 * (noise**2).sum()
 
 
+def test_styles_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(styles, "MAX_STEPS", 1)
+    _, rows = made_up_profiles(spark, np.random.default_rng(3).normal(size=(3000, 88)))
+    with pytest.raises(ConvergenceError):
+        styles.cluster_profiles(rows.coalesce(1))
+
+
 def test_few_distinct_profiles_give_as_many_styles(spark):
     profiles, rows = made_up_profiles(spark, np.tile(np.random.default_rng(2).normal(size=(3, 88)), (37, 1)))
     assert cluster_error(styles.cluster_profiles(rows)[0], profiles, 3) == pytest.approx(0, abs=1e-12)
