@@ -16,6 +16,9 @@ from betaloom.runtime import materialize, own_stage
 REPORT_FACTORS = 6
 COMPARED_FACTORS = 5
 
+# The requests for one ticker or index are joined in groups of about this many.
+REQUESTS_PER_SALT = 500
+
 
 def ticker_requests(requests: DataFrame) -> DataFrame:
     """The requests that name a ticker, with the ``symbol`` to look for: the ticker in upper case, untrimmed."""
@@ -26,6 +29,27 @@ def _in_period() -> Column:
     return F.expr("snapshot_date BETWEEN coalesce(start_date, snapshot_date) AND coalesce(end_date, snapshot_date)")
 
 
+def _with_requests(rows: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    """Each row of a ticker or index with every request for it whose period holds the row's date.
+
+    The join multiplies requests by dates, which adaptive execution cannot see in its input. So the requests for a
+    popular key are dealt out over salts, and each salt gets a copy of the key's rows.
+    """
+    popular = requests.groupBy(key).agg(F.ceil(F.count("*") / REQUESTS_PER_SALT).alias("salts")).where("salts > 1")
+    if popular.isEmpty():
+        return rows.join(requests, key).where(_in_period())
+    popular, spark = materialize(popular), rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        with_salts = side.join(popular, key, "left").fillna({"salts": 1})
+        return with_salts.selectExpr(*side.columns, f"{salt} AS salt").repartition(tasks, key, "salt")
+
+    copies = salted(rows, "explode(sequence(0, salts - 1))")
+    dealt = salted(requests, "pmod(xxhash64(request_id), salts)")
+    return copies.join(dealt, [key, "salt"]).where(_in_period()).drop("salt")
+
+
 def _known(factors: str) -> Column:
     return F.filter(factors, lambda factor: factor.between(1, FACTOR_COUNT))
 
@@ -60,7 +84,7 @@ def report_requests(requests: DataFrame, indices: DataFrame) -> DataFrame:
 
 def stock_histories(served: DataFrame, panel: DataFrame) -> DataFrame:
     """The requested factors of every panel row of each request's symbol and period."""
-    rows = panel.select("symbol", "snapshot_date", "betas").join(served, "symbol").where(_in_period())
+    rows = _with_requests(panel.select("symbol", "snapshot_date", "betas"), served, "symbol")
     cells = explode_ranked(rows, "place", "betas")
     return cells.selectExpr("request_id", "factor", "snapshot_date", "double(betas) AS beta")
 
@@ -98,7 +122,7 @@ def overlay_with_index(served: DataFrame, histories: DataFrame, series: DataFram
     """The stock's betas and those of the index on all its dates from the stock's first to its last."""
     spans = statistics.selectExpr("request_id", "first_date AS start_date", "last_date AS end_date").distinct()
     spanned = materialize(served.select("request_id", "index_name", "factors").join(spans, "request_id"))
-    index_rows = explode_ranked(series.join(spanned, "index_name").where(_in_period()), "place", "betas")
+    index_rows = explode_ranked(_with_requests(series, spanned, "index_name"), "place", "betas")
     stock_rows = histories.selectExpr("request_id", "'stock' AS kind", "factor", "snapshot_date", "beta")
     return stock_rows.union(index_rows.selectExpr("request_id", "'index'", "factor", "snapshot_date", "betas"))
 
@@ -144,18 +168,41 @@ def group_requests(requests: DataFrame) -> DataFrame:
 
 def requested_group_means(requests: DataFrame, series: DataFrame) -> DataFrame:
     """Per request and date of its period, the mean beta of each group's requested factors."""
-    groups = (
-        requests.select("*", explode_groups())
+    return (
+        _with_requests(series, requests, "index_name")
+        .select("*", explode_groups())
         .withColumn("members", F.coalesce(F.array_intersect("members", "factors"), "members"))
         .where("size(members) > 0")
-    )
-    return (
-        series.join(groups, "index_name")
-        .where(_in_period())
         .select("request_id", "snapshot_date", "factor_group", mean_of_members())
     )
 
 
+def serve(requests: DataFrame, catalog: DataFrame, panel: DataFrame, series: DataFrame) -> DataFrame:
+    """The rows of every request's report, and for a request that has none, one row whose ``status`` says why."""
+    flagged = with_flag(requests.withColumn("symbol", F.upper("ticker")), "catalogued", "index_name", catalog)
+    flagged = with_flag(with_flag(flagged, "has_series", "index_name", series), "has_betas", "symbol", panel)
+    fault = (
+        F.when(~F.col("catalogued"), "unknown_index")
+        .when(~F.col("has_series"), "no_series")
+        .when((F.col("ticker") != "") & ~F.col("has_betas"), "unknown_ticker")
+    )
+    checked = materialize(flagged.select(*requests.columns, fault.alias("fault")))
+    valid = checked.where("fault IS NULL")
+
+    served = report_requests(valid.where("ticker != ''"), series)
+    histories = stock_histories(served, panel)
+    tickers = overlay_with_index(served, histories, series, history_statistics(histories))
+    groups = requested_group_means(group_requests(valid), series)
+    answers = materialize(
+        tickers.selectExpr("request_id", "kind", "string(factor) AS item", "snapshot_date", "beta").union(
+            groups.selectExpr("request_id", "'group'", "factor_group", "snapshot_date", "mean_beta")
+        )
+    )
+    unanswered = not_matching(checked, answers, "request_id").selectExpr("request_id", "nvl(fault, 'empty') AS status")
+    answered = answers.selectExpr("request_id", "'served' AS status", "* EXCEPT (request_id)")
+    return answered.unionByName(unanswered, allowMissingColumns=True)
+
+
 def look_up(requests: DataFrame, panel: DataFrame) -> DataFrame:
     """Per ticker request, whether the stock is known, the extent of its data and its strongest factors."""
     asked = ticker_requests(requests).select("request_id", "symbol")
