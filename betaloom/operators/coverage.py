@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from betaloom.operators.matching import matching, not_matching
 from betaloom.operators.pairing import PAIR_KEY
 from betaloom.operators.ranking import first_rows
-from betaloom.runtime import materialize
+from betaloom.runtime import materialize, own_stage
 
 
 def matched_holdings(holdings: DataFrame, panel: DataFrame) -> DataFrame:
@@ -33,8 +33,12 @@ def key_copies(panel: DataFrame) -> DataFrame:
 
 def coverage(holdings: DataFrame, panel: DataFrame) -> DataFrame:
     """Per index, its holdings rows, their pairs with panel rows, and the rows with any pair."""
+    return coverage_by_copies(holdings, key_copies(panel))
+
+
+def coverage_by_copies(holdings: DataFrame, copies: DataFrame) -> DataFrame:
     return (
-        holdings.join(key_copies(panel), PAIR_KEY, "left")
+        holdings.join(copies, PAIR_KEY, "left")
         .groupBy("index_name")
         .agg(
             F.count("*").alias("holdings_rows"),
@@ -70,6 +74,43 @@ def most_missed_symbols(holdings: DataFrame, panel: DataFrame, count: int = 10)
     )
 
 
+def unmatched_causes(holdings: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per index, date and symbol without betas: its gross weight, the ``cause``, and where the panel comes nearest.
+
+    A symbol is misspelt if the panel has one on that date that differs only in case and in padding.
+    """
+    plain = F.upper(F.btrim("symbol", F.lit(" \t\u00a0"))).alias("plain")
+    known = materialize(panel.select(*PAIR_KEY).distinct())
+    missed = materialize(
+        holdings.join(known, PAIR_KEY, "left_anti")
+        .groupBy("index_name", *PAIR_KEY)
+        .agg(F.sum(F.abs("weight")).alias("gross_weight"))
+    )
+    calendar = known.select("snapshot_date", F.lit(True).alias("has_snapshot")).distinct()
+    spellings = known.groupBy("snapshot_date", plain).agg(F.min("symbol").alias("suggested_symbol"))
+    covered = known.groupBy("symbol").agg(F.collect_list("snapshot_date").alias("dates"))
+    cause = (
+        F.when(F.isnull("has_snapshot"), "no_snapshot")
+        .when(F.isnotnull("suggested_symbol"), "spelling")
+        .when(F.isnull("dates"), "unknown")
+        .when(F.isnull("previous_date"), "not_yet_covered")
+        .when(F.isnull("next_date"), "no_longer_covered")
+        .otherwise("gap")
+    )
+    # A widely held symbol is looked up once per date, not once per holder.
+    causes = (
+        missed.select(*PAIR_KEY, plain)
+        .distinct()
+        .join(calendar, "snapshot_date", "left")
+        .join(spellings, ["snapshot_date", "plain"], "left")
+        .join(covered, "symbol", "left")
+        .withColumn("previous_date", F.expr("array_max(filter(dates, day -> day < snapshot_date))"))
+        .withColumn("next_date", F.expr("array_min(filter(dates, day -> day > snapshot_date))"))
+        .select(*PAIR_KEY, cause.alias("cause"), "suggested_symbol", "previous_date", "next_date")
+    )
+    return missed.join(own_stage(causes), PAIR_KEY).select(*missed.columns, *causes.columns[2:])
+
+
 def duplicate_keys(holdings: DataFrame, panel: DataFrame) -> DataFrame:
     """The symbols stored more than once for a date, how their rows differ, and the holdings that they multiply."""
     repeated = materialize(panel.groupBy(*PAIR_KEY).count().where("count > 1").select(*PAIR_KEY))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from betaloom.operators import panel_reports
 from betaloom.operators.coverage import duplicate_keys
+from betaloom.operators.drift import factor_drift
 from betaloom.operators.panel import newest_rows
 from betaloom.operators.stocks import most_rows
 from betaloom.operators.vectors import pack_betas, unpack_betas
@@ -45,6 +46,11 @@ def panel_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_reports.date_coverage(InputTables(spark, data_dir).panel())
 
 
+def factor_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each factor with the week before, to catch rescaled or mixed-up columns that pass the range audit."""
+    return factor_drift(newest_rows(InputTables(spark, data_dir).panel(), ["symbol", "snapshot_date"]))
+
+
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stocks stored more than once for a date, and how many holdings each of them multiplies."""
     tables = InputTables(spark, data_dir)
