@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,14 @@ from betaloom.operators import requests, series_reports, stocks
 from betaloom.operators.audit import audit_and_keep_tallies, audit_drop
 from betaloom.operators.catalog import dropped_config_files, resolve_catalog, select_indices
 from betaloom.operators.holdings_files import clean_holdings
-from betaloom.operators.panel_reports import summarize_panel
+from betaloom.operators.panel_reports import describe_factors, summarize_panel
 from betaloom.operators.vectors import name_factors, pack_betas, stored_factors
 from betaloom.plans import stages
 from betaloom.plans.landing import land_tables
 from betaloom.plans.workflow import Workflow, WorkflowOptions
-from betaloom.runtime import small_frame
+from betaloom.runtime import distinct_values, scratch_scope, small_frame
 from betaloom.session import build_session
+from betaloom.sinks.publishing import expired_versions
 from betaloom.sinks.warehouse import Warehouse
 from betaloom.sources.catalog_files import built_in_entries, with_config_files
 from betaloom.sources.csv_folders import read_deliveries
@@ -29,6 +30,15 @@ from betaloom.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
+SWITCHES = {
+    "skip_validation": "do not audit the ranges of the betas",
+    "skip_transformation": "do not normalise raw snapshots",
+    "export_csv": "also write each series as a CSV file",
+    "validate_only": "only report what is available",
+    "reuse_panel": "build against the stored panel and read no snapshot",
+    "keep_failed": "let an index that fails keep its earlier holdings and series",
+}
+
 
 class Commands:
     """One method per command. Its docstring is its help text."""
@@ -40,16 +50,14 @@ class Commands:
         default_config = self.warehouse.root / "config.json"
         config_files = args.config or ([default_config.uri] if default_config.exists() else [])
         self.entries = with_config_files(built_in_entries(self.spark), config_files)
-        for dropped in dropped_config_files(self.entries).collect():
+        for dropped in dropped_config_files(self.entries).take(len(config_files)):
             log.warning("Ignoring %s: %s", dropped.config_file, dropped.reason)
 
     def run(self) -> None:
         """Build the exposures of the named indices, or of all, from the files under ROOT/raw_data."""
         args = self.args
-        options = WorkflowOptions(
-            args.indices or None, args.skip_validation, args.skip_transformation, args.export_csv, args.validate_only
-        )
-        workflow = Workflow(self._deliveries(), self.warehouse, options)
+        options = WorkflowOptions(args.indices or None, **{name: getattr(args, name) for name in SWITCHES})
+        workflow = Workflow(self._deliveries(*args.indices), self.warehouse, options)
         self._show(workflow.run(args.resume))
         if not options.validate_only:
             workflow.raise_for_failures()
@@ -72,17 +80,18 @@ class Commands:
 
     def build_holdings(self) -> None:
         """Clean and store the holdings of an index."""
-        stages.store_holdings(clean_holdings(self._deliveries().holdings, self._catalog_row()), self.warehouse)
-        self._show(self.warehouse.report("holdings_summary").read())
-        self._show(self.warehouse.report("largest_holdings").read())
+        index = self._catalog_rows(self.args.index)
+        stages.store_holdings(clean_holdings(self._deliveries(self.args.index).holdings, index), index, self.warehouse)
+        self._show(self.warehouse.index_report("holdings_summary", index))
+        self._show(self.warehouse.index_report("largest_holdings", index))
 
     def build_series(self) -> None:
         """Compute and store the exposures of an index from its stored holdings and the stored panel."""
         holdings, wide = self.warehouse.holdings.read_index(self.args.index), self.warehouse.panel.read()
-        factors = stored_factors(wide)
-        stages.store_series(holdings, pack_betas(wide, factors), self.warehouse, factors)
-        self._show(self.warehouse.report("coverage").read())
-        self._show(self.warehouse.report("most_missed_symbols").read())
+        factors, index = stored_factors(wide), small_frame(self.spark, [(self.args.index,)], "index_name string")
+        stages.store_series(holdings, pack_betas(wide, factors), index, self.warehouse, factors)
+        self._show(self.warehouse.index_report("coverage", index))
+        self._show(self.warehouse.index_report("most_missed_symbols", index))
 
     def tables(self) -> None:
         """Write the deliveries into a folder as the Parquet tables that the library's jobs read."""
@@ -93,8 +102,9 @@ class Commands:
         self._show(resolve_catalog(self.entries).select("index_name", "display_name", "holdings_path"))
 
     def panel(self) -> None:
-        """Summarise the stored betas."""
+        """Summarise the stored betas and describe each factor."""
         self._show(summarize_panel(self._panel()))
+        self._show(describe_factors(self._panel()))
 
     def summary(self) -> None:
         """Show the statistics of each factor exposure of an index."""
@@ -107,6 +117,9 @@ class Commands:
         """Show the most volatile and the strongest exposures of an index, and their correlations."""
         series = pack_betas(self._wide_series())
         panels = series_reports.dashboard_panels(series, series_reports.choose_factors(series))
+        if self.args.factors:
+            chosen = series_reports.choose_factors(series, factors=self.args.factors)
+            panels["series"] = series_reports.factor_histories(series, chosen)
         for rows in panels.values():
             self._show(rows)
 
@@ -148,12 +161,19 @@ class Commands:
         files = stages.export_series(pack_betas(wide, factors), resolve_catalog(self.entries), folder, factors)
         self._show(files.select("index_name", "file_name", "row_count"))
 
-    def _deliveries(self) -> Deliveries:
+    def expired(self) -> None:
+        """List the folders of earlier versions that are past their retention. Nothing is deleted."""
+        for path in expired_versions(self.warehouse.root, timedelta(days=self.args.keep_days)):
+            print(self.warehouse.root / path)
+
+    def _deliveries(self, *index_names: str) -> Deliveries:
+        """The delivered files. If indices are named, no other index's folder is looked at."""
         folders = {role: getattr(self.args, role) for role in SNAPSHOT_FOLDERS}
-        return read_deliveries(self.warehouse.deliveries, self.entries, folders)
+        own = distinct_values(self._catalog_rows(*index_names), "holdings_folder") if index_names else None
+        return read_deliveries(self.warehouse.deliveries, self.entries, folders, own)
 
-    def _catalog_row(self) -> DataFrame:
-        return select_indices(resolve_catalog(self.entries), [self.args.index])
+    def _catalog_rows(self, *index_names: str) -> DataFrame:
+        return select_indices(resolve_catalog(self.entries), index_names)
 
     def _panel(self) -> DataFrame:
         return pack_betas(self.warehouse.panel.read())
@@ -189,10 +209,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command(Commands.run)
     run.add_argument("indices", nargs="*")
-    run.add_argument("--skip-validation", action="store_true", help="do not audit the ranges of the betas")
-    run.add_argument("--skip-transformation", action="store_true", help="do not normalise raw snapshots")
-    run.add_argument("--export-csv", action="store_true", help="also write each series as a CSV file")
-    run.add_argument("--validate-only", action="store_true", help="only report what is available")
+    for name, purpose in SWITCHES.items():
+        run.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=purpose)
     run.add_argument("--resume", action="store_true", help="finish the last run without redoing its finished stages")
 
     command(Commands.audit)
@@ -205,13 +223,14 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.indices)
     command(Commands.panel)
     command(Commands.summary, "index")
-    command(Commands.dashboard, "index")
+    command(Commands.dashboard, "index").add_argument("--factors", type=int, nargs="+", help="whose history to show")
     for report in (command(Commands.groups, "index"), command(Commands.ticker, "index", "ticker")):
         report.add_argument("--factors", type=int, nargs="+")
         report.add_argument("--start-date", type=date.fromisoformat)
         report.add_argument("--end-date", type=date.fromisoformat)
     command(Commands.lookup).add_argument("ticker", nargs="?")
     command(Commands.export, "index").add_argument("--target", help="the folder to write to (default: ROOT/data_marts)")
+    command(Commands.expired).add_argument("--keep-days", type=float, default=30, help="the retention (default: 30)")
     return parser
 
 
@@ -221,7 +240,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("betaloom").setLevel(logging.INFO)
     try:
-        args.method(Commands(args))
+        with scratch_scope(build_session()):
+            args.method(Commands(args))
     except BetaloomError as error:
         log.error("%s", error)
         return 1

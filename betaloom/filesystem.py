@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
 from uuid import uuid4
 
@@ -9,6 +10,11 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def glob_literal(text: str) -> str:
+    """A glob pattern that matches this very text."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
@@ -79,6 +85,11 @@ class Location:
         finally:
             stream.close()
 
+    def copy_to(self, target: Location) -> None:
+        """Copy a file or folder to a name that is free."""
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._fs, self._path, target._fs, target._path, False, self._fs.getConf())
+
     def move_to(self, target: Location) -> None:
         """Rename to a name that is free."""
         if not self._fs.rename(self._path, target._path):

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_NAME_BYTES = 255
+
 _PORTABLE = "A-Za-z0-9 ._()+,&@-"
 
 
@@ -13,6 +15,15 @@ def date_in_name(file_name: Column, prefix: Column) -> Column:
     return F.when(file_name.startswith(prefix), F.try_to_date(stamp, "M_d_yyyy"))
 
 
+def is_safe_path(path: Column) -> Column:
+    """Whether a relative path stays inside its folder and a file system can hold each of its names."""
+
+    def is_legal(name: Column) -> Column:
+        return ~name.isin("", ".", "..") & (F.octet_length(name) <= MAX_NAME_BYTES) & ~name.rlike(r"\p{Cc}")
+
+    return F.forall(F.split(path, "/"), is_legal)
+
+
 def portable_name(name: Column) -> Column:
     """A name that is safe as one element of a path. Ordinary names stay as they are.
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from betaloom.errors import UnknownIndexError
+from betaloom.functions.file_names import is_safe_path
 from betaloom.operators.matching import with_flag
 from betaloom.operators.ranking import first_rows
-from betaloom.runtime import small_frame
+from betaloom.runtime import own_stage, small_frame
 
 
 def _is_invalid() -> Column:
@@ -54,6 +55,28 @@ def select_indices(catalog: DataFrame, index_names: Sequence[str]) -> DataFrame:
     return catalog.join(wanted, "index_name", "left_semi")
 
 
+def with_path_fault(outputs: DataFrame, path: str) -> DataFrame:
+    """Add why an index cannot write to a path, as ``path_fault``: no_path, bad_path, shared_path or else null.
+
+    A path is shared if it equals or lies within a safe path of another index.
+    """
+    safe = outputs.where(is_safe_path(F.col(path))).select("index_name", path)
+    claims = safe.groupBy(F.col(path).alias("claimed")).agg(
+        F.min("index_name").alias("first_claimant"), F.max("index_name").alias("last_claimant")
+    )
+    enclosing = F.expr(f"transform(split({path}, '/'), (name, i) -> substring_index({path}, '/', i + 1))")
+    shared = (
+        safe.withColumn("claimed", F.explode(enclosing))
+        .join(own_stage(claims), "claimed")
+        .where("first_claimant != index_name OR last_claimant != index_name")
+        .select("index_name", path, F.lit("shared_path").alias("path_fault"))
+        .distinct()
+    )
+    own_fault = F.when(F.isnull(path), "no_path").when(~is_safe_path(F.col(path)), "bad_path")
+    marked = outputs.join(shared, ["index_name", path], "left")
+    return marked.withColumn("path_fault", F.coalesce(own_fault, "path_fault"))
+
+
 def delivery_status(catalog: DataFrame, holdings_files: DataFrame) -> DataFrame:
     """Per index, whether anything lies in or below its holdings folder, and whether a CSV file lies directly in it."""
     depth = F.explode(F.sequence(F.lit(1), F.size(F.split("folder", "/"))))

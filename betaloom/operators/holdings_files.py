@@ -63,20 +63,25 @@ def offered_files(drop: FileDrop, catalog: DataFrame) -> DataFrame:
     )
 
 
-def check_holdings_files(drop: FileDrop, offered: DataFrame) -> DataFrame:
-    """The offered files with their ``status``, the numbers of kept and dropped lines, and their scale."""
+def _parsed_lines(drop: FileDrop, offered: DataFrame) -> DataFrame:
     # A name fits at most one index, so no line is read twice.
     named = offered.where("snapshot_date IS NOT NULL").select("file_id", "header", "symbol_at", "weight_at")
+    parsed = _parsed(drop.checked_records(named))
+    return parsed.select("file_id", "line_id", "symbol", "weight", "line_fault", "open_quote", "too_wide")
+
+
+def check_holdings_files(drop: FileDrop, offered: DataFrame) -> DataFrame:
+    """The offered files with their ``status``, the numbers of kept and dropped lines, and their scale."""
+    return _judged(offered, _parsed_lines(drop, offered))
+
+
+def _judged(offered: DataFrame, parsed: DataFrame) -> DataFrame:
     kept = F.col("line_fault").isNull()
-    lines = (
-        _parsed(drop.checked_records(named))
-        .groupBy("file_id")
-        .agg(
-            F.count_if(kept).alias("kept_rows"),
-            F.count_if(~kept).alias("dropped_rows"),
-            F.bool_or(kept & (F.col("weight") > 1)).alias("is_percent"),
-            *any_line_fault(),
-        )
+    lines = parsed.groupBy("file_id").agg(
+        F.count_if(kept).alias("kept_rows"),
+        F.count_if(~kept).alias("dropped_rows"),
+        F.bool_or(kept & (F.col("weight") > 1)).alias("is_percent"),
+        *any_line_fault(),
     )
     chosen = [F.col("weight_at"), F.col("symbol_at")]
     rivals = F.filter("header", lambda name, i: name.isin(*STANDARD_NAMES) & ~(i + 1).isin(chosen))
@@ -107,34 +112,42 @@ def ingest_report(checked_files: DataFrame) -> DataFrame:
     return checked_files.select("index_name", "file_name", "snapshot_date", "status", *if_loaded)
 
 
-def _loaded_lines(drop: FileDrop, checked_files: DataFrame) -> DataFrame:
-    files = checked_files.where("status = 'loaded'").select(
+def _loaded(checked_files: DataFrame) -> DataFrame:
+    return checked_files.where("status = 'loaded'").select(
         "file_id", "file_name", "landed_at", "index_name", "snapshot_date", "symbol_at", "weight_at", "is_percent"
     )
-    return _parsed(drop.records(files))
+
+
+def _loaded_lines(drop: FileDrop, checked_files: DataFrame) -> DataFrame:
+    return _parsed(drop.records(_loaded(checked_files)))
 
 
 def holdings_rows(drop: FileDrop, checked_files: DataFrame) -> DataFrame:
     """The usable lines of the loaded files. A file with any weight over 1 is in percent and is divided by 100."""
+    return _scaled_rows(_loaded_lines(drop, checked_files))
+
+
+def _scaled_rows(loaded_lines: DataFrame) -> DataFrame:
     return (
-        _loaded_lines(drop, checked_files)
-        .where("line_fault IS NULL")
+        loaded_lines.where("line_fault IS NULL")
         .withColumn("weight", F.expr("if(is_percent, weight / 100, weight)"))
         .select(*HOLDINGS_COLUMNS, "landed_at")
     )
 
 
 class CleanedHoldings(NamedTuple):
-    """Stored tables of the checked files and of their usable lines."""
+    """The checked files and their usable lines. Both read stored tables, so they are cheap to use again."""
 
     files: DataFrame
     rows: DataFrame
 
 
 def clean_holdings(drop: FileDrop, catalog: DataFrame) -> CleanedHoldings:
-    """Check and clean the files of all catalogued indices."""
-    files = materialize(check_holdings_files(drop, offered_files(drop, catalog)))
-    return CleanedHoldings(files, materialize(holdings_rows(drop, files)))
+    """Check and clean the files of all catalogued indices. Their text is split once, for both."""
+    offered = offered_files(drop, catalog)
+    parsed = materialize(_parsed_lines(drop, offered))
+    files = materialize(_judged(offered, parsed))
+    return CleanedHoldings(files, _scaled_rows(parsed.join(_loaded(files), "file_id")))
 
 
 def dropped_lines(drop: FileDrop, checked_files: DataFrame) -> DataFrame:

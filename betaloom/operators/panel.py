@@ -49,10 +49,10 @@ def ingest_report(checked_files: DataFrame) -> DataFrame:
     )
 
 
-def delivered_factors(checked_files: DataFrame) -> list[str]:
-    """The factor names in the headers of the loaded files, in numeric order. They are the panel's columns."""
+def delivered_factors(checked_files: DataFrame, earlier: Sequence[str] = ()) -> list[str]:
+    """The panel's columns: the ``earlier`` factors and those in the headers of the loaded files, in numeric order."""
     names = checked_files.where("status = 'loaded'").select(F.explode(_factor_names()).alias("name")).distinct()
-    return sorted((row.name for row in names.collect()), key=lambda name: (int(name), name))
+    return sorted({*earlier, *(row.name for row in names.collect())}, key=lambda name: (int(name), name))
 
 
 def panel_rows(drop: FileDrop, checked_files: DataFrame, factors: Sequence[str] = STANDARD_FACTORS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from betaloom.functions.csv_text import join_numbers, leading_text, unless_missing
 from betaloom.functions.numbers import out_of_range
 from betaloom.operators.audit import LEADING_COLUMNS, TalliedAudit
-from betaloom.operators.normalize import SCALE_COLUMNS, normalize, standardize
+from betaloom.operators.normalize import SCALE_COLUMNS, normalize, standardize, steadied
 from betaloom.operators.vectors import explode_numbered
 from betaloom.runtime import materialize
 from betaloom.sources.drop import NEW_TRANSFORMED, RAW, FileDrop
@@ -47,12 +47,14 @@ def _numeric_lines(drop: FileDrop, files: DataFrame) -> DataFrame:
 
 def score_cells(drop: FileDrop, scaled_files: DataFrame) -> DataFrame:
     """One row per line and value column, with its ``z``."""
-    return line_cells(standardize(_numeric_lines(drop, scaled_files), scaled_files, "file_id"), scaled_files, "z")
+    lines, scales = steadied(_numeric_lines(drop, scaled_files), scaled_files, "file_id")
+    return line_cells(standardize(lines, scales, "file_id"), scaled_files, "z")
 
 
 def normalized_lines(drop: FileDrop, scaled_files: DataFrame) -> DataFrame:
     """Each line with its ``leading_text`` and its value columns on the common scale as ``betas``."""
-    return normalize(_numeric_lines(drop, scaled_files), scaled_files, "file_id", "line_id")
+    lines, scales = steadied(_numeric_lines(drop, scaled_files), scaled_files, "file_id")
+    return normalize(lines, scales, "file_id", "line_id")
 
 
 def line_cells(lines: DataFrame, files: DataFrame, value: str = "beta") -> DataFrame:
@@ -91,7 +93,7 @@ def outcomes(verdicts: DataFrame, normalized: DataFrame) -> DataFrame:
         .select("file_id", "file_name", "status", "text_cells", F.col("violations").alias("violations_before"))
         .join(produced, "file_id", "left")
         .withColumn("status", status)
-        .drop("file_id", "text_cells")
+        .drop("text_cells")
     )
 
 

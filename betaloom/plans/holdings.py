@@ -20,11 +20,11 @@ def _checked_files(tables: InputTables) -> DataFrame:
 def build_holdings_panel(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Clean the holdings files of every index, whatever their headers and weight formats, into one stored table."""
     tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, output_root)
-    drop, catalog = tables.holdings_drop(), resolve_catalog(tables.catalog_entries())
+    drop, catalog = tables.holdings_drop(), materialize(resolve_catalog(tables.catalog_entries()))
     rows, _ = run_together(
         spark,
-        lambda: store_holdings(holdings_files.clean_holdings(drop, catalog), warehouse),
-        lambda: warehouse.save_reports(holdings_folders=delivery_status(catalog, drop.files)),
+        lambda: store_holdings(holdings_files.clean_holdings(drop, catalog), catalog, warehouse),
+        lambda: warehouse.save_index_reports(catalog, holdings_folders=delivery_status(catalog, drop.listing)),
     )
     return rows
 

@@ -1,5 +1,6 @@
 """Jobs that apply a delivery to the stored histories without rebuilding them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +34,7 @@ class History:
     def merge_snapshots(self) -> list[date]:
         """Upsert the delivered betas by date and symbol, quarantine those without one, and return their dates."""
         delivered, _ = run_together(
-            self.tables.spark,
-            lambda: panel.delivered_rows(self.tables.snapshot_drop()),
-            lambda: self.betas.prepare(lambda: merges.as_history(self.tables.read("beta_history"))),
+            self.tables.spark, lambda: panel.delivered_rows(self.tables.snapshot_drop()), self.seed_betas
         )
         self.warehouse.table("beta_quarantine").replace(delivered.where("symbol IS NULL"))
         dates = distinct_values(delivered.where("symbol IS NOT NULL"), "snapshot_date")
@@ -45,11 +44,7 @@ class History:
 
     def load_holdings(self) -> DataFrame:
         """Replace each delivered index and date whole, and return the delivered rows."""
-        delivered, _ = run_together(
-            self.tables.spark,
-            self._delivered_holdings,
-            lambda: self.holdings.prepare(lambda: merges.as_history(self.tables.holdings())),
-        )
+        delivered, _ = run_together(self.tables.spark, self._delivered_holdings, self.seed_holdings)
         stored = self.holdings.read(distinct_values(delivered, "snapshot_date"))
         self.holdings.replace_partitions(merges.replace_keys(stored, delivered, SERIES_KEY, "replaced"))
         return delivered
@@ -57,8 +52,12 @@ class History:
     def refresh_series(self) -> DataFrame:
         """Apply the delivery, recompute the series where it reaches, and return the series marked as ``refreshed``."""
         beta_dates, delivered, _ = run_together(
-            self.tables.spark, self.merge_snapshots, self.load_holdings, lambda: self.series.prepare(self._first_series)
+            self.tables.spark, self.merge_snapshots, self.load_holdings, self.seed_series
         )
+        return self.recompute(beta_dates, delivered)
+
+    def recompute(self, beta_dates: Sequence[date], delivered: DataFrame) -> DataFrame:
+        """Bring the series in line with new betas on some dates, and with new holdings of some indices and dates."""
         keys = materialize(delivered.select(*SERIES_KEY).distinct().withColumn("refreshed", F.lit(True)))
         dates = sorted({*beta_dates, *distinct_values(keys, "snapshot_date")})
 
@@ -72,8 +71,14 @@ class History:
         self.series.replace_partitions(untouched.unionByName(unpack_betas(fresh)), dates)
         return marked(pack_betas(self.series.read()))
 
-    def _first_series(self) -> DataFrame:
-        return unpack_betas(weighted_series(self.tables.holdings(), self.tables.panel()))
+    def seed_betas(self) -> None:
+        self.betas.prepare(lambda: merges.as_history(self.tables.read("beta_history")))
+
+    def seed_holdings(self) -> None:
+        self.holdings.prepare(lambda: merges.as_history(self.tables.holdings()))
+
+    def seed_series(self) -> None:
+        self.series.prepare(lambda: unpack_betas(weighted_series(self.tables.holdings(), self.tables.panel())))
 
     def _delivered_holdings(self) -> DataFrame:
         cleaned = clean_holdings(self.tables.holdings_drop(), resolve_catalog(self.tables.catalog_entries()))

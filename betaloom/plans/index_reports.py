@@ -1,4 +1,7 @@
-"""Reports on the exposures of indices over time: the tables behind their summaries, charts and dashboards."""
+"""Reports on the exposures of indices over time: the tables behind their summaries, charts and dashboards.
+
+Given a ``series_root``, a report reads the series that is stored there. Otherwise it computes it from the histories.
+"""
 
 from collections.abc import Sequence
 
@@ -7,37 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 from betaloom.factors import FACTOR_COUNT
 from betaloom.operators import requests, series_reports, series_trends
 from betaloom.operators.coverage import on_last_matched_date
-from betaloom.operators.matching import matching
-from betaloom.operators.series import series_by_index, weighted_series
+from betaloom.operators.series import series_by_index
+from betaloom.plans.serving import current_series
 from betaloom.runtime import materialize
 from betaloom.sinks.warehouse import Warehouse
 from betaloom.sources.tables import InputTables
 
 
-def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = InputTables(spark, data_dir)
-    return series_by_index(tables.holdings(), tables.panel())
-
-
-def index_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_summary(spark: SparkSession, data_dir: str, series_root: str | None = None) -> DataFrame:
     """Give each index's date range and the mean, spread and range of every factor exposure."""
-    return series_reports.summarize_series(_series(spark, data_dir))
+    return series_reports.summarize_series(current_series(spark, data_dir, series_root))
 
 
-def factor_volatility_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_volatility_rank(spark: SparkSession, data_dir: str, series_root: str | None = None) -> DataFrame:
     """Rank all factors of each index by how much its exposure to them varies."""
-    return series_reports.volatility_ranks(series_reports.choose_factors(_series(spark, data_dir), FACTOR_COUNT))
+    series = current_series(spark, data_dir, series_root)
+    return series_reports.volatility_ranks(series_reports.choose_factors(series, FACTOR_COUNT))
 
 
 def index_factor_evolution(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, factors: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    factors: Sequence[int] | None = None,
+    series_root: str | None = None,
 ) -> DataFrame:
     """Give the history of each index's ten most volatile exposures, or of the given factors.
 
     The statistics and the correlation matrix of the same factors are stored as reports.
     """
     count = 10 if factors is None else len(factors)
-    series = materialize(_series(spark, data_dir))
+    series = materialize(current_series(spark, data_dir, series_root))
     chosen = materialize(series_reports.choose_factors(series, count, factors))
     histories = series_reports.factor_histories(series, chosen)
     Warehouse(spark, output_root).save_reports(
@@ -47,49 +50,49 @@ def index_factor_evolution(
     return histories
 
 
-def index_factor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_factor_correlation(spark: SparkSession, data_dir: str, series_root: str | None = None) -> DataFrame:
     """Give each index's correlation matrix of its ten most volatile exposures."""
-    series = _series(spark, data_dir)
+    series = current_series(spark, data_dir, series_root)
     return series_reports.factor_correlations(series, series_reports.choose_factors(series))
 
 
-def latest_strong_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_strong_exposures(spark: SparkSession, data_dir: str, series_root: str | None = None) -> DataFrame:
     """Show the first ten factors to which each index is strongly exposed on its latest date."""
+    if series_root is not None:
+        return series_reports.strong_exposures(current_series(spark, data_dir, series_root))
     tables = InputTables(spark, data_dir)
     panel = tables.panel()
     return series_reports.strong_exposures(series_by_index(on_last_matched_date(tables.holdings(), panel), panel))
 
 
-def index_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_dashboard(spark: SparkSession, data_dir: str, series_root: str | None = None) -> DataFrame:
     """Produce each index's dashboard: leading series, volatility ranking, strong exposures and correlations."""
-    series = materialize(_series(spark, data_dir))
+    series = materialize(current_series(spark, data_dir, series_root))
     return series_reports.dashboard(series, materialize(series_reports.choose_factors(series)))
 
 
-def factor_group_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_group_evolution(spark: SparkSession, data_dir: str, series_root: str | None = None) -> DataFrame:
     """Follow each index's exposure to the sixteen named factor groups over time."""
-    return series_reports.group_means(_series(spark, data_dir))
+    return series_reports.group_means(current_series(spark, data_dir, series_root))
 
 
-def requested_group_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_group_evolution(spark: SparkSession, data_dir: str, series_root: str | None = None) -> DataFrame:
     """Serve requests for an index's factor-group history within a period, optionally over chosen factors only."""
-    tables = InputTables(spark, data_dir)
-    asked = requests.group_requests(tables.requests())
-    holdings = matching(tables.holdings(), asked, "index_name")
-    return requests.requested_group_means(asked, weighted_series(holdings, tables.panel()))
+    asked = requests.group_requests(InputTables(spark, data_dir).requests())
+    return requests.requested_group_means(asked, current_series(spark, data_dir, series_root, asked))
 
 
-def active_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_exposure(spark: SparkSession, data_dir: str, series_root: str | None = None) -> DataFrame:
     """Compare every index's exposures with those of the broadest index."""
     benchmark = series_trends.broadest_index(InputTables(spark, data_dir).holdings())
-    return series_trends.active_exposures(_series(spark, data_dir), benchmark)
+    return series_trends.active_exposures(current_series(spark, data_dir, series_root), benchmark)
 
 
-def exposure_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_shift_alerts(spark: SparkSession, data_dir: str, series_root: str | None = None) -> DataFrame:
     """Flag the dates on which an exposure breaks away from its recent history, by a real shift or a bad delivery."""
-    return series_trends.shift_alerts(_series(spark, data_dir))
+    return series_trends.shift_alerts(current_series(spark, data_dir, series_root))
 
 
-def exposure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_forecast(spark: SparkSession, data_dir: str, series_root: str | None = None) -> DataFrame:
     """Fit how each exposure persists from one date to the next, and forecast its next value."""
-    return series_trends.forecasts(_series(spark, data_dir))
+    return series_trends.forecasts(current_series(spark, data_dir, series_root))

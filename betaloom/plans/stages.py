@@ -4,14 +4,16 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from betaloom.errors import VerificationError
 from betaloom.factors import STANDARD_FACTORS
 from betaloom.filesystem import Location
 from betaloom.functions.csv_text import join_numbers
+from betaloom.functions.file_names import portable_name
 from betaloom.operators import audit, coverage, panel, raw_snapshots, series_reports
+from betaloom.operators.catalog import with_path_fault
 from betaloom.operators.file_reports import file_totals, rejected_files
 from betaloom.operators.holdings import largest_holdings, summarize_holdings
 from betaloom.operators.holdings_files import HOLDINGS_COLUMNS, CleanedHoldings
@@ -19,7 +21,7 @@ from betaloom.operators.panel_reports import panel_size
 from betaloom.operators.series import series_by_index
 from betaloom.operators.vectors import name_factors, unpack_betas
 from betaloom.runtime import materialize, run_together
-from betaloom.sinks.csv_files import read_csv_lines, write_csv_files
+from betaloom.sinks.csv_files import read_csv_lines, stored_name, write_csv_files
 from betaloom.sinks.warehouse import Warehouse
 from betaloom.sources.drop import NEW_TRANSFORMED, FileDrop
 
@@ -63,7 +65,7 @@ def publish_normalized(drop: FileDrop, audited: audit.TalliedAudit, warehouse: W
     run_together(
         warehouse.spark,
         partial(report_normalization, raw_snapshots.outcomes(audited.verdicts, lines), warehouse),
-        partial(write_csv_files, written.files, named_lines, warehouse.normalized_folder),
+        partial(write_csv_files, written.files, named_lines, warehouse.normalized_folder, in_parts=True),
         partial(report_audit, audit.audit_drop(written), [NEW_TRANSFORMED], warehouse, "normalized_audit"),
     )
     return raw_snapshots.line_cells(lines, files)
@@ -71,7 +73,7 @@ def publish_normalized(drop: FileDrop, audited: audit.TalliedAudit, warehouse: W
 
 def report_normalization(outcomes: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store what became of each raw file, and log the totals."""
-    stored = warehouse.report("normalization").stored(outcomes)
+    stored = warehouse.report("normalization").stored(outcomes.drop("file_id"))
     done, failed = file_totals(stored, success="done").first()
     log.log(logging.WARNING if failed else logging.INFO, "Normalised %d raw files; %d could not be", done, failed)
     return stored
@@ -100,39 +102,59 @@ def store_panel(drop: FileDrop, warehouse: Warehouse) -> DataFrame:
     return stored
 
 
-def store_holdings(cleaned: CleanedHoldings, warehouse: Warehouse) -> DataFrame:
-    """Replace the stored holdings of each index that has usable files, and return these rows."""
+def store_holdings(
+    cleaned: CleanedHoldings, indices: DataFrame, warehouse: Warehouse, keep_failed: bool = False
+) -> DataFrame:
+    """Replace the stored holdings and reports of some indices, and return these rows.
+
+    An index without usable files loses its earlier holdings, unless ``keep_failed``.
+    """
     files, rows = cleaned.files, cleaned.rows.select(*HOLDINGS_COLUMNS)
     reports = partial(
-        warehouse.save_reports,
+        warehouse.save_index_reports,
+        indices,
         rejected_holdings=rejected_files(files, "index_name"),
         holdings_totals=file_totals(files, "index_name"),
         holdings_summary=summarize_holdings(rows),
         largest_holdings=largest_holdings(rows),
     )
-    run_together(warehouse.spark, partial(warehouse.holdings.replace_indices, rows), reports)
+    store = partial(warehouse.holdings.replace_indices, rows, rows if keep_failed else indices)
+    run_together(warehouse.spark, store, reports)
     return rows
 
 
 def store_series(
-    holdings: DataFrame, betas: DataFrame, warehouse: Warehouse, factors: Sequence[str] = STANDARD_FACTORS
+    holdings: DataFrame,
+    betas: DataFrame,
+    indices: DataFrame,
+    warehouse: Warehouse,
+    factors: Sequence[str] = STANDARD_FACTORS,
+    keep_failed: bool = False,
 ) -> DataFrame:
-    """Replace the stored series of each index that has a matched holding, and return these rows."""
+    """Replace the stored series and reports of some indices, and return these rows.
+
+    An index without a matched holding loses its earlier series, unless ``keep_failed``.
+    """
 
     def compute_and_store() -> DataFrame:
         series = materialize(series_by_index(holdings, betas, len(factors)))
         reports = partial(
-            warehouse.save_reports,
+            warehouse.save_index_reports,
+            indices,
             series_statistics=name_factors(series_reports.summarize_series(series, len(factors)), factors),
             series_quality=series_reports.null_cell_share(series),
         )
-        run_together(warehouse.spark, partial(warehouse.series.replace_indices, unpack_betas(series, factors)), reports)
+        wide = unpack_betas(series, factors)
+        store = partial(warehouse.series.replace_indices, wide, series if keep_failed else indices)
+        run_together(warehouse.spark, store, reports)
         return series
 
     def report_coverage() -> None:
-        warehouse.save_reports(
-            coverage=coverage.coverage(holdings, betas),
-            most_missed_symbols=coverage.most_missed_symbols(holdings, betas),
+        copies = coverage.key_copies(betas)
+        warehouse.save_index_reports(
+            indices,
+            coverage=coverage.coverage_by_copies(holdings, copies),
+            most_missed_symbols=coverage.most_missed_symbols(holdings, copies),
         )
 
     return run_together(warehouse.spark, compute_and_store, report_coverage)[0]
@@ -143,22 +165,29 @@ def export_series(
 ) -> DataFrame:
     """Write the series of each catalogued index as one CSV file, and return the list of these files.
 
-    Where indices share an export name, each file has its index's name in front, so that none replaces another.
+    A file has its ``export_name``, unless that is unusable or another index of the catalog has it too. Then its
+    ``file_name`` has the index's name in front, so that no export is lost or replaces another.
     """
     exports = catalog.selectExpr(
         "index_name", "coalesce(nullif(csv_export_file, ''), index_name || '_weekly_factor_betas.csv') AS export_name"
     )
+    as_named = F.isnull("path_fault") & (stored_name(F.col("export_name")) == F.col("export_name"))
+    substitute = portable_name(F.expr("index_name || '@' || export_name"))
+    still_shared = ~as_named & (F.count("*").over(Window.partitionBy(F.substring_index("file_name", "/", 1))) > 1)
     files = materialize(
-        exports.join(exports.groupBy("export_name").agg(F.count("*").alias("sharing")), "export_name")
+        with_path_fault(exports, "export_name")
+        .withColumn("file_name", F.when(as_named, F.col("export_name")).otherwise(substitute))
+        .withColumn("file_name", F.concat_ws("-", F.when(still_shared, F.md5("index_name")), "file_name"))
         .join(series.groupBy("index_name").agg(F.count("*").alias("row_count")), "index_name")
-        .withColumn("file_name", F.expr("if(sharing > 1, index_name || '@' || export_name, export_name)"))
         .withColumn("header_text", F.lit(",".join(["Date", *factors])))
     )
+    for file in files.where("file_name != export_name").take(LOGGED_FILES):
+        log.warning("The export of %r is named %r instead of %r", file.index_name, file.file_name, file.export_name)
     fields = [F.col("snapshot_date").cast("string"), *([join_numbers(F.col("betas"))] if factors else [])]
     lines = series.join(files.select("index_name", "file_name"), "index_name").select(
         "file_name", F.unix_date("snapshot_date").alias("line_id"), F.concat_ws(",", *fields).alias("line_text")
     )
-    write_csv_files(files, lines, folder)
+    write_csv_files(files, lines, folder, in_parts=False)
     return files
 
 

@@ -1,37 +1,47 @@
-"""Reports on single stocks, for the whole panel or for the tickers that users asked about."""
+"""Reports on single stocks, for the whole panel or for the tickers that users asked about.
+
+Given a ``series_root``, the exposures of indices are read from the series that is stored there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from betaloom.operators import requests, stocks
 from betaloom.operators.coverage import matched_holdings
 from betaloom.operators.matching import matching
-from betaloom.operators.series import weighted_series
+from betaloom.plans.serving import current_series
 from betaloom.runtime import materialize, run_together
 from betaloom.sinks.warehouse import Warehouse
 from betaloom.sources.tables import InputTables
 
 
-def _requested_holdings(tables: InputTables) -> DataFrame:
-    return matching(tables.holdings(), requests.ticker_requests(tables.requests()), "index_name")
+def _requested_series(tables: InputTables, series_root: str | None) -> DataFrame:
+    return current_series(tables.spark, tables.folder.uri, series_root, requests.ticker_requests(tables.requests()))
 
 
-def _indices_with_series(tables: InputTables) -> DataFrame:
-    return materialize(matched_holdings(_requested_holdings(tables), tables.panel()).select("index_name").distinct())
+def _indices_with_series(tables: InputTables, series_root: str | None) -> DataFrame:
+    if series_root is None:
+        requested = matching(tables.holdings(), requests.ticker_requests(tables.requests()), "index_name")
+        rows = matched_holdings(requested, tables.panel())
+    else:
+        rows = _requested_series(tables, series_root)
+    return materialize(rows.select("index_name").distinct())
 
 
-def ticker_report(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def ticker_report(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, series_root: str | None = None
+) -> DataFrame:
     """Serve ticker reports: a stock's betas for the chosen factors and period, overlaid with those of the index.
 
     Reports hold the statistics of each served request, the requests with an unknown index or ticker, and examples of
     known tickers.
     """
     tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, output_root)
-    asked, panel, indices = tables.requests(), tables.panel(), _indices_with_series(tables)
+    asked, panel, indices = tables.requests(), tables.panel(), _indices_with_series(tables, series_root)
     served = requests.report_requests(asked, indices)
     histories = requests.stock_histories(served, panel)
     series, statistics, _ = run_together(
         spark,
-        lambda: weighted_series(_requested_holdings(tables), panel),
+        lambda: _requested_series(tables, series_root),
         lambda: warehouse.report("ticker_statistics").stored(requests.history_statistics(histories)),
         lambda: warehouse.save_reports(
             unserved_requests=requests.unserved_requests(asked, panel, indices),
@@ -41,20 +51,22 @@ def ticker_report(spark: SparkSession, data_dir: str, output_root: str | None =
     return requests.overlay_with_index(served, histories, series, statistics)
 
 
-def ticker_report_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_report_stats(spark: SparkSession, data_dir: str, series_root: str | None = None) -> DataFrame:
     """Give the statistics that go with each ticker report, for the factors that have any beta."""
     tables = InputTables(spark, data_dir)
-    served = requests.report_requests(tables.requests(), _indices_with_series(tables))
+    served = requests.report_requests(tables.requests(), _indices_with_series(tables, series_root))
     return requests.period_statistics(served, tables.panel()).where("observations > 0")
 
 
-def unserved_ticker_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def unserved_ticker_requests(spark: SparkSession, data_dir: str, series_root: str | None = None) -> DataFrame:
     """List the ticker requests that get no report because their index has no series or their ticker no betas."""
     tables = InputTables(spark, data_dir)
-    return requests.unserved_requests(tables.requests(), tables.panel(), _indices_with_series(tables))
+    return requests.unserved_requests(tables.requests(), tables.panel(), _indices_with_series(tables, series_root))
 
 
-def ticker_vs_index(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def ticker_vs_index(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, series_root: str | None = None
+) -> DataFrame:
     """Compare each requested stock with its index on their common dates, for the stock's leading factor.
 
     Reports hold the history and statistics of all requested factors, and the unknown tickers.
@@ -64,7 +76,7 @@ def ticker_vs_index(spark: SparkSession, data_dir: str, output_root: str | None
     compared = materialize(requests.comparison_requests(asked, panel))
     series, histories = run_together(
         spark,
-        lambda: weighted_series(_requested_holdings(tables), panel),
+        lambda: _requested_series(tables, series_root),
         lambda: warehouse.report("compared_histories").stored(requests.stock_histories(compared, panel)),
     )
     warehouse.save_reports(

@@ -23,12 +23,13 @@ class ParquetTable:
     """A folder of snappy Parquet files, with one writer at a time. It may have partitions, each sorted by ``sort_by``.
 
     The schema is saved beside the data once a write has ended. That marks the table as complete, and lets it be read
-    when it is empty.
+    when it is empty. ``made_by`` names the job to run if it is absent.
     """
 
     location: Location
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
+    made_by: str = ""
 
     def exists(self) -> bool:
         return bool((self.location / _SCHEMA_FILE).read_text())
@@ -38,7 +39,8 @@ class ParquetTable:
         if (self.location / _PENDING_FILE).read_text():
             raise MissingTableError(f"A change of {self.location} has not ended; run its job again")
         if not (schema := (self.location / _SCHEMA_FILE).read_text()):
-            raise MissingTableError(f"There is no complete table at {self.location}")
+            advice = f"; run {self.made_by} first" if self.made_by else ""
+            raise MissingTableError(f"There is no complete table at {self.location}{advice}")
         reader = self.location.spark.read.schema(StructType.fromJson(json.loads(schema)))
         if partitions is None:
             return reader.parquet(self.location.uri)
@@ -62,7 +64,7 @@ class ParquetTable:
 
     def prepare(self, first_rows: Callable[[], DataFrame]) -> None:
         """Make the table ready to be read: complete a change that was stopped, or create it if there is none."""
-        self._complete_change()
+        self.complete_change()
         if not self.exists():
             self.replace(first_rows())
 
@@ -72,44 +74,61 @@ class ParquetTable:
         The rows may be computed from this very table. They are staged and noted before any partition is touched, so
         the next change can complete this one if it is stopped.
         """
-        self._complete_change()
+        self.complete_change()
         if not self.exists():
             self.replace(rows)
             return
         staging = UniqueFolder(self.location, "_staging")
         self._write(rows, staging)
         (staging / _SCHEMA_FILE).write_text(rows.schema.json())
-        withdrawn = sorted(self._folder_names(partitions).difference(staging.matches("*")))
-        (self.location / _PENDING_FILE).write_text(json.dumps({"staging": staging.name, "withdrawn": withdrawn}))
-        self._complete_change()
+        note = {"staging": staging.name} | self._plan_moves(staging, partitions)
+        (self.location / _PENDING_FILE).write_text(json.dumps(note))
+        self.complete_change()
         staging.delete()
 
     def upsert(self, rows: DataFrame, keys: DataFrame, partitions: Sequence[object]) -> None:
         """Put rows in the place of the stored ones that match ``keys``. Both must lie within the given partitions."""
-        self._complete_change()
+        self.complete_change()
         if self.exists():
             rows = rows.unionByName(self.read(partitions).join(keys, keys.columns, "left_anti"))
         self.replace_partitions(rows, partitions)
 
-    def _complete_change(self) -> None:
+    def complete_change(self) -> None:
         """Publish whatever is still staged. Doing so again after a stop repeats nothing."""
-        if note := (self.location / _PENDING_FILE).read_text():
-            pending = json.loads(note)
-            staging = self.location / pending["staging"]
-            staged = staging.matches(f"{self.partition_by}=*") + staging.matches(_SCHEMA_FILE)
-            publish(self.location, {name: staging / name for name in staged}, pending["withdrawn"])
+        if text := (self.location / _PENDING_FILE).read_text():
+            note = json.loads(text)
+            staging = self.location / note["staging"]
+            self._move_partitions(staging, note)
+            publish(self.location, {name: staging / name for name in staging.matches(_SCHEMA_FILE)})
             (self.location / _PENDING_FILE).write_text("")
 
+    def _plan_moves(self, staging: Location, partitions: Iterable[object]) -> dict:
+        return {"withdrawn": sorted(self._folder_names(partitions).difference(staging.matches("*")))}
+
+    def _move_partitions(self, staging: Location, note: dict) -> None:
+        staged = staging.matches(f"{self.partition_by}=*")
+        publish(self.location, {name: staging / name for name in staged}, note["withdrawn"])
+
     def _folder_names(self, partitions: Iterable[object]) -> set[str]:
         return {f"{self.partition_by}={value}" for value in partitions}
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
         if self.partition_by:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks. But it would leave
-            # all the files of a small table to one task, and creating a file is slow however few rows it gets.
-            if stored_bytes(rows) < SMALL_TABLE_BYTES:
-                rows = rows.repartition(folder.spark.sparkContext.defaultParallelism, self.partition_by)
-            else:
-                rows = rows.hint("rebalance", self.partition_by)
-            rows = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
-        rows.write.parquet(folder.uri, partitionBy=self.partition_by, compression="snappy")
+            write_partitioned(rows, folder, self.partition_by, self.sort_by)
+        else:
+            rows.write.parquet(folder.uri, compression="snappy")
+
+
+def write_partitioned(
+    rows: DataFrame, folder: Location, partition_by: str, sort_by: Sequence[str] = (), ordered: bool = False
+) -> None:
+    """Write a new folder of partitions with sorted files. If ``ordered``, the order also holds from file to file."""
+    # Rebalancing gives a small partition one file and splits a large one over many tasks. But it would leave all the
+    # files of a small table to one task, and creating a file is slow however few rows it gets.
+    if stored_bytes(rows) < SMALL_TABLE_BYTES:
+        rows = rows.repartition(folder.spark.sparkContext.defaultParallelism, partition_by)
+    elif ordered:
+        rows = rows.repartitionByRange(partition_by, *sort_by)
+    else:
+        rows = rows.hint("rebalance", partition_by)
+    rows.sortWithinPartitions(partition_by, *sort_by).write.parquet(folder.uri, None, partition_by, "snappy")

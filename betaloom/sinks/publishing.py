@@ -1,26 +1,78 @@
 """Puts finished outputs in the place of earlier ones, by renaming alone.
 
 What an output replaces is never deleted. It is kept in ``_earlier_versions`` beside it, which Spark's readers skip, so
-a bad delivery can be rolled back. How long to keep it is for the retention rules of the storage to decide.
+a bad delivery can be rolled back. ``expired_versions`` tells which of those have outlived a retention period.
 """
 
-from collections.abc import Iterable, Mapping
-from datetime import UTC, datetime
+from collections.abc import Iterable, Iterator, Mapping
+from datetime import UTC, datetime, timedelta
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from betaloom.filesystem import Location, UniqueFolder
+from betaloom.runtime import materialize
+from betaloom.task_files import TaskFolder
 
 EARLIER_VERSIONS = "_earlier_versions"
 
+_STAMP = "%Y%m%dT%H%M%S"
+
+
+def _new_archive(folder: Location) -> Location:
+    return UniqueFolder(folder / EARLIER_VERSIONS, datetime.now(UTC).strftime(_STAMP))
+
 
 def publish(folder: Location, outputs: Mapping[str, Location], withdrawn: Iterable[str] = ()) -> None:
-    """Move files or folders into a folder under the given names, and retire those named as ``withdrawn``."""
-    replaced = {*outputs, *withdrawn}.intersection(folder.matches("*"))
-    archive = UniqueFolder(folder / EARLIER_VERSIONS, f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
-    if replaced:
-        archive.make_folder()
-    for name in replaced.union(outputs):
+    """Move a few files or folders into a folder under the given names, and retire those named as ``withdrawn``."""
+    archive = _new_archive(folder)
+    for name in {*outputs, *withdrawn}:
         target = folder / name
-        if name in replaced:
+        if target.exists():
+            archive.make_folder()
             target.move_to(archive / name)
         if name in outputs:
             outputs[name].move_to(target)
+
+
+def publish_in_tasks(
+    staging: Location, changes: DataFrame, single_files: bool = False, tolerant: bool = False
+) -> DataFrame:
+    """The same for any number of outputs, from a staging folder into the folder that it lies in.
+
+    For each row of ``changes``, what has its ``name`` is retired, and the folder ``staged`` takes its place if there is
+    one; with ``single_files``, the one part in it does. A mark in the staging folder records the first step, so doing
+    it all again after a stop repeats nothing. If ``tolerant``, an output that cannot be placed is no error, and is
+    returned with its ``name`` and ``error``.
+    """
+    folder, staging_name = TaskFolder(staging.parent.qualified()), staging.name
+    archive = f"{EARLIER_VERSIONS}/{_new_archive(staging.parent).name}"
+
+    def place(name: str, staged: str) -> None:
+        if not folder.exists(mark := f"{staged}#retired"):
+            if folder.exists(name):
+                folder.move(name, f"{archive}/{name}")
+            folder.touch(mark)
+        if folder.exists(staged):
+            for source in folder.parts(staged) if single_files else [staged]:
+                folder.move(source, name)
+
+    def place_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for change in (row for batch in batches for row in batch.to_pylist()):
+            try:
+                place(change["name"], f"{staging_name}/{change['staged']}")
+            except OSError as error:
+                if not tolerant:
+                    raise
+                yield pa.record_batch({"name": [change["name"]], "error": [str(error)]})
+
+    spread = changes.select("name", "staged").repartition(staging.spark.sparkContext.defaultParallelism, "name")
+    return materialize(spread.mapInArrow(place_all, "name string, error string"))
+
+
+def expired_versions(root: Location, retention: timedelta) -> list[str]:
+    """The folders of earlier versions under a storage root that were retired more than ``retention`` ago."""
+    limit = (datetime.now(UTC) - retention).strftime(_STAMP)
+    parents = ["", "*/", "data_warehouse/*/", "raw_data/*/", "streams/*/*/"]
+    found = [path for parent in parents for path in root.matches(f"{parent}{EARLIER_VERSIONS}/*")]
+    return sorted(path for path in found if path.rpartition("/")[2] < limit)

@@ -10,19 +10,36 @@ from pyspark.sql import functions as F
 from betaloom.errors import UnknownIndexError
 from betaloom.filesystem import Location
 from betaloom.functions.file_names import portable_name
-from betaloom.runtime import run_together, scratch_folder
+from betaloom.runtime import run_together, scratch_folder, small_frame
 from betaloom.sinks.parquet_table import ParquetTable
+from betaloom.sinks.publishing import publish_in_tasks
 from betaloom.sources.drop import NEW_TRANSFORMED, FileDrop
 
 log = logging.getLogger(__name__)
 
 
+class _ManyPartitions(ParquetTable):
+    """A table whose partitions grow with the data. They are named by a DataFrame, and tasks move them."""
+
+    def _plan_moves(self, staging: Location, partitions: DataFrame) -> dict:
+        folder = F.concat(F.lit(f"{self.partition_by}="), self.partition_by)
+        partitions.select(folder.alias("name"), folder.alias("staged")).distinct().write.parquet(f"{staging}/moves")
+        return {}
+
+    def _move_partitions(self, staging: Location, note: dict) -> None:
+        publish_in_tasks(staging, staging.spark.read.schema("name string, staged string").parquet(f"{staging}/moves"))
+
+
+def _partitions_of(indices: DataFrame) -> DataFrame:
+    return indices.select(portable_name(F.col("index_name")).alias("index"))
+
+
 class PerIndexTable:
     """A table with one partition per index. The partition has a portable name; the rows keep the exact one."""
 
-    def __init__(self, location: Location, sort_by: Sequence[str]):
+    def __init__(self, location: Location, sort_by: Sequence[str], made_by: str = ""):
         self.location = location
-        self._table = ParquetTable(location, "index", sort_by)
+        self._table = _ManyPartitions(location, "index", sort_by, made_by)
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -31,19 +48,21 @@ class PerIndexTable:
         """All rows, or those of the indices in ``index_name`` of another DataFrame."""
         rows = self._table.read()
         if indices is not None:
-            rows = rows.join(indices.select(portable_name(F.col("index_name")).alias("index")), "index", "left_semi")
+            rows = rows.join(_partitions_of(indices), "index", "left_semi")
         return rows.drop("index")
 
     def read_index(self, index_name: str) -> DataFrame:
-        """The rows of one index, which must have some. No other partition is opened."""
-        rows = self._table.read().where(F.col("index") == portable_name(F.lit(index_name))).drop("index")
+        """The rows of one index, which must have some. No other partition is listed or opened."""
+        named = small_frame(self.location.spark, [(index_name,)], "index_name string")
+        rows = self._table.read(_partitions_of(named).first()).drop("index")
         if rows.isEmpty():
             raise UnknownIndexError(f"Nothing is stored for the index {index_name!r} in {self.location}")
         return rows
 
-    def replace_indices(self, rows: DataFrame) -> None:
-        """Replace the indices that the rows belong to and leave all others untouched."""
-        self._table.replace_partitions(rows.withColumn("index", portable_name(F.col("index_name"))))
+    def replace_indices(self, rows: DataFrame, indices: DataFrame) -> None:
+        """Make these rows all that some indices have, and leave the others untouched. The rows must be of those."""
+        partitioned = rows.withColumn("index", portable_name(F.col("index_name")))
+        self._table.replace_partitions(partitioned, _partitions_of(indices))
 
 
 class Warehouse:
@@ -61,9 +80,10 @@ class Warehouse:
         self.normalized_lines = self.table("normalized_lines")
         self.exports = self.root / "data_marts"
         self.runs = self.root / "runs"
-        self.panel = self.table("beta_panel")
-        self.holdings = PerIndexTable(self.root / "data_warehouse/holdings", ["snapshot_date", "symbol"])
-        self.series = PerIndexTable(self.root / "data_warehouse/index_series", ["snapshot_date"])
+        tables = self.root / "data_warehouse"
+        self.panel = ParquetTable(tables / "beta_panel", made_by="build-panel")
+        self.holdings = PerIndexTable(tables / "holdings", ["snapshot_date", "symbol"], made_by="build-holdings")
+        self.series = PerIndexTable(tables / "index_series", ["snapshot_date"], made_by="build-series")
 
     def table(self, name: str, partition_by: str | None = None, sort_by: Sequence[str] = ()) -> ParquetTable:
         return ParquetTable(self.root / "data_warehouse" / name, partition_by, sort_by)
@@ -80,6 +100,20 @@ class Warehouse:
         run_together(self.spark, *(partial(self.report(name).replace, rows) for name, rows in reports.items()))
         log.info("Wrote %s to %s", ", ".join(reports), self.root / "reports")
 
+    def save_index_reports(self, indices: DataFrame, **reports: DataFrame) -> None:
+        """The same for reports by ``index_name``: the rows of some indices are replaced, and those of others stay."""
+
+        def with_others(report: ParquetTable, rows: DataFrame) -> DataFrame:
+            if not report.exists():
+                return rows
+            return rows.unionByName(report.read().join(indices, "index_name", "left_anti"), allowMissingColumns=True)
+
+        self.save_reports(**{name: with_others(self.report(name), rows) for name, rows in reports.items()})
+
+    def index_report(self, name: str, indices: DataFrame) -> DataFrame:
+        """What a report by ``index_name`` says of some indices."""
+        return self.report(name).read().join(indices, "index_name", "left_semi")
+
     def stream_state(self, name: str) -> Location:
         """The folder of a streaming job's checkpoint and logs."""
         return self.root / "streams" / name

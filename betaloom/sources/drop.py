@@ -28,6 +28,15 @@ class FileDrop:
     files: DataFrame
     lines: DataFrame
 
+    @property
+    def listing(self) -> DataFrame:
+        """The id, folder and name of each file, for which no content is read."""
+        return self.files.select("file_id", "folder", "file_name")
+
+    def without_lines(self) -> FileDrop:
+        """The delivery as it is known before any line has arrived."""
+        return FileDrop(self.files, self.lines.limit(0))
+
     def within(self, *folders: str) -> FileDrop:
         """Only the files directly in some folders. If they are few, their ids become a filter on the scan of lines."""
         files = self.files.where(F.col("folder").isin(*folders))

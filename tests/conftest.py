@@ -42,6 +42,8 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables of realistic shape and dirt."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -187,9 +187,10 @@ def index_configs() -> list[tuple]:
         ("draft.json", "STRAY", "", None),
         (None, None, "stray", None),
     ]
+    tables = {"BROAD": ("_b", "all/b"), "TWIN": ("../t", "all"), "UNMATCHED": ("u", "u"), "007": ("7", "ü 7")}
     return [
-        (entry_id, config_file, name, name and name.title(), folder, None, export and "h.parquet", "s.parquet", export)
-        for entry_id, (config_file, name, folder, export) in enumerate(entries)
+        (number, file, name, name and name.title(), folder, None, *tables.get(name, (export and "h", "s")), export)
+        for number, (file, name, folder, export) in enumerate(entries)
     ]
 
 

@@ -3,7 +3,7 @@ import pytest
 
 from betaloom.operators.normalize import SCALE_COLUMNS, normalize
 from betaloom.operators.vectors import beta_statistics, join_strips
-from betaloom.plans.normalization import approx_normalize_snapshots, normalize_failed_snapshots
+from betaloom.plans.normalization import approx_normalize_snapshots, normalize_failed_snapshots, snapshot_zscores
 from betaloom.runtime import materialize, small_frame
 from betaloom.sinks.warehouse import Warehouse
 from tests.comparison import assert_same_rows, expected_rows, tuples
@@ -63,7 +63,8 @@ def test_normalised_files_keep_their_names_headers_and_leading_fields(spark, odd
     stamps = ["01_05_2024", "01_12_2024", "02_09_2024", "03_01_2024", "latest"]
     assert {file.name for file in folder.glob("*.csv")} == {f"master_factor_betas_{stamp}.csv" for stamp in stamps}
 
-    header, *lines = (folder / "master_factor_betas_01_12_2024.csv").read_text().splitlines()
+    parts = sorted((folder / "master_factor_betas_01_12_2024.csv").glob("part-*"))
+    header, *lines = "".join(part.read_text() for part in parts).splitlines()
     assert header == "Symbol,Company Name,3,2,1,90,Price"
     assert [line.split(",")[:2] for line in lines] == [["AA", 'a"b'], ["BB", '"x"y'], ["CC", ""], ["DD", "d"]]
     assert {line.count(",") for line in lines} == {6}
@@ -82,3 +83,11 @@ def test_the_approximation_is_close_and_keeps_the_order(spark, tmp_path):
     for _, column in cells.drop_null().to_pandas().groupby(["file_name", "position"]):
         assert column.sort_values("z").beta.is_monotonic_increasing
         assert (column.groupby("z").beta.nunique() == 1).all()
+
+
+def test_scores_do_not_depend_on_the_offset_or_the_magnitude_of_a_column(spark, tmp_path):
+    lines = [f"S,s,{x},{x + 10**9},{x + 10**12},{x}e200,{x}e-200,{x if x < 4 else 1e200}" for x in (1, 2, 4)]
+    data_dir = write_tables(tmp_path, delivery("snapshot", {"raw/a.csv": ["Symbol,Name,1,2,3,4,5,6", *lines, "S"]}))
+    scores = np.array(tuples(snapshot_zscores(spark, data_dir), "position", "line_id", "z"), float)[:, 2].reshape(6, 4)
+    plain = np.array([-4, -1, 5, np.nan]) / np.sqrt(21)
+    np.testing.assert_allclose(scores, [*[plain] * 5, np.array([-1, -1, 2, np.nan]) / np.sqrt(3)], atol=1e-12)

@@ -1,12 +1,15 @@
 """Stored tables under merges, reruns and stops."""
 
+from datetime import timedelta
+
 import pytest
 
 from betaloom.errors import MissingTableError
 from betaloom.filesystem import Location
 from betaloom.plans import incremental
-from betaloom.runtime import materialize, run_together, scratch_scope, small_frame
+from betaloom.runtime import distilled, materialize, run_together, scratch_scope, small_frame
 from betaloom.sinks.parquet_table import ParquetTable
+from betaloom.sinks.publishing import expired_versions, publish_in_tasks
 from betaloom.sinks.warehouse import Warehouse
 from tests.comparison import assert_same_rows, expected_rows, file_states, tuples
 
@@ -55,6 +58,32 @@ def test_a_replaced_table_is_kept_as_an_earlier_version(spark, tmp_path):
     assert tuples(table.stored(table.read().selectExpr("name", "amount + 1 AS amount"))) == [("a", 2)]
     (earlier,) = tmp_path.glob("data_warehouse/_earlier_versions/*/things")
     assert tuples(ParquetTable(Location(spark, earlier)).read()) == [("a", 1, 1)]
+    root = Location(spark, tmp_path)
+    assert expired_versions(root, timedelta(days=1)) == []
+    assert expired_versions(root, timedelta(seconds=-5)) == [str(earlier.parent.relative_to(tmp_path))]
+
+
+def test_indices_are_replaced_and_withdrawn_by_tasks_and_read_one_by_one(spark, tmp_path, monkeypatch):
+    def of_indices(numbers: range, amount: int):
+        return small_frame(spark, [(f"Ü/{n}", amount) for n in numbers], "index_name string, snapshot_date int")
+
+    table, moves, move_to = Warehouse(spark, str(tmp_path)).series, [], Location.move_to
+    table.replace_indices(of_indices(range(12), 1), of_indices(range(12), 0))
+    monkeypatch.setattr(Location, "move_to", lambda source, target: moves.append(source) or move_to(source, target))
+    table.replace_indices(of_indices(range(10), 2), of_indices(range(11), 0))
+    assert dict(tuples(table.read())) == {f"Ü/{n}": 2 for n in range(10)} | {"Ü/11": 1}
+    assert len(moves) == 2 and len(table.read_index("Ü/3").inputFiles()) == 1
+
+
+def test_publishing_again_after_a_stop_repeats_nothing(spark, tmp_path):
+    for path, text in {"a/part-0": "old", "b/part-0": "old", "_staging/x/part-0": "new"}.items():
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_text(text)
+    changes = small_frame(spark, [("a", "x"), ("b", "y")], "name string, staged string")
+    for _ in range(2):
+        publish_in_tasks(Location(spark, tmp_path / "_staging"), changes)
+    assert (tmp_path / "a/part-0").read_text() == "new" and not (tmp_path / "b").exists()
+    assert [file.read_text() for file in tmp_path.glob("_earlier_versions/*/*/part-0")] == ["old", "old"]
 
 
 def test_files_without_an_ended_write_are_no_table(spark, tmp_path):
@@ -93,3 +122,14 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder_until_their_scope_ends
     assert Location(spark, lasting).exists() and not Location(spark, passing).exists()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in lasting
+
+
+def test_a_distilled_result_outlives_the_tables_of_its_steps(spark):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].selectExpr("id + 1 AS id")
+
+    assert tuples(distilled(spark, build)) == [(1,), (2,), (3,)]
+    assert not any(Location(spark, file).exists() for file in steps[0].inputFiles())

@@ -6,7 +6,7 @@ from betaloom.errors import UnknownIndexError, VerificationError, WorkflowError
 from betaloom.operators import panel
 from betaloom.operators.vectors import beta_cells, name_factors
 from betaloom.plans.panel import build_beta_panel
-from betaloom.plans.workflow import StageLedger, Workflow, WorkflowOptions, full_workflow
+from betaloom.plans.workflow import StageLedger, Workflow, WorkflowOptions, full_workflow, onboard_custom_indices
 from betaloom.sinks.warehouse import Warehouse
 from betaloom.sources.tables import InputTables
 from tests.comparison import assert_same_rows, expected_rows, file_states, tuples
@@ -69,6 +69,8 @@ def test_skipped_stages_write_nothing_and_other_indices_stay_untouched(workflow,
     assert tuples(second.run(), "index_name", "status") == [("007", "ok")]
 
     assert before and outputs_of_broad() == before
+    for name in ("coverage", "series_statistics", "holdings_summary", "largest_holdings", "workflow_status", "exports"):
+        assert {("007",), ("BROAD",)} <= set(tuples(second.warehouse.report(name).read(), "index_name")), name
     expected = expected_rows(odd_dir, "workflow_with_options").filter(pc.field("index_name") == "007")
     assert_same_rows(stored_cells(second), expected)
     outputs = [path for path in file_states(tmp_path) if not path.startswith("runs/")]
@@ -77,6 +79,34 @@ def test_skipped_stages_write_nothing_and_other_indices_stay_untouched(workflow,
     assert [(tmp_path / "runs/000002" / stage).read_text() for stage in ("audit", "panel")] == ["skipped", "done"]
 
 
+def test_an_error_in_normalisation_is_recorded_and_the_indices_are_still_built(workflow, odd_dir, tmp_path):
+    (tmp_path / "raw_data").write_text("a file where the normalised snapshots should go")
+    finished = workflow(index_names=["007"])
+    assert tuples(finished.run(), "status") == [("ok",)]
+    assert (tmp_path / "runs/000001/normalize").read_text().startswith("failed: ")
+    expected = expected_rows(odd_dir, "workflow_with_options").filter(pc.field("index_name") == "007")
+    assert_same_rows(stored_cells(finished), expected)
+
+
+def test_onboarding_withdraws_what_a_redefined_index_had_and_touches_nothing_else(spark, tmp_path):
+    def onboard(run: str, entries: list[tuple], tables: dict) -> list[tuple]:
+        configs = [(number, *entry, None, None, None, None) for number, entry in enumerate(entries)]
+        data_dir = write_tables(tmp_path / run, tables | {"index_configs": configs})
+        exposures = onboard_custom_indices(spark, data_dir, str(tmp_path / "out"))
+        return tuples(exposures.select("index_name", "action").distinct())
+
+    def untouchable() -> list[dict]:
+        tables = tmp_path / "out/data_warehouse"
+        return [file_states(tables / "beta_panel"), file_states(tables / "index_series/index=007")]
+
+    built_in = [(None, "007", None, "seven"), (None, "BROAD", None, "broad")]
+    assert onboard("first", built_in, odd_tables()) == [("007", "kept"), ("BROAD", "kept")]
+    before, custom = untouchable(), [("a.json", "BROAD", None, "nowhere"), ("a.json", "STRAY", None, "stray")]
+    without_snapshots = odd_tables() | {"snapshot_lines": []}
+    assert onboard("second", built_in + custom, without_snapshots) == [("007", "kept"), ("STRAY", "added")]
+    assert all(before) and untouchable() == before
+
+
 def test_validating_builds_nothing(workflow, tmp_path):
     available = workflow(index_names=["BROAD", "NESTED"], validate_only=True).run()
     assert tuples(available, "index_name", "has_folder", "has_files", "ready") == [
