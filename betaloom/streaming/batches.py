@@ -1,22 +1,28 @@
-"""What the streaming jobs share: running a stream to its current end, and logs with one folder per micro-batch.
+"""What the streaming jobs share: running a stream to its current end, and tables that are written batch by batch.
 
 Spark's checkpoint remembers which input files each batch had, and runs a batch again if it did not end. Every write
 of a batch replaces what an earlier attempt wrote, so a job can be stopped anywhere without losing or doubling rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from betaloom.filesystem import Location
-from betaloom.runtime import scratch_scope, spread
-from betaloom.sinks.parquet_table import ParquetTable
+from betaloom.filesystem import Location, UniqueFolder
+from betaloom.operators.ranking import first_rows
+from betaloom.runtime import scratch_scope, spread, stored_bytes
+from betaloom.sinks.parquet_table import ParquetTable, write_partitioned
+from betaloom.sinks.publishing import publish
 from betaloom.sources.drop import FileDrop
 
+# The number under which what is known before the first batch is logged.
+BEFORE_FIRST_BATCH = -1
+
 
 def drain(
-    stream: DataFrame, checkpoint: Location, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+    stream: DataFrame, checkpoint: Location, handle: Callable[[DataFrame, int], object], output_mode: str = "append"
 ) -> None:
     """Process, batch by batch, all that has arrived since the last run with this checkpoint."""
 
@@ -28,25 +34,76 @@ def drain(
     writer.foreachBatch(handle_and_tidy).trigger(availableNow=True).start().awaitTermination()
 
 
-class BatchLog:
-    """Rows kept by the batch that brought them."""
+class ArrivalLog:
+    """All rows that have arrived, by a date or file and then by batch. A batch reads only the keys that it touches."""
 
-    def __init__(self, location: Location):
-        self.location = location
+    def __init__(self, location: Location, key: str, schema: StructType | str, sort_by: Sequence[str] = ()):
+        self.location, self.key, self.schema, self.sort_by = location, key, schema, sort_by
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Keep the rows of a batch, and return them as read back."""
-        return ParquetTable(self.location / f"batch={batch_id}").stored(rows)
+    def append(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """Keep the rows of a batch, and return the keys that it has."""
+        staging = UniqueFolder(self.location, "_staging")
+        write_partitioned(rows, staging, self.key, self.sort_by)
+        names = staging.matches(f"{self.key}=*")
+        for name in names:
+            (self.location / name).make_folder()
+            publish(self.location / name, {f"batch={batch_id}": staging / name})
+        staging.delete()
+        return [name.partition("=")[2] for name in names]
+
+    def read(self, keys: Iterable[object]) -> DataFrame:
+        """The rows of some keys that have arrived, each with its ``batch``."""
+        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        reader = self.location.spark.read.schema(StructType(list(schema)).add("batch", "long"))
+        folders = [f"{self.location}/{self.key}={key}" for key in keys]
+        return reader.option("basePath", self.location.uri).parquet(*folders)
 
-    def read(self) -> DataFrame:
-        return self.location.spark.read.parquet(self.location.uri)
 
+class ChangeLog:
+    """A table of one row per key, kept as the rows that each batch changed."""
 
-def received_so_far(files: DataFrame, arrivals: BatchLog) -> FileDrop:
+    def __init__(self, location: Location, keys: Sequence[str]):
+        self.keys = keys
+        self.table = ParquetTable(location, "batch", keys)
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Keep the changed rows of a batch, and return them as read back."""
+        self.table.replace_partitions(rows.withColumn("batch", F.lit(batch_id).cast("bigint")), [batch_id])
+        return self.table.read([batch_id]).drop("batch")
+
+    def history(self) -> DataFrame:
+        return self.table.read()
+
+    def current(self) -> DataFrame:
+        return self._latest(self.history()).drop("batch")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return first_rows(rows, self.keys, [F.desc("batch")], 1).drop("place")
+
+    def compact(self, before_batch: int, fan_in: int = 8) -> None:
+        """Merge the newest committed batches once there are ``fan_in`` of like size.
+
+        A large batch is left alone until the later ones outweigh it, so a row is rewritten only a logarithmic number
+        of times.
+        """
+        self.table.complete_change()
+        batches = [int(name.partition("=")[2]) for name in self.table.location.matches("batch=*")]
+        merged, size = [], 0
+        for batch in sorted((batch for batch in batches if batch < before_batch), reverse=True):
+            own = stored_bytes(self.table.read([batch]))
+            if merged and own > 2 * size:
+                break
+            merged, size = [*merged, batch], size + own
+        if len(merged) >= fan_in:
+            rows = self._latest(self.table.read(merged)).withColumn("batch", F.lit(merged[0]).cast("bigint"))
+            self.table.replace_partitions(rows, merged)
+
+
+def received_so_far(files: DataFrame, logged: DataFrame) -> FileDrop:
     """Some files with all the lines that have come for them, since a verdict on a file rests on all of its lines.
 
     The range of their ids lets Parquet skip the parts of the log that hold only other files.
     """
     low, high = files.agg(F.min("file_id"), F.max("file_id")).first()
-    lines = arrivals.read().where(F.col("file_id").between(low, high)).drop("batch")
+    lines = logged.where(F.col("file_id").between(low, high)).select("line_id", "file_id", "line_text")
     return FileDrop(files, spread(lines, "line_id"))

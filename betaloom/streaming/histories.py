@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from betaloom.operators.matching import matching
 from betaloom.operators.pairing import PAIR_KEY
 from betaloom.operators.panel import newest_rows
 from betaloom.operators.series import SERIES_KEY, weighted_series
 from betaloom.operators.vectors import beta_cells, pack_betas, unpack_betas
-from betaloom.runtime import distinct_values, materialize
+from betaloom.runtime import materialize
 from betaloom.sinks.warehouse import Warehouse
 from betaloom.sources.tables import InputTables
-from betaloom.streaming.batches import BatchLog, drain
-
-# The table of current betas is split into this many partitions by symbol; a batch rewrites those that it changes.
-SYMBOL_BUCKETS = 16
+from betaloom.streaming.batches import ArrivalLog, ChangeLog, drain
 
 
 def stream_weighted_betas(
@@ -21,35 +19,43 @@ def stream_weighted_betas(
 ) -> DataFrame:
     """Keep the exposures of indices current while holdings and betas arrive independently.
 
-    A join of the two streams would have to hold all their rows in its state for ever. They are logged as Parquet
-    instead, and a batch recomputes the dates that it has rows for.
+    A join of the two streams would have to hold all their rows in its state for ever. They are logged as Parquet by
+    date instead. A batch recomputes an index on a date if it has holdings for it, or betas for one of its members.
     """
     tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, output_root)
     state, table = warehouse.stream_state("series"), warehouse.table("live_series", "snapshot_date", ["index_name"])
-    arrivals = BatchLog(state / "arrivals")
     holdings = tables.stream("holdings_history", files_per_batch).select(*PAIR_KEY, "index_name", "weight")
     betas = pack_betas(tables.stream("beta_history", files_per_batch)).select(*PAIR_KEY, "betas")
+    stream = holdings.unionByName(betas, allowMissingColumns=True)
+    arrivals = ArrivalLog(state / "arrivals", "snapshot_date", stream.schema, ["index_name"])
 
     def update(rows: DataFrame, batch_id: int) -> None:
-        dates = distinct_values(arrivals.append(rows, batch_id), "snapshot_date")
-        known, is_holding = arrivals.read().where(F.col("snapshot_date").isin(dates)), F.col("index_name").isNotNull()
-        table.replace_partitions(unpack_betas(weighted_series(known.where(is_holding), known.where(~is_holding))))
-
-    drain(holdings.unionByName(betas, allowMissingColumns=True), state / "checkpoint", update)
+        dates = arrivals.append(rows, batch_id)
+        known, is_new = arrivals.read(dates), F.col("batch") == batch_id
+        held, panel = known.where("index_name IS NOT NULL"), known.where("index_name IS NULL")
+        reached = held.where(is_new).unionByName(matching(held.where(~is_new), panel.where(is_new), *PAIR_KEY))
+        affected = materialize(reached.select(*SERIES_KEY).distinct())
+        fresh = weighted_series(held.join(affected, SERIES_KEY, "left_semi"), panel)
+        table.upsert(unpack_betas(fresh), affected, dates)
+
+    drain(stream, state / "checkpoint", update)
     return beta_cells(pack_betas(table.read())).select(*SERIES_KEY, "factor", "beta", "pairs")
 
 
 def stream_latest_betas(
     spark: SparkSession, data_dir: str, output_root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep a table of every stock's current betas while panel rows arrive out of order. The state is one row each."""
+    """Keep a table of every stock's current betas while panel rows arrive out of order.
+
+    The state is one row per stock, and a batch writes only the stocks that it changes.
+    """
     tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, output_root)
-    table = warehouse.table("current_betas", "bucket", ["symbol"])
+    table = ChangeLog(warehouse.table("current_betas").location, ["symbol"])
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        changed = materialize(changed.withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS))))
-        table.upsert(changed, changed.select("symbol"), distinct_values(changed, "bucket"))
+        table.compact(before_batch=batch_id)
+        table.append(changed, batch_id)
 
     newest = newest_rows(pack_betas(tables.stream("beta_history", files_per_batch)), ["symbol"])
     drain(newest, warehouse.stream_state("current_betas") / "checkpoint", update, "update")
-    return table.read().drop("bucket")
+    return table.current()

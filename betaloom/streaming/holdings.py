@@ -4,40 +4,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betaloom.operators.catalog import resolve_catalog
+from betaloom.operators.file_reports import rejected_files
 from betaloom.operators.holdings_files import HOLDINGS_COLUMNS, check_holdings_files, holdings_rows, offered_files
 from betaloom.operators.matching import matching
 from betaloom.operators.ranking import first_rows
 from betaloom.operators.series import SERIES_KEY
-from betaloom.runtime import distinct_values, materialize
+from betaloom.runtime import materialize
 from betaloom.sinks.warehouse import Warehouse
-from betaloom.sources.tables import InputTables
-from betaloom.streaming.batches import BatchLog, drain, received_so_far
+from betaloom.sources.tables import LINES_SCHEMA, InputTables
+from betaloom.streaming.batches import BEFORE_FIRST_BATCH, ArrivalLog, ChangeLog, drain, received_so_far
 
 
-def stream_holdings_ingest(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """Clean holdings files as they arrive, and keep only the newest usable delivery of each index and date.
+class HoldingsIngest:
+    """Keeps the newest usable delivery of each index and date in ``table``, and the verdict on every file.
 
-    A batch reopens every index and date that it has lines for. All the files of these are checked again, so an older
-    delivery returns if a later line spoils a newer one. The verdicts are logged.
+    All files are first judged by their names and headers, so those that never get a line are accounted for. A batch
+    reopens every index and date that it has lines for. All the files of these are checked again, so an older delivery
+    returns if a later line spoils a newer one.
     """
-    tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, output_root)
-    state, table = warehouse.stream_state("holdings"), warehouse.table("live_holdings", "snapshot_date", ["index_name"])
-    arrivals, verdicts = BatchLog(state / "arrivals"), BatchLog(state / "verdicts")
-    offered = offered_files(tables.holdings_drop(), resolve_catalog(tables.catalog_entries()))
-
-    def ingest(lines: DataFrame, batch_id: int) -> None:
-        touched = matching(offered, arrivals.append(lines, batch_id), "file_id")
-        rivals = offered.join(touched, SERIES_KEY, "left_semi")
-        reopened = materialize(rivals.unionByName(touched.where("snapshot_date IS NULL")))
-        drop = received_so_far(reopened, arrivals)
-        files = verdicts.append(check_holdings_files(drop, reopened), batch_id)
-
-        usable = files.where("status = 'loaded' AND kept_rows > 0")
+
+    def __init__(self, tables: InputTables, warehouse: Warehouse, name: str = "holdings"):
+        self.state, drop = warehouse.stream_state(name), tables.holdings_drop()
+        self.table = warehouse.table(f"live_{name}", "snapshot_date", ["index_name"])
+        self.offered = offered_files(drop, resolve_catalog(tables.catalog_entries()))
+        logged = f"{LINES_SCHEMA}, index_name string, snapshot_date date"
+        self.arrivals = ArrivalLog(self.state / "arrivals", "snapshot_date", logged, ["file_id"])
+        self.verdicts = ChangeLog(self.state / "verdicts", ["index_name", "file_id"])
+        self.verdicts.append(check_holdings_files(drop.without_lines(), self.offered), BEFORE_FIRST_BATCH)
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """Take in a batch, and return the indices and dates that it has reopened."""
+        named = self.offered.where("snapshot_date IS NOT NULL").select("file_id", *SERIES_KEY)
+        dates = self.arrivals.append(lines.join(named, "file_id"), batch_id)
+        logged = self.arrivals.read(dates)
+        reopened = materialize(matching(self.offered, logged.where(F.col("batch") == batch_id), *SERIES_KEY))
+        drop = received_so_far(reopened, logged)
+        files = self.verdicts.append(check_holdings_files(drop, reopened), batch_id)
+
+        usable, keys = files.where("status = 'loaded' AND kept_rows > 0"), reopened.select(*SERIES_KEY)
         newest = first_rows(usable, SERIES_KEY, [F.desc("landed_at"), F.desc("file_id")], 1)
-        dates = distinct_values(files.where("snapshot_date IS NOT NULL"), "snapshot_date")
-        table.upsert(holdings_rows(drop, newest), reopened.select(*SERIES_KEY), dates)
+        self.table.upsert(holdings_rows(drop, newest), keys, dates)
+        return keys
+
+    def rejections(self) -> DataFrame:
+        return rejected_files(self.verdicts.current(), "index_name")
 
-    drain(tables.stream("holdings_lines", files_per_batch), state / "checkpoint", ingest)
-    return table.read().select(*HOLDINGS_COLUMNS)
+
+def stream_holdings_ingest(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Clean holdings files as they arrive, keep the newest usable one of each index and date, and report rejections."""
+    tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, output_root)
+    ingest = HoldingsIngest(tables, warehouse)
+    drain(tables.stream("holdings_lines", files_per_batch), ingest.state / "checkpoint", ingest)
+    warehouse.save_reports(live_rejected_holdings=ingest.rejections())
+    return ingest.table.read().select(*HOLDINGS_COLUMNS)

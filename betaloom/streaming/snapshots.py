@@ -4,16 +4,89 @@ Lines may come in any order and batching. A file that arrives whole is written o
 checked and written anew with each piece, and withdrawn if a later line makes it unusable.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from betaloom.operators import audit, panel, raw_snapshots
+from betaloom.operators.file_reports import rejected_files
 from betaloom.operators.matching import matching
-from betaloom.operators.vectors import pack_betas, unpack_betas
-from betaloom.runtime import distinct_values, materialize
+from betaloom.operators.vectors import pack_betas, stored_factors, unpack_betas
+from betaloom.runtime import materialize
 from betaloom.sinks.warehouse import Warehouse
-from betaloom.sources.drop import RAW, SNAPSHOT_FOLDERS, FileDrop
-from betaloom.sources.tables import InputTables
-from betaloom.streaming.batches import BatchLog, drain, received_so_far
+from betaloom.sources.drop import NEW_TRANSFORMED, RAW, SNAPSHOT_FOLDERS, FileDrop
+from betaloom.sources.tables import LINES_SCHEMA, InputTables
+from betaloom.streaming.batches import BEFORE_FIRST_BATCH, ArrivalLog, ChangeLog, drain, received_so_far
+
+
+class _SnapshotIngest:
+    """The logs of a stream over the snapshots in some folders: the lines that have come, and the verdicts."""
+
+    def __init__(self, tables: InputTables, warehouse: Warehouse, name: str, folders: Sequence[str]):
+        self.state = warehouse.stream_state(name)
+        self.known = FileDrop(tables.snapshot_drop().csv_files(*folders), tables.read("snapshot_lines")).without_lines()
+        self.arrivals = ArrivalLog(self.state / "arrivals", "file_id", LINES_SCHEMA)
+        self.verdicts = ChangeLog(self.state / "verdicts", ["file_id"])
+
+    def receive(self, lines: DataFrame, batch_id: int) -> tuple[list[str], FileDrop]:
+        """Log a batch. Returns the ids of the files that it has lines for, and these files as far as they have come."""
+        file_ids = self.arrivals.append(lines.join(self.known.files, "file_id", "left_semi"), batch_id)
+        logged = self.arrivals.read(file_ids)
+        return file_ids, received_so_far(self.known.files.where(F.col("file_id").isin(*map(int, file_ids))), logged)
+
+
+class RawIngest(_SnapshotIngest):
+    """Keeps the normalised lines of the raw files that fail their audit in ``table``, and the audit of each file."""
+
+    def __init__(self, tables: InputTables, warehouse: Warehouse, name: str = "normalization"):
+        super().__init__(tables, warehouse, name, [RAW])
+        self.table = warehouse.table(f"live_{name}", "file_id")
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> FileDrop:
+        file_ids, drop = self.receive(lines, batch_id)
+        audited = audit.audit_and_keep_tallies(drop)
+        normalized = raw_snapshots.normalized_lines(drop, raw_snapshots.files_to_normalize(audited))
+        self.table.replace_partitions(normalized, file_ids)
+        self.verdicts.append(raw_snapshots.outcomes(audited.verdicts, self.table.read(file_ids)), batch_id)
+        return drop
+
+    def results(self, file_ids: Sequence[int]) -> FileDrop:
+        """What some of the files were normalised to, as newly transformed files."""
+        done = matching(self.known.files, self.verdicts.current().where("status = 'done'"), "file_id")
+        lines = raw_snapshots.with_text(self.table.read(file_ids)).drop("betas")
+        return FileDrop(done.withColumn("folder", F.lit(NEW_TRANSFORMED)), lines)
+
+    def rejections(self) -> DataFrame:
+        """The files that cannot be normalised, also those that never got a line."""
+        by_header = audit.check_readable(self.known, self.known.files)
+        verdicts = by_header.join(self.verdicts.current().select("file_id", "status"), "file_id", "left")
+        status = F.coalesce("status", F.when(F.col("reason").isNotNull(), "unreadable"))
+        return rejected_files(verdicts.withColumn("status", status).where("status != 'done'"), "folder")
+
+
+class PanelIngest(_SnapshotIngest):
+    """Keeps the rows of the normalised files in ``table``, which gains a column for every factor that one brings.
+
+    All files are first judged by their names and headers, so those that never get a line are accounted for.
+    """
+
+    def __init__(self, tables: InputTables, warehouse: Warehouse, name: str = "panel"):
+        super().__init__(tables, warehouse, name, panel.PANEL_FOLDERS)
+        self.table = warehouse.table(f"live_{name}", "file_id", ["symbol"])
+        self.verdicts.append(panel.check_snapshot_files(self.known), BEFORE_FIRST_BATCH)
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> FileDrop:
+        file_ids, drop = self.receive(lines, batch_id)
+        files = self.verdicts.append(panel.check_snapshot_files(drop), batch_id)
+        self.table.complete_change()
+        earlier = stored_factors(self.table.read([])) if self.table.exists() else []
+        factors = panel.delivered_factors(files, earlier)
+        self.table.replace_partitions(unpack_betas(panel.panel_rows(drop, files, factors), factors), file_ids)
+        return drop
+
+    def rejections(self) -> DataFrame:
+        return rejected_files(self.verdicts.current(), "folder")
 
 
 def stream_range_audit(
@@ -39,38 +112,18 @@ def stream_normalize_snapshots(
 ) -> DataFrame:
     """Normalise the raw snapshots that fail the range audit as they arrive, and log what became of each raw file."""
     tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, output_root)
-    state, table = warehouse.stream_state("normalization"), warehouse.table("live_normalized_lines", "file_id")
-    arrivals, outcomes = BatchLog(state / "arrivals"), BatchLog(state / "verdicts")
-    raw_files = tables.snapshot_drop().csv_files(RAW)
-
-    def normalize(lines: DataFrame, batch_id: int) -> None:
-        touched = materialize(matching(raw_files, arrivals.append(lines, batch_id), "file_id"))
-        drop = received_so_far(touched, arrivals)
-        audited, file_ids = audit.audit_and_keep_tallies(drop), distinct_values(touched, "file_id")
-        normalized = raw_snapshots.normalized_lines(drop, raw_snapshots.files_to_normalize(audited))
-        table.replace_partitions(normalized, file_ids)
-        outcomes.append(raw_snapshots.outcomes(audited.verdicts, table.read(file_ids)), batch_id)
-
-    stream = tables.stream("snapshot_lines", files_per_batch).join(raw_files, "file_id", "left_semi")
-    drain(stream, state / "checkpoint", normalize)
-    return raw_snapshots.line_cells(table.read(), raw_files)
+    ingest = RawIngest(tables, warehouse)
+    drain(tables.stream("snapshot_lines", files_per_batch), ingest.state / "checkpoint", ingest)
+    warehouse.save_reports(live_rejected_raw_snapshots=ingest.rejections())
+    return raw_snapshots.line_cells(ingest.table.read(), ingest.known.files)
 
 
 def stream_panel_ingest(
     spark: SparkSession, data_dir: str, output_root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Add normalised snapshots to the panel as they arrive, each exactly once, and log the verdict on each file."""
+    """Add normalised snapshots to the panel as they arrive, each exactly once, and report the rejected ones."""
     tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, output_root)
-    state, table = warehouse.stream_state("panel"), warehouse.table("live_beta_panel", "file_id", ["symbol"])
-    arrivals, verdicts = BatchLog(state / "arrivals"), BatchLog(state / "verdicts")
-    offered = tables.snapshot_drop().csv_files(*panel.PANEL_FOLDERS)
-
-    def ingest(lines: DataFrame, batch_id: int) -> None:
-        touched = materialize(matching(offered, arrivals.append(lines, batch_id), "file_id"))
-        drop = received_so_far(touched, arrivals)
-        files = verdicts.append(panel.check_snapshot_files(drop), batch_id)
-        table.replace_partitions(unpack_betas(panel.panel_rows(drop, files)), distinct_values(files, "file_id"))
-
-    stream = tables.stream("snapshot_lines", files_per_batch).join(offered, "file_id", "left_semi")
-    drain(stream, state / "checkpoint", ingest)
-    return pack_betas(table.read()).select(*panel.PANEL_COLUMNS)
+    ingest = PanelIngest(tables, warehouse)
+    drain(tables.stream("snapshot_lines", files_per_batch), ingest.state / "checkpoint", ingest)
+    warehouse.save_reports(live_rejected_snapshots=ingest.rejections())
+    return pack_betas(ingest.table.read()).select(*panel.PANEL_COLUMNS)

@@ -5,14 +5,27 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from betaloom.cross_check import with_shared_relations
+from betaloom.filesystem import Location
+from betaloom.runtime import small_frame
 from betaloom.sinks.warehouse import Warehouse
-from betaloom.streaming.batches import BatchLog
+from betaloom.sources.tables import InputTables
+from betaloom.streaming.batches import ArrivalLog, ChangeLog
+from betaloom.streaming.drops import LiveWarehouse
 from betaloom.streaming.histories import stream_latest_betas, stream_weighted_betas
 from betaloom.streaming.holdings import stream_holdings_ingest
 from betaloom.streaming.snapshots import stream_normalize_snapshots, stream_panel_ingest, stream_range_audit
-from tests.comparison import assert_same_rows, expected_rows, tuples
+from tests.comparison import assert_same_rows, expected_rows, file_states, query, tuples
 from tests.odd_tables import delivery, holdings_files, odd_tables, write_table, write_tables
 
+
+def follow_drops(spark, data_dir, output_root):
+    tables = InputTables(spark, data_dir)
+    live = LiveWarehouse(tables, Warehouse(spark, output_root))
+    live.follow(tables.stream("snapshot_lines"), tables.stream("holdings_lines"))
+    return live.exposures()
+
+
 # Each job with the tables that it streams and the statement that gives its final rows.
 STREAMS = {
     stream_range_audit: (["snapshot_lines"], "stream_range_audit"),
@@ -21,6 +34,7 @@ STREAMS = {
     stream_holdings_ingest: (["holdings_lines"], "stream_holdings_ingest"),
     stream_weighted_betas: (["holdings_history", "beta_history"], "stream_weighted_betas"),
     stream_latest_betas: (["beta_history"], "stream_latest_betas"),
+    follow_drops: (["snapshot_lines", "holdings_lines"], None),
 }
 
 # Made-up lines that spoil a file. They come last, after the file has been accepted on its other lines.
@@ -58,7 +72,10 @@ def runs(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", STREAMS)
 def test_a_resumed_stream_loses_and_doubles_nothing(runs, job):
     rows, whole_dir, _ = runs[job].result()
-    assert_same_rows(rows, expected_rows(whole_dir, STREAMS[job][1]))
+    if statement := STREAMS[job][1]:
+        assert_same_rows(rows, expected_rows(whole_dir, statement))
+    else:
+        assert_same_rows(rows, query(whole_dir, with_shared_relations("SELECT * FROM live_series")))
 
 
 @pytest.mark.parametrize(
@@ -70,6 +87,44 @@ def test_a_resumed_stream_loses_and_doubles_nothing(runs, job):
     ],
 )
 def test_a_file_that_a_later_line_spoils_is_logged_as_rejected(runs, job, state, file_name):
-    verdicts = BatchLog(runs[job].result()[2].stream_state(state) / "verdicts").read()
-    history = tuples(verdicts.where(f"file_name = '{file_name}' AND status != 'bad_name'"), "batch", "status")
+    verdicts = ChangeLog(runs[job].result()[2].stream_state(state) / "verdicts", ["file_id"]).history()
+    history = tuples(verdicts.where(f"file_name = '{file_name}' AND status != 'bad_name'"), "batch", "status")[-2:]
     assert history in ([(0, "loaded"), (1, "unreadable")], [(0, "done"), (1, "unreadable")])
+
+
+@pytest.mark.parametrize(
+    ("job", "report", "statement"),
+    [
+        (stream_panel_ingest, "live_rejected_snapshots", "snapshot_ingest_report"),
+        (stream_holdings_ingest, "live_rejected_holdings", "holdings_ingest_report"),
+    ],
+)
+def test_streams_reject_the_same_files_as_the_batch_jobs_also_those_without_lines(runs, job, report, statement):
+    _, whole_dir, warehouse = runs[job].result()
+    rejected = [row for row in expected_rows(whole_dir, statement).to_pylist() if row["status"] != "loaded"]
+    found = tuples(warehouse.report(report).read(), "file_name", "status")
+    assert found == sorted((row["file_name"], row["status"]) for row in rejected)
+
+
+def test_the_streamed_panel_keeps_factors_beyond_the_standard_ones(runs):
+    assert "f007" in runs[stream_panel_ingest].result()[2].table("live_panel", "file_id").read().columns
+
+
+def test_a_late_row_opens_only_the_log_files_of_its_key(spark, tmp_path):
+    log = ArrivalLog(Location(spark, tmp_path), "day", "amount int, day int")
+    for batch, days in enumerate([[1, 2], [2, 3], [3, 4]]):
+        log.append(small_frame(spark, [(batch, day) for day in days], log.schema), batch)
+    rows = log.read(log.append(small_frame(spark, [(9, 1)], log.schema), 3))
+    assert tuples(rows) == [(0, 1, 0), (9, 1, 3)] and len(rows.inputFiles()) == 2
+
+
+def test_small_batches_are_merged_with_each_other_and_leave_the_large_one_alone(spark, tmp_path):
+    log = ChangeLog(Location(spark, tmp_path / "log"), ["id"])
+    log.append(spark.range(20_000).selectExpr("id", "0L AS version"), 0)
+    large = file_states(tmp_path / "log/batch=0")
+    for batch in range(1, 5):
+        log.compact(batch, fan_in=3)
+        log.append(small_frame(spark, [(0, batch), (batch, batch)], "id bigint, version bigint"), batch)
+    assert tuples(log.current().where("id < 6")) == [(0, 4), (1, 1), (2, 2), (3, 3), (4, 4), (5, 0)]
+    assert tuples(log.history().select("batch").distinct()) == [(0,), (3,), (4,)]
+    assert file_states(tmp_path / "log/batch=0") == large
