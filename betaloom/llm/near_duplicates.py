@@ -3,18 +3,20 @@
 Documents that share a band are candidates, but a bucket is never expanded into its pairs:
 
 1. Documents with equal shingle sets become one node.
-2. Each node is compared with the first node of each of its buckets. That links nearly every group of copies, whatever
-   its size, with a number of comparisons in proportion to it.
-3. What is still undecided are pairs in one bucket from different groups. An exact bound rules out those that share only
-   a passage or a template, and the rest are compared.
+2. Each node is compared with a few pivots, the first nodes of its buckets. That links nearly every group of copies,
+   whatever its size, with a number of comparisons in proportion to it.
+3. A bucket that still has several groups is undecided, and its nodes outside the largest group are compared with the
+   others. Where that is much work, an exact bound first rules out those that share only a passage or a template.
 
-The result is that of verifying every candidate pair.
+Comparisons are made in tiles of bounded size, and only the links that join two groups leave a tile. No candidate pair
+is lost.
 """
 
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +27,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from betaloom.llm.batches import bounded_slices, gram_hashes, offsets_of, run_heads, word_hashes
 from betaloom.llm.corpus import content_address, free_name, utf8
 from betaloom.llm.superminhash import band_keys, signatures
-from betaloom.operators.components import connected_components
-from betaloom.runtime import materialize, own_stage
+from betaloom.llm.union_find import LINK_SCHEMA, UnionFind, follow, merge_forests
+from betaloom.runtime import distilled, materialize, own_stage
 
 SLICE_BYTES = 1 << 19
-# Buckets with more nodes than this get the costlier bound, and so many nodes of a bucket make one tile of its join.
-CROWDED_BUCKET = 8
-TILE_NODES = 256
-FOREST_NODES = 500_000
+FIRST_PIVOTS = 3
+
+# Each side of a tile has about so many shingles, where a node counts as some more than it has.
+TILE_SHINGLES = 500_000
+NODE_SHINGLES = 100
 
 SKETCH = pa.schema(
     {
@@ -44,6 +47,8 @@ SKETCH = pa.schema(
     }
 )
 
+Counts = int | np.ndarray | Column
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -58,11 +63,15 @@ class Similarity:
     bands: int = 48
     band_slots: int = 6
 
-    @property
-    def ratio(self) -> tuple[int, int]:
-        """The threshold as whole numbers, so that pairs right at it are judged exactly."""
+    @cached_property
+    def _ratio(self) -> tuple[int, int]:
         return Fraction(str(self.threshold)).as_integer_ratio()
 
+    def is_reached(self, shared: Counts, size: Counts, other_size: Counts) -> Counts:
+        """Whether two sets are linked. Whole numbers judge a pair right at the threshold exactly."""
+        wanted, whole = self._ratio
+        return whole * shared >= wanted * (size + other_size - shared)
+
     def words(self, text: bytes) -> list[bytes]:
         """The words of a text, filled up with empty ones to a shingle if it has any."""
         words = text.lower().split()
@@ -95,74 +104,87 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return docs.mapInArrow(sketch, from_arrow_schema(SKETCH))
 
 
-class UnionFind:
-    """Disjoint sets of nodes, each under its smallest node."""
-
-    def __init__(self):
-        self.parents: dict[int, int] = {}
-
-    def find(self, node: int) -> int:
-        parents = self.parents
-        while (parent := parents.get(node, node)) != node:
-            parents[node] = parents.get(parent, parent)
-            node = parent
-        return node
-
-    def union(self, left: int, right: int) -> None:
-        low, high = sorted((self.find(left), self.find(right)))
-        if low != high:
-            self.parents[high] = low
-
-    def stars(self) -> pa.RecordBatch:
-        """A link from each node to its root."""
-        nodes = list(self.parents)
-        return pa.record_batch([nodes, list(map(self.find, nodes))], schema=pa.schema({"node": "int64", "root": "int64"}))
-
+def _link_tile(nodes: pa.Table, similarity: Similarity) -> pa.Table:
+    """A forest over the groups in which a node that ``asks`` is similar to one that ``answers``.
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Forests over the groups of the pairs (``node``, ``group``, ``other``, ``other_group``) that are truly similar.
-
-    A pair is skipped if its task has already connected the two groups.
+    Intersections are counted on hashes, for all answering nodes at once, and links are confirmed on the words.
     """
-    wanted, whole = similarity.ratio
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forest, last_text, others = UnionFind(), None, set()
-        for batch in bounded_slices(batches, "text", SLICE_BYTES):
-            for group, other_group, text, other_text in zip(*(column.to_pylist() for column in batch.columns)):
-                if forest.find(group) == forest.find(other_group):
-                    continue
-                if other_text != last_text:
-                    last_text, others = other_text, similarity.shingles(other_text)
-                own = similarity.shingles(text)
-                shared = len(own & others)
-                if whole * shared >= wanted * (len(own) + len(others) - shared):
-                    forest.union(group, other_group)
-            if len(forest.parents) > FOREST_NODES:
-                yield forest.stars()
-                forest = UnionFind()
-        yield forest.stars()
-
-    with_texts = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
-    return with_texts.select("group", "other_group", "text", "other_text").mapInArrow(verify, "node bigint, root bigint")
+    texts, groups, forest = nodes["text"].to_pylist(), nodes["group"].to_numpy(), UnionFind()
+    asking, answering = (np.flatnonzero(nodes[role].to_numpy()) for role in ("asks", "answers"))
+    if not len(asking) or not len(answering):
+        return forest.stars()
+    sets = similarity.hashed_shingles(texts)
+    sizes = np.array([len(own) for own in sets])
+    shingles, numbers = np.unique(np.concatenate([sets[i] for i in answering]), return_inverse=True)
+    starts = offsets_of(sizes[answering])[:-1]
+    for own in asking:
+        places, held = np.searchsorted(shingles[:-1], sets[own]), np.zeros(len(shingles), np.int32)
+        held[places[shingles[places] == sets[own]]] = 1
+        shared = np.add.reduceat(held.take(numbers), starts)
+        similar = answering[similarity.is_reached(shared, sizes[own], sizes[answering])]
+        similar = similar[groups[similar] != groups[own]]
+        words = similarity.shingles(texts[own]) if len(similar) else None
+        for other in similar:
+            if forest.find(groups[own]) != forest.find(groups[other]):
+                others = similarity.shingles(texts[other])
+                if similarity.is_reached(len(words & others), len(words), len(others)):
+                    forest.union(groups[own], groups[other])
+    return forest.stars()
+
+
+def _parts(weight: Column) -> Column:
+    return F.ceil(F.sum(weight) / TILE_SHINGLES)
+
+
+def _links(circles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links that the nodes which ``ask`` have within their ``circle``, as forests over the ``group`` of each."""
+    weight = F.col("n_shingles") + NODE_SHINGLES
+    grids = circles.groupBy("circle").agg(_parts(F.when(F.col("ask"), weight)).alias("rows"), _parts(weight).alias("columns"))
+    return (
+        circles.join(own_stage(grids), "circle")
+        .selectExpr("*", "if(ask, pmod(hash(node), rows), -1) AS row", "pmod(xxhash64(node), columns) AS column")
+        .join(texts, "node")
+        .selectExpr(
+            "*",
+            """explode(array_union(
+                transform(sequence(0, rows - 1), other -> other * columns + column),
+                if(ask, sequence(row * columns, (row + 1) * columns - 1), array()))) AS tile""",
+        )
+        .selectExpr("circle", "tile", "group", "text", "tile DIV columns = row AS asks", "tile % columns = column AS answers")
+        .groupBy("circle", "tile")
+        .applyInArrow(lambda nodes: _link_tile(nodes, similarity), LINK_SCHEMA)
+    )
 
 
-def _regrouped(rows: DataFrame, merged: DataFrame) -> DataFrame:
-    """Rows with the ``group`` that theirs was merged into."""
-    joined = rows.join(merged.toDF("group", "merged"), "group", "left")
-    return joined.withColumn("group", F.coalesce("merged", "group")).drop("merged")
+def _around_pivots(members: DataFrame) -> DataFrame:
+    """A circle for each pivot, in which it asks, with the nodes that have it among their first few."""
+    pivot = F.struct(F.col("pivot").alias("circle"), "pivot_shingles")
+    first_pivots = F.slice(F.sort_array(F.collect_set(pivot)), 1, FIRST_PIVOTS)
+    return (
+        members.where("node != pivot")
+        .groupBy("node", "n_shingles")
+        .agg(F.inline(first_pivots))
+        .selectExpr("circle", "stack(2, node, n_shingles, circle, pivot_shingles) AS (node, n_shingles)")
+        .distinct()
+        .selectExpr("*", "node AS group", "node = circle AS ask")
+    )
 
 
-def _reach(overlap: Column, similarity: Similarity) -> Column:
-    """The largest set that a set can be linked with if it shares at most ``overlap`` shingles with it."""
-    wanted, whole = similarity.ratio
-    return F.call_function("div", overlap * (whole + wanted), F.lit(wanted)) - F.col("n_shingles")
+def _undecided(members: DataFrame) -> DataFrame:
+    """A circle for each group that is the largest in a bucket with others, in which those others ask."""
+    sizes = members.groupBy("bucket", "group").agg(F.count("*").alias("n"))
+    buckets = sizes.groupBy("bucket").agg(F.expr("min_by(group, (-n, group)) AS circle"), F.count("*").alias("groups"))
+    return (
+        members.join(own_stage(buckets.where("groups > 1")), "bucket")
+        .selectExpr("circle", "node", "n_shingles", "group", "group != circle AS ask")
+        .distinct()
+    )
 
 
-def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of buckets with several groups, each with its ``reach`` towards the other groups.
+def _within_reach(circles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Circles without the nodes that have too few shingles in common with all other groups together to reach any.
 
-    In crowded buckets, the overlap of a node is bounded by counting its shingles that a node of another group has.
+    This is worked out only for circles whose asking nodes fill more than a tile, where the tiles would multiply.
     """
 
     def explode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,61 +193,33 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
             owners = batch.select(["node", "group"]).take(np.repeat(np.arange(len(sets)), [len(own) for own in sets]))
             yield owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
 
-    several_groups = F.min("group") < F.max("group")
-    buckets = members.groupBy("bucket").agg(several_groups.alias("open"), (F.count("*") > CROWDED_BUCKET).alias("crowded"))
-    members = materialize(members.join(own_stage(buckets.where("open")), "bucket"))
-
-    crowded = members.where("crowded").select("node", "group").distinct().join(texts, "node")
-    shingles = crowded.mapInArrow(explode_sets, "node bigint, group bigint, shingle bigint")
-    common = own_stage(shingles.groupBy("shingle").agg(several_groups.alias("common")).where("common"))
+    rows = _parts(F.col("n_shingles") + NODE_SHINGLES).alias("rows")
+    crowded = circles.where("ask").groupBy("circle").agg(rows).where("rows > 1")
+    if crowded.isEmpty():
+        return circles
+    marked = circles.join(materialize(crowded), "circle", "left")
+    nodes = marked.where("rows > 1").select("node", "group").distinct().join(texts, "node")
+    shingles = nodes.mapInArrow(explode_sets, "node bigint, group bigint, shingle bigint")
+    common = own_stage(shingles.groupBy("shingle").agg(F.expr("min(group) < max(group) AS common")).where("common"))
     overlaps = shingles.join(common, "shingle").groupBy("node").agg(F.count("*").alias("overlap"))
-    overlap = F.when(F.col("crowded"), F.coalesce("overlap", F.lit(0))).otherwise(F.col("n_shingles"))
-    reaching = members.join(overlaps, "node", "left").withColumn("reach", _reach(overlap, similarity))
-    wanted, whole = similarity.ratio
-    return materialize(reaching.where(whole * F.col("reach") >= wanted * F.col("n_shingles")))
-
-
-def _undecided_pairs(members: DataFrame) -> DataFrame:
-    """Pairs from different groups in one bucket that reach each other. The largest group is on one side only."""
-    by_group = members.groupBy("bucket", "group").agg(
-        F.count("*").alias("n"), F.min("n_shingles").alias("smallest"), F.max("reach").alias("farthest")
-    )
-    buckets = by_group.groupBy("bucket").agg(
-        F.max_by("group", F.struct("n", "group")).alias("largest_group"),
-        F.ceil(F.sum("n") / TILE_NODES).alias("tiles"),
-        F.min("smallest").alias("smallest"),
-        F.max("farthest").alias("farthest"),
-        F.count("*").alias("n_groups"),
-    )
-    members = members.join(own_stage(buckets.where("n_groups > 1")), "bucket")
-    members = members.where("reach >= smallest AND n_shingles <= farthest")
-    own = members.where("group != largest_group").withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
-    other = members.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-    return (
-        own.alias("a")
-        .join(other.alias("b"), ["bucket", "tile"])
-        .where("a.group != b.group AND (a.node < b.node OR b.group = b.largest_group)")
-        .where("a.reach >= b.n_shingles AND b.reach >= a.n_shingles")
-        .selectExpr("a.node", "a.group", "b.node AS other", "b.group AS other_group")
-        .distinct()
-    )
+    reaches = similarity.is_reached(F.col("overlap"), F.col("overlap"), F.col("n_shingles"))
+    return materialize(marked.join(overlaps, "node", "left").where(F.isnull("rows") | reaches).select(*circles.columns))
 
 
 def _group_nodes(nodes: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes with the ``group`` that each belongs to."""
     banded = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    pivots = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(banded.join(own_stage(pivots.drop("n")), "bucket"), compact=True)
-    candidates = materialize(nodes.join(members.select("node").distinct(), "node").select("node", "address"))
+    pivots = banded.groupBy("bucket").agg(
+        F.min("node").alias("pivot"), F.min_by("n_shingles", "node").alias("pivot_shingles"), F.count("*").alias("n")
+    )
+    members = materialize(banded.join(own_stage(pivots.where("n > 1").drop("n")), "bucket"), compact=True)
+    candidates = own_stage(nodes.join(members.select("node").distinct(), "node").select("node", "address"))
     texts = materialize(rows.join(candidates, "address").groupBy("node").agg(F.first("text").alias("text")), compact=True)
 
-    stars = members.where("node != pivot").selectExpr("node", "node AS group", "pivot AS other", "pivot AS other_group")
-    merged = connected_components(_verified(stars.distinct(), texts, similarity))
-    members = _regrouped(members.withColumn("group", F.col("node")), merged)
-    grouped = _regrouped(nodes.withColumn("group", F.col("node")), merged)
-
-    rest = _undecided_pairs(_within_reach(members, texts, similarity))
-    return _regrouped(grouped, connected_components(_verified(rest, texts, similarity)))
+    roots = merge_forests(_links(_around_pivots(members), texts, similarity))
+    members, nodes = (follow(own.withColumn("group", F.col("node")), "group", roots) for own in (members, nodes))
+    circles = _within_reach(materialize(_undecided(members)), texts, similarity)
+    return follow(nodes, "group", merge_forests(_links(circles, texts, similarity)))
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -235,6 +229,10 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     have several texts, with the smallest address; a null id comes last. A text without words is linked with nothing:
     it is its own component and leads.
     """
+    return distilled(docs.sparkSession, lambda: _components(docs, similarity))
+
+
+def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = docs.select(docs["doc_id"].cast("bigint"), content_address("text").alias("address"), utf8("text").alias("text"))
     sketches = materialize(_sketches(rows, similarity).withColumn("row", F.monotonically_increasing_id()))
     seniority = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "address")
@@ -246,7 +244,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     )
     grouped = _group_nodes(nodes, rows, similarity).select("set_hash", "group", "leader")
     leaders = own_stage(grouped.groupBy("group").agg(F.min("leader").alias("leader")))
-    by_set = materialize(grouped.drop("leader").join(leaders, "group"))
+    by_set = own_stage(grouped.drop("leader").join(leaders, "group"))
     return sketches.join(by_set, "set_hash", "left").select(
         "doc_id",
         "address",
