@@ -43,6 +43,10 @@ FURNITURE_WORDS = frozenset(
     respond share sharing side sidebar signup social sponsor sponsored subscribe teaser toolbar topbar widget""".split()
 )
 
+# Words that name the article, and class names that only describe a state, such as "has-sidebar".
+ARTICLE_WORDS = frozenset("article entry post story".split())
+STATE_NAME = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category)[-_]\S*")
+
 # A comment, a declaration or a tag. One that is cut off runs to the end, so no input is searched twice.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?|<[!?/][^>]*+>?""", re.S
@@ -51,9 +55,11 @@ ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،।]")
 
-# The share of a container's score that reaches the container around it, and that counts outside a marked article.
+# The share of a container's score that reaches the container around it.
 DECAY = 0.1
+# The weight of a path outside the page's article or main element, and of one away from its title.
 OUTSIDE_ARTICLE = 0.01
+AWAY_FROM_TITLE = 0.25
 SLICE_BYTES = 4 << 20
 
 
@@ -67,6 +73,7 @@ class _Element:
     article: "_Element | None" = None
     unread: bool = False
     suspect: bool = False
+    in_story: bool = False
     has_title: bool = False
     chars: int = 0
 
@@ -124,7 +131,7 @@ class _Page:
         if tag == "a" and "href" not in attributes:
             return
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words = frozenset(word.lower() for word in NAME_WORD.findall(names))
+        words = frozenset(word.lower() for word in NAME_WORD.findall(STATE_NAME.sub("", names)))
         hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
 
         parent = self.stack[-1]
@@ -133,8 +140,12 @@ class _Page:
         element.container = element if tag in CONTAINERS else parent.container
         element.article = element if tag in ("article", "main") or attributes.get("role") == "main" else parent.article
         element.unread = parent.unread or hidden or tag in UNREAD
-        page_header = (tag == "header" or "header" in words) and tag not in HEADINGS and not parent.article
-        element.suspect = tag != "body" and (page_header or tag in FURNITURE or not words.isdisjoint(FURNITURE_WORDS))
+        if tag != "body":
+            element.in_story = parent.in_story or bool(element.article or words & ARTICLE_WORDS)
+            page_header = (tag == "header" or "header" in words) and tag not in HEADINGS and not element.in_story
+            # An article inside another is a comment on it.
+            nested = tag == "article" and self.open_tags[tag] > 0
+            element.suspect = page_header or nested or tag in FURNITURE or bool(words & FURNITURE_WORDS)
         element.has_title = tag in ("h1", "main")
         self.elements.append(element)
         self.stack.append(element)
@@ -167,35 +178,54 @@ class _Page:
         return [block for block in self.blocks if block.element not in furniture]
 
 
-def _path_ratios(blocks: list[_Block]) -> tuple[dict[int, float], dict[int, float]]:
-    """For each path, its fused score and the share of its text that is not links."""
+def _home(element: _Element) -> _Element:
+    """What a block belongs to: its article, or else the container that it is or lies in."""
+    return element.article if element.article and element.article.tag == "article" else element.container
+
+
+def _under_title(page: _Page, blocks: list[_Block]) -> set[_Element]:
+    """The elements within the smallest one that has a title and a fair share of the text; all if there is none."""
+    root, *elements = page.elements
+    titled, inside = {block.element: len(block.text) for block in blocks if block.element.tag == "h1"}, set()
+    for element in reversed(elements):
+        if element in titled and 10 * (element.chars - titled[element]) > root.chars:
+            inside.add(element)
+        elif element in titled:
+            titled[element.parent] = titled[element]
+    inside = inside or {root}
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    return inside
+
+
+def _path_ratios(page: _Page, blocks: list[_Block]) -> tuple[dict[_Element, float], dict[int, float]]:
+    """The best fused score of a path in each home, and for each path the share of its text that is not links."""
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.element.path].append(block)
-    marked = any(block.element.article for block in blocks)
-    scores, plain_shares = {}, {}
+    marked, under_title = any(block.element.article for block in blocks), _under_title(page, blocks)
+    scores, plain_shares = defaultdict(float), {}
     for path, own in by_path.items():
+        homes = {block.element: _home(block.element) for block in own}
+        if len(homes) > 1 and all(element is home for element, home in homes.items()):
+            # Containers that each hold just a text are paragraphs of the one around them.
+            homes = {element: _home(element.parent) for element in homes}
         chars = sum(len(block.text) for block in own)
         plain = chars - sum(block.link_chars for block in own)
         marks = sum(len(PUNCTUATION.findall(block.text)) for block in own)
-        weight = OUTSIDE_ARTICLE if marked and not own[0].element.article else 1.0
-        # Text per block, punctuation per block and the amount of text are fused by their geometric mean.
-        scores[path] = weight * math.cbrt(plain / len(own) * (1 + marks / len(own)) * plain)
+        # Text per block, punctuation per block and text per home are fused by their geometric mean.
+        fused = math.cbrt(plain / len(own) * (1 + marks / len(own)) * plain / len(set(homes.values())))
+        for element, home in homes.items():
+            weight = OUTSIDE_ARTICLE if marked and not element.article else 1.0
+            scores[home] = max(scores[home], fused * weight * (1.0 if element in under_title else AWAY_FROM_TITLE))
         plain_shares[path] = plain / chars
     return scores, plain_shares
 
 
-def _smoothed(page: _Page, blocks: list[_Block], scores: dict[int, float]) -> dict[_Element, float]:
-    """The score of every element: the best that is near it in the tree.
-
-    A block lends its path's score to its container, or to the article that it is in. A score holds for all that lies
-    inside, and fades on its way out.
-    """
-    smoothed = dict.fromkeys(page.elements, 0.0)
-    for block in blocks:
-        article = block.element.article
-        home = article if article and article.tag == "article" else block.element.container
-        smoothed[home] = max(smoothed[home], scores[block.element.path])
+def _smoothed(page: _Page, scores: dict[_Element, float]) -> dict[_Element, float]:
+    """The best score near each element. A score holds for all that lies in its home, and fades on its way out."""
+    smoothed = dict.fromkeys(page.elements, 0.0) | scores
     for element in reversed(page.elements[1:]):
         fading = DECAY if element.tag in CONTAINERS else 1.0
         smoothed[element.parent] = max(smoothed[element.parent], smoothed[element] * fading)
@@ -208,8 +238,8 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks whose smoothed score is at least ``threshold`` times the page's best, one on each line."""
     page = _Page(html)
     blocks = page.candidates()
-    scores, plain_shares = _path_ratios(blocks)
-    smoothed, least = _smoothed(page, blocks, scores), threshold * max(scores.values(), default=0.0)
+    scores, plain_shares = _path_ratios(page, blocks)
+    smoothed, least = _smoothed(page, scores), threshold * max(scores.values(), default=0.0)
     kept, before_content, before_links = [], False, None
     for block in reversed(blocks):
         element = block.element

@@ -11,20 +11,26 @@ from tests.llm.corpus_cases import assert_rows, prose, write_corpus
 
 FIRST, SECOND, OTHER = prose(1, 70), prose(2, 50), prose(3, 25)
 LINKS = "".join(f'<li><a href="/{i}">{prose(10 + i, 3)}</a>' for i in range(6))
-BODY = f"<h1>Title</h1><p>{FIRST}<h2>Part</h2><ul><li>One<li>Two</ul><p>Yes.<blockquote><p>{SECOND}</blockquote>"
+TITLE = "<h1>Title</h1>"
+BODY = f"{TITLE}<p>{FIRST}<h2>Part</h2><ul><li>One<li>Two</ul><p>Yes.<blockquote><p>{SECOND}</blockquote>"
 ARTICLE = f"Title\n{FIRST}\nPart\nOne\nTwo\nYes.\n{SECOND}"
 COMMENTS = "".join(f'<article class="comment"><p>{prose(20 + i, 120)}</p></article>' for i in range(4))
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article>{BODY}</article>"
-    f"<section id=comments><h2>Comments</h2>{COMMENTS}</section></main><aside><p>{OTHER}</aside><footer>{OTHER}</footer>",
+    f"<section id=comments><h2>Comments</h2>{COMMENTS}</section></main><aside><p>{OTHER}</aside><footer>{OTHER}",
     "named boxes": f'<body class="has-sidebar"><div id="cookieNotice">{OTHER}</div><div class="with-sidebar">'
     f'<div class=post>{BODY}<div class="ad-slot">{OTHER}</div><form><p>{OTHER}<button>Go</button></form></div>'
     f'<div class="sidebar"><p>{OTHER}</div></div>{COMMENTS}',
     "nameless boxes": f"<div class=a><ul>{LINKS}</ul></div><div class=b><div class=c>{BODY}<div><h3>More</h3>"
     f"<ul>{LINKS}</ul></div></div><div class=d><h3>About</h3><p>{prose(4, 9)}</div></div><div class=e>© Someone</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td class=x>{BODY}<tr><td>Imprint</table>",
-    "title apart": f"<div><div class=t><h1>Title</h1></div><div class=u>{BODY.removeprefix('<h1>Title</h1>')}</div></div>",
+    "title apart": f"<div><div class=entry-header>{TITLE}</div><div class=u>{BODY.removeprefix(TITLE)}</div></div>",
+    "boxes as paragraphs": f"<div class=a>{BODY.replace('<p>' + FIRST, f'<div>{FIRST}</div>')}</div><div>Imprint</div>",
+    "nameless comments": f"<div class=a>{BODY}</div><div class=b>{COMMENTS.replace('article', 'div')}</div>".replace(
+        "comment", "c"
+    ),
+    "nested comments": f"<article>{BODY}<section>{COMMENTS.replace('comment', 'c')}</section></article>",
     "page in a form": f"<form><div><ul>{LINKS}</ul></div><div>{BODY}</div></form>",
 }
 
