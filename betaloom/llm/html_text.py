@@ -214,8 +214,10 @@ def _path_ratios(page: _Page, blocks: list[_Block]) -> tuple[dict[_Element, floa
         chars = sum(len(block.text) for block in own)
         plain = chars - sum(block.link_chars for block in own)
         marks = sum(len(PUNCTUATION.findall(block.text)) for block in own)
-        # Text per block, punctuation per block and text per home are fused by their geometric mean.
-        fused = math.cbrt(plain / len(own) * (1 + marks / len(own)) * plain / len(set(homes.values())))
+        # Text per block, punctuation per block and text per home are fused by their geometric mean. A short block
+        # counts as a fraction of one, so that a line such as "Yes." does not halve the ratios.
+        n_blocks = chars**2 / sum(len(block.text) ** 2 for block in own)
+        fused = math.cbrt(plain / n_blocks * (1 + marks / n_blocks) * plain / len(set(homes.values())))
         for element, home in homes.items():
             weight = OUTSIDE_ARTICLE if marked and not element.article else 1.0
             scores[home] = max(scores[home], fused * weight * (1.0 if element in under_title else AWAY_FROM_TITLE))
