@@ -95,17 +95,18 @@ class BlobLedger:
 
     def _gathered(self, entries: DataFrame, column: str) -> DataFrame:
         """One list per blob. It is stored, so that a join with it can be broadcast if small and split if skewed."""
-        return materialize(entries.groupBy("blob_id").agg(F.array_distinct(F.flatten(F.collect_set(column))).alias(column)))
+        merged = F.array_distinct(F.flatten(F.collect_set(column)))
+        return materialize(entries.groupBy("blob_id").agg(merged.alias(column)))
 
     def unseen(self, versions: DataFrame) -> DataFrame:
         """Each distinct ``text`` that a rule has yet to see, with its ``blob_id`` and the ``pending`` rule versions."""
         blobs = versions.select(content_address("text").alias("blob_id"), or_empty("text").alias("text"))
         pending = F.array_except(F.lit(list(self.rules)), F.coalesce("scanned", F.array()))
         return (
-            blobs.join(self._gathered(self.entries(), "scanned"), "blob_id", "left")
+            blobs.dropDuplicates(["blob_id"])
+            .join(self._gathered(self.entries(), "scanned"), "blob_id", "left")
             .select("blob_id", "text", pending.alias("pending"))
             .where(F.size("pending") > 0)
-            .dropDuplicates(["blob_id"])
         )
 
     def update(self, versions: DataFrame) -> None:
