@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
 from betaloom.errors import BetaloomError
@@ -225,7 +226,7 @@ def _decoded(ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.StringArray:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
-    """Per row: ``doc_id`` and the token ``ids`` of its whole text, and with ``round_trip`` what they are ``decoded`` to.
+    """Per row: ``doc_id`` and the token ``ids`` of its text, and with ``round_trip`` what they are ``decoded`` to.
 
     A null or empty text has no ids. The name of a special token inside a text becomes that token; none is added.
     """
@@ -239,7 +240,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
                 decoded = {"decoded": _decoded(ids, encoder.tokens)} if round_trip else {}
                 yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids} | decoded)
 
-    texts = docs.select(docs["doc_id"].cast("bigint"), or_empty("text").alias("text"))
+    texts = docs.select(docs["doc_id"].cast("bigint"), F.make_valid_utf8(or_empty("text")).alias("text"))
     return texts.mapInArrow(encode_batches, "doc_id bigint, ids array<int>" + ", decoded string" * round_trip)
 
 

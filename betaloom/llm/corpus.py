@@ -22,6 +22,12 @@ def content_address(text: Column | str) -> Column:
     return F.unhex(F.sha2(or_empty(text), 256))
 
 
+def addressed_texts(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, the ``address`` of its text, and the ``text`` as bytes."""
+    address = content_address("text").alias("address")
+    return docs.select(F.col("doc_id").cast("bigint"), address, utf8("text").alias("text"))
+
+
 def free_name(rows: DataFrame, wanted: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from betaloom.llm.batches import bounded_slices, gram_hashes, offsets_of, run_heads, word_hashes
-from betaloom.llm.corpus import content_address, utf8
+from betaloom.llm.corpus import addressed_texts, content_address, utf8
 from betaloom.llm.spans import let, reach_before
 from betaloom.runtime import materialize
 
@@ -67,7 +67,8 @@ class _Winnower:
         owners = self.owners[kept]
         for owner, at, value in zip(owners.tolist(), (kept - self.starts[owners]).tolist(), grams[kept].tolist()):
             words, end = self.texts[owner], at + size
-            yield owner, (value, window, at, words[at:end], words[max(at - slack, 0) : at][::-1], words[end : end + slack])
+            before, after = words[max(at - slack, 0) : at], words[end : end + slack]
+            yield owner, (value, window, at, words[at:end], before[::-1], after)
 
 
 def _item_fingerprints(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
@@ -81,7 +82,8 @@ def _item_fingerprints(benchmark: DataFrame, window: int, gram: int) -> DataFram
 
     schema = pa.schema({"item_id": pa.string(), "fingerprints": pa.list_(FINGERPRINT)})
     items = benchmark.select(benchmark["item_id"].cast("string"), utf8("text").alias("text"))
-    return items.mapInArrow(winnow, from_arrow_schema(schema)).select("item_id", F.inline("fingerprints")).drop("position")
+    winnowed = items.mapInArrow(winnow, from_arrow_schema(schema))
+    return winnowed.select("item_id", F.inline("fingerprints")).drop("position")
 
 
 def _bitmap(fingerprints: DataFrame) -> np.ndarray:
@@ -112,8 +114,7 @@ def _document_fingerprints(docs: DataFrame, items: DataFrame, gram: int) -> Data
     schema = pa.schema(
         {"doc_id": pa.int64(), "address": pa.binary(), "n_words": pa.int64(), "fingerprints": pa.list_(FINGERPRINT)}
     )
-    texts = docs.select(docs["doc_id"].cast("bigint"), content_address("text").alias("address"), utf8("text").alias("text"))
-    return texts.mapInArrow(winnow, from_arrow_schema(schema))
+    return addressed_texts(docs).mapInArrow(winnow, from_arrow_schema(schema))
 
 
 def _agreeing(words: Column, others: Column) -> Column:

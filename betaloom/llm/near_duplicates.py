@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from betaloom.llm.batches import bounded_slices, gram_hashes, offsets_of, run_heads, word_hashes
-from betaloom.llm.corpus import content_address, free_name, utf8
+from betaloom.llm.corpus import addressed_texts, content_address, free_name
 from betaloom.llm.superminhash import band_keys, signatures
 from betaloom.llm.union_find import LINK_SCHEMA, UnionFind, follow, merge_forests
 from betaloom.runtime import distilled, materialize, own_stage
@@ -139,7 +139,9 @@ def _parts(weight: Column) -> Column:
 def _links(circles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The links that the nodes which ``ask`` have within their ``circle``, as forests over the ``group`` of each."""
     weight = F.col("n_shingles") + NODE_SHINGLES
-    grids = circles.groupBy("circle").agg(_parts(F.when(F.col("ask"), weight)).alias("rows"), _parts(weight).alias("columns"))
+    rows, columns = _parts(F.when(F.col("ask"), weight)), _parts(weight)
+    grids = circles.groupBy("circle").agg(rows.alias("rows"), columns.alias("columns"))
+    # The tiles of a circle form a grid. A node asks along one row of it, and answers along one column.
     return (
         circles.join(own_stage(grids), "circle")
         .selectExpr("*", "if(ask, pmod(hash(node), rows), -1) AS row", "pmod(xxhash64(node), columns) AS column")
@@ -150,7 +152,8 @@ def _links(circles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
                 transform(sequence(0, rows - 1), other -> other * columns + column),
                 if(ask, sequence(row * columns, (row + 1) * columns - 1), array()))) AS tile""",
         )
-        .selectExpr("circle", "tile", "group", "text", "tile DIV columns = row AS asks", "tile % columns = column AS answers")
+        .withColumns({"asks": F.expr("tile DIV columns = row"), "answers": F.expr("tile % columns = column")})
+        .select("circle", "tile", "group", "text", "asks", "answers")
         .groupBy("circle", "tile")
         .applyInArrow(lambda nodes: _link_tile(nodes, similarity), LINK_SCHEMA)
     )
@@ -214,7 +217,8 @@ def _group_nodes(nodes: DataFrame, rows: DataFrame, similarity: Similarity) -> D
     )
     members = materialize(banded.join(own_stage(pivots.where("n > 1").drop("n")), "bucket"), compact=True)
     candidates = own_stage(nodes.join(members.select("node").distinct(), "node").select("node", "address"))
-    texts = materialize(rows.join(candidates, "address").groupBy("node").agg(F.first("text").alias("text")), compact=True)
+    copies = rows.join(candidates, "address")
+    texts = materialize(copies.groupBy("node").agg(F.first("text").alias("text")), compact=True)
 
     roots = merge_forests(_links(_around_pivots(members), texts, similarity))
     members, nodes = (follow(own.withColumn("group", F.col("node")), "group", roots) for own in (members, nodes))
@@ -233,7 +237,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    rows = docs.select(docs["doc_id"].cast("bigint"), content_address("text").alias("address"), utf8("text").alias("text"))
+    rows = addressed_texts(docs)
     sketches = materialize(_sketches(rows, similarity).withColumn("row", F.monotonically_increasing_id()))
     seniority = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "address")
     nodes = materialize(

@@ -111,7 +111,12 @@ def _features(span: Column) -> Column:
         value.rlike(r"::|\p{XDigit}{4}:"),
         value.rlike(r"\W[A-Za-z]{2,6}$"),
     ]
-    context = [cued, _follows(span.before, OTHER_CUES), span.before.rlike(r"[#$=/]$|\d[.-]$"), span.after.rlike(r"^[.-]\d")]
+    context = [
+        cued,
+        _follows(span.before, OTHER_CUES),
+        span.before.rlike(r"[#$=/]$|\d[.-]$"),
+        span.after.rlike(r"^[.-]\d"),
+    ]
     return F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in form + context))
 
 

@@ -16,7 +16,10 @@ def _combined(base: Column, accepted: Column) -> Column:
         return F.transform(spans, lambda span: as_span(span.kind, span).withField("certain", F.lit(certain)))
 
     def outermost(spans: Column) -> Column:
-        return let(reach_before(spans), lambda reach: F.filter(spans, lambda own, i: own.certain | (own.end > reach[i])))
+        def extending(reach: Column) -> Column:
+            return F.filter(spans, lambda span, i: span.certain | (span.end > reach[i]))
+
+        return let(reach_before(spans), extending)
 
     both = F.concat(marked(base, True), marked(accepted, False))
     kept = let(sorted_by(both, lambda span: [span.start, -span.end, ~span.certain]), outermost)
@@ -36,7 +39,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, column: str = "persona
 
 
 def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """All rows, with a mark such as ``[EMAIL]`` in place of each span. Texts without one, null too, stay as they are."""
+    """All rows, with a mark such as ``[EMAIL]`` in place of each span. Other texts, null too, stay as they are."""
     column = free_name(docs, "personal_data")
     found = find_personal_data(docs, model, column)
     return found.withColumn("text", redacted(F.col("text"), F.col(column)["spans"])).drop(column)

@@ -12,7 +12,8 @@ from betaloom.llm.spans import let
 class Form(NamedTuple):
     """Ways to write a value, and words that may lead up to it, each separated by ``|``. A look-alike has no kind.
 
-    In a mask, ``#`` is a digit, ``N`` a digit from 2, ``H`` a hexadecimal digit, ``L`` a letter and ``C`` the Luhn digit.
+    In a mask, ``#`` is a digit, ``N`` a digit from 2, ``H`` a hexadecimal digit, ``L`` a letter and ``C`` the Luhn
+    digit.
     """
 
     kind: str | None
@@ -52,8 +53,8 @@ def _written_out(mask: Column, seed: Column) -> Column:
     alphabets = {"#": "0123456789", "N": "23456789", "H": "0123456789abcdef", "L": "abcdefghijklmnopqrstuvwxyz"}
 
     def character(symbol: Column, place: Column) -> Column:
-        choices = (F.when(symbol == key, _one_of(F.split(F.lit(own), ""), seed, place)) for key, own in alphabets.items())
-        return F.coalesce(*choices, symbol)
+        alphabet = F.coalesce(*(F.when(symbol == key, letters) for key, letters in alphabets.items()), symbol)
+        return _one_of(F.split(alphabet, ""), seed, place)
 
     def with_check_digit(value: Column) -> Column:
         trials = F.transform(F.split(F.lit(alphabets["#"]), ""), lambda digit: F.replace(value, F.lit("C"), digit))
@@ -66,14 +67,14 @@ def _one_of(options: Column, *seed: Column) -> Column:
     return F.get(options, F.pmod(F.hash(*seed), F.size(options)))
 
 
-def synthetic_examples(docs: DataFrame, count: int = 8000, seed: int = 0) -> DataFrame:
-    """``count`` rows of a ``text`` and its true ``spans``. The words around the values come from a few documents.
+def synthetic_examples(docs: DataFrame, count: int = 8000, max_phrases: int = 200, seed: int = 0) -> DataFrame:
+    """``count`` rows of a ``text`` and its true ``spans``.
 
-    The number of examples does not depend on the corpus, which may be empty.
+    The words around the values are at most ``max_phrases`` short phrases of the corpus, which may be empty.
     """
     prose = docs.select(F.regexp_extract("text", r"\p{L}{1,30}+(?:[.,]? \p{L}{1,30}+){3}", 0).alias("words"))
     # The smallest hashes are a sample that does not depend on how the table is partitioned.
-    phrases = prose.where("words != ''").orderBy(F.xxhash64("words")).limit(200).collect()
+    phrases = prose.where("words != ''").orderBy(F.xxhash64("words")).limit(max_phrases).collect()
     surroundings = F.split(F.lit("|".join(["", *(row.words for row in phrases)])), r"\|")
     forms = F.array(*(F.struct(*(F.lit(part).alias(name) for name, part in form._asdict().items())) for form in FORMS))
 

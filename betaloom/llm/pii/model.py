@@ -26,7 +26,8 @@ class SpanModel:
 
     def scored(self, column: str) -> Column:
         """The candidates in a column, each with its ``log_odds`` in place of its features."""
-        return F.expr(f"transform({column}, span -> (span.kind, span.start, span.end, {self.log_odds_sql} AS log_odds))")
+        fields = f"span.kind, span.start, span.end, {self.log_odds_sql} AS log_odds"
+        return F.expr(f"transform({column}, span -> struct({fields}))")
 
     def accepts(self, span: Column) -> Column:
         limits = (F.when(span.kind == kind, span.log_odds >= least) for kind, least in self.thresholds.items())

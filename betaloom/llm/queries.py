@@ -67,7 +67,8 @@ def token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its main text and the length of that."""
-    return extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +149,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its group of near duplicates by word pairs at a similarity of 0.8, and whether it is the first."""
-    grouped = group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=2, threshold=0.8))
+    docs = read_table(spark, data_dir, "documents")
+    grouped = group_near_duplicates(docs, Similarity(shingle_words=2, threshold=0.8))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return grouped.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))

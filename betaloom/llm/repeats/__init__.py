@@ -1,5 +1,6 @@
 """Removes what earlier documents have already said, by suffix arrays (Lee et al. 2022).
 
 ``removal`` is the Spark job. ``anchors`` cuts the corpus into pieces so that equal strings meet in one shard,
-``shards`` finds the repeats in a shard, and ``induced_sort`` sorts its suffixes within the memory that ``spill`` allows.
+``shards`` finds the repeats in a shard, and ``induced_sort`` sorts its suffixes within the memory that ``spill``
+allows.
 """

@@ -1,8 +1,9 @@
 """Finds the pieces of a corpus that can hold a repeated window, and a route for each that equal windows share.
 
 Every window of bytes picks a long substring of itself as its anchor, by its content alone (the mod-minimizer of Groot
-Koerkamp and Pibiri 2024). A piece is the run of windows that pick the same place. Equal windows have equal anchors, so a
-piece whose anchor no other text has holds no repeat, and all other pieces can be sharded by anchor without losing one.
+Koerkamp and Pibiri 2024). A piece is the run of windows that pick the same place. Equal windows have equal anchors, so
+a piece whose anchor no other text has holds no repeat, and all other pieces can be sharded by anchor without losing
+one.
 """
 
 from collections.abc import Iterator
@@ -109,7 +110,8 @@ def shared_pieces(texts: DataFrame, n_bytes: int, length: int) -> DataFrame:
             buckets = examples["route"] >> 32
             heads = np.flatnonzero(run_heads(buckets))
             groups = [-1 - batch["text_id"][0].as_py(), *buckets[heads].tolist()]
-            yield pa.record_batch({"bucket": groups, "pieces": list(map(_packed, [found, *np.split(examples, heads[1:])]))})
+            parcels = [_packed(pieces) for pieces in (found, *np.split(examples, heads[1:]))]
+            yield pa.record_batch({"bucket": groups, "pieces": parcels})
 
     def compare(group: pa.Table) -> pa.Table:
         pieces = np.concatenate([_unpacked(data) for data in group["pieces"].to_pylist()])

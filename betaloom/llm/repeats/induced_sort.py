@@ -137,15 +137,17 @@ class _Sweep:
             for turn, items in enumerate(queued):
                 # A run of this symbol induces one suffix per turn. Where runs are long, many turns are taken at once.
                 turns = 1 if queue.runs[band] else min(turn**2 // 8, self.level.block // len(items))
-                suffixes, frontier = self._along_runs(items, turns, near, far) if turns > 1 else (_unpacked(items), near)
+                suffixes, frontier = _unpacked(items), near
+                if turns > 1:
+                    suffixes, frontier = self._along_runs(suffixes, turns, near, far)
                 yield suffixes, np.ones(len(suffixes.starts), bool), frontier
             yield from ((_unpacked(items), np.zeros(len(items), bool), far) for items in seeds)
         elif runs := (queued := list(queued)) + list(seeds):
             yield *self._settled(_unpacked(np.concatenate(runs)), sum(map(len, queued)), far), far
 
-    def _along_runs(self, items: np.ndarray, turns: int, near: int, far: int) -> tuple[Suffixes, np.ndarray]:
+    def _along_runs(self, first: Suffixes, turns: int, near: int, far: int) -> tuple[Suffixes, np.ndarray]:
         """Suffixes of one symbol and what they induce under it in some turns. Only the last turn has more to induce."""
-        starts = _unpacked(items).starts - np.arange(turns)[:, None]
+        starts = first.starts - np.arange(turns)[:, None]
         symbols = self.level.text.take(starts, mode="clip")
         running = np.logical_and.accumulate((symbols == symbols[0]) & (starts >= 0))
         return _uncompared(starts[running]), np.where(running.nonzero()[0] == turns - 1, near, far)

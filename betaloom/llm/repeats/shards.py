@@ -29,8 +29,8 @@ def blank_later_copies(pieces: pa.RecordBatch) -> pa.RecordBatch:
 def repeated_windows(text: np.ndarray, ends: np.ndarray, doc_ids: np.ndarray, length: int, block: int) -> np.ndarray:
     """Marks where a window starts that an earlier document has too, in pieces that are laid end to end.
 
-    Equal windows are neighbours in the suffix array. Of a run of them that a block cuts off, those of the first document
-    so far are carried on to the next block.
+    Equal windows are neighbours in the suffix array. Of a run of them that a block cuts off, those of the first
+    document so far are carried on to the next block.
     """
     repeated, carried = large_array(len(text), bool, block), np.empty(0, np.int64)
     for starts, common in sorted_suffixes(text, length, block):

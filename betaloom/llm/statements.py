@@ -12,14 +12,16 @@ items AS (
         least(len(words), 10) AS width
     FROM benchmark WHERE len(words) > 0),
 item_windows AS (
-    SELECT item_id, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+    SELECT item_id,
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM items),
 doc_windows AS (
     SELECT row_id, width, unnest(range(1, len(words) - width + 2)) AS place,
         unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM docs, (SELECT DISTINCT width FROM items)),
 hit_words AS (
-    SELECT row_id, item_id, unnest(range(place, place + width)) AS word FROM doc_windows JOIN item_windows USING (phrase)),
+    SELECT row_id, item_id, unnest(range(place, place + width)) AS word
+    FROM doc_windows JOIN item_windows USING (phrase)),
 hits AS (
     SELECT row_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS listed

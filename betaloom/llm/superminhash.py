@@ -1,7 +1,7 @@
 """SuperMinHash signatures (Ertl 2017).
 
-Each element of a set offers one value to every slot of the signature: a rank, from a random permutation of its own, plus
-a random fraction. A slot keeps the least offer. Two sets agree in a slot with the probability of their Jaccard
+Each element of a set offers one value to every slot of the signature: a rank, from a random permutation of its own,
+plus a random fraction. A slot keeps the least offer. Two sets agree in a slot with the probability of their Jaccard
 similarity, as with MinHash, but an element can be first in only one slot, which lowers the variance. Offers are made by
 rising rank, and a set is finished as soon as all its slots are taken, since no later offer could win.
 """

@@ -27,7 +27,8 @@ def prose(seed: int, n_words: int) -> str:
 
 def odd_documents(first_id: int = 1000) -> list[Document]:
     """Nulls, empty, blank, tiny and very long texts, repeated rows and ids, and characters outside the usual."""
-    texts = [None, "", " \n\t ", "x", "İstanbul ǅ ß 𝒳 👩‍👩‍👧 \x00     中文，句子。" * 4, "a" * 30_000, prose(1, 30_000)]
+    unusual = "İstanbul ǅ ß 𝒳 👩\u200d👩\u200d👧 \x00 \u00a0 \u2028 中文，句子。"
+    texts = [None, "", " \n\t ", "x", unusual * 4, "a" * 30_000, prose(1, 30_000)]
     rows: list[Document] = list(enumerate(texts, first_id))
     repeated, last = prose(2, 60), first_id + len(texts)
     return [*rows, (last, repeated), (last, repeated), (last, prose(3, 60)), (None, prose(4, 60)), (None, None)]
@@ -52,7 +53,9 @@ def documents(spark: SparkSession, rows: Sequence[Document]) -> DataFrame:
     return spark.createDataFrame(documents_table(rows))
 
 
-def write_corpus(folder: Path, rows: Sequence[Document] = (), items: Sequence[Document] = (), **tables: pa.Table) -> str:
+def write_corpus(
+    folder: Path, rows: Sequence[Document] = (), items: Sequence[Document] = (), **tables: pa.Table
+) -> str:
     """A folder of tables, each in three files."""
     benchmark = documents_table(items).rename_columns({"doc_id": "item_id"})
     for name, table in ({"documents": documents_table(rows), "benchmark": benchmark} | tables).items():

@@ -14,8 +14,8 @@ from tests.llm.corpus_cases import assert_rows, documents, odd_documents, sample
 TRICKY = [
     "It's they're we'LL I'd 'twas  two  spaces \n\n\n tabs\t\tend  ",
     "a<|endoftext|><|endoftext|> b <|endoftext| <|endoftext|>",
-    "1234567890 ½ ²³ ٣ 3.14e-10 \x1c\x1f\x85​﻿",
-    "new letters a࢏b \U00010d4a's \U000323b0's 1\U00011de02",
+    "1234567890 ½ ²³ ٣ 3.14e-10 \x1c\x1f\x85\u200b\ufeff",
+    "new letters a\u088fb \U00010d4a's \U000323b0's 1\U00011de02",
     "-" * 333 + "=" * 129 + " " * 70 + "ÃÂ" * 40,
 ]
 
@@ -31,7 +31,8 @@ def library_rows(tokenizer_file, rows):
     tokenizer = Tokenizer.from_file(tokenizer_file)
     for doc_id, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
-        yield doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(tokenizer.decode(ids, skip_special_tokens=False))
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        yield doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(decoded)
 
 
 def test_odd_texts_are_encoded_as_the_library_does(spark, tmp_path, tokenizer_file):
@@ -56,7 +57,7 @@ def test_the_trie_walk_equals_merging_pair_by_pair(tokenizer_file):
         return [ids[part] for part in parts]
 
     words = {b"".join(chance.choices(vocabulary.tokens[:-1], k=chance.randint(1, 3))) for _ in range(8000)}
-    words |= {bytes(chance.choices(letters, k=chance.randint(1, 20))) for letters in (b"ab", b"01", b".-", b"es") * 1000}
+    words |= {bytes(chance.choices(pair, k=chance.randint(1, 20))) for pair in (b"ab", b"01", b".-", b"es") * 1000}
     words = list(words | {bytes([byte]) * count for byte in b"ao0.=-*!\n" for count in range(70)})
     assert bpe.TrieEncoder(vocabulary).encode(words) == [merged(word) for word in words]
 
@@ -74,7 +75,7 @@ def test_decoding_undoes_encoding_and_takes_any_ids(spark, tokenizer_file):
 
     lone_byte = vocabulary.tokens.index(b"\xc3")
     odd = spark.createDataFrame([(1, None), (2, [64, None, -1, 10**6, lone_byte])], "doc_id long, ids array<int>")
-    assert_rows(bpe.decode(odd, vocabulary), [(1, ""), (2, "a�")])
+    assert_rows(bpe.decode(odd, vocabulary), [(1, ""), (2, "a\ufffd")])
 
 
 def test_other_kinds_of_tokenizer_are_refused(tmp_path, tokenizer_file):

@@ -19,8 +19,9 @@ def test_passages_worked_out_by_hand(spark):
         "one two three four five six seven eight nine and ten eleven twelve",
         f"Élan vital {ITEM} x élan vital",
     ]
-    found = find_contamination(documents(spark, list(enumerate(texts))), benchmark(spark, [(9, ITEM), (10, "Élan vital")]))
-    assert [(row.n_words, list(map(tuple, row.passages)), row["items"]) for row in found.orderBy("doc_id").collect()] == [
+    items = benchmark(spark, [(9, ITEM), (10, "Élan vital")])
+    found = find_contamination(documents(spark, list(enumerate(texts))), items).orderBy("doc_id").collect()
+    assert [(row.n_words, list(map(tuple, row.passages)), row["items"]) for row in found] == [
         (13, [(1, 12)], ["9"]),
         (13, [], []),
         (17, [(0, 14)], ["10", "9"]),
@@ -36,7 +37,8 @@ def test_every_shared_window_is_found_among_ties_and_odd_rows(spark, tmp_path, s
 
     rows = [*((i, drawn(chance.randint(0, 40))) for i in range(150)), (150, "a " * 500), *odd_documents()]
     items = [*enumerate(map(drawn, [5, 7, 9, 10, 11, 15, 30])), (7, "a " * 12), (8, None), (9, "?!"), (10, "X")]
-    items += [(11, prose(2, 30)), (11, prose(2, 30)), (11, prose(3, 12)), (None, prose(4, 20)), (12, prose(1, 400)[-300:])]
+    items += [(11, prose(2, 30)), (11, prose(2, 30)), (11, prose(3, 12)), (None, prose(4, 20))]
+    items += [(12, prose(1, 400)[-300:])]
     folder = write_corpus(tmp_path, rows, items)
     assert_rows(contamination_report(spark, folder), corpus_query(folder, CONTAMINATION_SQL))
 

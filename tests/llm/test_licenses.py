@@ -35,7 +35,8 @@ def test_alignments_rise_on_both_sides_and_pair_equal_words():
     for _ in range(300):
         text, template = (chance.choices("abcdefgh", k=chance.randint(0, 25)) for _ in range(2))
         pairs = align(text, template)
-        assert all(text[i] == template[j] for i, j in pairs) and all(a < c and b < d for (a, b), (c, d) in pairwise(pairs))
+        assert all(text[i] == template[j] for i, j in pairs)
+        assert all(a < c and b < d for (a, b), (c, d) in pairwise(pairs))
 
 
 def test_every_template_is_told_from_its_relatives_in_spite_of_edits(spark):

@@ -50,7 +50,7 @@ def model(corpus):
 
 def test_base_spans_equal_a_plain_search_and_stay_among_all_spans(spark, tmp_path):
     chance = random.Random(0)
-    parts = ["a", "@", "b.c", "_", ".", "1.2", "255", "256.", "0000.", " ", "-", "+4", "(", "𝒳", "4111 1111", "1111 1111"]
+    parts = [*"a@_. -(𝒳", "b.c", "1.2", "255", "256.", "0000.", "+4", "4111 1111", "1111 1111"]
     texts = ["".join(chance.choices(parts, k=50)) for _ in range(400)]
     texts += ["a@b.c_d@e.f", "4111111111111111", "1 " * 40_000, "a@b" + ".c" * 40_000, "é a@b.org 10.0.0.1 " * 1500]
     rows = [*enumerate(texts), *(row for row in odd_documents() if row[0] != 1005)]
@@ -74,14 +74,15 @@ def test_the_model_adds_unusual_forms_and_passes_over_look_alikes(spark, model):
         "my SSN is 219-09-9999 now": "my SSN is [SSN] now",
         "so +1 (415) 555-0134 4111111111111112 and": "so [PHONE] [CARD] and",
     }
-    same = ["order 415-555-0134 has shipped", "at 12:30:45 on 05.11.2019", "timestamp 1700000000000", "", None, prose(1, 99)]
+    same = ["order 415-555-0134 has shipped", "at 12:30:45 on 05.11.2019", "timestamp 1700000000000"]
+    same += ["", None, prose(1, 99)]
     docs = documents(spark, [(1, text) for text in [*changed, *same]]).drop("n_chars")
     expected = documents(spark, [(1, text) for text in [*changed.values(), *same]]).drop("n_chars")
     assert_rows(redact_personal_data(docs, model), expected.collect())
 
 
 def test_precision_and_recall_on_fresh_examples(corpus, model):
-    found = find_personal_data(synthetic_examples(corpus, 1500, seed=1), model).select("spans", "personal_data").collect()
+    found = find_personal_data(synthetic_examples(corpus, 1500, seed=1), model).collect()
     wanted = [row for row in found if row.spans]
     added = [row for row in found if row.personal_data.spans != row.personal_data.base]
     assert sum(row.spans[0] in row.personal_data.spans for row in wanted) > 0.95 * len(wanted)
@@ -90,7 +91,8 @@ def test_precision_and_recall_on_fresh_examples(corpus, model):
 
 def test_thresholds_reach_the_wanted_precision(spark):
     rows = [("a", 3.0, 1.0)] * 8 + [("a", 1.0, 1.0), ("a", 1.0, 1.0), ("a", 1.0, 0.0), ("a", -1.0, 0.0)]
-    scored = spark.createDataFrame([*rows, ("b", 2.0, 0.0), ("c", 2.0, 1.0)], "kind string, log_odds double, label double")
+    rows += [("b", 2.0, 0.0), ("c", 2.0, 1.0)]
+    scored = spark.createDataFrame(rows, "kind string, log_odds double, label double")
     assert calibrated_thresholds(scored, 0.95) == {"a": 2.0, "c": 0.0}
     assert calibrated_thresholds(scored, 0.9) == {"a": 0.0, "c": 0.0}
 

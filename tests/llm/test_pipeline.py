@@ -30,7 +30,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts = [clean.upper(), clean, f"{clean} more", f"{prose(13, 40)} {item}", f"password=0123456789abcdef {tail}"]
     odd = odd_documents()
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, [*enumerate(texts), *odd], [(1, item)]))
-    survivors = {row for row in odd if row[0] in (1004, 1006, 1007, None) and row[1]}
+    survivors = {row for row in odd if row[0] in (1006, 1007, None) and row[1]}
     assert_rows(result.select("doc_id", "text"), [(1, clean), (4, f"[ASSIGN] {tail}"), *survivors])
     assert result.where("n_tokens = 0 OR n_tokens != size(ids)").isEmpty()
 

@@ -73,7 +73,7 @@ def test_the_sample_puts_the_selective_rule_first_and_later_rules_do_not_see_its
 def test_dropping_keeps_all_columns_and_repeated_rows(spark):
     docs = documents(spark, [(1, JUNK["shouting"]), *odd_documents()])
     kept = quality.drop_low_quality(docs, quality.RULES)
-    assert_rows(kept, docs.where("doc_id IN (1004, 1006, 1007) OR doc_id IS NULL AND text IS NOT NULL").collect())
+    assert_rows(kept, docs.where("doc_id IN (1006, 1007) OR doc_id IS NULL AND text IS NOT NULL").collect())
 
 
 def test_verdicts_agree_with_the_labels_of_the_sample(spark, sample_dir):

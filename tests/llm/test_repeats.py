@@ -112,9 +112,10 @@ def test_odd_rows_lose_what_a_search_by_hand_finds(spark, tmp_path):
 
 def test_crowded_anchors_and_tiny_blocks_change_nothing(spark):
     chance = random.Random(0)
-    rows = [(i, "".join(chance.choices("ab", k=9)) + "the hot passage" + "".join(chance.choices("ab", k=9))) for i in range(150)]
+    rows = [(i, "the hot passage".join("".join(chance.choices("ab", k=9)) for _ in range(2))) for i in range(150)]
     cut = remove_repeats(documents(spark, rows), length=17, shard_bytes=4000, block=64)
-    assert_rows(cut.select("doc_id", "kept"), [(i, data[~gone].tobytes()) for i, data, gone in removed_by_hand(rows, 17)])
+    expected = [(doc_id, data[~gone].tobytes()) for doc_id, data, gone in removed_by_hand(rows, 17)]
+    assert_rows(cut.select("doc_id", "kept"), expected)
 
 
 def test_the_sample_loses_what_a_search_by_hand_finds(spark, sample_dir):

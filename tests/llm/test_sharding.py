@@ -16,7 +16,8 @@ from tests.llm.corpus_cases import assert_rows, documents, odd_documents, write_
 
 def assert_even_and_gapless(places, n_rows, shards):
     sizes = Counter(shard for shard, _ in places)
-    assert len(places) == n_rows and {sizes[shard] for shard in range(shards)} <= {n_rows // shards, -(-n_rows // shards)}
+    assert len(places) == n_rows
+    assert {sizes[shard] for shard in range(shards)} <= {n_rows // shards, -(-n_rows // shards)}
     assert sorted(places) == [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]
 
 
