@@ -1,12 +1,11 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
-Every stage takes a session, the documents that the stage before has kept, and the folder of the tables. All but the last
-return the columns that they were given. Null and empty texts go in the first stage, and the later stages also take them;
-the operators' docstrings say how. An empty table stays empty.
+Every stage takes a session, the documents that the stage before has kept, and the folder of the tables. All but the
+last return the columns that they were given. Null and empty texts go in the first stage, and the later stages also take
+them; the operators' docstrings say how. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from betaloom.llm import bpe
 from betaloom.llm.corpus import read_table
@@ -39,9 +38,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per document: its token ``ids``, their number, and the ``text`` that they decode to. A null text has no tokens."""
+    """Per document: its token ``ids``, their number, and the ``text`` that they decode to. A null text has none."""
     encoded = bpe.encode(docs, standard_vocabulary(), round_trip=True)
-    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), F.col("decoded").alias("text"))
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded AS text")
 
 
 STAGES = [
