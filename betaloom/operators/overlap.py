@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from betaloom.operators.components import connected_components
+from betaloom.operators.fan_out import join_fanning_out
 from betaloom.runtime import materialize, own_stage
 
 MIN_SHARED = 5
@@ -33,7 +34,7 @@ def overlapping_pairs(members: DataFrame, min_shared: int = MIN_SHARED, min_jacc
     pairs = _BasketJoin(baskets, min_shared, min_jaccard).all_pairs().unionByName(with_itself)
     for side in "ab":
         named = indices.select(F.col("basket").alias(f"basket_{side}"), F.struct("index_name", "size").alias(side))
-        pairs = pairs.join(named, f"basket_{side}")
+        pairs = join_fanning_out(pairs, named, f"basket_{side}", side)
     first, second = F.least("a", "b"), F.greatest("a", "b")
     return pairs.where("basket_a != basket_b OR a < b").select(
         first.index_name.alias("index_a"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from betaloom.factors import FACTOR_COUNT
 from betaloom.operators.distribution import merge_moments, moments
+from betaloom.operators.fan_out import join_fanning_out
 from betaloom.operators.matching import matching, not_matching, with_flag
 from betaloom.operators.ranking import explode_ranked, first_rows, with_most_volatile
 from betaloom.operators.series import SERIES_KEY
@@ -16,9 +17,6 @@ from betaloom.runtime import materialize, own_stage
 REPORT_FACTORS = 6
 COMPARED_FACTORS = 5
 
-# The requests for one ticker or index are joined in groups of about this many.
-REQUESTS_PER_SALT = 500
-
 
 def ticker_requests(requests: DataFrame) -> DataFrame:
     """The requests that name a ticker, with the ``symbol`` to look for: the ticker in upper case, untrimmed."""
@@ -30,24 +28,8 @@ def _in_period() -> Column:
 
 
 def _with_requests(rows: DataFrame, requests: DataFrame, key: str) -> DataFrame:
-    """Each row of a ticker or index with every request for it whose period holds the row's date.
-
-    The join multiplies requests by dates, which adaptive execution cannot see in its input. So the requests for a
-    popular key are dealt out over salts, and each salt gets a copy of the key's rows.
-    """
-    popular = requests.groupBy(key).agg(F.ceil(F.count("*") / REQUESTS_PER_SALT).alias("salts")).where("salts > 1")
-    if popular.isEmpty():
-        return rows.join(requests, key).where(_in_period())
-    popular, spark = materialize(popular), rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        with_salts = side.join(popular, key, "left").fillna({"salts": 1})
-        return with_salts.selectExpr(*side.columns, f"{salt} AS salt").repartition(tasks, key, "salt")
-
-    copies = salted(rows, "explode(sequence(0, salts - 1))")
-    dealt = salted(requests, "pmod(xxhash64(request_id), salts)")
-    return copies.join(dealt, [key, "salt"]).where(_in_period()).drop("salt")
+    """Each row of a ticker or index with every request for it whose period holds the row's date."""
+    return join_fanning_out(rows, requests, key, "request_id").where(_in_period())
 
 
 def _known(factors: str) -> Column:

@@ -9,7 +9,7 @@ import math
 import pytest
 
 from betaloom.errors import MissingTableError
-from betaloom.operators import merges, requests, series_trends
+from betaloom.operators import fan_out, merges, requests, series_trends
 from betaloom.operators.vectors import pack_betas, unpack_betas
 from betaloom.plans import exposures, holdings, index_reports, panel, serving, tickers
 from betaloom.runtime import small_frame
@@ -154,7 +154,7 @@ def test_reports_on_a_stored_series_read_neither_history(spark, data_dir, tmp_pa
 
 def test_a_popular_index_loads_no_single_task(spark, settings, monkeypatch):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(requests, "REQUESTS_PER_SALT", 10)
+    monkeypatch.setattr(fan_out, "PARTNERS_PER_SALT", 10)
     series = spark.range(4000).selectExpr(
         "string(id % 200) AS index_name",
         "date_from_unix_date(int(id)) AS snapshot_date",
