@@ -1,16 +1,16 @@
 """Building the beta panel from normalised snapshot files, and reducing it to one row per key."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from betaloom.factors import STANDARD_FACTORS
-from betaloom.functions.csv_text import field_at, is_factor_name, parse_decimal, position_of
+from betaloom.functions.csv_text import field_at, is_factor_name, parse_decimal, position_of, split_record
 from betaloom.functions.file_names import date_in_name
 from betaloom.functions.numbers import finite_elements
-from betaloom.operators.audit import check_readable
+from betaloom.operators.audit import LEADING_COLUMNS, check_readable
 from betaloom.operators.vectors import factor_names
 from betaloom.runtime import materialize
 from betaloom.sources.drop import NEW_TRANSFORMED, TRANSFORMED, FileDrop
@@ -25,11 +25,18 @@ PANEL_COLUMNS = ["line_id", "origin", "symbol", "company_name", "snapshot_date",
 
 def check_snapshot_files(drop: FileDrop) -> DataFrame:
     """Each file offered to the panel, with its ``snapshot_date`` and its ``status``: bad_name, unreadable or loaded."""
-    files = drop.csv_files(*PANEL_FOLDERS).withColumn(
-        "snapshot_date", date_in_name(F.col("file_name"), F.lit(SNAPSHOT_PREFIX))
-    )
+    return _judged(check_readable(drop, drop.csv_files(*PANEL_FOLDERS)))
+
+
+def check_normalized_files(files: DataFrame) -> DataFrame:
+    """The same for files that normalisation made. They are readable and know their ``row_count``."""
+    return _judged(files.withColumns({"header": split_record(F.col("header_text")), "reason": F.expr("string(NULL)")}))
+
+
+def _judged(files: DataFrame) -> DataFrame:
+    dated = files.withColumn("snapshot_date", date_in_name(F.col("file_name"), F.lit(SNAPSHOT_PREFIX)))
     status = F.when(F.col("snapshot_date").isNull(), "bad_name").when(F.col("reason").isNotNull(), "unreadable")
-    return check_readable(drop, files).withColumn("status", status.otherwise("loaded"))
+    return dated.withColumn("status", status.otherwise("loaded"))
 
 
 def _factor_names() -> Column:
@@ -57,8 +64,28 @@ def delivered_factors(checked_files: DataFrame, earlier: Sequence[str] = ()) ->
 
 def panel_rows(drop: FileDrop, checked_files: DataFrame, factors: Sequence[str] = STANDARD_FACTORS) -> DataFrame:
     """One row per line of the loaded files. Columns are found by the header of each file; betas have 32 bits."""
-    header, fields = F.col("header"), F.col("fields")
-    files = checked_files.where("status = 'loaded'").select(
+    return _as_panel_rows(drop.records(_loaded_files(checked_files, factors)), _number_at)
+
+
+def normalized_panel_rows(lines: DataFrame, checked_files: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """The same for normalised lines, whose value columns are at hand as ``betas`` and need no parsing."""
+
+    def value_at(position: Column) -> Column:
+        computed = F.get("values", position - LEADING_COLUMNS - 1)
+        return F.when(position > LEADING_COLUMNS, computed).otherwise(_number_at(position))
+
+    fields = split_record(F.col("leading_text")).alias("fields")
+    records = lines.select("file_id", "line_id", fields, F.col("betas").alias("values"))
+    return _as_panel_rows(records.join(_loaded_files(checked_files, factors), "file_id"), value_at)
+
+
+def _number_at(position: Column) -> Column:
+    return parse_decimal(F.try_element_at("fields", position))
+
+
+def _loaded_files(checked_files: DataFrame, factors: Sequence[str]) -> DataFrame:
+    header = F.col("header")
+    return checked_files.where("status = 'loaded'").select(
         "file_id",
         "landed_at",
         "snapshot_date",
@@ -67,19 +94,16 @@ def panel_rows(drop: FileDrop, checked_files: DataFrame, factors: Sequence[str]
         position_of(header, "Company Name").alias("company_at"),
         F.transform(factor_names(factors), lambda name: position_of(header, name)).alias("factors_at"),
     )
-    betas = F.transform("factors_at", lambda position: parse_decimal(F.try_element_at(fields, position)).cast("float"))
-    return (
-        drop.records(files)
-        .withColumns(
-            {
-                "symbol": field_at(fields, F.col("symbol_at")),
-                "company_name": field_at(fields, F.col("company_at")),
-                "betas": betas,
-            }
-        )
-        .withColumn("betas", finite_elements(F.col("betas")))
-        .select("file_id", "landed_at", *PANEL_COLUMNS)
-    )
+
+
+def _as_panel_rows(records: DataFrame, value_at: Callable[[Column], Column]) -> DataFrame:
+    columns = {
+        "symbol": field_at(F.col("fields"), F.col("symbol_at")),
+        "company_name": field_at(F.col("fields"), F.col("company_at")),
+        "betas": F.transform("factors_at", lambda position: value_at(position).cast("float")),
+    }
+    rows = records.withColumns(columns).withColumn("betas", finite_elements(F.col("betas")))
+    return rows.select("file_id", "landed_at", *PANEL_COLUMNS)
 
 
 def delivered_rows(drop: FileDrop) -> DataFrame:
@@ -115,3 +139,12 @@ def newest_rows(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
             finite_elements(F.col("newest.betas")).alias("betas"),
         )
     )
+
+
+def unique_panel(panel: DataFrame) -> DataFrame:
+    """The newest row of each symbol and date. Most have only one, and those are neither sorted nor compared."""
+    keys, columns = ["symbol", "snapshot_date"], ["symbol", "snapshot_date", "company_name", "betas"]
+    named = panel.where("symbol IS NOT NULL")
+    repeated = materialize(named.groupBy(*keys).count().where("count > 1"))
+    newest = newest_rows(named.join(repeated, keys, "left_semi"), keys)
+    return named.join(repeated, keys, "left_anti").select(*columns).union(newest.select(*columns))

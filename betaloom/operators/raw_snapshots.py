@@ -97,10 +97,23 @@ def outcomes(verdicts: DataFrame, normalized: DataFrame) -> DataFrame:
     )
 
 
+def audit_of_outputs(file_outcomes: DataFrame) -> DataFrame:
+    """The range audit of the files that were written, from the outcomes, which have measured every beta."""
+    return file_outcomes.where("status = 'done'").selectExpr(
+        f"'{NEW_TRANSFORMED}' AS folder",
+        "file_name",
+        "if(violations_after > 0, 'failed', 'passed') AS status",
+        "violations_after AS violations",
+        "min_beta",
+        "max_beta",
+        "string(NULL) AS reason",
+    )
+
+
 def with_text(normalized: DataFrame) -> DataFrame:
     """Normalised lines with the ``line_text`` to write: the leading fields as delivered, then the new betas."""
     text = F.concat("leading_text", join_numbers(F.col("betas")))
-    return normalized.withColumn("line_text", text).drop("leading_text")
+    return normalized.withColumn("line_text", text)
 
 
 def output_files(scaled_files: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from betaloom.operators import panel_reports
 from betaloom.operators.coverage import duplicate_keys
 from betaloom.operators.drift import factor_drift
-from betaloom.operators.panel import newest_rows
+from betaloom.operators.panel import unique_panel
 from betaloom.operators.stocks import most_rows
 from betaloom.operators.vectors import pack_betas, unpack_betas
 from betaloom.plans.stages import store_panel
@@ -22,8 +22,7 @@ def build_beta_panel(spark: SparkSession, data_dir: str, output_root: str | None
 def dedupe_beta_panel(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the panel with only the newest load of each stock and date, so that repeats stop multiplying weights."""
     warehouse, panel = Warehouse(spark, output_root), InputTables(spark, data_dir).panel()
-    unique = newest_rows(panel, ["symbol", "snapshot_date"]).drop("observations")
-    stored = warehouse.table("unique_beta_panel").stored(unpack_betas(unique))
+    stored = warehouse.table("unique_beta_panel").stored(unpack_betas(unique_panel(panel)))
     counts = stored.agg(F.count("*").alias("kept_rows"), (panel.count() - F.count("*")).alias("removed_rows"))
     warehouse.save_reports(deduplication=counts)
     return pack_betas(stored)
@@ -48,7 +47,7 @@ def panel_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each factor with the week before, to catch rescaled or mixed-up columns that pass the range audit."""
-    return factor_drift(newest_rows(InputTables(spark, data_dir).panel(), ["symbol", "snapshot_date"]))
+    return factor_drift(unique_panel(InputTables(spark, data_dir).panel()))
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:

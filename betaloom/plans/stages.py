@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from betaloom.errors import VerificationError
@@ -33,25 +33,26 @@ LOGGED_FILES = 20
 
 def report_audit(verdicts: DataFrame, folders: Sequence[str], warehouse: Warehouse, name: str) -> DataFrame:
     """Store the verdicts on the files of some folders as a report, and warn of absent folders and files with issues."""
-    stored = warehouse.report(name).stored(verdicts.select(*audit.AUDIT_COLUMNS, "reason"))
-    worst_first = stored.where("status != 'passed'").orderBy(F.desc_nulls_first("violations"), "folder", "file_name")
-    totals, worst_files = run_together(
-        warehouse.spark, audit.roll_up(stored, folders).collect, partial(worst_first.take, LOGGED_FILES)
+    tally, has_issue = Observation(), F.col("status") != "passed"
+    counted = verdicts.select(*audit.AUDIT_COLUMNS, "reason").observe(
+        tally, F.collect_set("folder").alias("folders"), F.count_if(has_issue).alias("issues")
     )
-    for total in totals:
-        if not total.files:
-            log.warning("The folder %s is absent or holds no CSV files", total.folder)
-        elif not total.all_clear:
-            log.warning("%d of %d files in %s have issues", total.files - total.passed_files, total.files, total.folder)
-    for file in worst_files:
-        log.warning("%s/%s: %s", file.folder, file.file_name, file.reason or f"{file.violations} betas out of range")
+    stored = warehouse.report(name).stored(counted)
+    for folder in sorted(set(folders).difference(tally.get["folders"])):
+        log.warning("The folder %s is absent or holds no CSV files", folder)
+    if issues := tally.get["issues"]:
+        log.warning("%d files in %s have issues", issues, ", ".join(folders))
+        worst_first = stored.where(has_issue).orderBy(F.desc_nulls_first("violations"), "folder", "file_name")
+        for file in worst_first.take(LOGGED_FILES):
+            issue = file.reason or f"{file.violations} betas out of range"
+            log.warning("%s/%s: %s", file.folder, file.file_name, issue)
     return stored
 
 
 def publish_normalized(drop: FileDrop, audited: audit.TalliedAudit, warehouse: Warehouse) -> DataFrame:
     """Normalise the raw files that failed their audit, write each as CSV under its name, and return their cells.
 
-    The written text is audited again. It is also kept as tables, from which the panel is built.
+    The new betas are audited again. They are also kept as tables, from which the panel is built.
     """
     files = raw_snapshots.files_to_normalize(audited)
     normalized = raw_snapshots.normalized_lines(drop, files)
@@ -62,12 +63,13 @@ def publish_normalized(drop: FileDrop, audited: audit.TalliedAudit, warehouse: W
     )
     written = warehouse.normalized_drop()
     named_lines = written.lines_of(written.files.select("file_id", "file_name"))
-    run_together(
-        warehouse.spark,
-        partial(report_normalization, raw_snapshots.outcomes(audited.verdicts, lines), warehouse),
-        partial(write_csv_files, written.files, named_lines, warehouse.normalized_folder, in_parts=True),
-        partial(report_audit, audit.audit_drop(written), [NEW_TRANSFORMED], warehouse, "normalized_audit"),
-    )
+
+    def report() -> None:
+        outcomes = report_normalization(raw_snapshots.outcomes(audited.verdicts, lines), warehouse)
+        report_audit(raw_snapshots.audit_of_outputs(outcomes), [], warehouse, "normalized_audit")
+
+    write = partial(write_csv_files, written.files, named_lines, warehouse.normalized_folder, in_parts=True)
+    run_together(warehouse.spark, report, write)
     return raw_snapshots.line_cells(lines, files)
 
 
@@ -79,12 +81,22 @@ def report_normalization(outcomes: DataFrame, warehouse: Warehouse) -> DataFrame
     return stored
 
 
-def store_panel(drop: FileDrop, warehouse: Warehouse) -> DataFrame:
-    """Replace the stored panel by the lines of all normalised snapshots, verify it, and return it as read back."""
+def store_panel(drop: FileDrop, warehouse: Warehouse, normalized: FileDrop | None = None) -> DataFrame:
+    """Replace the stored panel by the lines of all normalised snapshots, verify it, and return it as read back.
+
+    The files that were just ``normalized`` take the place of the delivered ones of their names.
+    """
     drop = drop.within(*panel.PANEL_FOLDERS)
-    files = materialize(panel.check_snapshot_files(drop))
-    factors = panel.delivered_factors(files)
-    rows = panel.panel_rows(drop, files, factors).select(*panel.PANEL_COLUMNS)
+    if normalized is None:
+        files = materialize(panel.check_snapshot_files(drop))
+        rows = panel.panel_rows(drop, files, factors := panel.delivered_factors(files))
+    else:
+        delivered = panel.check_snapshot_files(drop.without(normalized.files)).withColumn("is_new", F.lit(False))
+        new = panel.check_normalized_files(normalized.files).withColumn("is_new", F.lit(True))
+        files = materialize(delivered.unionByName(new))
+        rows = panel.panel_rows(drop, files.where("NOT is_new"), factors := panel.delivered_factors(files))
+        rows = rows.union(panel.normalized_panel_rows(normalized.lines, files.where("is_new"), factors))
+    rows = rows.select(*panel.PANEL_COLUMNS)
     stored = warehouse.panel.stored(unpack_betas(rows.orderBy("symbol", "snapshot_date", "line_id"), factors))
 
     def verify() -> None:

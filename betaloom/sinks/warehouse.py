@@ -89,8 +89,8 @@ class Warehouse:
         return ParquetTable(self.root / "data_warehouse" / name, partition_by, sort_by)
 
     def normalized_drop(self) -> FileDrop:
-        """The files that the last normalisation wrote."""
-        return FileDrop(self.normalized_files.read(), self.normalized_lines.read().drop("betas"))
+        """The files that the last normalisation wrote. Their lines also have their ``leading_text`` and ``betas``."""
+        return FileDrop(self.normalized_files.read(), self.normalized_lines.read())
 
     def report(self, name: str) -> ParquetTable:
         return ParquetTable(self.root / "reports" / name)

@@ -66,12 +66,9 @@ class FileDrop:
             {"open_quote": has_open_quote(F.col("line_text")), "too_wide": F.size("fields") > F.size("header")}
         )
 
-    def overlaid(self, newer: FileDrop) -> FileDrop:
-        """This delivery with the files of another, which take the place of those of equal id or location."""
-        kept = self.files.join(newer.files, "file_id", "left_anti")
-        kept = kept.join(newer.files, ["folder", "file_name"], "left_anti")
-        kept_lines = self.lines.join(newer.files, "file_id", "left_anti")
-        return FileDrop(kept.unionByName(newer.files.select(*kept.columns)), kept_lines.unionByName(newer.lines))
+    def without(self, newer_files: DataFrame) -> FileDrop:
+        """This delivery without the files in whose place others have been written."""
+        return FileDrop(self.files.join(newer_files, ["folder", "file_name"], "left_anti"), self.lines)
 
 
 @dataclass(frozen=True)

@@ -54,7 +54,7 @@ class RawIngest(_SnapshotIngest):
     def results(self, file_ids: Sequence[int]) -> FileDrop:
         """What some of the files were normalised to, as newly transformed files."""
         done = matching(self.known.files, self.verdicts.current().where("status = 'done'"), "file_id")
-        lines = raw_snapshots.with_text(self.table.read(file_ids)).drop("betas")
+        lines = raw_snapshots.with_text(self.table.read(file_ids)).drop("leading_text", "betas")
         return FileDrop(done.withColumn("folder", F.lit(NEW_TRANSFORMED)), lines)
 
     def rejections(self) -> DataFrame:
