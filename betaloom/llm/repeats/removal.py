@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from betaloom.llm.batches import bounded_slices, offsets_of
-from betaloom.llm.corpus import content_address, utf8
+from betaloom.llm.corpus import addressed_texts
 from betaloom.llm.repeats.anchors import shared_pieces
 from betaloom.llm.repeats.shards import blank_later_copies, repeated_ranges
-from betaloom.runtime import materialize
+from betaloom.runtime import distilled, materialize
 
 SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "removed": pa.list_(SPAN), "kept": pa.binary()})
@@ -26,23 +26,59 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
     return materialize(numbered, compact=True)
 
 
-def _routed_pieces(texts: DataFrame, places: DataFrame, length: int, max_pieces: int) -> DataFrame:
-    """The bytes of each piece. Those of an anchor that would overfill a shard are cut into windows, routed by content."""
-    crowded = materialize(places.groupBy("route").count().where(F.col("count") > max_pieces))
-    by_text = (
-        places.join(crowded, "route", "left")
-        .groupBy("text_id")
-        .agg(F.collect_list(F.struct("start", "windows", "route", F.isnotnull("count").alias("crowded"))).alias("places"))
-    )
-    piece = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
-    return (
+def _combined(pieces: DataFrame) -> DataFrame:
+    """Where a task has equal pieces, only that of the first document keeps its bytes."""
+    return pieces.mapInArrow(lambda batches: map(blank_later_copies, batches), pieces.schema.toNullable())
+
+
+def _cut_out(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    by_text = places.groupBy("text_id").agg(F.collect_list(F.struct("start", "windows", "route")).alias("places"))
+    return _combined(
         texts.join(by_text.hint("shuffle_hash"), "text_id")
         .select("text_id", "doc_id", "text", F.inline("places"))
-        .withColumn("start", F.expr("explode(sequence(start, start + if(crowded, windows - 1, 0)))"))
-        .withColumn("end", F.expr(f"start + if(crowded, 0, windows - 1) + {length}"))
-        .withColumn("piece", piece)
-        .selectExpr("if(crowded, xxhash64(piece), route) AS route", "text_id", "doc_id", "start", "end", "piece")
+        .withColumn("end", F.expr(f"start + windows + {length - 1}"))
+        .selectExpr("route", "text_id", "doc_id", "start", "end", "substring(text, start + 1, end - start) AS piece")
+    )
+
+
+def _single_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """Each window of some pieces as a piece of its own, routed by its content."""
+    windows = _combined(
+        pieces.selectExpr("*", f"explode(sequence(start, end - {length})) AS first").selectExpr(
+            "text_id",
+            "doc_id",
+            "first AS start",
+            f"first + {length} AS end",
+            f"substring(piece, first - start + 1, {length}) AS piece",
+        )
     )
+    return windows.withColumn("route", F.expr("if(piece IS NULL, text_id, xxhash64(piece))"))
+
+
+def _sharded(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """Pieces dealt into shards by route. Those of a route that would unbalance a shard go as single windows."""
+    loads = materialize(pieces.groupBy("route").agg(F.expr("sum(end - start) AS load")), compact=True)
+    total, heaviest = loads.agg(F.sum("load"), F.max("load")).fillna(0).first()
+    if heaviest > (limit := shard_bytes // 8):
+        crowded = materialize(loads.where(F.col("load") > limit))
+        windows = _single_windows(pieces.join(crowded, "route", "left_semi"), length)
+        pieces = pieces.join(crowded, "route", "left_anti").unionByName(windows)
+    n_shards = max(total // shard_bytes, pieces.sparkSession.sparkContext.defaultParallelism)
+    return pieces.repartition(n_shards, "route").sortWithinPartitions("route")
+
+
+def _verdicts(rows: DataFrame, length: int, shard_bytes: int, block: int) -> DataFrame:
+    """Per ``address`` of a text: the ``first_id`` that has it, and the ``ranges`` that it loses there."""
+    texts = _distinct_texts(rows.where(F.isnotnull("doc_id") & (F.length("text") >= length)))
+    n_bytes = texts.agg(F.sum("n_bytes")).first()[0] or 0
+    places = materialize(shared_pieces(texts, n_bytes, length), compact=True)
+    pieces = materialize(_cut_out(texts, places, length), compact=True)
+
+    shards = _sharded(pieces.where("piece IS NOT NULL"), length, shard_bytes)
+    found = shards.mapInArrow(lambda shard: repeated_ranges(shard, length, block), "text_id bigint, start int, end int")
+    ranges = found.unionByName(pieces.where("piece IS NULL").select(*found.columns))
+    by_text = ranges.groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    return texts.join(by_text, "text_id", "left").selectExpr("address", "doc_id AS first_id", "ranges")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,33 +103,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 8 << 20
     fall inside a character. Strings are judged on the input and never cross documents. Rows with one id take nothing
     from each other, a row without an id neither loses nor takes anything, and a null text is empty.
 
-    Shards hold about ``shard_bytes`` of pieces, and their suffixes are sorted ``block`` at a time, so a shard may be far
-    larger than memory. Neither number changes the result.
+    Shards hold about ``shard_bytes`` of pieces, and their suffixes are sorted ``block`` at a time, so a shard may be
+    far larger than memory. Neither number changes the result.
     """
     if not 8 <= length <= 30_000:
         raise ValueError("Repeats must be from 8 to 30,000 bytes long")
-    rows = docs.select(docs["doc_id"].cast("bigint"), content_address("text").alias("address"), utf8("text").alias("text"))
-    texts = _distinct_texts(rows.where(F.isnotnull("doc_id") & (F.length("text") >= length)))
-    n_bytes = texts.agg(F.sum("n_bytes")).first()[0] or 0
-    places = materialize(shared_pieces(texts, n_bytes, length), compact=True)
-
-    piece_bytes = places.agg(F.sum(F.col("windows") + length - 1)).first()[0] or 0
-    n_shards = max(piece_bytes // shard_bytes, docs.sparkSession.sparkContext.defaultParallelism)
-    pieces = _routed_pieces(texts, places, length, max_pieces=shard_bytes // length // 4)
-    ranges = materialize(
-        pieces.mapInArrow(lambda batches: map(blank_later_copies, batches), pieces.schema.toNullable())
-        .repartition(n_shards, "route")
-        .sortWithinPartitions("route")
-        .mapInArrow(lambda shard: repeated_ranges(shard, length, block), "text_id bigint, start int, end int"),
-        compact=True,
-    )
-
-    by_text = ranges.groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    verdicts = materialize(texts.join(by_text, "text_id", "left").selectExpr("address", "doc_id AS first_id", "ranges"))
+    rows = addressed_texts(docs)
+    verdicts = distilled(docs.sparkSession, lambda: _verdicts(rows, length, shard_bytes, block))
     whole = F.array(F.struct(F.lit(0).alias("start"), F.length("text").alias("end")))
-    return (
-        rows.join(verdicts, "address", "left")
-        .select("doc_id", "text", F.when(F.expr("doc_id > first_id"), whole).when(F.isnotnull("doc_id"), F.col("ranges")))
-        .toDF("doc_id", "text", "ranges")
-        .mapInArrow(_cut, from_arrow_schema(RESULT))
-    )
+    ranges = F.when(F.expr("doc_id > first_id"), whole).when(F.isnotnull("doc_id"), F.col("ranges"))
+    judged = rows.join(verdicts, "address", "left").select("doc_id", "text", ranges.alias("ranges"))
+    return judged.mapInArrow(_cut, from_arrow_schema(RESULT))
