@@ -76,15 +76,18 @@ def _pieces(batch: pa.RecordBatch, length: int, n_buckets: int) -> np.ndarray:
 
 
 def _compared(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pieces that are now known to share their route with another text, and one piece of each route, in order."""
+    """The pieces that are now known to share their route with another text, and the pieces to send on, by route.
+
+    Of a shared route, one piece is enough to tell others of it. The pieces of any other route all await an answer.
+    """
     order = np.argsort(pieces["route"])
-    heads, texts = np.flatnonzero(run_heads(pieces["route"][order])), pieces["text_id"][order]
+    is_head = run_heads(pieces["route"][order])
+    heads, changes = np.flatnonzero(is_head), np.cumsum(run_heads(pieces["text_id"][order]))
     sizes = np.diff(heads, append=len(order))
-    changes = np.cumsum(run_heads(texts))
-    shared = changes[heads + sizes - 1] > changes[heads]
-    found, examples = pieces.take(order[np.repeat(shared, sizes)]), pieces.take(order[heads])
-    examples["reported"] |= shared
-    return found[~found["reported"]], examples
+    shared = np.repeat(changes[heads + sizes - 1] > changes[heads], sizes)
+    found, onward = pieces.take(order[shared]), pieces.take(order[is_head | ~shared])
+    onward["reported"] |= shared[is_head | ~shared]
+    return found[~found["reported"]], onward
 
 
 def _packed(pieces: np.ndarray) -> bytes:
@@ -99,18 +102,18 @@ def _unpacked(data: bytes) -> np.ndarray:
 def shared_pieces(texts: DataFrame, n_bytes: int, length: int) -> DataFrame:
     """The pieces (``text_id``, ``start``, ``windows``, ``route``) whose route another text has too.
 
-    Each task compares its own pieces first and sends on one per route, so a passage that many texts share overloads
-    no group. The pieces that it has found shared by itself travel in groups of their own.
+    Each task compares its own pieces first and sends on one per shared route, so a passage that many texts have
+    overloads no group. The pieces that it has found shared by itself travel in groups of their own.
     """
     n_buckets = n_bytes // BUCKET_BYTES + 1
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "text", COMBINE_BYTES):
-            found, examples = _compared(_pieces(batch, length, n_buckets))
-            buckets = examples["route"] >> 32
+            found, onward = _compared(_pieces(batch, length, n_buckets))
+            buckets = onward["route"] >> 32
             heads = np.flatnonzero(run_heads(buckets))
             groups = [-1 - batch["text_id"][0].as_py(), *buckets[heads].tolist()]
-            parcels = [_packed(pieces) for pieces in (found, *np.split(examples, heads[1:]))]
+            parcels = [_packed(pieces) for pieces in (found, *np.split(onward, heads[1:]))]
             yield pa.record_batch({"bucket": groups, "pieces": parcels})
 
     def compare(group: pa.Table) -> pa.Table:

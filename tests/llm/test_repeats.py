@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from betaloom.llm.queries import repeat_report
-from betaloom.llm.repeats.anchors import choose_anchors
+from betaloom.llm.repeats import anchors
 from betaloom.llm.repeats.induced_sort import sorted_suffixes
 from betaloom.llm.repeats.removal import remove_repeats
 from betaloom.llm.repeats.spill import SpillQueue
@@ -83,7 +83,7 @@ def test_the_queue_keeps_its_order_on_disk():
 @pytest.mark.parametrize("length", [8, 10, 21, 50])
 def test_equal_windows_choose_equal_anchors(length):
     data = (prose(1, 50) + "a" * 99 + prose(2, 5) + prose(1, 50) + "a" * 77).encode()
-    firsts, hashes = choose_anchors(data, length)
+    firsts, hashes = anchors.choose_anchors(data, length)
     chosen = {}
     for start, anchor in enumerate(np.repeat(hashes, np.diff(firsts, append=len(data) - length + 1))):
         assert chosen.setdefault(data[start : start + length], anchor) == anchor
@@ -110,6 +110,16 @@ def test_odd_rows_lose_what_a_search_by_hand_finds(spark, tmp_path):
     assert_rows(repeat_report(spark, write_corpus(tmp_path, rows)), report_by_hand(rows))
 
 
+def test_a_passage_is_removed_each_time_that_a_text_has_it_whatever_task_has_the_original(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "COMBINE_BYTES", 1)
+    monkeypatch.setattr(anchors, "HASH_BYTES", 97)
+    monkeypatch.setattr(anchors, "BUCKET_BYTES", 500)
+    rows = [(i, " ".join(f"{prose(100 * i + j, 5)} {prose(i // 2, 20)}" for j in range(1, 4))) for i in range(8)]
+    cut = remove_repeats(documents(spark, rows))
+    expected = [(doc_id, data[~gone].tobytes()) for doc_id, data, gone in removed_by_hand(rows, 50)]
+    assert_rows(cut.select("doc_id", "kept"), expected)
+
+
 def test_crowded_anchors_and_tiny_blocks_change_nothing(spark):
     chance = random.Random(0)
     rows = [(i, "the hot passage".join("".join(chance.choices("ab", k=9)) for _ in range(2))) for i in range(150)]
