@@ -6,18 +6,18 @@ documents that are left, because rules overlap (Babu et al. 2004, "Adaptive orde
 """
 
 import string
-from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from operator import eq
 from time import perf_counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from betaloom.llm.batches import bounded_slices
+from betaloom.llm.batches import bounded_slices, gram_hashes, run_heads, word_hashes
 from betaloom.llm.corpus import utf8
 
 SPACES = b" \t\n\v\f\r"
@@ -79,16 +79,13 @@ class Text:
 
 
 def _repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(*(words[offset:] for offset in range(REPEAT_WINDOW))))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
+    windows = gram_hashes(word_hashes([words]), REPEAT_WINDOW)
+    ordered = np.sort(windows)
+    repeated = ordered[~run_heads(ordered)]
+    if not len(repeated):
         return 0
-    covered = end = 0
-    for start, window in enumerate(windows):
-        if counts[window] > 1:
-            covered += start + REPEAT_WINDOW - max(start, end)
-            end = start + REPEAT_WINDOW
-    return covered
+    starts = np.flatnonzero(np.isin(windows, repeated))
+    return REPEAT_WINDOW + int(np.minimum(np.diff(starts), REPEAT_WINDOW).sum())
 
 
 def too_short(text: Text) -> bool:

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
+BLOCK_CHARS = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -83,18 +84,22 @@ def listed(spans: Column) -> Column:
 def redacted(text: Column, spans: Column) -> Column:
     """A text with ``[KIND]`` in place of each span. Overlapping spans share the mark of the first. Null stays null."""
 
-    def rebuilt(ordered: Column, reach: Column, characters: Column) -> Column:
+    def rebuilt(ordered: Column, reach: Column, blocks: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            first, last = ((offset / BLOCK_CHARS).cast("int") for offset in (start, end))
+            around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.substr(around, start % BLOCK_CHARS + 1, end - start)
 
         def up_to(span: Column, i: Column) -> Column:
             mark = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
             return F.when(span.start >= reach[i], F.concat(between(reach[i], span.start), mark))
 
-        return F.concat_ws("", F.transform(ordered, up_to), between(F.element_at(reach, -1), F.size(characters)))
+        return F.concat_ws("", F.transform(ordered, up_to), between(F.element_at(reach, -1), F.length(text)))
 
     def if_any(ordered: Column) -> Column:
-        marked = let(reach_before(ordered), lambda reach: let(F.split(text, ""), lambda c: rebuilt(ordered, reach, c)))
+        # Finding an offset in UTF-8 takes time in proportion to it, so offsets are looked up in short blocks.
+        cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}+"), 0)
+        marked = let(reach_before(ordered), lambda reach: let(cut, lambda blocks: rebuilt(ordered, reach, blocks)))
         return F.when(F.size(ordered) > 0, marked).otherwise(text)
 
     return let(sorted_by(spans, lambda span: [span.start, -span.end]), if_any)
