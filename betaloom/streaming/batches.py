@@ -60,14 +60,19 @@ class ArrivalLog:
 
 
 class ChangeLog:
-    """A table of one row per key, kept as the rows that each batch changed."""
+    """A table of one row per key, kept as the rows that each batch changed.
 
-    def __init__(self, location: Location, keys: Sequence[str]):
-        self.keys = keys
+    The newest committed batches are merged once there are ``fan_in`` of like size. A large one is left alone until the
+    later ones outweigh it, so a row is rewritten only a logarithmic number of times.
+    """
+
+    def __init__(self, location: Location, keys: Sequence[str], fan_in: int = 8):
+        self.keys, self.fan_in = keys, fan_in
         self.table = ParquetTable(location, "batch", keys)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Keep the changed rows of a batch, and return them as read back."""
+        self._compact(before_batch=batch_id)
         self.table.replace_partitions(rows.withColumn("batch", F.lit(batch_id).cast("bigint")), [batch_id])
         return self.table.read([batch_id]).drop("batch")
 
@@ -80,21 +85,16 @@ class ChangeLog:
     def _latest(self, rows: DataFrame) -> DataFrame:
         return first_rows(rows, self.keys, [F.desc("batch")], 1).drop("place")
 
-    def compact(self, before_batch: int, fan_in: int = 8) -> None:
-        """Merge the newest committed batches once there are ``fan_in`` of like size.
-
-        A large batch is left alone until the later ones outweigh it, so a row is rewritten only a logarithmic number
-        of times.
-        """
+    def _compact(self, before_batch: int) -> None:
         self.table.complete_change()
-        batches = [int(name.partition("=")[2]) for name in self.table.location.matches("batch=*")]
-        merged, size = [], 0
-        for batch in sorted((batch for batch in batches if batch < before_batch), reverse=True):
+        stored = (int(name.partition("=")[2]) for name in self.table.location.matches("batch=*"))
+        committed, merged, size = sorted((batch for batch in stored if batch < before_batch), reverse=True), [], 0
+        for batch in committed if len(committed) >= self.fan_in else ():
             own = stored_bytes(self.table.read([batch]))
             if merged and own > 2 * size:
                 break
             merged, size = [*merged, batch], size + own
-        if len(merged) >= fan_in:
+        if len(merged) >= self.fan_in:
             rows = self._latest(self.table.read(merged)).withColumn("batch", F.lit(merged[0]).cast("bigint"))
             self.table.replace_partitions(rows, merged)
 

@@ -51,11 +51,6 @@ def stream_latest_betas(
     """
     tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, output_root)
     table = ChangeLog(warehouse.table("current_betas").location, ["symbol"])
-
-    def update(changed: DataFrame, batch_id: int) -> None:
-        table.compact(before_batch=batch_id)
-        table.append(changed, batch_id)
-
     newest = newest_rows(pack_betas(tables.stream("beta_history", files_per_batch)), ["symbol"])
-    drain(newest, warehouse.stream_state("current_betas") / "checkpoint", update, "update")
+    drain(newest, warehouse.stream_state("current_betas") / "checkpoint", table.append, "update")
     return table.current()

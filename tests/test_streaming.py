@@ -119,11 +119,10 @@ def test_a_late_row_opens_only_the_log_files_of_its_key(spark, tmp_path):
 
 
 def test_small_batches_are_merged_with_each_other_and_leave_the_large_one_alone(spark, tmp_path):
-    log = ChangeLog(Location(spark, tmp_path / "log"), ["id"])
+    log = ChangeLog(Location(spark, tmp_path / "log"), ["id"], fan_in=3)
     log.append(spark.range(20_000).selectExpr("id", "0L AS version"), 0)
     large = file_states(tmp_path / "log/batch=0")
     for batch in range(1, 5):
-        log.compact(batch, fan_in=3)
         log.append(small_frame(spark, [(0, batch), (batch, batch)], "id bigint, version bigint"), batch)
     assert tuples(log.current().where("id < 6")) == [(0, 4), (1, 1), (2, 2), (3, 3), (4, 4), (5, 0)]
     assert tuples(log.history().select("batch").distinct()) == [(0,), (3,), (4,)]
