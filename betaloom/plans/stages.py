@@ -34,14 +34,17 @@ LOGGED_FILES = 20
 def report_audit(verdicts: DataFrame, folders: Sequence[str], warehouse: Warehouse, name: str) -> DataFrame:
     """Store the verdicts on the files of some folders as a report, and warn of absent folders and files with issues."""
     tally, has_issue = Observation(), F.col("status") != "passed"
-    counted = verdicts.select(*audit.AUDIT_COLUMNS, "reason").observe(
-        tally, F.collect_set("folder").alias("folders"), F.count_if(has_issue).alias("issues")
-    )
-    stored = warehouse.report(name).stored(counted)
-    for folder in sorted(set(folders).difference(tally.get["folders"])):
-        log.warning("The folder %s is absent or holds no CSV files", folder)
-    if issues := tally.get["issues"]:
-        log.warning("%d files in %s have issues", issues, ", ".join(folders))
+    wanted = {f"files {folder}": F.col("folder") == folder for folder in folders}
+    wanted |= {f"issues {folder}": (F.col("folder") == folder) & has_issue for folder in folders}
+    counts = [F.count_if(condition).alias(key) for key, condition in (wanted | {"issues": has_issue}).items()]
+    stored = warehouse.report(name).stored(verdicts.select(*audit.AUDIT_COLUMNS, "reason").observe(tally, *counts))
+    totals = tally.get
+    for folder in folders:
+        if not (files := totals[f"files {folder}"]):
+            log.warning("The folder %s is absent or holds no CSV files", folder)
+        elif issues := totals[f"issues {folder}"]:
+            log.warning("%d of %d files in %s have issues", issues, files, folder)
+    if totals["issues"]:
         worst_first = stored.where(has_issue).orderBy(F.desc_nulls_first("violations"), "folder", "file_name")
         for file in worst_first.take(LOGGED_FILES):
             issue = file.reason or f"{file.violations} betas out of range"
