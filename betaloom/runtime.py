@@ -67,13 +67,14 @@ def _scratch_root(spark: SparkSession, checkpoint_dir: str) -> Location:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Hold a setting of the session for the length of a block."""
+    """Hold a setting of the session for the length of a block. Of overlapping blocks, the first restores it."""
     earlier = spark.conf.get(name)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, earlier)
+        if earlier != value:
+            spark.conf.set(name, earlier)
 
 
 def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
