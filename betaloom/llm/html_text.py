@@ -130,7 +130,8 @@ class _Page:
         attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attribute_text)}
         if tag == "a" and "href" not in attributes:
             return
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+        # The id of a heading is made of its own words, which say nothing of its role.
+        names = " ".join(attributes.get(name, "") for name in ("class", "role", "" if tag in HEADINGS else "id"))
         words = frozenset(word.lower() for word in NAME_WORD.findall(STATE_NAME.sub("", names)))
         hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
 

@@ -12,7 +12,7 @@ from tests.llm.corpus_cases import assert_rows, prose, write_corpus
 FIRST, SECOND, OTHER = prose(1, 70), prose(2, 50), prose(3, 25)
 LINKS = "".join(f'<li><a href="/{i}">{prose(10 + i, 3)}</a>' for i in range(6))
 TITLE = "<h1>Title</h1>"
-BODY = f"{TITLE}<p>{FIRST}<h2>Part</h2><ul><li>One<li>Two</ul><p>Yes.<blockquote><p>{SECOND}</blockquote>"
+BODY = f"{TITLE}<p>{FIRST}<h2 id=legal>Part</h2><ul><li>One<li>Two</ul><p>Yes.<blockquote><p>{SECOND}</blockquote>"
 ARTICLE = f"Title\n{FIRST}\nPart\nOne\nTwo\nYes.\n{SECOND}"
 COMMENTS = "".join(f'<article class="comment"><p>{prose(20 + i, 120)}</p></article>' for i in range(4))
 
