@@ -16,8 +16,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows with the logarithm of the longest chain.
     """
     links, moves = materialize(links.toDF("node", "other")), []
-    if links.isEmpty():
-        return links.toDF("node", "component")
     for step in count():
         both_ways = links.selectExpr("explode(array(node, other)) AS end", "node", "other")
         priority = F.least(*(F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("name")) for end in links.columns))
