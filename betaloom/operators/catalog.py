@@ -80,13 +80,14 @@ def with_path_fault(outputs: DataFrame, path: str) -> DataFrame:
 def delivery_status(catalog: DataFrame, holdings_files: DataFrame) -> DataFrame:
     """Per index, whether anything lies in or below its holdings folder, and whether a CSV file lies directly in it."""
     depth = F.explode(F.sequence(F.lit(1), F.size(F.split("folder", "/"))))
-    folders_and_parents = holdings_files.select("folder", depth.alias("depth")).selectExpr(
-        "substring_index(folder, '/', depth) AS holdings_folder"
+    folders_and_parents = (
+        holdings_files.withColumn("depth", depth)
+        .groupBy(F.expr("substring_index(folder, '/', depth) AS holdings_folder"))
+        .agg(F.expr("bool_or(depth = size(split(folder, '/')) AND endswith(file_name, '.csv')) AS has_files"))
+    )
+    return catalog.join(own_stage(folders_and_parents), "holdings_folder", "left").selectExpr(
+        "index_name", "has_files IS NOT NULL AS has_folder", "has_files IS TRUE AS has_files"
     )
-    csv_folders = holdings_files.where(F.col("file_name").endswith(".csv")).selectExpr("folder AS holdings_folder")
-    status = with_flag(catalog, "has_folder", "holdings_folder", folders_and_parents)
-    status = with_flag(status, "has_files", "holdings_folder", csv_folders)
-    return status.select("index_name", "has_folder", "has_files")
 
 
 def availability(

@@ -31,19 +31,29 @@ def key_copies(panel: DataFrame) -> DataFrame:
     return materialize(panel.where("symbol IS NOT NULL").groupBy(*PAIR_KEY).agg(F.count("*").alias("copies")))
 
 
-def coverage(holdings: DataFrame, panel: DataFrame) -> DataFrame:
-    """Per index, its holdings rows, their pairs with panel rows, and the rows with any pair."""
-    return coverage_by_copies(holdings, key_copies(panel))
-
-
-def coverage_by_copies(holdings: DataFrame, copies: DataFrame) -> DataFrame:
+def member_matches(holdings: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per index and symbol: its holdings rows, their pairs with panel rows, and the rows and dates without any."""
+    missed_date = F.when(F.isnull("copies"), F.col("snapshot_date"))
     return (
-        holdings.join(copies, PAIR_KEY, "left")
-        .groupBy("index_name")
+        holdings.join(key_copies(panel), PAIR_KEY, "left")
+        .groupBy("index_name", "symbol")
         .agg(
             F.count("*").alias("holdings_rows"),
             F.coalesce(F.sum("copies"), F.lit(0)).alias("pairs"),
-            F.count("copies").alias("matched_rows"),
+            F.count_if(F.isnull("copies")).alias("missing_rows"),
+            F.size(F.collect_set(missed_date)).cast("bigint").alias("missing_dates"),
+        )
+    )
+
+
+def coverage(matches: DataFrame) -> DataFrame:
+    """Per index, from the matches of its members: its holdings rows, their pairs, and the rows with any pair."""
+    return (
+        matches.groupBy("index_name")
+        .agg(
+            F.sum("holdings_rows").alias("holdings_rows"),
+            F.sum("pairs").alias("pairs"),
+            F.expr("sum(holdings_rows - missing_rows) AS matched_rows"),
         )
         .selectExpr(
             "*", "100 * pairs / holdings_rows AS coverage_pct", "100 * matched_rows / holdings_rows AS matched_pct"
@@ -62,13 +72,9 @@ def covered_weight(holdings: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
-def most_missed_symbols(holdings: DataFrame, panel: DataFrame, count: int = 10) -> DataFrame:
-    """Each index's symbols with the most rows that lack betas."""
-    missed = (
-        unmatched_holdings(holdings, panel)
-        .groupBy("index_name", "symbol")
-        .agg(F.count("*").alias("missing_rows"), F.count_distinct("snapshot_date").alias("missing_dates"))
-    )
+def most_missed_symbols(matches: DataFrame, count: int = 10) -> DataFrame:
+    """From the matches of its members, each index's symbols with the most rows that lack betas."""
+    missed = matches.where("missing_rows > 0")
     return first_rows(missed, ["index_name"], [F.desc("missing_rows"), "symbol"], count).select(
         "index_name", "place", "symbol", "missing_rows", "missing_dates"
     )

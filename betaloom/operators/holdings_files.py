@@ -136,7 +136,7 @@ def _scaled_rows(loaded_lines: DataFrame) -> DataFrame:
 
 
 class CleanedHoldings(NamedTuple):
-    """The checked files and their usable lines. Both read stored tables, so they are cheap to use again."""
+    """Stored tables of the checked files and of their usable lines."""
 
     files: DataFrame
     rows: DataFrame
@@ -147,7 +147,7 @@ def clean_holdings(drop: FileDrop, catalog: DataFrame) -> CleanedHoldings:
     offered = offered_files(drop, catalog)
     parsed = materialize(_parsed_lines(drop, offered))
     files = materialize(_judged(offered, parsed))
-    return CleanedHoldings(files, _scaled_rows(parsed.join(_loaded(files), "file_id")))
+    return CleanedHoldings(files, materialize(_scaled_rows(parsed.join(_loaded(files), "file_id"))))
 
 
 def dropped_lines(drop: FileDrop, checked_files: DataFrame) -> DataFrame:

@@ -165,11 +165,9 @@ def store_series(
         return series
 
     def report_coverage() -> None:
-        copies = coverage.key_copies(betas)
+        matches = materialize(coverage.member_matches(holdings, betas))
         warehouse.save_index_reports(
-            indices,
-            coverage=coverage.coverage_by_copies(holdings, copies),
-            most_missed_symbols=coverage.most_missed_symbols(holdings, copies),
+            indices, coverage=coverage.coverage(matches), most_missed_symbols=coverage.most_missed_symbols(matches)
         )
 
     return run_together(warehouse.spark, compute_and_store, report_coverage)[0]
