@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -35,7 +36,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert result.where("n_tokens = 0 OR n_tokens != size(ids)").isEmpty()
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_empty_tables_give_empty_results(spark, tmp_path, job):
+@pytest.fixture(scope="module")
+def results_on_empty_tables(spark, tmp_path_factory):
+    """Jobs without rows mostly wait, so several are run at a time."""
     pages = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}).empty_table()
-    assert job(spark, write_corpus(tmp_path, pages=pages)).collect() == []
+    folder = write_corpus(tmp_path_factory.mktemp("empty"), pages=pages)
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(lambda job: job(spark, folder).collect(), job) for job in JOBS}
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_empty_tables_give_empty_results(results_on_empty_tables, job):
+    assert results_on_empty_tables[job].result() == []
