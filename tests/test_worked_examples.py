@@ -5,6 +5,7 @@ FUND holds 3 A, 1 B and 4 GONE, then 1 A and 1 C. MARKET holds B in six lots, th
 """
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -106,14 +107,24 @@ def data_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("worked"), TABLES)
 
 
+@pytest.fixture(scope="module")
+def figures(spark, data_dir):
+    def run(job, rows: str, columns: str) -> list[tuple]:
+        return tuples(job(spark, data_dir).where(rows), *columns.split())
+
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(run, job, rows, columns) for job, rows, columns, _ in CASES}
+
+
 def series_of(spark, betas):
     rows = [("FUND", day, [beta]) for day, beta in zip(FRIDAYS, betas)]
     return small_frame(spark, rows, "index_name string, snapshot_date date, betas array<double>")
 
 
-@pytest.mark.parametrize(("job", "rows", "columns", "expected"), CASES, ids=[case[0].__name__ for case in CASES])
-def test_a_job_gives_the_figures_worked_out_by_hand(spark, data_dir, job, rows, columns, expected):
-    assert tuples(job(spark, data_dir).where(rows), *columns.split()) == [pytest.approx(row) for row in expected]
+@pytest.mark.parametrize("case", CASES, ids=lambda case: case[0].__name__)
+def test_a_job_gives_the_figures_worked_out_by_hand(figures, case):
+    job, _, _, expected = case
+    assert figures[job].result() == [pytest.approx(row) for row in expected]
 
 
 def test_an_alert_and_a_forecast_worked_out_by_hand(spark):
