@@ -15,10 +15,14 @@ item_windows AS (
     SELECT item_id,
         unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM items),
+doc_words AS (SELECT row_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM docs),
 doc_windows AS (
-    SELECT row_id, width, unnest(range(1, len(words) - width + 2)) AS place,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM docs, (SELECT DISTINCT width FROM items)),
+    SELECT row_id, width, place, array_to_string(onward[1:width], ' ') AS phrase
+    FROM (
+        SELECT *,
+            list(word) OVER (PARTITION BY row_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS onward
+        FROM doc_words)
+    JOIN (SELECT DISTINCT width FROM items) ON width <= len(onward)),
 hit_words AS (
     SELECT row_id, item_id, unnest(range(place, place + width)) AS word
     FROM doc_windows JOIN item_windows USING (phrase)),
