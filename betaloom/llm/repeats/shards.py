@@ -26,6 +26,13 @@ def blank_later_copies(pieces: pa.RecordBatch) -> pa.RecordBatch:
     return pieces.set_column(pieces.schema.get_field_index("piece"), "piece", blanked)
 
 
+def _with_rivals(pieces: pa.RecordBatch, edge_routes: np.ndarray) -> pa.RecordBatch:
+    """Of pieces in order of route, those whose route has another document's piece, or may have in another batch."""
+    routes = pieces["route"].to_numpy()
+    other_document = run_heads(pieces["doc_id"].to_numpy()) & ~run_heads(routes)
+    return pieces.filter(np.isin(routes, np.append(routes[other_document], edge_routes)))
+
+
 def repeated_windows(text: np.ndarray, ends: np.ndarray, doc_ids: np.ndarray, length: int, block: int) -> np.ndarray:
     """Marks where a window starts that an earlier document has too, in pieces that are laid end to end.
 
@@ -51,13 +58,13 @@ def repeated_windows(text: np.ndarray, ends: np.ndarray, doc_ids: np.ndarray, le
 
 
 def repeated_ranges(shard: Iterator[pa.RecordBatch], length: int, block: int) -> Iterator[pa.RecordBatch]:
-    """The byte ranges of texts that repeated windows cover. They may overlap."""
+    """From pieces in order of ``route``, the byte ranges of texts that repeated windows cover. They may overlap."""
     text, columns = ArrayWriter(np.uint8), {name: ArrayWriter(np.int64) for name in ("text_id", "doc_id", "end")}
     ends = ArrayWriter(np.int64)
     for pieces in map(blank_later_copies, shard):
         known = pieces["piece"].is_null()
         yield pieces.filter(known).select(RANGES.names).cast(RANGES)
-        pieces = pieces.filter(pc.invert(known))
+        pieces = _with_rivals(pieces.filter(pc.invert(known)), pieces["route"].to_numpy()[[0, -1]])
         ends.append(text.size + np.cumsum(pc.binary_length(pieces["piece"]).to_numpy(), dtype=np.int64))
         text.append(np.frombuffer(b"".join(pieces["piece"].to_numpy(zero_copy_only=False)), np.uint8))
         for name, column in columns.items():
