@@ -4,10 +4,14 @@ The percentile ranks every cell among all cells of its snapshot. Sorting a row p
 with ten times its size in keys. So rows are dealt into blocks of bounded size and each block is sorted within a task.
 A snapshot of several blocks is then ranked as in a sample sort: the blocks cut their sorted values at common points,
 one task per range of values adds up the counts of all blocks, and each block gets back the percentiles of its values.
+
+With b blocks that makes b * b pieces. Where b is large they go through relays, each of which merges one coarse range of
+sqrt(b) blocks and then acts as a block itself, so that no task sends or receives more than sqrt(b) pieces.
 """
 
 import math
-from typing import TypeVar
+from itertools import pairwise
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,9 @@ SCALE_DIVISOR = 34.0
 BLOCK_CELLS = 4_000_000
 SAMPLE_CELLS_PER_BLOCK = 50_000
 
+# Up to so many blocks send their pieces straight to the ranges. Relays change the plan, never the result.
+DIRECT_BLOCKS = 256
+
 # The approximate form looks values up among 2^SKETCH_DEPTH - 1 quantiles, each within 1 / SKETCH_ACCURACY in rank.
 # Together that is at most 0.0015 in rank, or 0.0045 in beta.
 SKETCH_DEPTH = 9
@@ -85,13 +92,18 @@ def standardize(rows: DataFrame, scales: DataFrame, snapshot: str) -> DataFrame:
 
 
 def normalize(
-    rows: DataFrame, scales: DataFrame, snapshot: str, row_id: str, block_cells: int = BLOCK_CELLS
+    rows: DataFrame,
+    scales: DataFrame,
+    snapshot: str,
+    row_id: str,
+    block_cells: int = BLOCK_CELLS,
+    direct_blocks: int = DIRECT_BLOCKS,
 ) -> DataFrame:
     """Replace ``betas`` by the exact percentiles of their z-scores within the snapshot, on the common scale."""
     schema = standardize(rows, scales, snapshot).schema
     sizes = scales.select(snapshot, F.ceil(F.col("row_count") * F.size("mean_beta") / block_cells).alias("blocks"))
     large = sizes.where("blocks > 1")
-    if large.isEmpty():
+    if not (widest := large.orderBy(F.desc("blocks")).first()):
         snapshots = standardize(rows, scales, snapshot).groupBy(snapshot)
         return snapshots.applyInArrow(lambda whole: _rescale_block(whole, None), schema)
 
@@ -104,28 +116,57 @@ def normalize(
     sample = dealt(rows.where(F.hash(row_id) % thinning == 0), large).where(F.col("block") < thinning)
     # Both passes over the blocks read this one shuffle.
     blocks = dealt(rows, sizes).repartition(snapshot, "block")
-    percentiles = _rank_across_blocks(blocks.join(large.select(snapshot), snapshot), sample, snapshot)
+    of_large = blocks.join(large.select(snapshot), snapshot)
+    percentiles = _rank_across_blocks(of_large, sample, snapshot, relayed=widest.blocks > direct_blocks)
     ranked_blocks = blocks.groupBy(snapshot, "block").cogroup(percentiles.groupBy("snapshot", "block"))
     return ranked_blocks.applyInArrow(_rescale_block, schema)
 
 
-def _rank_across_blocks(blocks: DataFrame, sample: DataFrame, snapshot: str) -> DataFrame:
+def _rank_across_blocks(blocks: DataFrame, sample: DataFrame, snapshot: str, relayed: bool) -> DataFrame:
     """Per snapshot, block and range, the percentiles of the block's distinct values in that range."""
     key = f"snapshot {blocks.schema[snapshot].dataType.simpleString()}"
+    address = f"{key}, block bigint, range bigint"
+    piece = f"{address}, cells_below bigint, cells bigint, values binary, repeats binary"
+    answer = f"{address}, percentiles binary"
     cuts = (
         sample.select(F.col(snapshot).alias("snapshot"), "blocks", "betas")
         .groupBy("snapshot")
-        .applyInArrow(_choose_cuts, f"{key}, blocks bigint, cuts binary")
-        .selectExpr("snapshot", "explode(sequence(0, blocks - 1)) AS block", "cuts")
+        .applyInArrow(_choose_cuts, f"{key}, blocks bigint, cuts array<double>")
+        .withColumn("span", F.ceil(F.sqrt("blocks")) if relayed else F.col("blocks"))
     )
-    piece = f"{key}, block bigint, range int"
-    return (
-        blocks.groupBy(snapshot, "block")
-        .cogroup(cuts.groupBy("snapshot", "block"))
-        .applyInArrow(_cut_block, f"{piece}, cells_below bigint, cells bigint, values binary, repeats binary")
-        .groupBy("snapshot", "range")
-        .applyInArrow(_rank_range, f"{piece}, percentiles binary")
+
+    def cut_blocks(chosen: DataFrame) -> DataFrame:
+        plans = chosen.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+        plans = plans.selectExpr("snapshot", "block", "block - block % span AS first_range", "cuts")
+        paired = blocks.groupBy(snapshot, "block").cogroup(plans.groupBy("snapshot", "block"))
+        return paired.applyInArrow(_cut_block, piece)
+
+    def ranked(pieces: DataFrame) -> DataFrame:
+        return pieces.groupBy("snapshot", "range").applyInArrow(_rank_range, answer)
+
+    if not relayed:
+        return ranked(cut_blocks(cuts))
+
+    # Each run of span blocks has span relays, and each relay serves a run of span ranges.
+    cuts = materialize(cuts)
+    coarse = cuts.withColumn("cuts", F.expr("filter(cuts, (cut, i) -> (i + 1) % span = 0)"))
+    fine = (
+        cuts.withColumn("block", F.expr("explode(sequence(0, span * span - 1))"))
+        .withColumn("first_range", F.expr("block % span * span"))
+        .selectExpr("snapshot", "block", "first_range", "slice(cuts, first_range + 1, span - 1) AS cuts")
     )
+    relays = materialize(cut_blocks(coarse)).groupBy("snapshot", "range")
+    answers = ranked(relays.cogroup(fine.groupBy("snapshot", "block")).applyInArrow(_cut_relay, piece))
+    return relays.cogroup(answers.groupBy("snapshot", "block")).applyInArrow(_answer_relay, answer)
+
+
+class _Tally(NamedTuple):
+    """Sorted distinct values and their counts, out of so many ``cells``, of which ``cells_below`` are smaller."""
+
+    values: np.ndarray
+    repeats: np.ndarray
+    cells_below: int
+    cells: int
 
 
 def _exclusive_percentiles(repeats: np.ndarray, cells_below: int, cells: int) -> np.ndarray:
@@ -146,39 +187,65 @@ def _choose_cuts(sample: pa.Table) -> pa.Table:
     values, _ = _distinct_scores(sample)
     ranges = min(sample["blocks"][0].as_py(), len(values))
     cuts = values[np.arange(1, ranges) * len(values) // max(ranges, 1)]
-    return sample.select(["snapshot", "blocks"]).slice(0, 1).append_column("cuts", pa.array([cuts.tobytes()]))
+    return sample.select(["snapshot", "blocks"]).slice(0, 1).append_column("cuts", pa.array([cuts]))
 
 
-def _cut_block(key: tuple[pa.Scalar, ...], block: pa.Table, chosen: pa.Table) -> pa.Table:
-    """One piece per range: the block's distinct values in it, and how many of its cells lie below it and in all.
+def _pieces(key: tuple[pa.Scalar, ...], tally: _Tally, plan: pa.Table) -> pa.Table:
+    """The tally of each range that a plan's cuts make. Without a plan there is one range.
 
     Equal values travel once with their count, so a flood of ties loads no range.
     """
-    values, repeats = _distinct_scores(block)
-    ends = np.searchsorted(values, np.frombuffer(chosen["cuts"][0].as_py() if len(chosen) else b""))
+    first_range, cuts = (plan["first_range"][0].as_py(), plan["cuts"][0].as_py()) if len(plan) else (0, [])
+    ends = np.searchsorted(tally.values, cuts)
     ranges = len(ends) + 1
     return pa.table(
         {
             "snapshot": pa.repeat(key[0], ranges),
             "block": pa.repeat(key[1], ranges),
-            "range": np.arange(ranges, dtype=np.int32),
-            "cells_below": np.r_[0, np.cumsum(repeats)][np.r_[0, ends]],
-            "cells": np.full(ranges, repeats.sum()),
-            "values": [piece.tobytes() for piece in np.split(values, ends)],
-            "repeats": [piece.tobytes() for piece in np.split(repeats.astype(np.int32), ends)],
+            "range": first_range + np.arange(ranges),
+            "cells_below": tally.cells_below + np.r_[0, np.cumsum(tally.repeats)][np.r_[0, ends]],
+            "cells": np.full(ranges, tally.cells),
+            "values": [piece.tobytes() for piece in np.split(tally.values, ends)],
+            "repeats": [piece.tobytes() for piece in np.split(tally.repeats, ends)],
         }
     )
 
 
-def _rank_range(pieces: pa.Table) -> pa.Table:
-    """Merge the pieces of one range, and answer each with the percentiles of its values."""
-    values = [np.frombuffer(piece) for piece in pieces["values"].to_pylist()]
-    _, ranks = np.unique(np.concatenate(values), return_inverse=True)
-    repeats = np.bincount(ranks, np.frombuffer(b"".join(pieces["repeats"].to_pylist()), np.int32))
+def _merged(pieces: pa.Table) -> tuple[_Tally, np.ndarray]:
+    """The tally of all the pieces of one range, and the place in it of each of their values."""
+    values, places = np.unique(np.frombuffer(b"".join(pieces["values"].to_pylist())), return_inverse=True)
+    repeats = np.bincount(places, np.frombuffer(b"".join(pieces["repeats"].to_pylist()), np.int64))
     cells_below, cells = (pieces[name].to_numpy().sum() for name in ("cells_below", "cells"))
-    percentiles = _exclusive_percentiles(repeats, cells_below, cells)[ranks]
-    returned = [piece.tobytes() for piece in np.split(percentiles, np.cumsum([len(piece) for piece in values])[:-1])]
-    return pieces.select(["snapshot", "block", "range"]).append_column("percentiles", pa.array(returned))
+    return _Tally(values, repeats.astype(np.int64), cells_below, cells), places
+
+
+def _answers(pieces: pa.Table, percentiles: np.ndarray) -> pa.Table:
+    """Each piece's share of the percentiles of their values, which are laid end to end."""
+    bounds = np.cumsum([0, *(len(values) // percentiles.itemsize for values in pieces["values"].to_pylist())])
+    shares = pa.array([percentiles[start:end].tobytes() for start, end in pairwise(bounds)], pa.binary())
+    return pieces.select(["snapshot", "block", "range"]).append_column("percentiles", shares)
+
+
+def _received(answers: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(answers.sort_by("range")["percentiles"].to_pylist()))
+
+
+def _cut_block(key: tuple[pa.Scalar, ...], block: pa.Table, plan: pa.Table) -> pa.Table:
+    values, repeats = _distinct_scores(block)
+    return _pieces(key, _Tally(values, repeats, 0, repeats.sum()), plan)
+
+
+def _cut_relay(key: tuple[pa.Scalar, ...], pieces: pa.Table, plan: pa.Table) -> pa.Table:
+    return _pieces(key, _merged(pieces)[0], plan)
+
+
+def _rank_range(pieces: pa.Table) -> pa.Table:
+    tally, places = _merged(pieces)
+    return _answers(pieces, _exclusive_percentiles(tally.repeats, tally.cells_below, tally.cells)[places])
+
+
+def _answer_relay(pieces: pa.Table, answers: pa.Table) -> pa.Table:
+    return _answers(pieces, _received(answers)[_merged(pieces)[1]])
 
 
 def _rescale_block(block: pa.Table, ranked: pa.Table | None) -> pa.Table:
@@ -189,10 +256,7 @@ def _rescale_block(block: pa.Table, ranked: pa.Table | None) -> pa.Table:
     scores = to_matrix(rows["betas"])
     present = ~np.isnan(scores)
     _, ranks, repeats = np.unique(scores[present], return_inverse=True, return_counts=True)
-    if ranked:
-        percentiles = np.frombuffer(b"".join(ranked.sort_by("range")["percentiles"].to_pylist()))
-    else:
-        percentiles = _exclusive_percentiles(repeats, 0, repeats.sum())
+    percentiles = _received(ranked) if ranked else _exclusive_percentiles(repeats, 0, repeats.sum())
     betas = np.full(scores.shape, np.nan)
     betas[present] = _to_common_scale(percentiles)[ranks]
     return rows.set_column(rows.column_names.index("betas"), "betas", to_vectors(betas))

@@ -42,8 +42,8 @@ def test_the_two_lowest_of_distinct_values_share_a_rank(spark):
     assert (betas.ravel() * 34 + 50.5) / 100 * 6 == pytest.approx([1, 1, 2, 3, 5])
 
 
-@pytest.mark.parametrize("block_cells", [1_000_000, 150, 7])
-def test_ranks_do_not_depend_on_how_a_snapshot_is_split(spark, block_cells):
+@pytest.mark.parametrize(("block_cells", "direct_blocks"), [(1_000_000, 256), (150, 256), (7, 256), (150, 1), (7, 1)])
+def test_ranks_do_not_depend_on_how_a_snapshot_is_split_or_relayed(spark, block_cells, direct_blocks):
     rng = np.random.default_rng(0)
     plain = rng.normal(size=(200, 4))
     plain[rng.random(plain.shape) < 0.1] = np.nan
@@ -54,7 +54,8 @@ def test_ranks_do_not_depend_on_how_a_snapshot_is_split(spark, block_cells):
     snapshots = [plain, tied, sparse, np.full((50, 4), 2.0), np.full((50, 4), np.nan), np.array([[1, *[np.nan] * 3]])]
 
     expected = np.vstack([by_counting(snapshot) for snapshot in snapshots])
-    np.testing.assert_allclose(normalized(spark, snapshots, block_cells=block_cells), expected, atol=1e-12)
+    found = normalized(spark, snapshots, block_cells=block_cells, direct_blocks=direct_blocks)
+    np.testing.assert_allclose(found, expected, atol=1e-12)
 
 
 def test_normalised_files_keep_their_names_headers_and_leading_fields(spark, odd_dir, tmp_path):
