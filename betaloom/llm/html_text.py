@@ -45,13 +45,22 @@ FURNITURE_WORDS = frozenset(
 
 # Words that name the article, and class names that only describe a state, such as "has-sidebar".
 ARTICLE_WORDS = frozenset("article entry post story".split())
-STATE_NAME = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category)[-_]\S*")
+STATE_NAME = re.compile(r"(?<!\S)(?:(?:has|is|no|with|tag|category)[-_]\S*|comments[-_](?:open|closed))")
+
+# Tags and words for the parts that frame an article, and words for a box that may be around it and them.
+FRAME_NAMES = frozenset("aside footer menu nav navbar navigation sidebar".split())
+LAYOUT_WORDS = frozenset("container content layout main page site wrap wrapper".split())
 
 # A comment, a declaration or a tag. One that is cut off runs to the end, so no input is searched twice.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?|<[!?/][^>]*+>?""", re.S
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?|<[!?/][^>]*+>?""",
+    re.S,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.I)
+# A decimal reference. Eight digits are beyond every code point, so those after them change nothing.
+NUMBERED_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،।]")
 
@@ -75,6 +84,8 @@ class _Element:
     suspect: bool = False
     in_story: bool = False
     has_title: bool = False
+    may_wrap: bool = False
+    holds_frame: bool = False
     chars: int = 0
 
 
@@ -102,7 +113,7 @@ class _Page:
             if match[1]:
                 self._close(tag)
             elif tag in RAW_TEXT and not match[3].endswith("/"):
-                end = re.compile(rf"</{tag}\b[^>]*>?|\Z", re.I).search(html, position)
+                end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.I).search(html, position)
                 position = end.end()
             elif tag and tag not in ("html", "head"):
                 self._open(tag, match[3])
@@ -111,7 +122,7 @@ class _Page:
 
     def _text(self, raw: str) -> None:
         if raw and not self.stack[-1].unread:
-            self.parts.append(text := unescape(raw))
+            self.parts.append(text := unescape(NUMBERED_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw))
             self.link_chars += len(text) if self.open_tags["a"] else 0
 
     def _end_block(self) -> None:
@@ -125,6 +136,8 @@ class _Page:
         if tag in BLOCKS:
             while (current := self.stack[-1].block.tag) == "p" or current in ENDED_BY.get(tag, ()):
                 self._close(current)
+        elif tag == "a" == self.stack[-1].tag:
+            self._close(tag)
         if tag in VOID or (attribute_text.endswith("/") and tag not in BLOCKS and tag != "a"):
             return
         attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attribute_text)}
@@ -133,7 +146,7 @@ class _Page:
         # The id of a heading is made of its own words, which say nothing of its role.
         names = " ".join(attributes.get(name, "") for name in ("class", "role", "" if tag in HEADINGS else "id"))
         words = frozenset(word.lower() for word in NAME_WORD.findall(STATE_NAME.sub("", names)))
-        hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+        hidden = "hidden" in attributes or bool("style" in attributes and HIDING_STYLE.search(attributes["style"]))
 
         parent = self.stack[-1]
         element = _Element(tag, self.paths.setdefault((parent.path, tag, words), len(self.paths) + 1), parent)
@@ -147,6 +160,9 @@ class _Page:
             # An article inside another is a comment on it.
             nested = tag == "article" and self.open_tags[tag] > 0
             element.suspect = page_header or nested or tag in FURNITURE or bool(words & FURNITURE_WORDS)
+        if element.suspect:
+            element.may_wrap = tag == "form" or (tag == "div" and "sidebar" in words and bool(words & LAYOUT_WORDS))
+            parent.holds_frame |= tag in FRAME_NAMES or bool(words & FRAME_NAMES)
         element.has_title = tag in ("h1", "main")
         self.elements.append(element)
         self.stack.append(element)
@@ -162,7 +178,10 @@ class _Page:
             self.open_tags[self.stack.pop().tag] -= 1
 
     def candidates(self) -> list[_Block]:
-        """The blocks outside furniture. What holds the title and most of the text is a wrapper, whatever its name."""
+        """The blocks outside furniture. What holds the title and most of the text is a wrapper, whatever its name.
+
+        If that leaves nothing but links, so is a form or a layout box that has a menu, sidebar or footer inside it.
+        """
         for block in self.blocks:
             block.element.chars += len(block.text) - block.link_chars
         root, *elements = self.elements
@@ -171,10 +190,17 @@ class _Page:
             if element.has_title or not element.suspect:
                 element.parent.chars += element.chars
                 element.parent.has_title |= element.has_title
+            element.parent.holds_frame |= element.holds_frame
+        wrappers = {element for element in elements if element.has_title and 2 * element.chars > root.chars}
+        blocks = self._outside_furniture(wrappers)
+        if any(len(block.text) > block.link_chars for block in blocks):
+            return blocks
+        return self._outside_furniture(wrappers.union(each for each in elements if each.may_wrap and each.holds_frame))
+
+    def _outside_furniture(self, wrappers: set[_Element]) -> list[_Block]:
         furniture = set()
-        for element in elements:
-            wrapper = element.has_title and 2 * element.chars > root.chars
-            if element.parent in furniture or (element.suspect and not wrapper):
+        for element in self.elements:
+            if element.parent in furniture or (element.suspect and element not in wrappers):
                 furniture.add(element)
         return [block for block in self.blocks if block.element not in furniture]
 

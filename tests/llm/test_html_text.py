@@ -40,6 +40,24 @@ def test_the_article_is_found_in_common_layouts(layout):
     assert main_text(f"<!DOCTYPE html><html><head><title>Site</title></head>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form id=all><div id=menu><ul>{links}</ul></div><div id=content>{story}</div></form>",
+        "<div class=content-sidebar-wrap><div class=content>{story}</div><div class=sidebar><p>{other}</div></div>",
+        "<div class='layout sidebar-left'><article>{story}</article><aside><p>{other}</aside></div>",
+        "<article class='post comments-open'>{story}</article><div class=comments><h2>Comments</h2><p>{other}</div>",
+        "<a href=/>Home<a href=/next>Next</a><div>{story}</div>",
+        "<div>{story}</div><div class=sidebar-container><p>{other}</div><form><p>{other}<p class=notice>Wrong</form>",
+    ],
+    ids=["form", "layout box", "layout class", "state class", "unclosed link", "true furniture"],
+)
+def test_an_article_needs_no_first_level_heading_and_its_frame_alone_is_no_text(page):
+    story = f"<h2>Title</h2><p>{FIRST}<p>{SECOND}"
+    assert main_text(page.format(story=story, links=LINKS, other=OTHER)) == f"Title\n{FIRST}\n{SECOND}"
+    assert main_text(page.format(story="", links=LINKS, other=OTHER)) == ""
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -50,8 +68,12 @@ def test_the_article_is_found_in_common_layouts(layout):
         (f"<nav><ul>{LINKS}</ul></nav><footer>{OTHER}</footer>", ""),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         ("<p>start" + "<!--<a b='" * 20_000, "start"),
+        (f"<p>a &#{'9' * 5000}; b &#{'0' * 5000}65; c &#00;", "a \ufffd b A c \ufffd"),
+        ("<p><!-->one <!--->two <!-- no --!>three<!-- no -->", "one two three"),
+        ("<script>a = '</script-x> no'</SCRIPT ><p>yes", "yes"),
+        ("<p>yes<p style='DISPLAY : None'>no<p style='visibility:hidden'>no", "yes"),
     ],
-    ids=range(7),
+    ids=range(11),
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     assert main_text(page) == text
