@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from betaloom.filesystem import Location
 from betaloom.llm.corpus import content_address, free_name, or_empty
-from betaloom.llm.spans import as_span, find_matches, redacted, sorted_by
-from betaloom.runtime import materialize, scratch_folder
+from betaloom.llm.spans import as_span, find_matches, redact_rows, sorted_by
+from betaloom.runtime import BROADCAST_BYTES, materialize, scratch_folder, stored_bytes
 
 LEDGER_SCHEMA = "blob_id binary, scanned array<string>, findings array<struct<rule: string, start: int, end: int>>"
 
@@ -98,16 +98,25 @@ class BlobLedger:
         merged = F.array_distinct(F.flatten(F.collect_set(column)))
         return materialize(entries.groupBy("blob_id").agg(merged.alias(column)))
 
-    def unseen(self, versions: DataFrame) -> DataFrame:
-        """Each distinct ``text`` that a rule has yet to see, with its ``blob_id`` and the ``pending`` rule versions."""
+    def unseen(self, versions: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+        """Each distinct ``text`` that a rule has yet to see, with its ``blob_id`` and the ``pending`` rule versions.
+
+        A ledger that has entries is first compared with the addresses alone. If the unseen ones fit into
+        ``broadcast_bytes``, their texts are picked out where they lie, and no text that was seen before is shuffled.
+        """
         blobs = versions.select(content_address("text").alias("blob_id"), or_empty("text").alias("text"))
-        pending = F.array_except(F.lit(list(self.rules)), F.coalesce("scanned", F.array()))
-        return (
-            blobs.dropDuplicates(["blob_id"])
-            .join(self._gathered(self.entries(), "scanned"), "blob_id", "left")
-            .select("blob_id", "text", pending.alias("pending"))
-            .where(F.size("pending") > 0)
-        )
+        scanned = self._gathered(self.entries(), "scanned")
+        pending = F.array_except(F.lit(list(self.rules)), F.coalesce("scanned", F.array())).alias("pending")
+
+        def outstanding(rows: DataFrame) -> DataFrame:
+            distinct = rows.dropDuplicates(["blob_id"]).join(scanned, "blob_id", "left")
+            return distinct.select(*rows.columns, pending).where(F.size("pending") > 0)
+
+        if not scanned.isEmpty():
+            wanted = materialize(outstanding(blobs.select("blob_id")))
+            if stored_bytes(wanted) <= broadcast_bytes:
+                return blobs.join(F.broadcast(wanted), "blob_id").dropDuplicates(["blob_id"])
+        return outstanding(blobs)
 
     def update(self, versions: DataFrame) -> None:
         """Search what is unseen and record it, also where nothing was found."""
@@ -140,8 +149,4 @@ class BlobLedger:
         ``length_column`` names a column that holds the length of the text, to be brought up to date.
         """
         column = free_name(versions, "secrets")
-        rows = self.scan(versions, column).withColumn("text", redacted(F.col("text"), F.col(column)))
-        if length_column:
-            length = F.when(F.size(column) > 0, F.length("text")).otherwise(F.col(length_column))
-            rows = rows.withColumn(length_column, length)
-        return rows.drop(column)
+        return redact_rows(self.scan(versions, column), column, length_column)

@@ -6,7 +6,7 @@ proportion to the text however many spans it has.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
@@ -103,3 +103,12 @@ def redacted(text: Column, spans: Column) -> Column:
         return F.when(F.size(ordered) > 0, marked).otherwise(text)
 
     return let(sorted_by(spans, lambda span: [span.start, -span.end]), if_any)
+
+
+def redact_rows(rows: DataFrame, spans: str, length_column: str | None = None) -> DataFrame:
+    """Redact each ``text`` by a column of spans, and drop that column. The length follows a text that changes."""
+    rows = rows.withColumn("text", redacted(F.col("text"), F.col(spans)))
+    if length_column:
+        length = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col(length_column))
+        rows = rows.withColumn(length_column, length)
+    return rows.drop(spans)
