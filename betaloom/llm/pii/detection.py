@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from betaloom.llm.corpus import free_name, or_empty
 from betaloom.llm.pii.candidates import KINDS, base_spans, candidates
 from betaloom.llm.pii.model import SpanModel
-from betaloom.llm.spans import as_span, let, reach_before, redacted, sorted_by
+from betaloom.llm.spans import as_span, let, reach_before, redact_rows, sorted_by
 
 
 def _combined(base: Column, accepted: Column) -> Column:
@@ -38,8 +38,11 @@ def find_personal_data(docs: DataFrame, model: SpanModel, column: str = "persona
     return docs.withColumn(column, candidates(text)).withColumn(column, found)
 
 
-def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """All rows, with a mark such as ``[EMAIL]`` in place of each span. Other texts, null too, stay as they are."""
+def redact_personal_data(docs: DataFrame, model: SpanModel, length_column: str | None = None) -> DataFrame:
+    """All rows, with a mark such as ``[EMAIL]`` in place of each span. Other texts, null too, stay as they are.
+
+    ``length_column`` names a column that holds the length of the text, to be brought up to date.
+    """
     column = free_name(docs, "personal_data")
     found = find_personal_data(docs, model, column)
-    return found.withColumn("text", redacted(F.col("text"), F.col(column)["spans"])).drop(column)
+    return redact_rows(found.withColumn(column, F.col(column)["spans"]), column, length_column)
