@@ -123,7 +123,7 @@ class TalliedAudit(NamedTuple):
 def audit_and_keep_tallies(drop: FileDrop) -> TalliedAudit:
     files = drop.csv_files()
     tallies = materialize(tally_columns(drop, files))
-    return TalliedAudit(audit_files(files, tallies), tallies)
+    return TalliedAudit(materialize(audit_files(files, tallies)), tallies)
 
 
 def roll_up(audit: DataFrame, folders: Sequence[str]) -> DataFrame:

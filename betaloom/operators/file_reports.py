@@ -9,9 +9,9 @@ def rejected_files(checked_files: DataFrame, owner: str) -> DataFrame:
     return checked_files.where("status != 'loaded'").select(owner, "file_name", "status", "reason")
 
 
-def file_totals(files: DataFrame, *keys: str, success: str = "loaded") -> DataFrame:
+def file_totals(files: DataFrame, *keys: str) -> DataFrame:
     """The numbers of processed and of failed files."""
-    succeeded = F.col("status") == success
+    succeeded = F.col("status") == "loaded"
     return files.groupBy(*keys).agg(
         F.count_if(succeeded).alias("processed_files"), F.count_if(~succeeded).alias("failed_files")
     )

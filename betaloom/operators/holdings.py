@@ -12,22 +12,25 @@ MEMBER_KEY = ["index_name", "symbol"]
 
 
 def summarize_holdings(holdings: DataFrame) -> DataFrame:
-    """Per index, its rows, symbols and dates, and the range of its dates' total weights."""
-    dates = (
-        holdings.groupBy(*SERIES_KEY)
-        .agg(F.count("*").alias("row_count"), F.sum("weight").alias("total_weight"))
+    """Per index, its rows, symbols and dates, and the range of its dates' total weights. One scan gives them all."""
+
+    def of_dates(column: str) -> Column:
+        return F.when(F.col("is_date"), F.col(column))
+
+    return (
+        holdings.groupingSets([SERIES_KEY, MEMBER_KEY], *SERIES_KEY, "symbol")
+        .agg(F.count("*").alias("rows"), F.sum("weight").alias("total"), (F.grouping("symbol") == 1).alias("is_date"))
         .groupBy("index_name")
         .agg(
-            F.sum("row_count").alias("row_count"),
-            F.count("*").alias("dates"),
+            F.sum(of_dates("rows")).alias("row_count"),
+            F.count("symbol").alias("symbols"),
+            F.count_if("is_date").alias("dates"),
             F.min("snapshot_date").alias("first_date"),
             F.max("snapshot_date").alias("last_date"),
-            F.min("total_weight").alias("min_total_weight"),
-            F.max("total_weight").alias("max_total_weight"),
+            F.min(of_dates("total")).alias("min_total_weight"),
+            F.max(of_dates("total")).alias("max_total_weight"),
         )
     )
-    symbols = holdings.groupBy("index_name").agg(F.count_distinct("symbol").alias("symbols"))
-    return dates.join(symbols, "index_name").select("index_name", "row_count", "symbols", *dates.columns[2:])
 
 
 def largest_holdings(holdings: DataFrame, count: int = 10) -> DataFrame:

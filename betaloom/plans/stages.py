@@ -78,8 +78,10 @@ def publish_normalized(drop: FileDrop, audited: audit.TalliedAudit, warehouse: W
 
 def report_normalization(outcomes: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store what became of each raw file, and log the totals."""
-    stored = warehouse.report("normalization").stored(outcomes.drop("file_id"))
-    done, failed = file_totals(stored, success="done").first()
+    tally, is_done = Observation(), F.col("status") == "done"
+    counted = outcomes.observe(tally, F.count_if(is_done).alias("done"), F.count_if(~is_done).alias("failed"))
+    stored = warehouse.report("normalization").stored(counted.drop("file_id"))
+    done, failed = tally.get["done"], tally.get["failed"]
     log.log(logging.WARNING if failed else logging.INFO, "Normalised %d raw files; %d could not be", done, failed)
     return stored
 
@@ -90,30 +92,26 @@ def store_panel(drop: FileDrop, warehouse: Warehouse, normalized: FileDrop | Non
     The files that were just ``normalized`` take the place of the delivered ones of their names.
     """
     drop = drop.within(*panel.PANEL_FOLDERS)
-    if normalized is None:
-        files = materialize(panel.check_snapshot_files(drop))
-        rows = panel.panel_rows(drop, files, factors := panel.delivered_factors(files))
-    else:
-        delivered = panel.check_snapshot_files(drop.without(normalized.files)).withColumn("is_new", F.lit(False))
-        new = panel.check_normalized_files(normalized.files).withColumn("is_new", F.lit(True))
-        files = materialize(delivered.unionByName(new))
-        rows = panel.panel_rows(drop, files.where("NOT is_new"), factors := panel.delivered_factors(files))
+    delivered = drop if normalized is None else drop.without(normalized.files)
+    files = panel.check_snapshot_files(delivered).withColumn("is_new", F.lit(False))
+    if normalized is not None:
+        files = files.unionByName(panel.check_normalized_files(normalized.files).withColumn("is_new", F.lit(True)))
+    offered, read_back = Observation(), Observation()
+    files = materialize(files.observe(offered, F.expr("sum(if(status = 'loaded', row_count, 0)) AS rows")))
+
+    rows = panel.panel_rows(drop, files.where("NOT is_new"), factors := panel.delivered_factors(files))
+    if normalized is not None:
         rows = rows.union(panel.normalized_panel_rows(normalized.lines, files.where("is_new"), factors))
     rows = rows.select(*panel.PANEL_COLUMNS)
     stored = warehouse.panel.stored(unpack_betas(rows.orderBy("symbol", "snapshot_date", "line_id"), factors))
 
-    def verify() -> None:
-        expected, found = panel.ingest_report(files).agg(F.sum("row_count")).first()[0] or 0, stored.count()
-        if found != expected:
-            raise VerificationError(f"The panel at {warehouse.panel.location} has {found} rows instead of {expected}")
-
-    reports = partial(
-        warehouse.save_reports,
+    warehouse.save_reports(
         rejected_snapshots=rejected_files(files, "folder"),
         snapshot_totals=file_totals(files, "folder"),
-        panel_size=panel_size(stored, len(factors)),
+        panel_size=panel_size(stored, len(factors)).observe(read_back, F.sum("row_count").alias("rows")),
     )
-    run_together(warehouse.spark, verify, reports)
+    if (found := read_back.get["rows"]) != (expected := offered.get["rows"] or 0):
+        raise VerificationError(f"The panel at {warehouse.panel.location} has {found} rows instead of {expected}")
     return stored
 
 
