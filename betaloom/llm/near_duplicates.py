@@ -6,7 +6,8 @@ Documents that share a band are candidates, but a bucket is never expanded into
 2. Each node is compared with a few pivots, the first nodes of its buckets. That links nearly every group of copies,
    whatever its size, with a number of comparisons in proportion to it.
 3. A bucket that still has several groups is undecided, and its nodes outside the largest group are compared with the
-   others. Where that is much work, an exact bound first rules out those that share only a passage or a template.
+   others. Where that is much work, an exact bound first rules out those that share only a passage or a template,
+   and a second one keeps two large groups from being compared member by member.
 
 Comparisons are made in tiles of bounded size, and only the links that join two groups leave a tile. No candidate pair
 is lost.
@@ -132,14 +133,17 @@ def _link_tile(nodes: pa.Table, similarity: Similarity) -> pa.Table:
     return forest.stars()
 
 
+def _weight() -> Column:
+    return F.col("n_shingles") + NODE_SHINGLES
+
+
 def _parts(weight: Column) -> Column:
     return F.ceil(F.sum(weight) / TILE_SHINGLES)
 
 
 def _links(circles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The links that the nodes which ``ask`` have within their ``circle``, as forests over the ``group`` of each."""
-    weight = F.col("n_shingles") + NODE_SHINGLES
-    rows, columns = _parts(F.when(F.col("ask"), weight)), _parts(weight)
+    rows, columns = _parts(F.when(F.col("ask"), _weight())), _parts(_weight())
     grids = circles.groupBy("circle").agg(rows.alias("rows"), columns.alias("columns"))
     # The tiles of a circle form a grid. A node asks along one row of it, and answers along one column.
     return (
@@ -184,29 +188,51 @@ def _undecided(members: DataFrame) -> DataFrame:
     )
 
 
-def _within_reach(circles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Circles without the nodes that have too few shingles in common with all other groups together to reach any.
+def _overlaps(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per node, its ``overlap``: the shingles that any other group has too. Nodes without any are left out.
 
-    This is worked out only for circles whose asking nodes fill more than a tile, where the tiles would multiply.
+    A node of a group that fills more than a tile also has a ``large_overlap``, with the other groups of that size.
     """
 
     def explode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "text", SLICE_BYTES):
             sets = similarity.hashed_shingles(batch["text"].to_pylist())
-            owners = batch.select(["node", "group"]).take(np.repeat(np.arange(len(sets)), [len(own) for own in sets]))
+            owners = batch.drop_columns("text").take(np.repeat(np.arange(len(sets)), [len(own) for own in sets]))
             yield owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
 
-    rows = _parts(F.col("n_shingles") + NODE_SHINGLES).alias("rows")
-    crowded = circles.where("ask").groupBy("circle").agg(rows).where("rows > 1")
+    sizes = own_stage(nodes.groupBy("group").agg((_parts(_weight()) > 1).alias("large")))
+    sized = nodes.join(sizes, "group").join(texts, "node").select("node", "group", "large", "text")
+    shingles = sized.mapInArrow(explode_sets, "node bigint, group bigint, large boolean, shingle bigint")
+    holders = shingles.groupBy("shingle").agg(
+        F.expr("min(group) < max(group) AS common"),
+        F.expr("min(group) FILTER (WHERE large) < max(group) FILTER (WHERE large) AS common_to_large"),
+    )
+    large_overlap = F.expr("if(bool_or(large), count_if(common_to_large), NULL) AS large_overlap")
+    common = shingles.join(own_stage(holders.where("common")), "shingle")
+    return common.groupBy("node").agg(F.count("*").alias("overlap"), large_overlap)
+
+
+def _within_reach(circles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Circles without the nodes that have too few shingles in common with all other groups together to reach any.
+
+    The smaller of two linked nodes shares enough to reach a node of its own size. So it is also enough if, of the large
+    groups, only such nodes ask, together with all nodes of small groups. Each circle takes the lighter of the two ways.
+
+    This is worked out only for circles whose asking nodes fill more than a tile, where the tiles would multiply.
+    """
+    crowded = circles.where("ask").groupBy("circle").agg(_parts(_weight()).alias("rows")).where("rows > 1")
     if crowded.isEmpty():
         return circles
-    marked = circles.join(materialize(crowded), "circle", "left")
-    nodes = marked.where("rows > 1").select("node", "group").distinct().join(texts, "node")
-    shingles = nodes.mapInArrow(explode_sets, "node bigint, group bigint, shingle bigint")
-    common = own_stage(shingles.groupBy("shingle").agg(F.expr("min(group) < max(group) AS common")).where("common"))
-    overlaps = shingles.join(common, "shingle").groupBy("node").agg(F.count("*").alias("overlap"))
-    reaches = similarity.is_reached(F.col("overlap"), F.col("overlap"), F.col("n_shingles"))
-    return materialize(marked.join(overlaps, "node", "left").where(F.isnull("rows") | reaches).select(*circles.columns))
+    marked, size = circles.join(materialize(crowded), "circle", "left"), F.col("n_shingles")
+    overlaps = _overlaps(marked.where("rows > 1").select("node", "group", "n_shingles").distinct(), texts, similarity)
+    reaches = similarity.is_reached(F.col("overlap"), F.col("overlap"), size)
+    may_link = F.coalesce(similarity.is_reached(F.col("large_overlap"), size, size), F.lit(True))
+    reaching = marked.join(overlaps, "node", "left").where(F.isnull("rows") | reaches)
+    reaching = materialize(reaching.select(*circles.columns, may_link.alias("may_link")))
+
+    saving = F.sum(_weight() * F.expr("int(ask) - int(may_link)")).alias("saving")
+    chosen = reaching.join(own_stage(reaching.groupBy("circle").agg(saving)), "circle")
+    return materialize(chosen.withColumn("ask", F.expr("if(saving > 0, may_link, ask)")).select(*circles.columns))
 
 
 def _group_nodes(nodes: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:

@@ -87,6 +87,28 @@ def test_a_crowded_bucket_loses_no_link_and_is_not_expanded_into_pairs(spark, mo
     assert compared[0] <= 400 and compared[1] <= 60
 
 
+@pytest.mark.parametrize("bridged", [False, True])
+def test_two_large_groups_just_apart_are_not_compared_member_by_member(spark, monkeypatch, bridged):
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 5000)
+    similarity, bridge = Similarity(1), numbered("x", 0, 20)
+
+    def copy(group, tail):
+        return f"{numbered('t', 0, 87)} {numbered(f'g{group}-', 0, 12)} {tail}"
+
+    members = [(group, copy(group, f"own{group}-{i}")) for group in (1, 2) for i in range(100)]
+    members += [(1, copy(1, bridge)), (2, copy(2, bridge))] * bridged
+    members += [(2, copy(2, numbered("y", 0, 20))), (3, copy(2, numbered("y", 0, 40)))]
+    nodes = spark.createDataFrame(
+        [(1, node, len(text.split()), group, group != 1, text.encode()) for node, (group, text) in enumerate(members)],
+        "circle bigint, node bigint, n_shingles bigint, group bigint, ask boolean, text binary",
+    )
+    texts = nodes.select("node", "text")
+    circles = near_duplicates._within_reach(nodes.drop("text"), texts, similarity)
+    assert circles.where("ask").count() == 1 + 2 * bridged
+    roots = dict(merge_forests(near_duplicates._links(circles, texts, similarity)).collect())
+    assert roots == (dict.fromkeys([1, 2, 3], 1) if bridged else dict.fromkeys([2, 3], 2))
+
+
 def test_forests_are_merged_along_chains_of_any_length(spark):
     chains = spark.range(1, 400).where("id != 250").selectExpr("id AS node", "id - 1 AS root")
     components = merge_forests(chains, task_links=30).toPandas().groupby("root").node.agg(["min", "max", "count"])
