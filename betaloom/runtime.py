@@ -1,7 +1,7 @@
 """Shared scratch space and other services that jobs need from their Spark session."""
 
 import tempfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -77,16 +77,16 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.set(name, earlier)
 
 
-def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute rows once and keep them as Parquet in the shared scratch space.
 
     The copy outlives lost executors and cuts the lineage. Spark also knows its true size, so a later join broadcasts
     it only if it is small, and otherwise plans a shuffle join whose skewed partitions it can split.
 
     ``compact`` saves disk on large steps: the copy is compressed harder, and the shuffle files that led to it are
-    released at once instead of at some later garbage collection.
+    released at once instead of at some later garbage collection. ``options`` go to the Parquet writer.
     """
-    return _stored(rows, scratch_folder(rows.sparkSession, "rows"), compact)
+    return _stored(rows, scratch_folder(rows.sparkSession, "rows"), compact, options)
 
 
 def distilled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -96,12 +96,13 @@ def distilled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
         return _stored(build(), folder, compact=True)
 
 
-def _stored(rows: DataFrame, folder: Location, compact: bool) -> DataFrame:
+def _stored(rows: DataFrame, folder: Location, compact: bool, options: Mapping[str, object] | None = None) -> DataFrame:
+    writer = rows.write.options(**options or {})
     if compact:
         with session_setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
-            rows.write.parquet(folder.uri, compression="zstd")
+            writer.parquet(folder.uri, compression="zstd")
     else:
-        rows.write.parquet(folder.uri)
+        writer.parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 

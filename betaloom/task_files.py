@@ -5,8 +5,10 @@ Tasks reach the storage through PyArrow, which knows shared local folders, HDFS,
 
 import posixpath
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from urllib.parse import quote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -50,6 +52,14 @@ class TaskFolder:
     def open(self, name: str) -> pa.NativeFile:
         return self._system.open_input_file(self._path(name))
 
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """Write a file that gets its name only once it is whole, so a lost or repeated attempt does no harm."""
+        unfinished = self._path(posixpath.join(posixpath.dirname(name), f".unfinished-{uuid4().hex}"))
+        with self._system.open_output_stream(unfinished, compression=None) as stream:
+            yield stream
+        self._system.move(unfinished, self._path(name))
+
     def touch(self, name: str) -> None:
         self._system.open_output_stream(self._path(name)).close()
 
