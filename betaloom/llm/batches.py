@@ -11,6 +11,14 @@ import xxhash
 # What a row is taken to cost besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 64
 
+# Parquet options for tables whose rows are megabytes large. Writers and readers then hold only a few rows at a time.
+LARGE_ROWS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+}
+
 
 def bounded_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Batches cut so that a slice holds at most ``max_bytes`` of a column, plus one row. No text is ever cut."""
@@ -33,6 +41,26 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def laid_end_to_end(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of some texts, none of which is null, and their offsets in them."""
+    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.binary())), b"")
+    return whole[0].as_py(), offsets_of(pc.binary_length(texts).to_numpy())
+
+
+def distinct_pieces(data: bytes, offsets: np.ndarray) -> tuple[pa.StringArray, np.ndarray]:
+    """The distinct pieces between the offsets in a text, in the order of their first use, and the number of each."""
+    pieces = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
+    encoded = pieces.dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy()
+
+
+def split_at_spaces(text: bytes) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
+    """The distinct words of a text, and of every word in it the number and the byte at which it starts."""
+    edges = np.flatnonzero(np.diff(np.frombuffer(text, np.uint8) != 0x20, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    return *distinct_pieces(text.translate(None, b" "), offsets_of(ends - starts)), starts
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection of 64-bit words whose output bits look independent."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
