@@ -1,4 +1,4 @@
-"""Each operator as a job on a folder of tables, with its production parameters and a compact row per document."""
+"""Each operator as a job on a folder of tables, with its production parameters and compact rows."""
 
 import os
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betaloom.llm import bpe, quality
+from betaloom.llm.collocations.mining import Rules, mine_collocations
 from betaloom.llm.corpus import read_table, utf8
 from betaloom.llm.decontamination import find_contamination
 from betaloom.llm.html_text import extract_main_text
@@ -16,18 +17,26 @@ from betaloom.llm.pii.detection import find_personal_data
 from betaloom.llm.pii.examples import synthetic_examples
 from betaloom.llm.pii.model import fit_span_model
 from betaloom.llm.repeats.removal import remove_repeats
+from betaloom.llm.search.index import Scoring, SearchIndex
 from betaloom.llm.secret_scan import BASE_RULES, BlobLedger
 from betaloom.llm.sharding import shuffle_into_shards
 from betaloom.llm.spans import listed
+from betaloom.llm.token_files.dataset import read_token_files, write_token_files
+from betaloom.runtime import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
+END_ID = 2
+
+
+def _standard_tokenizer(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
 def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The byte-level vocabulary of 50,257 tokens, from a folder that defaults to the variable ``TOKENIZER_DIR``."""
-    return bpe.load_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return bpe.load_vocabulary(_standard_tokenizer(tokenizer_dir))
 
 
 def _count(items: Column | str) -> Column:
@@ -153,3 +162,22 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped = group_near_duplicates(docs, Similarity(shingle_words=2, threshold=0.8))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return grouped.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def collocation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: the 2,000 strongest phrases of up to five words among those that occur at least 100 times."""
+    return mine_collocations(read_table(spark, data_dir, "documents"), Rules(top=2000, min_count=100, max_words=5))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per benchmark item: the 50 documents that match its words best, by BM25 with k1 = 2 and b = 0.5."""
+    index = SearchIndex.build(read_table(spark, data_dir, "documents"), scoring=Scoring(saturation=20, length_share=50))
+    return index.search(read_table(spark, data_dir, "benchmark"), wanted=50)
+
+
+def token_file_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and give per document its place, length and checksum as read back from them."""
+    folder = scratch_folder(spark, "tokens")
+    write_token_files(read_table(spark, data_dir, "documents"), folder, _standard_tokenizer(tokenizer_dir), END_ID)
+    stored = read_token_files(folder, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

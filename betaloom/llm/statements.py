@@ -1,4 +1,4 @@
-"""DuckDB statements that say by brute force what two of the jobs return. The tests compare the jobs with them."""
+"""DuckDB statements that say by brute force what some of the jobs return. The tests compare the jobs with them."""
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
@@ -52,3 +52,64 @@ reached AS (
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id IS NOT DISTINCT FROM component_id AS kept
 FROM docs JOIN (SELECT row_id, min(reached_id) AS component_id FROM reached GROUP BY row_id) USING (row_id)
 """
+
+COLLOCATIONS_SQL = rf"""
+WITH pieces AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents)),
+onward AS (
+    SELECT lang, list(word) OVER (PARTITION BY piece ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS words
+    FROM (
+        SELECT lang, piece, generate_subscripts(words, 1) AS place, unnest(words) AS word
+        FROM (SELECT *, row_number() OVER () AS piece FROM pieces))),
+frequent AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS a
+    FROM (
+        SELECT lang, unnest([array_to_string(words[:k], ' ') FOR k IN range(1, len(words) + 1)]) AS phrase FROM onward)
+    GROUP BY lang, phrase HAVING count(*) >= 100),
+sizes AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+inner_phrases AS (
+    SELECT lang, a, unnest(flatten([
+        [array_to_string(words[i:j], ' ') FOR j IN range(i, len(words) + 1) IF j - i + 1 < len(words)]
+        FOR i IN range(1, len(words) + 1)])) AS phrase
+    FROM frequent),
+cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM frequent own
+    WHERE NOT EXISTS (FROM inner_phrases i WHERE i.lang = own.lang AND i.phrase = own.phrase AND i.a >= own.a)),
+scored AS (
+    SELECT cuts.lang, cuts.phrase, cuts.a, head.a AS l, tail.a AS r, n,
+        (1000::HUGEINT * cuts.a * n // (head.a::HUGEINT * tail.a))::BIGINT AS score
+    FROM cuts JOIN sizes USING (lang)
+    JOIN frequent head ON head.lang = cuts.lang AND head.phrase = array_to_string(cuts.words[:k], ' ')
+    JOIN frequent tail ON tail.lang = cuts.lang AND tail.phrase = array_to_string(cuts.words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
+_TERMS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
+
+BEST_DOCUMENTS_SQL = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, doc_id, {_TERMS} AS terms FROM documents WHERE len(terms) > 0),
+corpus AS (SELECT count(*) AS documents, sum(len(terms))::BIGINT AS all_terms FROM docs),
+postings AS MATERIALIZED (
+    SELECT row_id, doc_id, term, count(*) AS tf, 50 + 50 * n * documents // all_terms AS m
+    FROM (SELECT row_id, doc_id, len(terms) AS n, unnest(terms) AS term FROM docs), corpus GROUP BY ALL),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * any_value(documents) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term),
+asked AS (
+    SELECT item, item_id, unnest(list_distinct({_TERMS})) AS term
+    FROM (SELECT item_id, text, row_number() OVER () AS item FROM benchmark)),
+scores AS (
+    SELECT item, item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term)
+    GROUP BY item, item_id, row_id, doc_id HAVING score > 0)
+SELECT item_id, row_number() OVER (PARTITION BY item ORDER BY score DESC, doc_id NULLS FIRST)::INT AS rank,
+    doc_id, score
+FROM scores QUALIFY rank <= 50
+"""
