@@ -4,6 +4,7 @@ A byte-level tokenizer never joins white space to the character before it, nor a
 before it. A text that is cut at those places therefore gets the same ids as the whole, and most of its pieces recur.
 """
 
+import os
 from itertools import pairwise, repeat
 from pathlib import Path
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from betaloom.llm.batches import distinct_pieces, laid_end_to_end, offsets_of
 from betaloom.llm.bpe import load_vocabulary
 
 # An encoder forgets its words once it has so many, or so many ids for them.
-REMEMBERED_WORDS = 750_000
+REMEMBERED_WORDS = 500_000
 REMEMBERED_IDS = 8_000_000
 
 # The library is fastest on texts of about so many words, and is given so many of those at a time.
@@ -70,6 +71,8 @@ class WordEncoder:
     """Encodes the batches of one task, and remembers the words of one batch for the next."""
 
     def __init__(self, definition: Definition):
+        # A task has one core. The library would start a thread for each of the machine's, each with a cache of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.token_bytes = Tokenizer.from_str(definition.content), definition.token_bytes
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
