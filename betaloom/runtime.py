@@ -139,6 +139,11 @@ def spread(rows: DataFrame, *keys: str, min_busy_share: float = 1.0) -> DataFram
     return rows
 
 
+def task_count(spark: SparkSession) -> int:
+    """The partitions for a shuffle that adaptive execution must not merge, as its size understates the work on it."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of local rows. Going through Arrow gives it a known size and starts no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -72,7 +72,7 @@ def test_factor_groups_follow_average_linkage(spark, odd_dir):
     assert tuples(factor_models.derive_factor_groups(spark, odd_dir)) == expected
 
 
-def assert_good_neighbors(found, profiles: pd.DataFrame) -> None:
+def assert_good_neighbors(found, profiles: pd.DataFrame, recall: float = 0.9) -> None:
     found = found.toArrow().to_pandas().sort_values(["symbol", "place"])
     count = min(10, len(profiles) - 1)
     assert list(found.place) == list(range(1, count + 1)) * len(profiles)
@@ -83,7 +83,7 @@ def assert_good_neighbors(found, profiles: pd.DataFrame) -> None:
     np.testing.assert_allclose(found.distance, true_distances, atol=1e-9)
     points = profiles.to_numpy()
     tenth = pd.Series([np.sort(np.linalg.norm(points - point, axis=1))[count] for point in points], profiles.index)
-    assert (true_distances <= tenth[found.symbol].to_numpy() + 1e-9).mean() >= 0.9
+    assert (true_distances <= tenth[found.symbol].to_numpy() + 1e-9).mean() >= recall
 
 
 def test_similar_stocks_are_nearly_always_the_nearest(spark, data_dir):
@@ -94,16 +94,21 @@ def test_the_search_deepens_on_shapeless_profiles_and_copes_with_a_crowd_of_equa
     points = np.random.default_rng(0).normal(size=(2400, 88))
     points[:800] = 0
     profiles, rows = made_up_profiles(spark, points)
-    assert_good_neighbors(nearest_neighbors(rows, cell_size=100, tile_rows=150), profiles)
+    assert_good_neighbors(nearest_neighbors(rows, tile_rows=150), profiles)
 
 
-def test_the_search_stops_early_on_clustered_profiles(spark, monkeypatch):
-    rng, searched, in_cells = np.random.default_rng(1), [], neighbors._in_cells
-    monkeypatch.setattr(neighbors, "_in_cells", lambda *args: searched.append(args[2].stop) or in_cells(*args))
+def test_the_search_stays_shallow_on_clustered_profiles(spark, monkeypatch):
+    rng, depths, measure = np.random.default_rng(1), [], neighbors.measured_depth
+    monkeypatch.setattr(neighbors, "measured_depth", lambda *args: depths.append(measure(*args)) or depths[-1])
     points = 5 * rng.normal(size=(30, 88)).repeat(80, axis=0) + rng.normal(size=(2400, 88))
     profiles, rows = made_up_profiles(spark, points)
-    assert_good_neighbors(nearest_neighbors(rows, cell_size=50), profiles)
-    assert max(searched) == 8
+    assert_good_neighbors(nearest_neighbors(rows), profiles)
+    assert len(depths) == 1 and depths[0] <= 8
+
+
+def test_a_recall_of_one_gives_the_exact_neighbors(spark):
+    profiles, rows = made_up_profiles(spark, np.random.default_rng(2).normal(size=(300, 88)))
+    assert_good_neighbors(nearest_neighbors(rows, recall=1), profiles, recall=1)
 
 
 def cluster_error(assignments, profiles: pd.DataFrame, count: int) -> float:
