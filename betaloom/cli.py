@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from betaloom.errors import BetaloomError
+from betaloom.factors import STANDARD_FACTORS
 from betaloom.filesystem import Location
 from betaloom.operators import requests, series_reports, stocks
 from betaloom.operators.audit import audit_and_keep_tallies, audit_drop
 from betaloom.operators.catalog import dropped_config_files, resolve_catalog, select_indices
 from betaloom.operators.holdings_files import clean_holdings
 from betaloom.operators.panel_reports import describe_factors, summarize_panel
-from betaloom.operators.vectors import name_factors, pack_betas, stored_factors
+from betaloom.operators.vectors import factor_names, name_factors, pack_betas, stored_factors
 from betaloom.plans import stages
+from betaloom.plans.colocation import colocate
 from betaloom.plans.landing import land_tables
+from betaloom.plans.sync import synchronize
+from betaloom.plans.takeover import import_warehouse
 from betaloom.plans.workflow import Workflow, WorkflowOptions
 from betaloom.runtime import distinct_values, scratch_scope, small_frame
 from betaloom.session import build_session
@@ -30,6 +34,8 @@ from betaloom.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
+SHOWN_ROWS = 100
+
 SWITCHES = {
     "skip_validation": "do not audit the ranges of the betas",
     "skip_transformation": "do not normalise raw snapshots",
@@ -37,6 +43,7 @@ SWITCHES = {
     "validate_only": "only report what is available",
     "reuse_panel": "build against the stored panel and read no snapshot",
     "keep_failed": "let an index that fails keep its earlier holdings and series",
+    "normalized_in_parts": "leave each normalised snapshot as a folder of parts",
 }
 
 
@@ -47,6 +54,7 @@ class Commands:
         self.args = args
         self.spark = build_session()
         self.warehouse = Warehouse(self.spark, args.root, args.new_transformed)
+        self.stored = self.warehouse.snapshot()
         default_config = self.warehouse.root / "config.json"
         config_files = args.config or ([default_config.uri] if default_config.exists() else [])
         self.entries = with_config_files(built_in_entries(self.spark), config_files)
@@ -56,12 +64,30 @@ class Commands:
     def run(self) -> None:
         """Build the exposures of the named indices, or of all, from the files under ROOT/raw_data."""
         args = self.args
-        options = WorkflowOptions(args.indices or None, **{name: getattr(args, name) for name in SWITCHES})
+        switches = {name: getattr(args, name) for name in SWITCHES}
+        options = WorkflowOptions(args.indices or None, publish=args.publish, **switches)
         workflow = Workflow(self._deliveries(*args.indices), self.warehouse, options)
         self._show(workflow.run(args.resume))
         if not options.validate_only:
             workflow.raise_for_failures()
 
+    def sync(self) -> None:
+        """Bring all indices in line with the files under ROOT/raw_data, parsing only the new and changed ones."""
+        args = self.args
+        workflow = synchronize(self._deliveries(), self.warehouse, args.publish, args.rebuild, args.reread)
+        self._show(self.warehouse.report("file_changes").read().where("change != 'unchanged'"))
+        self._show(workflow.status())
+        workflow.raise_for_failures()
+
+    def take_over(self) -> None:
+        """Import the Parquet panel and holdings of a single-machine warehouse, and show what became of each file."""
+        import_warehouse(Location(self.spark, self.args.source), resolve_catalog(self.entries), self.warehouse)
+        self._show(self.warehouse.report("imported_files").read())
+
+    def colocate(self) -> None:
+        """Store bucketed copies of the panel and holdings, so that building a series no longer shuffles the panel."""
+        colocate(self.warehouse)
+
     def audit(self) -> None:
         """Check the snapshots of all three folders for betas outside the common scale."""
         verdicts = audit_drop(self._deliveries().snapshots)
@@ -87,9 +113,9 @@ class Commands:
 
     def build_series(self) -> None:
         """Compute and store the exposures of an index from its stored holdings and the stored panel."""
-        holdings, wide = self.warehouse.holdings.read_index(self.args.index), self.warehouse.panel.read()
-        factors, index = stored_factors(wide), small_frame(self.spark, [(self.args.index,)], "index_name string")
-        stages.store_series(holdings, pack_betas(wide, factors), index, self.warehouse, factors)
+        index = small_frame(self.spark, [(self.args.index,)], "index_name string")
+        with self.warehouse.transaction() as view:
+            stages.build_series(view.holdings.read_index(self.args.index), index, view)
         self._show(self.warehouse.index_report("coverage", index))
         self._show(self.warehouse.index_report("most_missed_symbols", index))
 
@@ -101,69 +127,79 @@ class Commands:
         """List the catalogued indices."""
         self._show(resolve_catalog(self.entries).select("index_name", "display_name", "holdings_path"))
 
+    def report(self) -> None:
+        """Show a stored report, as it is or was in an earlier version; without a name, list the reports."""
+        if self.args.name is None:
+            print(*self.warehouse.report_names(), sep="\n")
+        else:
+            self._show(self.warehouse.snapshot(self.args.version).report(self.args.name).read())
+
     def panel(self) -> None:
         """Summarise the stored betas and describe each factor."""
-        self._show(summarize_panel(self._panel()))
-        self._show(describe_factors(self._panel()))
+        panel, factors = _vectors(self.stored.panel.read())
+        self._show(summarize_panel(panel))
+        self._show(describe_factors(panel, len(factors)), factors)
 
     def summary(self) -> None:
         """Show the statistics of each factor exposure of an index."""
-        wide = self._wide_series()
-        factors = stored_factors(wide)
-        summary = series_reports.summarize_series(pack_betas(wide, factors), len(factors)).orderBy("factor")
-        name_factors(summary, factors).show(self.args.rows, truncate=False)
+        series, factors = _vectors(self._wide_series())
+        self._show(series_reports.summarize_series(series, len(factors)), factors)
 
     def dashboard(self) -> None:
         """Show the most volatile and the strongest exposures of an index, and their correlations."""
-        series = pack_betas(self._wide_series())
-        panels = series_reports.dashboard_panels(series, series_reports.choose_factors(series))
+        series, factors = _vectors(self._wide_series())
+        most_volatile = series_reports.choose_factors(series, factor_count=len(factors))
+        panels = series_reports.dashboard_panels(series, most_volatile)
         if self.args.factors:
-            chosen = series_reports.choose_factors(series, factors=self.args.factors)
+            places = [factors.index(name) + 1 for name in map(str, self.args.factors) if name in factors]
+            chosen = series_reports.choose_factors(series, factors=places, factor_count=len(factors))
             panels["series"] = series_reports.factor_histories(series, chosen)
         for rows in panels.values():
-            self._show(rows)
+            self._show(rows, factors)
 
     def groups(self) -> None:
         """Show an index's exposure to the factor groups over time."""
-        wide = self._wide_series()
-        factors = [int(factor) for factor in stored_factors(wide)]
-        wanted = [factor for factor in self.args.factors or factors if factor in factors]
+        wide = self._in_period(self._wide_series())
+        stored = [int(factor) for factor in STANDARD_FACTORS if factor in stored_factors(wide)]
+        wanted = [factor for factor in self.args.factors or stored if factor in stored]
         self._show(requests.requested_group_means(self._request(None, wanted), pack_betas(wide)))
 
     def ticker(self) -> None:
         """Show a stock's betas beside those of an index, with their statistics."""
-        panel, series = self._panel(), pack_betas(self._wide_series())
-        request = self._request(self.args.ticker, self.args.factors)
-        if not requests.unknown_tickers(request, panel).isEmpty():
-            self._show(requests.first_symbols(panel))
+        whole, request = self.stored.panel.read(), self._request(self.args.ticker, self.args.factors)
+        own_rows, wide_series = requests.rows_for(request, whole), self._in_period(self._wide_series())
+        if own_rows.isEmpty():
+            self._show(requests.first_symbols(whole))
             raise BetaloomError(f"There are no betas for {self.args.ticker!r}; some known tickers are listed above")
-        served = requests.report_requests(request, series)
+        panel, factors = _vectors(self._in_period(own_rows))
+        served = requests.report_requests(requests.with_places(request, factors), request, len(factors))
         histories = requests.stock_histories(served, panel)
-        statistics = requests.history_statistics(histories)
-        self._show(requests.overlay_with_index(served, histories, series, statistics))
-        self._show(statistics)
+        statistics, series = requests.history_statistics(histories), pack_betas(wide_series, factors)
+        self._show(requests.overlay_with_index(served, histories, series, statistics), factors)
+        self._show(statistics, factors)
 
     def lookup(self) -> None:
         """Describe a ticker or suggest similar ones; without a ticker, list those with the most data."""
-        panel = self._panel()
+        panel, factors = _vectors(self.stored.panel.read())
         if self.args.ticker is None:
             self._show(stocks.directory(panel))
             return
         request = small_frame(self.spark, [(1, self.args.ticker)], "request_id bigint, ticker string")
-        found = requests.look_up(request, panel).where(F.col("found"))
-        self._show(requests.suggestions(request, panel) if found.isEmpty() else found)
+        found = requests.look_up(request, requests.rows_for(request, panel), len(factors)).where(F.col("found"))
+        named = F.transform("top_factors", lambda place: F.get(factor_names(factors), place - 1))
+        self._show(requests.suggestions(request, panel) if found.isEmpty() else found.withColumn("top_factors", named))
 
     def export(self) -> None:
         """Write the stored exposures of an index as a CSV file."""
-        wide = self._wide_series()
-        factors = stored_factors(wide)
+        series, factors = _vectors(self._wide_series())
         folder = Location(self.spark, self.args.target) if self.args.target else self.warehouse.exports
-        files = stages.export_series(pack_betas(wide, factors), resolve_catalog(self.entries), folder, factors)
+        files = stages.export_series(series, resolve_catalog(self.entries), folder, factors)
         self._show(files.select("index_name", "file_name", "row_count"))
 
     def expired(self) -> None:
         """List the folders of earlier versions that are past their retention. Nothing is deleted."""
-        for path in expired_versions(self.warehouse.root, timedelta(days=self.args.keep_days)):
+        retention = timedelta(days=self.args.keep_days)
+        for path in self.warehouse.versions.expired(retention) + expired_versions(self.warehouse.root, retention):
             print(self.warehouse.root / path)
 
     def _deliveries(self, *index_names: str) -> Deliveries:
@@ -175,19 +211,31 @@ class Commands:
     def _catalog_rows(self, *index_names: str) -> DataFrame:
         return select_indices(resolve_catalog(self.entries), index_names)
 
-    def _panel(self) -> DataFrame:
-        return pack_betas(self.warehouse.panel.read())
-
     def _wide_series(self) -> DataFrame:
-        return self.warehouse.series.read_index(self.args.index)
+        return self.stored.series.read_index(self.args.index)
+
+    def _in_period(self, rows: DataFrame) -> DataFrame:
+        """The bounds are literals, so they reach the scan."""
+        start, end = self.args.start_date, self.args.end_date
+        rows = rows.where(F.col("snapshot_date") >= start) if start else rows
+        return rows.where(F.col("snapshot_date") <= end) if end else rows
 
     def _request(self, ticker: str | None, factors: Sequence[int] | None) -> DataFrame:
         row = (1, self.args.index, ticker, factors, self.args.start_date, self.args.end_date)
         return small_frame(self.spark, [row], SCHEMAS["report_requests"])
 
-    def _show(self, rows: DataFrame) -> None:
+    def _show(self, rows: DataFrame, factors: Sequence[str] = ()) -> None:
+        """Print sorted rows. Any ``factors`` that they count along are named, and there is room for them all."""
         shown = rows.drop("request_id")
-        shown.orderBy(*shown.columns).show(self.args.rows, truncate=False)
+        shown = shown.orderBy(*shown.columns)
+        named = name_factors(shown, factors) if factors else shown
+        named.show(self.args.rows or max(SHOWN_ROWS, len(factors)), truncate=False)
+
+
+def _vectors(wide: DataFrame) -> tuple[DataFrame, list[str]]:
+    """A stored table with vectors of all its factors, and their names."""
+    factors = stored_factors(wide)
+    return pack_betas(wide, factors), factors
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -201,7 +249,7 @@ def _parser() -> argparse.ArgumentParser:
         for name in positional:
             sub.add_argument(name)
         sub.add_argument("--config", action="append", help="a JSON catalog file (default: ROOT/config.json, if any)")
-        sub.add_argument("--rows", type=int, default=100, help="the most rows to print of a table")
+        sub.add_argument("--rows", type=int, help=f"the most rows to print of a table (default: {SHOWN_ROWS})")
         for role in SNAPSHOT_FOLDERS:
             option = f"--{role.replace('_', '-')}-folder"
             sub.add_argument(option, dest=role, default=role, metavar="NAME", help="its name under ROOT/raw_data")
@@ -212,6 +260,14 @@ def _parser() -> argparse.ArgumentParser:
     for name, purpose in SWITCHES.items():
         run.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=purpose)
     run.add_argument("--resume", action="store_true", help="finish the last run without redoing its finished stages")
+    sync = command(Commands.sync)
+    sync.add_argument("--rebuild", action="store_true", help="parse every file, and store each table in one piece")
+    sync.add_argument("--reread", action="store_true", help="compare the bytes also of files whose size and time agree")
+    for whole_run in (run, sync):
+        purpose = "write no copies to the paths that the catalog names"
+        whole_run.add_argument("--skip-publishing", dest="publish", action="store_false", help=purpose)
+    command(Commands.take_over, "source")
+    command(Commands.colocate)
 
     command(Commands.audit)
     command(Commands.normalize)
@@ -221,6 +277,9 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.tables, "target")
 
     command(Commands.indices)
+    stored_report = command(Commands.report)
+    stored_report.add_argument("name", nargs="?")
+    stored_report.add_argument("--version", type=int, help="the number of a folder in ROOT/versions")
     command(Commands.panel)
     command(Commands.summary, "index")
     command(Commands.dashboard, "index").add_argument("--factors", type=int, nargs="+", help="whose history to show")

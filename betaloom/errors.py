@@ -17,6 +17,10 @@ class VerificationError(BetaloomError):
     """What was read back differs from what was written."""
 
 
+class ConflictError(BetaloomError):
+    """Another run has changed the same rows first. Nothing of this run has become visible."""
+
+
 class ConvergenceError(BetaloomError):
     """An iteration has not settled."""
 

@@ -1,5 +1,7 @@
 """The risk factors, their named groups and the scale that their betas share."""
 
+from collections.abc import Iterable
+
 FACTOR_COUNT = 88
 
 # Factors are named by their number in file headers; a delivery may bring further all-digit names.
@@ -27,3 +29,8 @@ FACTOR_GROUPS = {
     "73-78 commodities": (73, 78),
     "79-88 sector": (79, 88),
 }
+
+
+def in_numeric_order(factors: Iterable[str]) -> list[str]:
+    """The distinct ones of some all-digit names. They are text, so ``089`` is a factor of its own before ``89``."""
+    return sorted(set(factors), key=lambda name: (len(name.lstrip("0")), name.lstrip("0"), name))

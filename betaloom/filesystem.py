@@ -85,10 +85,19 @@ class Location:
         finally:
             stream.close()
 
-    def copy_to(self, target: Location) -> None:
-        """Copy a file or folder to a name that is free."""
-        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
-        copy(self._fs, self._path, target._fs, target._path, False, self._fs.getConf())
+    def create_once(self, name: str, text: str) -> bool:
+        """Make this folder appear in one step, with one file of a unique text in it, unless it exists already.
+
+        Of several who try at once, one is told that it did: renaming a folder never replaces another that holds a file.
+        """
+        if not self.exists():
+            draft = UniqueFolder(self.parent, "_draft")
+            (draft / name).write_text(text)
+            if not self._fs.rename(draft._path, self._path):
+                draft.delete()
+                if not self.exists():
+                    raise OSError(f"Could not create {self}")
+        return (self / name).read_text() == text
 
     def move_to(self, target: Location) -> None:
         """Rename to a name that is free."""

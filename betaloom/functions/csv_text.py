@@ -36,9 +36,15 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
 
 
-def leading_text(line: Column, count: int) -> Column:
-    """The first fields of a line exactly as written, each with its comma. A short line is padded."""
-    return F.regexp_extract(F.concat(line, F.lit("," * count)), rf"\A(?:{_FIELD},){{{count}}}", 0)
+def as_field(text: Column) -> Column:
+    """Text as a CSV field: quoted if it holds a comma, a quote or a line break, and empty if it is null."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike('[,"\r\n]'), quoted), text, F.lit(""))
+
+
+def leading_text(fields: Column, count: int) -> Column:
+    """The first fields of a record written anew, each with its comma. One that is missing is left empty."""
+    return F.concat_ws(",", *(as_field(field_at(fields, F.lit(position + 1))) for position in range(count)), F.lit(""))
 
 
 def join_numbers(numbers: Column) -> Column:

@@ -25,6 +25,11 @@ def finite_elements(vector: Column) -> Column:
     return F.when(dirty, F.transform(vector, finite)).otherwise(vector)
 
 
+def absolute_total(vector: Column) -> Column:
+    """The sum of the absolute values of the non-null elements, in double precision."""
+    return F.aggregate(vector, F.lit(0.0), lambda total, number: total + F.zeroifnull(F.abs(number)))
+
+
 def out_of_range(beta: Column) -> Column:
     """Whether a beta lies outside the common scale. The bounds themselves are inside."""
     return F.abs(beta) > BETA_LIMIT

@@ -55,25 +55,25 @@ def select_indices(catalog: DataFrame, index_names: Sequence[str]) -> DataFrame:
     return catalog.join(wanted, "index_name", "left_semi")
 
 
-def with_path_fault(outputs: DataFrame, path: str) -> DataFrame:
-    """Add why an index cannot write to a path, as ``path_fault``: no_path, bad_path, shared_path or else null.
+def with_path_fault(outputs: DataFrame, path: str, owner: str = "index_name") -> DataFrame:
+    """Add why an owner cannot write to a path, as ``path_fault``: no_path, bad_path, shared_path or else null.
 
-    A path is shared if it equals or lies within a safe path of another index.
+    A path is shared if it equals or lies within a safe path of another owner.
     """
-    safe = outputs.where(is_safe_path(F.col(path))).select("index_name", path)
+    safe = outputs.where(is_safe_path(F.col(path))).select(owner, path)
     claims = safe.groupBy(F.col(path).alias("claimed")).agg(
-        F.min("index_name").alias("first_claimant"), F.max("index_name").alias("last_claimant")
+        F.min(owner).alias("first_claimant"), F.max(owner).alias("last_claimant")
     )
     enclosing = F.expr(f"transform(split({path}, '/'), (name, i) -> substring_index({path}, '/', i + 1))")
     shared = (
         safe.withColumn("claimed", F.explode(enclosing))
         .join(own_stage(claims), "claimed")
-        .where("first_claimant != index_name OR last_claimant != index_name")
-        .select("index_name", path, F.lit("shared_path").alias("path_fault"))
+        .where(f"first_claimant != {owner} OR last_claimant != {owner}")
+        .select(owner, path, F.lit("shared_path").alias("path_fault"))
         .distinct()
     )
     own_fault = F.when(F.isnull(path), "no_path").when(~is_safe_path(F.col(path)), "bad_path")
-    marked = outputs.join(shared, ["index_name", path], "left")
+    marked = outputs.join(shared, [owner, path], "left")
     return marked.withColumn("path_fault", F.coalesce(own_fault, "path_fault"))
 
 

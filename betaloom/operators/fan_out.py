@@ -6,22 +6,22 @@ Adaptive execution splits a partition by the size of its input, so it does not s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from betaloom.runtime import materialize
+from betaloom.runtime import materialize, task_count
 
 PARTNERS_PER_SALT = 500
 
 
-def join_fanning_out(rows: DataFrame, partners: DataFrame, key: str, partner_id: str) -> DataFrame:
+def join_fanning_out(rows: DataFrame, partners: DataFrame, key: str | list[str], partner_id: str) -> DataFrame:
     """An inner join in which the partners of a popular key are dealt out over salts, each with a copy of its rows."""
-    popular = partners.groupBy(key).agg(F.ceil(F.count("*") / PARTNERS_PER_SALT).alias("salts")).where("salts > 1")
+    keys = [key] if isinstance(key, str) else key
+    popular = partners.groupBy(keys).agg(F.ceil(F.count("*") / PARTNERS_PER_SALT).alias("salts")).where("salts > 1")
     if popular.isEmpty():
-        return rows.join(partners, key)
-    popular, spark = materialize(popular), rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        return rows.join(partners, keys)
+    popular, tasks = materialize(popular), task_count(rows.sparkSession)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        with_salts = side.join(popular, key, "left").fillna({"salts": 1})
-        return with_salts.selectExpr(*side.columns, f"{salt} AS salt").repartition(tasks, key, "salt")
+        with_salts = side.join(popular, keys, "left").fillna({"salts": 1})
+        return with_salts.selectExpr(*side.columns, f"{salt} AS salt").repartition(tasks, *keys, "salt")
 
     copies = salted(rows, "explode(sequence(0, salts - 1))")
-    return copies.join(salted(partners, f"pmod(xxhash64({partner_id}), salts)"), [key, "salt"]).drop("salt")
+    return copies.join(salted(partners, f"pmod(xxhash64({partner_id}), salts)"), [*keys, "salt"]).drop("salt")

@@ -9,7 +9,7 @@ from betaloom.functions.csv_text import field_at, parse_decimal, position_of
 from betaloom.functions.file_names import date_in_name
 from betaloom.functions.numbers import finite
 from betaloom.runtime import materialize
-from betaloom.sources.drop import FileDrop, any_line_fault, unreadable_reason
+from betaloom.sources.drop import FileDrop, any_line_fault, unreadable_reason, unreadable_status
 
 # Holdings files are named <index_name><HOLDINGS_INFIX>M_D_YYYY.csv.
 HOLDINGS_INFIX = "_Holdings_"
@@ -22,6 +22,7 @@ SYMBOL_WORDS = ("symbol", "ticker")
 STANDARD_NAMES = ("Weight", "Symbol")
 
 HOLDINGS_COLUMNS = ["index_name", "line_id", "snapshot_date", "symbol", "weight"]
+VERDICT_COLUMNS = ["index_name", "file_id", "folder", "file_name", "snapshot_date", "status", "reason", "kept_rows"]
 
 
 def _first_column_with(words: tuple[str, ...]) -> Column:
@@ -87,7 +88,7 @@ def _judged(offered: DataFrame, parsed: DataFrame) -> DataFrame:
     rivals = F.filter("header", lambda name, i: name.isin(*STANDARD_NAMES) & ~(i + 1).isin(chosen))
     status = (
         F.when(F.col("snapshot_date").isNull(), "bad_name")
-        .when(F.col("reason").isNotNull(), "unreadable")
+        .when(F.col("reason").isNotNull(), unreadable_status())
         .when(F.col("weight_at").isNull(), "no_weight_column")
         .when(F.col("symbol_at").isNull(), "no_symbol_column")
         .when((F.col("weight_at") == F.col("symbol_at")) | (F.size(rivals) > 0), "ambiguous_columns")
@@ -131,7 +132,7 @@ def _scaled_rows(loaded_lines: DataFrame) -> DataFrame:
     return (
         loaded_lines.where("line_fault IS NULL")
         .withColumn("weight", F.expr("if(is_percent, weight / 100, weight)"))
-        .select(*HOLDINGS_COLUMNS, "landed_at")
+        .select(*HOLDINGS_COLUMNS, "landed_at", "file_id")
     )
 
 

@@ -75,13 +75,13 @@ def pair(
     vectors of that side are sums over the rows, so pass only columns for which that makes sense. Columns of other types
     keep rows apart.
     """
-    spark, counts = holdings.sparkSession, _key_counts(holdings, panel)
+    spark, counts = holdings.sparkSession, key_counts(holdings, panel)
     workload = _Workload(_measure_days(counts), spark.sparkContext.defaultParallelism, partition_load)
 
     keys, holdings, panel = PAIR_KEY, holdings.withColumn("lots", F.lit(1)), panel.withColumn("copies", F.lit(1))
     if workload.has_hot_keys:
         keys = [*PAIR_KEY, "salt"]
-        holdings, panel = _tame_hot_keys(holdings, panel, counts, workload.key_limit, factor_count)
+        holdings, panel = tame_hot_keys(holdings, panel, counts, workload.key_limit, factor_count)
 
     layout = F.broadcast(_layout(spark, workload))
     # The join with the layout drops the dates without pairs; this range lets the scans skip most of them.
@@ -97,7 +97,7 @@ def pair(
     return place(holdings).join(place(panel).hint("shuffle_hash"), ["slot", *keys]).drop("slot", "salt")
 
 
-def _key_counts(holdings: DataFrame, panel: DataFrame) -> DataFrame:
+def key_counts(holdings: DataFrame, panel: DataFrame) -> DataFrame:
     """The load of the ``holdings`` and the number of ``panel_rows`` of each key. No betas are read."""
     return (
         holdings.selectExpr(*PAIR_KEY, f"{HOLDING_LOAD}D AS holdings", "0 AS panel_rows")
@@ -127,7 +127,7 @@ def _layout(spark: SparkSession, workload: _Workload) -> DataFrame:
     return small_frame(spark, runs, "snapshot_date date, run_start double, run_length double")
 
 
-def _tame_hot_keys(
+def tame_hot_keys(
     holdings: DataFrame, panel: DataFrame, counts: DataFrame, key_limit: float, factor_count: int
 ) -> tuple[DataFrame, DataFrame]:
     """Add up the repeats of hot keys, deal their holders out over salts, and give every salt their betas."""

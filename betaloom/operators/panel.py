@@ -6,14 +6,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from betaloom.factors import STANDARD_FACTORS
+from betaloom.factors import STANDARD_FACTORS, in_numeric_order
 from betaloom.functions.csv_text import field_at, is_factor_name, parse_decimal, position_of, split_record
 from betaloom.functions.file_names import date_in_name
 from betaloom.functions.numbers import finite_elements
 from betaloom.operators.audit import LEADING_COLUMNS, check_readable
 from betaloom.operators.vectors import factor_names
 from betaloom.runtime import materialize
-from betaloom.sources.drop import NEW_TRANSFORMED, TRANSFORMED, FileDrop
+from betaloom.sources.drop import NEW_TRANSFORMED, TRANSFORMED, FileDrop, unreadable_status
 
 PANEL_FOLDERS = (TRANSFORMED, NEW_TRANSFORMED)
 
@@ -24,18 +24,22 @@ PANEL_COLUMNS = ["line_id", "origin", "symbol", "company_name", "snapshot_date",
 
 
 def check_snapshot_files(drop: FileDrop) -> DataFrame:
-    """Each file offered to the panel, with its ``snapshot_date`` and its ``status``: bad_name, unreadable or loaded."""
+    """Each file offered to the panel, with its ``snapshot_date`` and its ``status``.
+
+    That is the first that applies of bad_name, cannot_open, bad_encoding, unreadable and loaded.
+    """
     return _judged(check_readable(drop, drop.csv_files(*PANEL_FOLDERS)))
 
 
 def check_normalized_files(files: DataFrame) -> DataFrame:
     """The same for files that normalisation made. They are readable and know their ``row_count``."""
-    return _judged(files.withColumns({"header": split_record(F.col("header_text")), "reason": F.expr("string(NULL)")}))
+    sound = dict.fromkeys(["read_fault", "reason"], F.expr("string(NULL)"))
+    return _judged(files.withColumns({"header": split_record(F.col("header_text"))} | sound))
 
 
 def _judged(files: DataFrame) -> DataFrame:
     dated = files.withColumn("snapshot_date", date_in_name(F.col("file_name"), F.lit(SNAPSHOT_PREFIX)))
-    status = F.when(F.col("snapshot_date").isNull(), "bad_name").when(F.col("reason").isNotNull(), "unreadable")
+    status = F.when(F.isnull("snapshot_date"), "bad_name").when(F.isnotnull("reason"), unreadable_status())
     return dated.withColumn("status", status.otherwise("loaded"))
 
 
@@ -59,7 +63,13 @@ def ingest_report(checked_files: DataFrame) -> DataFrame:
 def delivered_factors(checked_files: DataFrame, earlier: Sequence[str] = ()) -> list[str]:
     """The panel's columns: the ``earlier`` factors and those in the headers of the loaded files, in numeric order."""
     names = checked_files.where("status = 'loaded'").select(F.explode(_factor_names()).alias("name")).distinct()
-    return sorted({*earlier, *(row.name for row in names.collect())}, key=lambda name: (int(name), name))
+    return in_numeric_order([*earlier, *(row.name for row in names.collect())])
+
+
+def new_factors(checked_files: DataFrame, earlier: Sequence[str]) -> DataFrame:
+    """Each ``factor`` that a loaded file has beyond the earlier ones, with that file."""
+    added = F.explode(F.array_except(_factor_names(), factor_names(earlier))).alias("factor")
+    return checked_files.where("status = 'loaded'").select(added, "folder", "file_name", "snapshot_date")
 
 
 def panel_rows(drop: FileDrop, checked_files: DataFrame, factors: Sequence[str] = STANDARD_FACTORS) -> DataFrame:

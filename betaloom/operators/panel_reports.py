@@ -65,13 +65,13 @@ def panel_size(panel: DataFrame, factor_count: int) -> DataFrame:
     )
 
 
-def describe_factors(panel: DataFrame) -> DataFrame:
+def describe_factors(panel: DataFrame, factor_count: int = FACTOR_COUNT) -> DataFrame:
     """Count, mean, spread, range, exact quartiles and mean size of each factor, also of those without betas."""
     cells = beta_cells(panel.select("betas"))
     bands = materialize(band_moments(cells, ["factor"]))
     mean_size = F.expr("sum(observations * abs(mean_beta)) / sum(observations) AS mean_abs_beta")
     return (
-        panel.sparkSession.range(1, FACTOR_COUNT + 1, numPartitions=1)
+        panel.sparkSession.range(1, factor_count + 1, numPartitions=1)
         .selectExpr("int(id) AS factor")
         .join(merge_moments(bands, ["factor"], mean_size), "factor", "left")
         .join(exact_quantiles(cells, bands, ["factor"]), "factor", "left")

@@ -40,7 +40,7 @@ def _numeric_lines(drop: FileDrop, files: DataFrame) -> DataFrame:
     return drop.records(files.select("file_id")).select(
         "file_id",
         "line_id",
-        leading_text(F.col("line_text"), LEADING_COLUMNS).alias("leading_text"),
+        leading_text(F.col("fields"), LEADING_COLUMNS).alias("leading_text"),
         F.transform(values, lambda field: unless_missing(field).try_cast("double")).alias("betas"),
     )
 
@@ -70,7 +70,7 @@ def line_cells(lines: DataFrame, files: DataFrame, value: str = "beta") -> DataF
 
 
 def outcomes(verdicts: DataFrame, normalized: DataFrame) -> DataFrame:
-    """What became of each raw file that did not pass its audit, with the range of the betas that it gave."""
+    """What became of each raw file that did not pass its audit: the range of its new betas, or why it is unreadable."""
     produced = (
         normalized.select("file_id", F.explode("betas").alias("beta"))
         .where("beta IS NOT NULL")
@@ -90,7 +90,7 @@ def outcomes(verdicts: DataFrame, normalized: DataFrame) -> DataFrame:
     )
     return (
         verdicts.where((F.col("folder") == RAW) & (F.col("status") != "passed"))
-        .select("file_id", "file_name", "status", "text_cells", F.col("violations").alias("violations_before"))
+        .selectExpr("file_id", "file_name", "status", "reason", "text_cells", "violations AS violations_before")
         .join(produced, "file_id", "left")
         .withColumn("status", status)
         .drop("text_cells")
@@ -111,7 +111,7 @@ def audit_of_outputs(file_outcomes: DataFrame) -> DataFrame:
 
 
 def with_text(normalized: DataFrame) -> DataFrame:
-    """Normalised lines with the ``line_text`` to write: the leading fields as delivered, then the new betas."""
+    """Normalised lines with the ``line_text`` to write: the leading fields, then the new betas."""
     text = F.concat("leading_text", join_numbers(F.col("betas")))
     return normalized.withColumn("line_text", text)
 

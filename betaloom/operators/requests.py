@@ -1,5 +1,7 @@
 """Serves a whole table of report requests at once, by joining it with the panel and the index series."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,12 @@ from betaloom.operators.ranking import explode_ranked, first_rows, with_most_vol
 from betaloom.operators.series import SERIES_KEY
 from betaloom.operators.series_reports import explode_groups, mean_of_members
 from betaloom.operators.stocks import stock_extents, stock_statistics, with_strongest_factors
-from betaloom.operators.vectors import cell_statistics
+from betaloom.operators.vectors import cell_statistics, factor_names, name_factors
 from betaloom.runtime import materialize, own_stage
 
 REPORT_FACTORS = 6
 COMPARED_FACTORS = 5
+MAX_FILTER_SYMBOLS = 256
 
 
 def ticker_requests(requests: DataFrame) -> DataFrame:
@@ -32,8 +35,24 @@ def _with_requests(rows: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     return join_fanning_out(rows, requests, key, "request_id").where(_in_period())
 
 
-def _known(factors: str) -> Column:
-    return F.filter(factors, lambda factor: factor.between(1, FACTOR_COUNT))
+def rows_for(requests: DataFrame, panel: DataFrame) -> DataFrame:
+    """The panel for some requests. If they name few tickers, these become a literal filter on its scan.
+
+    Unlike a join, that lets Parquet skip the row groups whose statistics or Bloom filters rule them out.
+    """
+    named = ticker_requests(requests).select("symbol").distinct().take(MAX_FILTER_SYMBOLS + 1)
+    return panel if len(named) > MAX_FILTER_SYMBOLS else panel.where(F.col("symbol").isin(*(row[0] for row in named)))
+
+
+def with_places(requests: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Turn the numbers in ``factors`` into places in vectors of some factors, and the unknown ones into 0."""
+    names = factor_names(factors)
+    places = F.transform("factors", lambda number: F.array_position(names, number.cast("string")).cast("int"))
+    return requests.withColumn("factors", places)
+
+
+def _known(factors: str | Column, factor_count: int = FACTOR_COUNT) -> Column:
+    return F.filter(factors, lambda factor: factor.between(1, factor_count))
 
 
 def unserved_requests(requests: DataFrame, panel: DataFrame, indices: DataFrame) -> DataFrame:
@@ -57,11 +76,11 @@ def first_symbols(panel: DataFrame, count: int = 20) -> DataFrame:
     return panel.select("symbol").where("symbol IS NOT NULL").distinct().orderBy("symbol").limit(count)
 
 
-def report_requests(requests: DataFrame, indices: DataFrame) -> DataFrame:
+def report_requests(requests: DataFrame, indices: DataFrame, factor_count: int = FACTOR_COUNT) -> DataFrame:
     """The ticker requests for the given indices, with the ``factors`` to report: by default the first six."""
-    chosen = F.array_distinct(F.slice(_known("factors"), 1, REPORT_FACTORS))
+    known = _known(F.coalesce("factors", F.sequence(F.lit(1), F.lit(REPORT_FACTORS))), factor_count)
     served = matching(ticker_requests(requests), indices, "index_name")
-    return served.withColumn("factors", F.coalesce(chosen, F.sequence(F.lit(1), F.lit(REPORT_FACTORS))))
+    return served.withColumn("factors", F.array_distinct(F.slice(known, 1, REPORT_FACTORS)))
 
 
 def stock_histories(served: DataFrame, panel: DataFrame) -> DataFrame:
@@ -90,7 +109,8 @@ def period_statistics(served: DataFrame, panel: DataFrame) -> DataFrame:
     wanted = materialize(wanted.agg(F.collect_set("factor").alias("factors")))
     cells = explode_ranked(panel.join(wanted, "symbol"), "place", "betas").withColumnRenamed("betas", "beta")
     daily = moments(cells, ["symbol", "factor", "snapshot_date"], F.count("*").alias("row_count"))
-    parts = daily.join(served.withColumn("factor", F.explode("factors")), ["symbol", "factor"]).where(_in_period())
+    asked = served.withColumn("factor", F.explode("factors"))
+    parts = join_fanning_out(daily, asked, ["symbol", "factor"], "request_id").where(_in_period())
     return merge_moments(
         parts,
         ["request_id", "factor"],
@@ -159,7 +179,9 @@ def requested_group_means(requests: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
-def serve(requests: DataFrame, catalog: DataFrame, panel: DataFrame, series: DataFrame) -> DataFrame:
+def serve(
+    requests: DataFrame, catalog: DataFrame, panel: DataFrame, series: DataFrame, factors: Sequence[str]
+) -> DataFrame:
     """The rows of every request's report, and for a request that has none, one row whose ``status`` says why."""
     flagged = with_flag(requests.withColumn("symbol", F.upper("ticker")), "catalogued", "index_name", catalog)
     flagged = with_flag(with_flag(flagged, "has_series", "index_name", series), "has_betas", "symbol", panel)
@@ -169,14 +191,14 @@ def serve(requests: DataFrame, catalog: DataFrame, panel: DataFrame, series: Dat
         .when((F.col("ticker") != "") & ~F.col("has_betas"), "unknown_ticker")
     )
     checked = materialize(flagged.select(*requests.columns, fault.alias("fault")))
-    valid = checked.where("fault IS NULL")
+    valid = with_places(checked.where("fault IS NULL"), factors)
 
-    served = report_requests(valid.where("ticker != ''"), series)
-    histories = stock_histories(served, panel)
-    tickers = overlay_with_index(served, histories, series, history_statistics(histories))
+    served = report_requests(valid.where("ticker != ''"), series, len(factors))
+    histories = materialize(stock_histories(served, panel))
+    tickers = name_factors(overlay_with_index(served, histories, series, history_statistics(histories)), factors)
     groups = requested_group_means(group_requests(valid), series)
     answers = materialize(
-        tickers.selectExpr("request_id", "kind", "string(factor) AS item", "snapshot_date", "beta").union(
+        tickers.selectExpr("request_id", "kind", "factor AS item", "snapshot_date", "beta").union(
             groups.selectExpr("request_id", "'group'", "factor_group", "snapshot_date", "mean_beta")
         )
     )
@@ -185,11 +207,12 @@ def serve(requests: DataFrame, catalog: DataFrame, panel: DataFrame, series: Dat
     return answered.unionByName(unanswered, allowMissingColumns=True)
 
 
-def look_up(requests: DataFrame, panel: DataFrame) -> DataFrame:
+def look_up(requests: DataFrame, panel: DataFrame, factor_count: int = FACTOR_COUNT) -> DataFrame:
     """Per ticker request, whether the stock is known, the extent of its data and its strongest factors."""
     asked = ticker_requests(requests).select("request_id", "symbol")
     rows = matching(panel, asked, "symbol")
-    found = stock_extents(rows).join(with_strongest_factors(rows).select("symbol", "factors"), "symbol")
+    strongest = with_strongest_factors(rows, factor_count=factor_count)
+    found = stock_extents(rows).join(strongest.select("symbol", "factors"), "symbol")
     return asked.join(own_stage(found), "symbol", "left").select(
         "request_id",
         "symbol",

@@ -1,15 +1,25 @@
 """Index series: the weighted mean beta of an index's members, per date and factor."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from betaloom.factors import FACTOR_COUNT
 from betaloom.functions.numbers import TOLERANCE
 from betaloom.operators.pairing import PAIR_KEY, pair
-from betaloom.operators.vectors import aggregate_strips, explode_factors, join_strips
+from betaloom.operators.vectors import (
+    aggregate_strips,
+    beta_cells,
+    explode_factors,
+    join_strips,
+    name_factors,
+    pack_betas,
+    stored_factors,
+    with_factor_columns,
+)
 
 SERIES_KEY = ["index_name", "snapshot_date"]
-SERIES_SCHEMA = "index_name string, snapshot_date date, pairs bigint, betas array<double>"
 
 _POSITION = ["index_name", *PAIR_KEY, "weight"]
 
@@ -34,6 +44,11 @@ def series_strips(holdings: DataFrame, panel: DataFrame, factor_count: int = FAC
     row carry no weight.
     """
     pairs = pair(holdings.select(*_POSITION), panel.select(*PAIR_KEY, "betas"), factor_count)
+    return strips_of_pairs(pairs, factor_count)
+
+
+def strips_of_pairs(pairs: DataFrame, factor_count: int) -> DataFrame:
+    """The same from holdings that have already been paired with their betas."""
     counts = {"pairs": "sum(lots * copies)"}
     return aggregate_strips(pairs, SERIES_KEY, {"betas": _weighted_mean()}, counts, factor_count)
 
@@ -51,6 +66,26 @@ def series_by_index(holdings: DataFrame, panel: DataFrame, factor_count: int = F
     return join_strips(series_strips(holdings, panel, factor_count).repartition("index_name"), SERIES_KEY)
 
 
+def with_factors(wide_series: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """A stored series with the columns of other factors, none of whose members has a beta for the added ones.
+
+    Their exposure is therefore 0, or null where the weights cancel out, and nothing needs to be computed again.
+    """
+    return with_factor_columns(wide_series, factors, f"if(f{stored_factors(wide_series)[0]} IS NULL, NULL, 0D)")
+
+
+def compare_series(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The cells of two stored series side by side, with their ``presence``: earlier, later or both."""
+
+    def cells(wide: DataFrame) -> DataFrame:
+        return name_factors(beta_cells(pack_betas(wide, stored_factors(wide))), stored_factors(wide))
+
+    before, after, key = cells(earlier), cells(later), [*SERIES_KEY, "factor"]
+    presence = "CASE WHEN pairs IS NULL THEN 'earlier' WHEN previous_pairs IS NULL THEN 'later' ELSE 'both' END"
+    both = before.selectExpr(*key, "pairs AS previous_pairs", "beta AS previous_beta").join(after, key, "full")
+    return both.selectExpr(*key, f"{presence} AS presence", "previous_beta", "beta")
+
+
 def defined_dates(series: DataFrame) -> DataFrame:
     """The rows of a series whose weights did not cancel out."""
     return series.where(F.array_max("betas").isNotNull())

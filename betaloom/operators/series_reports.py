@@ -43,12 +43,14 @@ def null_cell_share(series: DataFrame) -> DataFrame:
     )
 
 
-def choose_factors(series: DataFrame, count: int = 10, factors: Sequence[int] | None = None) -> DataFrame:
+def choose_factors(
+    series: DataFrame, count: int = 10, factors: Sequence[int] | None = None, factor_count: int = FACTOR_COUNT
+) -> DataFrame:
     """Per index, the vector of volatilities and the ``factors`` to show: its most volatile, or else those given."""
-    volatility = join_strips(beta_statistics(series, ["index_name"], ["std_beta"]), ["index_name"])
+    volatility = join_strips(beta_statistics(series, ["index_name"], ["std_beta"], length=factor_count), ["index_name"])
     if factors is None:
         return with_most_volatile(volatility, count)
-    known = [factor for factor in dict.fromkeys(factors) if 1 <= factor <= FACTOR_COUNT]
+    known = [factor for factor in dict.fromkeys(factors) if 1 <= factor <= factor_count]
     return volatility.withColumn("factors", F.lit(known).cast("array<int>"))
 
 

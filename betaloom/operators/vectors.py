@@ -45,6 +45,14 @@ def stored_factors(wide: DataFrame) -> list[str]:
     return [column[1:] for column in wide.columns if re.fullmatch("f[0-9]+", column)]
 
 
+def with_factor_columns(wide: DataFrame, factors: Sequence[str], filler: str) -> DataFrame:
+    """A stored table with the columns of exactly these factors. A SQL expression fills those that it lacks."""
+    if (stored := stored_factors(wide)) == list(factors):
+        return wide
+    others = wide.drop(*(f"f{factor}" for factor in stored)).columns
+    return wide.selectExpr(*others, *(f"f{name}" if name in stored else f"{filler} AS f{name}" for name in factors))
+
+
 def pack_betas(wide: DataFrame, factors: Sequence[str] = STANDARD_FACTORS) -> DataFrame:
     """Replace the factor columns by the vector ``betas``. Absent factors and non-finite betas are null."""
     stored = [f"f{factor}" for factor in stored_factors(wide)]
@@ -131,8 +139,9 @@ def beta_cells(rows: DataFrame) -> DataFrame:
 
 
 def name_factors(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Replace each ``factor``, counted along vectors of these factors, by its name."""
-    return cells.withColumn("factor", F.get(factor_names(factors), F.col("factor") - 1))
+    """Replace each ``factor``, ``factor_a`` and ``factor_b``, counted along vectors of these factors, by its name."""
+    columns = {"factor", "factor_a", "factor_b"}.intersection(cells.columns)
+    return cells.withColumns({column: F.get(factor_names(factors), F.col(column) - 1) for column in columns})
 
 
 def factor_names(factors: Sequence[str]) -> Column:

@@ -6,13 +6,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from betaloom.factors import STANDARD_FACTORS
 from betaloom.operators import merges, panel
 from betaloom.operators.catalog import resolve_catalog
 from betaloom.operators.holdings_files import clean_holdings
 from betaloom.operators.pairing import PAIR_KEY
-from betaloom.operators.series import SERIES_KEY, weighted_series
-from betaloom.operators.vectors import beta_cells, pack_betas, unpack_betas
-from betaloom.runtime import distinct_values, materialize, run_together
+from betaloom.operators.series import SERIES_KEY, weighted_series, with_factors
+from betaloom.operators.series_reports import STATISTICS
+from betaloom.operators.vectors import (
+    beta_cells,
+    beta_statistics,
+    explode_factors,
+    name_factors,
+    pack_betas,
+    stored_factors,
+    unpack_betas,
+    with_factor_columns,
+)
+from betaloom.runtime import distinct_values, materialize, run_together, small_frame
 from betaloom.sinks.warehouse import Warehouse
 from betaloom.sources.tables import InputTables
 
@@ -31,15 +42,29 @@ class History:
         self.holdings = warehouse.table("holdings_history", "snapshot_date", ["index_name"])
         self.series = warehouse.table("series_history", "snapshot_date", ["index_name"])
 
-    def merge_snapshots(self) -> list[date]:
-        """Upsert the delivered betas by date and symbol, quarantine those without one, and return their dates."""
-        delivered, _ = run_together(
-            self.tables.spark, lambda: panel.delivered_rows(self.tables.snapshot_drop()), self.seed_betas
-        )
+    def merge_snapshots(self, adopt_factors: bool = False) -> list[date]:
+        """Upsert the delivered betas by date and symbol, quarantine those without one, and return their dates.
+
+        With ``adopt_factors``, the table gains a column for every factor that an accepted file brings, and a report
+        names them. The dates that are not rewritten read as null in these.
+        """
+        drop = self.tables.snapshot_drop().within(*panel.PANEL_FOLDERS)
+        self.betas.complete_change()
+        earlier = stored_factors(self.betas.read([])) if self.betas.exists() else STANDARD_FACTORS
+
+        def read_delivery() -> tuple[DataFrame, Sequence[str]]:
+            files = materialize(panel.check_snapshot_files(drop))
+            factors = panel.delivered_factors(files, earlier) if adopt_factors else earlier
+            if len(factors) > len(earlier):
+                self.warehouse.save_reports(new_factors=panel.new_factors(files, earlier))
+            return materialize(panel.panel_rows(drop, files, factors)), factors
+
+        (delivered, factors), _ = run_together(self.tables.spark, read_delivery, self.seed_betas)
         self.warehouse.table("beta_quarantine").replace(delivered.where("symbol IS NULL"))
         dates = distinct_values(delivered.where("symbol IS NOT NULL"), "snapshot_date")
-        winners = unpack_betas(merges.latest_delivered(delivered))
-        self.betas.replace_partitions(merges.replace_keys(self.betas.read(dates), winners, PAIR_KEY, "updated"))
+        winners = unpack_betas(merges.latest_delivered(delivered), factors)
+        stored = with_factor_columns(self.betas.read(dates), factors, "float(NULL)")
+        self.betas.replace_partitions(merges.replace_keys(stored, winners, PAIR_KEY, "updated"))
         return dates
 
     def load_holdings(self) -> DataFrame:
@@ -49,15 +74,17 @@ class History:
         self.holdings.replace_partitions(merges.replace_keys(stored, delivered, SERIES_KEY, "replaced"))
         return delivered
 
-    def refresh_series(self) -> DataFrame:
+    def refresh_series(self, adopt_factors: bool = False) -> DataFrame:
         """Apply the delivery, recompute the series where it reaches, and return the series marked as ``refreshed``."""
         beta_dates, delivered, _ = run_together(
-            self.tables.spark, self.merge_snapshots, self.load_holdings, self.seed_series
+            self.tables.spark, lambda: self.merge_snapshots(adopt_factors), self.load_holdings, self.seed_series
         )
         return self.recompute(beta_dates, delivered)
 
     def recompute(self, beta_dates: Sequence[date], delivered: DataFrame) -> DataFrame:
         """Bring the series in line with new betas on some dates, and with new holdings of some indices and dates."""
+        if (factors := stored_factors(self.betas.read([]))) != stored_factors(self.series.read([])):
+            self.series.replace(with_factors(self.series.read(), factors))
         keys = materialize(delivered.select(*SERIES_KEY).distinct().withColumn("refreshed", F.lit(True)))
         dates = sorted({*beta_dates, *distinct_values(keys, "snapshot_date")})
 
@@ -67,8 +94,8 @@ class History:
 
         untouched = marked(self.series.read(dates)).where("NOT refreshed").drop("refreshed")
         affected = marked(self.holdings.read(dates)).where("refreshed")
-        fresh = weighted_series(affected, pack_betas(self.betas.read(dates)))
-        self.series.replace_partitions(untouched.unionByName(unpack_betas(fresh)), dates)
+        fresh = weighted_series(affected, pack_betas(self.betas.read(dates), factors), len(factors))
+        self.series.replace_partitions(untouched.unionByName(unpack_betas(fresh, factors)), dates)
         return marked(pack_betas(self.series.read()))
 
     def seed_betas(self) -> None:
@@ -82,7 +109,7 @@ class History:
 
     def _delivered_holdings(self) -> DataFrame:
         cleaned = clean_holdings(self.tables.holdings_drop(), resolve_catalog(self.tables.catalog_entries()))
-        return cleaned.rows.drop("line_id").withColumnRenamed("landed_at", "loaded_at")
+        return cleaned.rows.drop("line_id", "file_id").withColumnRenamed("landed_at", "loaded_at")
 
 
 def preview_beta_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +136,23 @@ def refresh_index_series(spark: SparkSession, data_dir: str, output_root: str |
     """Bring the stored series up to date after a delivery, recomputing only the indices and dates that it affects."""
     series = History(InputTables(spark, data_dir), Warehouse(spark, output_root)).refresh_series()
     return beta_cells(series).select(*SERIES_KEY, "factor", "beta", "refreshed")
+
+
+def adopt_new_factors(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Apply a delivery with all the factors that it brings, and describe every stored factor.
+
+    There is a row per factor for the whole ``panel``, for each ``stock``, and for the series of each ``index``.
+    """
+    history = History(InputTables(spark, data_dir), Warehouse(spark, output_root))
+    history.refresh_series(adopt_factors=True)
+    factors = stored_factors(wide := history.betas.read())
+    betas, series = pack_betas(wide, factors), pack_betas(history.series.read(), factors)
+    scoped = (
+        betas.selectExpr("stack(2, 'panel', '', 'stock', symbol) AS (scope, name)", "betas")
+        .where("name IS NOT NULL")
+        .union(series.selectExpr("'index'", "index_name", "betas"))
+        # An empty panel is described too.
+        .union(small_frame(spark, [("panel", "", [])], "scope string, name string, betas array<double>"))
+    )
+    strips = beta_statistics(scoped, ["scope", "name"], STATISTICS, length=len(factors))
+    return name_factors(explode_factors(strips, *STATISTICS), factors)

@@ -1,17 +1,23 @@
-"""Turns deliveries into the input tables, so that every job can be run on data that came as folders of CSV files."""
+"""Takes in folders of CSV files: as the input tables on which every job can be run, or as the panel and holdings."""
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from betaloom.errors import VerificationError
 from betaloom.filesystem import Location
+from betaloom.operators.audit import audit_drop
 from betaloom.operators.catalog import resolve_catalog
 from betaloom.operators.holdings_files import clean_holdings
 from betaloom.operators.panel import delivered_rows
 from betaloom.operators.vectors import unpack_betas
-from betaloom.runtime import run_together
+from betaloom.plans import stages
+from betaloom.runtime import materialize, run_together
 from betaloom.sinks.parquet_table import ParquetTable
-from betaloom.sources.drop import Deliveries
+from betaloom.sinks.warehouse import Warehouse
+from betaloom.sources.drop import SNAPSHOT_FOLDERS, Deliveries
 from betaloom.sources.tables import SCHEMAS
 
 
@@ -35,3 +41,30 @@ def land_tables(deliveries: Deliveries, folder: Location) -> None:
         ParquetTable(folder / f"{name}.parquet").replace(tables[name].to(StructType.fromDDL(SCHEMAS[name])))
 
     run_together(folder.spark, *(partial(write, name) for name in tables))
+
+
+def ingest_files(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
+    """Audit the snapshots, store the panel and all holdings from the sound files, and account for every offered file.
+
+    Each has its ``status`` and the ``row_count`` that the stored tables have of it. A snapshot's index is empty.
+    """
+    catalog = materialize(resolve_catalog(deliveries.catalog_entries))
+    with warehouse.transaction() as view:
+
+        def take_snapshots() -> None:
+            stages.store_panel(deliveries.snapshots, view)
+            stages.report_audit(audit_drop(deliveries.snapshots), SNAPSHOT_FOLDERS, view, "folder_audit")
+
+        def take_holdings() -> None:
+            stages.store_holdings(clean_holdings(deliveries.holdings, catalog), catalog, view)
+
+        run_together(view.spark, take_snapshots, take_holdings)
+        key = ["index_name", "file_id"]
+        snapshots = view.report("panel_files").read().selectExpr("*", "'' AS index_name", "row_count AS kept_rows")
+        offered = snapshots.unionByName(view.index_report("holdings_files", catalog), allowMissingColumns=True)
+        stored = view.holdings.read(catalog).select(*key).union(view.panel.read().select(F.lit(""), "file_id"))
+        counts = stored.groupBy(*key).agg(F.count("*").alias("row_count"))
+        accounts = materialize(offered.drop("row_count").join(counts, key, "left").fillna(0, ["row_count"]))
+        if file := accounts.where("row_count != if(status = 'loaded', kept_rows, 0)").first():
+            raise VerificationError(f"{file.row_count} rows of {file.folder}/{file.file_name} were stored")
+    return accounts.select("index_name", "folder", "file_name", "status", "row_count")

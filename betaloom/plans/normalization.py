@@ -1,15 +1,22 @@
 """Jobs that put betas on the common scale."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from betaloom.filesystem import Location
+from betaloom.functions.csv_text import split_record
 from betaloom.operators import normalize, panel, raw_snapshots
 from betaloom.operators.audit import audit_and_keep_tallies
 from betaloom.operators.distribution import exclusive_percentiles
 from betaloom.operators.vectors import beta_cells, beta_statistics, join_strips
 from betaloom.plans.stages import publish_normalized, report_normalization
 from betaloom.runtime import materialize
+from betaloom.sinks.csv_files import stored_name
 from betaloom.sinks.warehouse import Warehouse
+from betaloom.sources.csv_records import numbered_records
 from betaloom.sources.drop import RAW, FileDrop
+from betaloom.sources.inventory import list_files
+from betaloom.sources.splits import read_lines
 from betaloom.sources.tables import InputTables
 
 
@@ -23,12 +30,34 @@ def normalize_failed_snapshots(spark: SparkSession, data_dir: str, output_root:
     return publish_normalized(drop, audit_and_keep_tallies(drop), Warehouse(spark, output_root))
 
 
+def deliver_normalized_files(
+    spark: SparkSession, data_dir: str, target_folder: str | None = None, output_root: str | None = None
+) -> DataFrame:
+    """Write each normalised snapshot as one plain CSV file for other tools, and return its records as read back."""
+    drop, warehouse = _raw_drop(spark, data_dir), Warehouse(spark, output_root)
+    folder = warehouse.normalized_folder if target_folder is None else Location(spark, target_folder)
+    with warehouse.transaction() as view:
+        publish_normalized(drop, audit_and_keep_tallies(drop), view, folder)
+    delivered = view.normalized_drop().files.join(view.report("undelivered_files").read(), "file_name", "left_anti")
+    named = delivered.select("file_name", stored_name(F.col("file_name")).alias("path"))
+    files = materialize(list_files(folder).drop("file_name").join(named, "path"))
+    records = numbered_records(materialize(read_lines(folder, files))).join(files, "file_id")
+    return records.withColumn("fields", split_record(F.col("line_text"))).selectExpr(
+        "file_name",
+        "record_number",
+        "nullif(fields[0], '') AS first_field",
+        "nullif(fields[1], '') AS second_field",
+        "try_cast(slice(fields, 3, size(fields)) AS array<double>) AS betas",
+    )
+
+
 def normalization_report(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Report per raw file whether normalising it succeeds, and audit the betas that it gives. No CSV is written."""
     drop = _raw_drop(spark, data_dir)
     audit = audit_and_keep_tallies(drop)
     normalized = raw_snapshots.normalized_lines(drop, raw_snapshots.files_to_normalize(audit))
-    return report_normalization(raw_snapshots.outcomes(audit.verdicts, normalized), Warehouse(spark, output_root))
+    outcomes = raw_snapshots.outcomes(audit.verdicts, normalized)
+    return report_normalization(outcomes, Warehouse(spark, output_root)).drop("reason")
 
 
 def snapshot_zscores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betaloom.factors import STANDARD_FACTORS
-from betaloom.filesystem import Location
 from betaloom.operators import requests
 from betaloom.operators.catalog import resolve_catalog, with_path_fault
-from betaloom.operators.matching import matching, with_flag
+from betaloom.operators.matching import matching
 from betaloom.operators.series import series_by_index, weighted_series
-from betaloom.operators.vectors import pack_betas, unpack_betas
+from betaloom.operators.vectors import pack_betas, stored_factors, unpack_betas
+from betaloom.plans import catalog_paths
 from betaloom.runtime import materialize, run_together
-from betaloom.sinks.catalog_outputs import read_from_paths, write_to_paths
 from betaloom.sinks.warehouse import Warehouse
 from betaloom.sources.tables import InputTables
 
@@ -32,9 +31,18 @@ def current_series(
 
 def serve_requests(asked: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Answer requests from the stored panel and series alone. If either is absent, the error names the job to run."""
-    panel, series = pack_betas(warehouse.panel.read()), pack_betas(warehouse.series.read(asked))
+    stored = warehouse.snapshot()
+    panel, series = requests.rows_for(asked, stored.panel.read()), stored.series.read(asked)
+    # The factor groups count on the standard factors being the first.
+    factors = list(dict.fromkeys([*STANDARD_FACTORS, *stored_factors(panel), *stored_factors(series)]))
     # The series is used several times, and is stored in a file per index.
-    return requests.serve(asked, catalog, panel, materialize(series))
+    series = materialize(pack_betas(series, factors))
+    return requests.serve(asked, catalog, pack_betas(panel, factors), series, factors)
+
+
+def _store_panel_once(tables: InputTables, warehouse: Warehouse) -> None:
+    if not warehouse.panel.exists():
+        warehouse.panel.replace(tables.read("beta_history"))
 
 
 def serve_reports_from_warehouse(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -49,32 +57,19 @@ def serve_reports_from_warehouse(spark: SparkSession, data_dir: str, output_root
             series = unpack_betas(series_by_index(tables.holdings(), tables.panel()))
             warehouse.series.replace_indices(series, tables.holdings())
 
-    run_together(spark, partial(warehouse.panel.prepare, lambda: tables.read("beta_history")), store_series)
+    run_together(spark, partial(_store_panel_once, tables, warehouse), store_series)
     return serve_requests(tables.requests(), resolve_catalog(tables.catalog_entries()), warehouse)
 
 
-def _publish(rows: DataFrame, outputs: DataFrame, root: Location, sort_by: list[str]) -> DataFrame:
-    """Write one kind of output, whose columns are ``sort_by`` and then numbers, and describe it as read back."""
-    outputs = materialize(with_flag(outputs, "has_rows", "index_name", rows))
-    failures = write_to_paths(rows, outputs.where("path_fault IS NULL"), root, sort_by)
-    outcome = F.when(F.isnotnull("error"), "failed").when(F.col("has_rows"), "written").otherwise("no_rows")
-    outputs = outputs.join(failures, "path", "left").withColumn("status", F.coalesce("path_fault", outcome))
-
-    stored = rows.drop("index_name")
-    sizes = F.array(*(F.abs(name) for name in stored.columns if name not in sort_by))
-    figures = (
-        read_from_paths(outputs.where("status = 'written'"), root, stored.schema.toNullable().toDDL())
-        .withColumn("size", F.aggregate(sizes, F.lit(0.0), lambda total, size: total + F.zeroifnull(size)))
-        .groupBy("path")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("Date").alias("first_date"),
-            F.max("Date").alias("last_date"),
-            F.sum("size").alias("abs_total"),
-        )
-    )
-    described = outputs.join(figures, "path", "left")
-    return described.select("index_name", "output", "path", "status", *figures.columns[1:], "error")
+def watchlist_histories(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Give all stored betas of the ten most requested tickers, reading only the row groups that can hold them."""
+    tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, output_root)
+    _store_panel_once(tables, warehouse)
+    counts = requests.ticker_requests(tables.requests()).groupBy("symbol").agg(F.count("*").alias("requests"))
+    watched = materialize(counts.orderBy(F.desc("requests"), "symbol").limit(10))
+    rows = requests.rows_for(watched.selectExpr("symbol AS ticker"), warehouse.panel.read())
+    histories = pack_betas(rows, stored_factors(rows)).join(watched, "symbol")
+    return histories.select("symbol", "requests", "company_name", "snapshot_date", "betas")
 
 
 def publish_to_catalog_paths(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -89,14 +84,10 @@ def publish_to_catalog_paths(spark: SparkSession, data_dir: str, output_root: st
     outputs = materialize(with_path_fault(named, "path"))
     holdings = matching(tables.holdings(), outputs.where("path_fault IS NULL"), "index_name")
 
-    def publish_holdings() -> DataFrame:
-        rows = holdings.selectExpr("index_name", "symbol AS Symbol", "weight AS Weight", "snapshot_date AS Date")
-        return _publish(rows, outputs.where("output = 'holdings'"), warehouse.root, ["Date", "Symbol"])
-
     def publish_series() -> DataFrame:
-        series = materialize(series_by_index(holdings, tables.panel()).select("index_name", "snapshot_date", "betas"))
-        rows = unpack_betas(series).toDF("index_name", "Date", *STANDARD_FACTORS)
-        return _publish(rows, outputs.where("output = 'series'"), warehouse.root, ["Date"])
+        series = materialize(series_by_index(holdings, tables.panel()))
+        return catalog_paths.publish_series(series, STANDARD_FACTORS, outputs, warehouse.root)
 
+    publish_holdings = partial(catalog_paths.publish_holdings, holdings, outputs, warehouse.root)
     published = DataFrame.union(*run_together(spark, publish_holdings, publish_series))
-    return warehouse.report("published_outputs").stored(published).drop("error")
+    return warehouse.report("published_outputs").stored(published).drop("factor_count", "error")

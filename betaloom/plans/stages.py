@@ -1,10 +1,10 @@
-"""The stages of the weekly workflow. Each stores its output and its reports, and also serves as a job of its own."""
+"""The stages of the weekly workflow. Each stores its output and its reports together, and is also a job of its own."""
 
 import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from betaloom.errors import VerificationError
@@ -12,14 +12,16 @@ from betaloom.factors import STANDARD_FACTORS
 from betaloom.filesystem import Location
 from betaloom.functions.csv_text import join_numbers
 from betaloom.functions.file_names import portable_name
+from betaloom.functions.numbers import absolute_total
 from betaloom.operators import audit, coverage, panel, raw_snapshots, series_reports
 from betaloom.operators.catalog import with_path_fault
 from betaloom.operators.file_reports import file_totals, rejected_files
 from betaloom.operators.holdings import largest_holdings, summarize_holdings
-from betaloom.operators.holdings_files import HOLDINGS_COLUMNS, CleanedHoldings
+from betaloom.operators.holdings_files import HOLDINGS_COLUMNS, VERDICT_COLUMNS, CleanedHoldings
 from betaloom.operators.panel_reports import panel_size
 from betaloom.operators.series import series_by_index
-from betaloom.operators.vectors import name_factors, unpack_betas
+from betaloom.operators.vectors import name_factors, pack_betas, stored_factors, unpack_betas
+from betaloom.plans.colocation import Colocated
 from betaloom.runtime import materialize, run_together
 from betaloom.sinks.csv_files import read_csv_lines, stored_name, write_csv_files
 from betaloom.sinks.warehouse import Warehouse
@@ -52,27 +54,40 @@ def report_audit(verdicts: DataFrame, folders: Sequence[str], warehouse: Warehou
     return stored
 
 
-def publish_normalized(drop: FileDrop, audited: audit.TalliedAudit, warehouse: Warehouse) -> DataFrame:
+def publish_normalized(
+    drop: FileDrop,
+    audited: audit.TalliedAudit,
+    warehouse: Warehouse,
+    folder: Location | None = None,
+    in_parts: bool = False,
+) -> DataFrame:
     """Normalise the raw files that failed their audit, write each as CSV under its name, and return their cells.
 
-    The new betas are audited again. They are also kept as tables, from which the panel is built.
+    The new betas are audited again. They are also kept as tables, from which the panel is built. A file that the
+    ``folder`` refuses is listed in the report ``undelivered_files``, and stops no other.
     """
     files = raw_snapshots.files_to_normalize(audited)
     normalized = raw_snapshots.normalized_lines(drop, files)
-    lines, _ = run_together(
-        warehouse.spark,
-        partial(warehouse.normalized_lines.stored, raw_snapshots.with_text(normalized)),
-        partial(warehouse.normalized_files.replace, raw_snapshots.output_files(files)),
-    )
-    written = warehouse.normalized_drop()
-    named_lines = written.lines_of(written.files.select("file_id", "file_name"))
+    with warehouse.transaction() as view:
+        lines, outputs = run_together(
+            view.spark,
+            partial(view.versioned("normalized_lines").stored, raw_snapshots.with_text(normalized)),
+            partial(view.versioned("normalized_files").stored, raw_snapshots.output_files(files)),
+        )
+
+        def report() -> None:
+            outcomes = report_normalization(raw_snapshots.outcomes(audited.verdicts, lines), view)
+            report_audit(raw_snapshots.audit_of_outputs(outcomes), [], view, "normalized_audit")
 
-    def report() -> None:
-        outcomes = report_normalization(raw_snapshots.outcomes(audited.verdicts, lines), warehouse)
-        report_audit(raw_snapshots.audit_of_outputs(outcomes), [], warehouse, "normalized_audit")
+        def write() -> None:
+            named_lines, target = lines.join(outputs, "file_id"), folder or view.normalized_folder
+            failures = write_csv_files(outputs, named_lines, target, in_parts=in_parts, tolerant=True)
+            counted = failures.observe(tally := Observation(), F.count("*").alias("files"))
+            view.report("undelivered_files").replace(counted)
+            if failed := tally.get["files"]:
+                log.warning("%d normalised files could not be written to %s", failed, target)
 
-    write = partial(write_csv_files, written.files, named_lines, warehouse.normalized_folder, in_parts=True)
-    run_together(warehouse.spark, report, write)
+        run_together(view.spark, report, write)
     return raw_snapshots.line_cells(lines, files)
 
 
@@ -86,10 +101,13 @@ def report_normalization(outcomes: DataFrame, warehouse: Warehouse) -> DataFrame
     return stored
 
 
-def store_panel(drop: FileDrop, warehouse: Warehouse, normalized: FileDrop | None = None) -> DataFrame:
+def store_panel(
+    drop: FileDrop, warehouse: Warehouse, normalized: FileDrop | None = None, kept: DataFrame | None = None
+) -> DataFrame:
     """Replace the stored panel by the lines of all normalised snapshots, verify it, and return it as read back.
 
-    The files that were just ``normalized`` take the place of the delivered ones of their names.
+    The files that were just ``normalized`` take the place of the delivered ones of their names. The report
+    ``panel_files`` has the verdict on each. If some of its earlier rows are ``kept``, so are the betas of these files.
     """
     drop = drop.within(*panel.PANEL_FOLDERS)
     delivered = drop if normalized is None else drop.without(normalized.files)
@@ -97,22 +115,30 @@ def store_panel(drop: FileDrop, warehouse: Warehouse, normalized: FileDrop | Non
     if normalized is not None:
         files = files.unionByName(panel.check_normalized_files(normalized.files).withColumn("is_new", F.lit(True)))
     offered, read_back = Observation(), Observation()
-    files = materialize(files.observe(offered, F.expr("sum(if(status = 'loaded', row_count, 0)) AS rows")))
-
-    rows = panel.panel_rows(drop, files.where("NOT is_new"), factors := panel.delivered_factors(files))
-    if normalized is not None:
-        rows = rows.union(panel.normalized_panel_rows(normalized.lines, files.where("is_new"), factors))
-    rows = rows.select(*panel.PANEL_COLUMNS)
-    stored = warehouse.panel.stored(unpack_betas(rows.orderBy("symbol", "snapshot_date", "line_id"), factors))
-
-    warehouse.save_reports(
-        rejected_snapshots=rejected_files(files, "folder"),
-        snapshot_totals=file_totals(files, "folder"),
-        panel_size=panel_size(stored, len(factors)).observe(read_back, F.sum("row_count").alias("rows")),
-    )
-    if (found := read_back.get["rows"]) != (expected := offered.get["rows"] or 0):
-        raise VerificationError(f"The panel at {warehouse.panel.location} has {found} rows instead of {expected}")
-    return stored
+    with warehouse.transaction() as view:
+        verdicts = view.report("panel_files")
+        earlier, files = (None, files) if kept is None else (verdicts.read(), files.unionByName(kept))
+        files = verdicts.stored(files.observe(offered, F.expr("sum(if(status = 'loaded', row_count, 0)) AS rows")))
+        unread = files if kept is None else files.join(kept, "file_id", "left_anti")
+
+        rows = panel.panel_rows(drop, unread.where("NOT is_new"), factors := panel.delivered_factors(files))
+        if normalized is not None:
+            rows = rows.union(panel.normalized_panel_rows(normalized.lines, unread.where("is_new"), factors))
+        rows = unpack_betas(rows.select("file_id", *panel.PANEL_COLUMNS), factors)
+        if kept is None:
+            view.panel.replace(rows)
+        else:
+            view.panel.replace_keys(rows, earlier.unionByName(files).join(kept, "file_id", "left_anti"), ["file_id"])
+
+        stored = view.panel.read()
+        view.save_reports(
+            rejected_snapshots=rejected_files(files, "folder"),
+            snapshot_totals=file_totals(files, "folder"),
+            panel_size=panel_size(stored, len(factors)).observe(read_back, F.sum("row_count").alias("rows")),
+        )
+        if (found := read_back.get["rows"]) != (expected := offered.get["rows"] or 0):
+            raise VerificationError(f"The new panel at {view.panel.location} has {found} rows instead of {expected}")
+    return stored.drop("file_id")
 
 
 def store_holdings(
@@ -122,18 +148,23 @@ def store_holdings(
 
     An index without usable files loses its earlier holdings, unless ``keep_failed``.
     """
-    files, rows = cleaned.files, cleaned.rows.select(*HOLDINGS_COLUMNS)
-    reports = partial(
-        warehouse.save_index_reports,
+    rows = cleaned.rows.select(*HOLDINGS_COLUMNS, "file_id")
+    with warehouse.transaction() as view:
+        store = partial(view.holdings.replace_indices, rows, rows if keep_failed else indices)
+        run_together(view.spark, store, partial(report_holdings, cleaned.files, rows, indices, view))
+    return rows.drop("file_id")
+
+
+def report_holdings(files: DataFrame, rows: DataFrame, indices: DataFrame, warehouse: Warehouse) -> None:
+    """Replace what the reports say of the holdings files and the holdings of some indices."""
+    warehouse.save_index_reports(
         indices,
+        holdings_files=files.select(*VERDICT_COLUMNS),
         rejected_holdings=rejected_files(files, "index_name"),
         holdings_totals=file_totals(files, "index_name"),
         holdings_summary=summarize_holdings(rows),
         largest_holdings=largest_holdings(rows),
     )
-    store = partial(warehouse.holdings.replace_indices, rows, rows if keep_failed else indices)
-    run_together(warehouse.spark, store, reports)
-    return rows
 
 
 def store_series(
@@ -143,45 +174,106 @@ def store_series(
     warehouse: Warehouse,
     factors: Sequence[str] = STANDARD_FACTORS,
     keep_failed: bool = False,
+    colocated: Colocated | None = None,
 ) -> DataFrame:
     """Replace the stored series and reports of some indices, and return these rows.
 
-    An index without a matched holding loses its earlier series, unless ``keep_failed``.
+    An index without a matched holding loses its earlier series, unless ``keep_failed``. A ``colocated`` copy of the
+    betas spares them their shuffle.
     """
+    with warehouse.transaction() as view:
+
+        def compute_and_store() -> DataFrame:
+            if colocated:
+                series = colocated.series(holdings)
+            else:
+                series = materialize(series_by_index(holdings, betas, len(factors)))
+            wide = unpack_betas(series, factors)
+            store = partial(view.series.replace_indices, wide, series if keep_failed else indices)
+            run_together(view.spark, store, partial(report_series, series, factors, indices, view))
+            return series
+
+        return run_together(view.spark, compute_and_store, partial(report_coverage, holdings, betas, indices, view))[0]
+
+
+def build_series(holdings: DataFrame, indices: DataFrame, warehouse: Warehouse, keep_failed: bool = False) -> DataFrame:
+    """The same against the stored panel, with all its factors, and by its co-located copy if that is current."""
+    with warehouse.transaction() as view:
+        factors, copy = stored_factors(wide := view.panel.read()), Colocated(view)
+        colocated = copy if copy.panel.is_current() else None
+        return store_series(holdings, pack_betas(wide, factors), indices, view, factors, keep_failed, colocated)
+
+
+def rebuild_indices(holdings: DataFrame, warehouse: Warehouse) -> None:
+    """Make some rows all the holdings of the indices that they name, together with their series and reports.
+
+    Calls for different indices may overlap. Of two that overlap for the same index, the later to end fails.
+    """
+    indices = holdings.select("index_name")
+    with warehouse.transaction() as view:
+        store = partial(view.holdings.replace_indices, holdings, indices)
+        run_together(view.spark, store, partial(build_series, holdings, indices, view))
+
+
+def index_totals(warehouse: Warehouse) -> DataFrame:
+    """Control totals of each index's stored holdings, coverage report and series, all as of one moment."""
+    stored = warehouse.snapshot()
+    series = pack_betas(wide := stored.series.read(), stored_factors(wide)).groupBy("index_name")
+    series = series.agg(F.count("*").alias("series_dates"), F.sum(absolute_total(F.col("betas"))).alias("abs_total"))
+    return (
+        stored.holdings.read()
+        .groupBy("index_name")
+        .agg(F.count("*").alias("holdings_rows"))
+        .join(stored.report("coverage").read().select("index_name", "matched_rows"), "index_name", "left")
+        .join(series, "index_name", "left")
+        .fillna(0, ["series_dates", "abs_total"])
+    )
+
+
+def report_series(series: DataFrame, factors: Sequence[str], indices: DataFrame, warehouse: Warehouse) -> None:
+    warehouse.save_index_reports(
+        indices,
+        series_statistics=name_factors(series_reports.summarize_series(series, len(factors)), factors),
+        series_quality=series_reports.null_cell_share(series),
+    )
+
+
+def report_coverage(holdings: DataFrame, betas: DataFrame, indices: DataFrame, warehouse: Warehouse) -> None:
+    matches = materialize(coverage.member_matches(holdings, betas))
+    warehouse.save_index_reports(
+        indices, coverage=coverage.coverage(matches), most_missed_symbols=coverage.most_missed_symbols(matches)
+    )
+
+
+def export_header(factors: Sequence[str]) -> Column:
+    return F.lit(",".join(["Date", *factors])).alias("header_text")
 
-    def compute_and_store() -> DataFrame:
-        series = materialize(series_by_index(holdings, betas, len(factors)))
-        reports = partial(
-            warehouse.save_index_reports,
-            indices,
-            series_statistics=name_factors(series_reports.summarize_series(series, len(factors)), factors),
-            series_quality=series_reports.null_cell_share(series),
-        )
-        wide = unpack_betas(series, factors)
-        store = partial(warehouse.series.replace_indices, wide, series if keep_failed else indices)
-        run_together(warehouse.spark, store, reports)
-        return series
-
-    def report_coverage() -> None:
-        matches = materialize(coverage.member_matches(holdings, betas))
-        warehouse.save_index_reports(
-            indices, coverage=coverage.coverage(matches), most_missed_symbols=coverage.most_missed_symbols(matches)
-        )
 
-    return run_together(warehouse.spark, compute_and_store, report_coverage)[0]
+def export_lines(series: DataFrame, files: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """A line for each date of the indices that have a ``file_name``."""
+    fields = [F.col("snapshot_date").cast("string"), *([join_numbers(F.col("betas"))] if factors else [])]
+    return series.join(files.select("index_name", "file_name"), "index_name").select(
+        "file_name", F.unix_date("snapshot_date").alias("line_id"), F.concat_ws(",", *fields).alias("line_text")
+    )
 
 
 def export_series(
-    series: DataFrame, catalog: DataFrame, folder: Location, factors: Sequence[str] = STANDARD_FACTORS
+    series: DataFrame,
+    catalog: DataFrame,
+    folder: Location,
+    factors: Sequence[str] = STANDARD_FACTORS,
+    taken: DataFrame | None = None,
 ) -> DataFrame:
     """Write the series of each catalogued index as one CSV file, and return the list of these files.
 
-    A file has its ``export_name``, unless that is unusable or another index of the catalog has it too. Then its
-    ``file_name`` has the index's name in front, so that no export is lost or replaces another.
+    A file has its ``export_name``, unless that is unusable, another index of the catalog has it too, or it is one of
+    the ``taken`` names. Then its ``file_name`` has the index's name in front, so that no output replaces another.
     """
     exports = catalog.selectExpr(
         "index_name", "coalesce(nullif(csv_export_file, ''), index_name || '_weekly_factor_betas.csv') AS export_name"
     )
+    if taken is not None:
+        exports = exports.union(taken.select(F.lit(""), *taken.columns).dropna().distinct())
     as_named = F.isnull("path_fault") & (stored_name(F.col("export_name")) == F.col("export_name"))
     substitute = portable_name(F.expr("index_name || '@' || export_name"))
     still_shared = ~as_named & (F.count("*").over(Window.partitionBy(F.substring_index("file_name", "/", 1))) > 1)
@@ -190,27 +282,21 @@ def export_series(
         .withColumn("file_name", F.when(as_named, F.col("export_name")).otherwise(substitute))
         .withColumn("file_name", F.concat_ws("-", F.when(still_shared, F.md5("index_name")), "file_name"))
         .join(series.groupBy("index_name").agg(F.count("*").alias("row_count")), "index_name")
-        .withColumn("header_text", F.lit(",".join(["Date", *factors])))
+        .select("*", export_header(factors))
     )
     for file in files.where("file_name != export_name").take(LOGGED_FILES):
         log.warning("The export of %r is named %r instead of %r", file.index_name, file.file_name, file.export_name)
-    fields = [F.col("snapshot_date").cast("string"), *([join_numbers(F.col("betas"))] if factors else [])]
-    lines = series.join(files.select("index_name", "file_name"), "index_name").select(
-        "file_name", F.unix_date("snapshot_date").alias("line_id"), F.concat_ws(",", *fields).alias("line_text")
-    )
-    write_csv_files(files, lines, folder, in_parts=False)
+    write_csv_files(files, export_lines(series, files, factors), folder)
     return files
 
 
+def with_exported_fields(lines: DataFrame) -> DataFrame:
+    """Add to the lines of exports their ``date_text`` as written, and their ``betas`` as numbers."""
+    fields = F.split("line_text", ",")
+    betas = F.slice(fields, 2, F.size(fields)).try_cast("array<double>")
+    return lines.withColumns({"date_text": fields[0], "betas": betas})
+
+
 def read_exports(files: DataFrame, folder: Location) -> DataFrame:
     """The lines of exported files, with the date as written and the betas as numbers."""
-    return (
-        read_csv_lines(files, folder)
-        .withColumn("fields", F.split("line_text", ","))
-        .selectExpr(
-            "index_name",
-            "export_name",
-            "fields[0] AS date_text",
-            "try_cast(slice(fields, 2, size(fields)) AS array<double>) AS betas",
-        )
-    )
+    return with_exported_fields(read_csv_lines(files, folder)).select("index_name", "export_name", "date_text", "betas")

@@ -30,13 +30,16 @@ def write_to_paths(rows: DataFrame, outputs: DataFrame, root: Location, sort_by:
 
 
 def read_from_paths(outputs: DataFrame, root: Location, schema: str) -> DataFrame:
-    """The rows stored at each ``path``, with that path."""
+    """The rows stored at each ``path``, with that path and the ``factor_count`` of their file."""
     folder = TaskFolder(root.qualified())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (row for batch in batches for row in batch.to_pylist()):
             with folder.open(part["part"]) as file:
                 for rows in pq.ParquetFile(file).iter_batches(use_threads=False):
-                    yield rows.append_column("path", pa.repeat(part["path"], len(rows)))
+                    factor_count = pa.scalar(sum(map(str.isdigit, rows.schema.names)), pa.int32())
+                    counted = rows.append_column("factor_count", pa.repeat(factor_count, len(rows)))
+                    yield counted.append_column("path", pa.repeat(part["path"], len(rows)))
 
-    return with_parts(outputs.select("path"), "path", folder).mapInArrow(read, f"{schema}, path string")
+    parts = with_parts(outputs.select("path"), "path", folder)
+    return parts.mapInArrow(read, f"{schema}, factor_count int, path string")

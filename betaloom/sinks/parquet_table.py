@@ -14,7 +14,7 @@ from betaloom.sinks.publishing import publish
 
 SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
-_SCHEMA_FILE = "_schema.json"
+SCHEMA_FILE = "_schema.json"
 _PENDING_FILE = "_pending.json"
 
 
@@ -32,13 +32,13 @@ class ParquetTable:
     made_by: str = ""
 
     def exists(self) -> bool:
-        return bool((self.location / _SCHEMA_FILE).read_text())
+        return bool((self.location / SCHEMA_FILE).read_text() or self._replacement_note.read_text())
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """All rows, or only those of some partition values, without listing the other partitions."""
-        if (self.location / _PENDING_FILE).read_text():
+        if (self.location / _PENDING_FILE).read_text() or self._replacement_note.read_text():
             raise MissingTableError(f"A change of {self.location} has not ended; run its job again")
-        if not (schema := (self.location / _SCHEMA_FILE).read_text()):
+        if not (schema := (self.location / SCHEMA_FILE).read_text()):
             advice = f"; run {self.made_by} first" if self.made_by else ""
             raise MissingTableError(f"There is no complete table at {self.location}{advice}")
         reader = self.location.spark.read.schema(StructType.fromJson(json.loads(schema)))
@@ -48,14 +48,14 @@ class ParquetTable:
         return reader.option("basePath", self.location.uri).parquet(*(path.uri for path in folders if path.exists()))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table. An earlier table stays in place until they are all written."""
+        """Make these rows the whole table. An earlier table stays in place until they are all staged and noted."""
+        self._complete_replacement()
         if self.location.exists():
-            staging = UniqueFolder(self.location.parent, "_staging")
-            self._write(rows, staging)
-            publish(self.location.parent, {self.location.name: staging})
+            self._write(rows, staging := UniqueFolder(self.location.parent, "_staging"))
+            self._replacement_note.write_text(staging.name)
+            self._complete_replacement()
         else:
             self._write(rows, self.location)
-        (self.location / _SCHEMA_FILE).write_text(rows.schema.json())
 
     def stored(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table and return them as read back."""
@@ -80,9 +80,8 @@ class ParquetTable:
             return
         staging = UniqueFolder(self.location, "_staging")
         self._write(rows, staging)
-        (staging / _SCHEMA_FILE).write_text(rows.schema.json())
-        note = {"staging": staging.name} | self._plan_moves(staging, partitions)
-        (self.location / _PENDING_FILE).write_text(json.dumps(note))
+        withdrawn = sorted(self._folder_names(partitions).difference(staging.matches("*")))
+        (self.location / _PENDING_FILE).write_text(json.dumps({"staging": staging.name, "withdrawn": withdrawn}))
         self.complete_change()
         staging.delete()
 
@@ -95,19 +94,24 @@ class ParquetTable:
 
     def complete_change(self) -> None:
         """Publish whatever is still staged. Doing so again after a stop repeats nothing."""
+        self._complete_replacement()
         if text := (self.location / _PENDING_FILE).read_text():
             note = json.loads(text)
             staging = self.location / note["staging"]
-            self._move_partitions(staging, note)
-            publish(self.location, {name: staging / name for name in staging.matches(_SCHEMA_FILE)})
+            staged = staging.matches(f"{self.partition_by}=*")
+            publish(self.location, {name: staging / name for name in staged}, note["withdrawn"])
+            publish(self.location, {name: staging / name for name in staging.matches(SCHEMA_FILE)})
             (self.location / _PENDING_FILE).write_text("")
 
-    def _plan_moves(self, staging: Location, partitions: Iterable[object]) -> dict:
-        return {"withdrawn": sorted(self._folder_names(partitions).difference(staging.matches("*")))}
+    @property
+    def _replacement_note(self) -> Location:
+        return self.location.parent / f"_pending_{self.location.name}"
 
-    def _move_partitions(self, staging: Location, note: dict) -> None:
-        staged = staging.matches(f"{self.partition_by}=*")
-        publish(self.location, {name: staging / name for name in staged}, note["withdrawn"])
+    def _complete_replacement(self) -> None:
+        if name := self._replacement_note.read_text():
+            if (staging := self.location.parent / name).exists():
+                publish(self.location.parent, {self.location.name: staging})
+            self._replacement_note.write_text("")
 
     def _folder_names(self, partitions: Iterable[object]) -> set[str]:
         return {f"{self.partition_by}={value}" for value in partitions}
@@ -117,6 +121,7 @@ class ParquetTable:
             write_partitioned(rows, folder, self.partition_by, self.sort_by)
         else:
             rows.write.parquet(folder.uri, compression="snappy")
+        (folder / SCHEMA_FILE).write_text(rows.schema.json())
 
 
 def write_partitioned(

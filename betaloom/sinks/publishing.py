@@ -5,6 +5,7 @@ a bad delivery can be rolled back. ``expired_versions`` tells which of those hav
 """
 
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
@@ -12,15 +13,14 @@ from pyspark.sql import DataFrame
 
 from betaloom.filesystem import Location, UniqueFolder
 from betaloom.runtime import materialize
+from betaloom.sinks.versions import STAMP, new_name
 from betaloom.task_files import TaskFolder
 
 EARLIER_VERSIONS = "_earlier_versions"
 
-_STAMP = "%Y%m%dT%H%M%S"
-
 
 def _new_archive(folder: Location) -> Location:
-    return UniqueFolder(folder / EARLIER_VERSIONS, datetime.now(UTC).strftime(_STAMP))
+    return folder / EARLIER_VERSIONS / new_name()
 
 
 def publish(folder: Location, outputs: Mapping[str, Location], withdrawn: Iterable[str] = ()) -> None:
@@ -35,27 +35,26 @@ def publish(folder: Location, outputs: Mapping[str, Location], withdrawn: Iterab
             outputs[name].move_to(target)
 
 
-def publish_in_tasks(
-    staging: Location, changes: DataFrame, single_files: bool = False, tolerant: bool = False
-) -> DataFrame:
+def publish_in_tasks(staging: Location, changes: DataFrame, tolerant: bool = False) -> DataFrame:
     """The same for any number of outputs, from a staging folder into the folder that it lies in.
 
-    For each row of ``changes``, what has its ``name`` is retired, and the folder ``staged`` takes its place if there is
-    one; with ``single_files``, the one part in it does. A mark in the staging folder records the first step, so doing
-    it all again after a stop repeats nothing. If ``tolerant``, an output that cannot be placed is no error, and is
-    returned with its ``name`` and ``error``.
+    For each row of ``changes``, what has its ``name`` is retired, and the file or folder ``staged`` takes its place if
+    there is one. A mark in the staging folder records the first step, so doing it all again after a stop repeats
+    nothing. If ``tolerant``, an output that cannot be placed is no error, and is returned with its ``name`` and
+    ``error``.
     """
     folder, staging_name = TaskFolder(staging.parent.qualified()), staging.name
     archive = f"{EARLIER_VERSIONS}/{_new_archive(staging.parent).name}"
 
     def place(name: str, staged: str) -> None:
         if not folder.exists(mark := f"{staged}#retired"):
-            if folder.exists(name):
-                folder.move(name, f"{archive}/{name}")
+            # Another run may retire it at the same moment.
+            with suppress(FileNotFoundError):
+                if folder.exists(name):
+                    folder.move(name, f"{archive}/{name}")
             folder.touch(mark)
         if folder.exists(staged):
-            for source in folder.parts(staged) if single_files else [staged]:
-                folder.move(source, name)
+            folder.move(staged, name)
 
     def place_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for change in (row for batch in batches for row in batch.to_pylist()):
@@ -70,9 +69,19 @@ def publish_in_tasks(
     return materialize(spread.mapInArrow(place_all, "name string, error string"))
 
 
+def withdraw(folder: Location, outputs: DataFrame, tolerant: bool = False) -> DataFrame:
+    """Retire what a folder has under any ``name`` of some outputs."""
+    staging = UniqueFolder(folder, "_staging")
+    staging.make_folder()
+    try:
+        return publish_in_tasks(staging, outputs.selectExpr("name", "md5(name) AS staged"), tolerant)
+    finally:
+        staging.delete()
+
+
 def expired_versions(root: Location, retention: timedelta) -> list[str]:
     """The folders of earlier versions under a storage root that were retired more than ``retention`` ago."""
-    limit = (datetime.now(UTC) - retention).strftime(_STAMP)
-    parents = ["", "*/", "data_warehouse/*/", "raw_data/*/", "streams/*/*/"]
+    limit = (datetime.now(UTC) - retention).strftime(STAMP)
+    parents = ["", "*/", "tables/*/", "raw_data/*/", "streams/*/*/"]
     found = [path for parent in parents for path in root.matches(f"{parent}{EARLIER_VERSIONS}/*")]
     return sorted(path for path in found if path.rpartition("/")[2] < limit)

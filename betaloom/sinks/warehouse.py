@@ -1,73 +1,38 @@
 """Where the outputs of all jobs are kept under one storage root."""
 
+from __future__ import annotations
+
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from betaloom.errors import UnknownIndexError
 from betaloom.filesystem import Location
-from betaloom.functions.file_names import portable_name
-from betaloom.runtime import run_together, scratch_folder, small_frame
+from betaloom.runtime import run_together, scratch_folder
 from betaloom.sinks.parquet_table import ParquetTable
-from betaloom.sinks.publishing import publish_in_tasks
+from betaloom.sinks.versioned_tables import PerIndexTable, VersionedTable
+from betaloom.sinks.versions import Change, Versions
 from betaloom.sources.drop import NEW_TRANSFORMED, FileDrop
 
 log = logging.getLogger(__name__)
 
-
-class _ManyPartitions(ParquetTable):
-    """A table whose partitions grow with the data. They are named by a DataFrame, and tasks move them."""
-
-    def _plan_moves(self, staging: Location, partitions: DataFrame) -> dict:
-        folder = F.concat(F.lit(f"{self.partition_by}="), self.partition_by)
-        partitions.select(folder.alias("name"), folder.alias("staged")).distinct().write.parquet(f"{staging}/moves")
-        return {}
-
-    def _move_partitions(self, staging: Location, note: dict) -> None:
-        publish_in_tasks(staging, staging.spark.read.schema("name string, staged string").parquet(f"{staging}/moves"))
-
-
-def _partitions_of(indices: DataFrame) -> DataFrame:
-    return indices.select(portable_name(F.col("index_name")).alias("index"))
-
-
-class PerIndexTable:
-    """A table with one partition per index. The partition has a portable name; the rows keep the exact one."""
-
-    def __init__(self, location: Location, sort_by: Sequence[str], made_by: str = ""):
-        self.location = location
-        self._table = _ManyPartitions(location, "index", sort_by, made_by)
-
-    def exists(self) -> bool:
-        return self._table.exists()
-
-    def read(self, indices: DataFrame | None = None) -> DataFrame:
-        """All rows, or those of the indices in ``index_name`` of another DataFrame."""
-        rows = self._table.read()
-        if indices is not None:
-            rows = rows.join(_partitions_of(indices), "index", "left_semi")
-        return rows.drop("index")
-
-    def read_index(self, index_name: str) -> DataFrame:
-        """The rows of one index, which must have some. No other partition is listed or opened."""
-        named = small_frame(self.location.spark, [(index_name,)], "index_name string")
-        rows = self._table.read(_partitions_of(named).first()).drop("index")
-        if rows.isEmpty():
-            raise UnknownIndexError(f"Nothing is stored for the index {index_name!r} in {self.location}")
-        return rows
-
-    def replace_indices(self, rows: DataFrame, indices: DataFrame) -> None:
-        """Make these rows all that some indices have, and leave the others untouched. The rows must be of those."""
-        partitioned = rows.withColumn("index", portable_name(F.col("index_name")))
-        self._table.replace_partitions(partitioned, _partitions_of(indices))
+# A search for a symbol reads only the row groups whose range of symbols holds it and whose Bloom filter knows it.
+# Parquet writes the filter wherever a dictionary does not already tell, and sizes it to the symbols of the group.
+SYMBOL_LOOKUP_OPTIONS = {
+    "parquet.block.size": 32 << 20,
+    "parquet.bloom.filter.enabled#symbol": True,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.max.bytes": 256 << 10,
+}
 
 
 class Warehouse:
-    """Tables in ``data_warehouse/``, CSV exports in ``data_marts/`` and reports in ``reports/``.
+    """The library's own tables in ``tables/`` and its reports in ``reports/``.
 
+    They are apart from ``data_warehouse/`` and ``data_marts/``, where a catalog may name any path for its copies.
     Without a root the warehouse is a scratch folder that lasts as long as the Spark application.
     """
 
@@ -76,39 +41,70 @@ class Warehouse:
         self.root = scratch_folder(spark, "warehouse") if root is None else Location(spark, root)
         self.deliveries = self.root / "raw_data"
         self.normalized_folder = self.deliveries / normalized_folder
-        self.normalized_files = self.table("normalized_files")
-        self.normalized_lines = self.table("normalized_lines")
         self.exports = self.root / "data_marts"
         self.runs = self.root / "runs"
-        tables = self.root / "data_warehouse"
-        self.panel = ParquetTable(tables / "beta_panel", made_by="build-panel")
-        self.holdings = PerIndexTable(tables / "holdings", ["snapshot_date", "symbol"], made_by="build-holdings")
-        self.series = PerIndexTable(tables / "index_series", ["snapshot_date"], made_by="build-series")
-
-    def table(self, name: str, partition_by: str | None = None, sort_by: Sequence[str] = ()) -> ParquetTable:
-        return ParquetTable(self.root / "data_warehouse" / name, partition_by, sort_by)
+        self.versions = Versions(self.root)
+        self.change: Change | None = None
+
+    def within(self, change: Change) -> Warehouse:
+        """This warehouse as a change sees it. What is written to its tables and reports becomes part of the change."""
+        view = copy(self)
+        view.change = change
+        return view
+
+    @contextmanager
+    def transaction(self) -> Iterator[Warehouse]:
+        """A view whose writes all become visible when the block ends, and not at all if it raises."""
+        with (self.change or self.versions).changing() as change:
+            yield self.within(change)
+
+    def snapshot(self, version: int | None = None) -> Warehouse:
+        """A view for reading, in which all tables and reports stay as they are now, or were in an earlier version."""
+        base = self.versions.latest() if version is None else self.versions.read(version)
+        return self.within(Change(self.versions, base))
+
+    def versioned[Table: VersionedTable](self, name: str, kind: type[Table] = VersionedTable, **layout) -> Table:
+        return kind(self.versions, self.change, f"tables/{name}", **layout)
+
+    @property
+    def panel(self) -> VersionedTable:
+        order = ["symbol", "snapshot_date", "line_id"]
+        return self.versioned("beta_panel", made_by="build-panel", sort_by=order, options=SYMBOL_LOOKUP_OPTIONS)
+
+    @property
+    def holdings(self) -> PerIndexTable:
+        return self.versioned("holdings", PerIndexTable, made_by="build-holdings", sort_by=["snapshot_date", "symbol"])
+
+    @property
+    def series(self) -> PerIndexTable:
+        return self.versioned("index_series", PerIndexTable, made_by="build-series", sort_by=["snapshot_date"])
 
     def normalized_drop(self) -> FileDrop:
         """The files that the last normalisation wrote. Their lines also have their ``leading_text`` and ``betas``."""
-        return FileDrop(self.normalized_files.read(), self.normalized_lines.read())
+        return FileDrop(self.versioned("normalized_files").read(), self.versioned("normalized_lines").read())
 
-    def report(self, name: str) -> ParquetTable:
-        return ParquetTable(self.root / "reports" / name)
+    def table(self, name: str, partition_by: str | None = None, sort_by: Sequence[str] = ()) -> ParquetTable:
+        """A plain table that one job owns and changes in place. It is no part of the versions."""
+        return ParquetTable(self.root / "tables" / name, partition_by, sort_by)
+
+    def report(self, name: str) -> VersionedTable:
+        return VersionedTable(self.versions, self.change, f"reports/{name}")
+
+    def report_names(self) -> list[str]:
+        return sorted(name.partition("/")[2] for name in self.versions.latest().tables if name.startswith("reports/"))
 
     def save_reports(self, **reports: DataFrame) -> None:
         """Store each DataFrame as the report of its keyword."""
-        run_together(self.spark, *(partial(self.report(name).replace, rows) for name, rows in reports.items()))
-        log.info("Wrote %s to %s", ", ".join(reports), self.root / "reports")
+        with self.transaction() as view:
+            run_together(self.spark, *(partial(view.report(name).replace, rows) for name, rows in reports.items()))
+        log.info("Wrote the reports %s", ", ".join(reports))
 
     def save_index_reports(self, indices: DataFrame, **reports: DataFrame) -> None:
         """The same for reports by ``index_name``: the rows of some indices are replaced, and those of others stay."""
-
-        def with_others(report: ParquetTable, rows: DataFrame) -> DataFrame:
-            if not report.exists():
-                return rows
-            return rows.unionByName(report.read().join(indices, "index_name", "left_anti"), allowMissingColumns=True)
-
-        self.save_reports(**{name: with_others(self.report(name), rows) for name, rows in reports.items()})
+        with self.transaction() as view:
+            writes = (partial(view.report(name).replace_indices, rows, indices) for name, rows in reports.items())
+            run_together(self.spark, *writes)
+        log.info("Wrote the reports %s", ", ".join(reports))
 
     def index_report(self, name: str, indices: DataFrame) -> DataFrame:
         """What a report by ``index_name`` says of some indices."""

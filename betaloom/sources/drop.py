@@ -23,6 +23,7 @@ class FileDrop:
 
     ``files`` has file_id, folder, file_name, header_text and landed_at. ``lines`` has line_id, file_id and line_text,
     for the lines after the header; line_id is unique and rises along a file. Lines of unlisted files are ignored.
+    Files that were read from folders also have a ``read_fault``, which is null if their bytes were sound.
     """
 
     files: DataFrame
@@ -47,7 +48,8 @@ class FileDrop:
 
     def csv_files(self, *folders: str) -> DataFrame:
         """The ``*.csv`` files directly in the given folders, or in any, with the names of their ``header``."""
-        files = self.files.select(*FILE_COLUMNS).where(F.col("file_name").endswith(".csv"))
+        fault = "read_fault" if "read_fault" in self.files.columns else "string(NULL) AS read_fault"
+        files = self.files.selectExpr(*FILE_COLUMNS, fault).where(F.col("file_name").endswith(".csv"))
         if folders:
             files = files.where(F.col("folder").isin(*folders))
         return files.withColumn("header", split_record(F.col("header_text")))
@@ -86,10 +88,16 @@ def any_line_fault() -> list[Column]:
 
 
 def unreadable_reason() -> Column:
-    """Why a file cannot be read, from its header and the faults of its lines; null if it can."""
+    """Why a file cannot be read, from its bytes, its header and the faults of its lines; null if it can."""
     header = F.col("header_text")
     return (
-        F.when(is_blank(header), "blank_header")
+        F.when(F.isnotnull("read_fault"), F.col("read_fault"))
+        .when(is_blank(header), "blank_header")
         .when(has_open_quote(header) | F.col("open_quote"), "open_quote")
         .when(F.col("too_wide"), "too_many_fields")
     )
+
+
+def unreadable_status() -> Column:
+    """The status of a file that cannot be read: cannot_open, bad_encoding or, if its text is at fault, unreadable."""
+    return F.coalesce("read_fault", F.lit("unreadable"))

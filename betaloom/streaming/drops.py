@@ -1,7 +1,7 @@
 """The weekly workflow as one continuous job: audit, normalise, merge and refresh while the files land."""
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ class LiveWarehouse:
 
     It starts from the two histories. A batch merges each date that it touches anew, from the history and all files of
     that date so far. So the order of arrival does not matter, and a file that a later line spoils leaves no trace.
+    A file that was never accepted touches nothing.
     """
 
     def __init__(self, tables: InputTables, warehouse: Warehouse):
@@ -46,8 +47,9 @@ class LiveWarehouse:
         kinds = {"snapshot": snapshot_lines, "holdings": holdings_lines}
         stream = DataFrame.unionByName(*(lines.withColumn("kind", F.lit(kind)) for kind, lines in kinds.items()))
         drain(stream, self.state / "checkpoint", self._apply)
+        refused = [self.normalized.rejections(), self.raw.rejections(), self.raw.refused_results()]
         self.warehouse.save_reports(
-            rejected_snapshot_drops=self.normalized.rejections().union(self.raw.rejections()),
+            rejected_snapshot_drops=reduce(DataFrame.union, refused),
             rejected_holdings_drops=self.holdings.rejections(),
         )
 
@@ -61,7 +63,8 @@ class LiveWarehouse:
             partial(self._merge_snapshots, lines.where("kind = 'snapshot'").drop("kind"), batch_id),
             partial(self._merge_holdings, lines.where("kind = 'holdings'").drop("kind"), batch_id),
         )
-        self.history.recompute(beta_dates, reopened)
+        if beta_dates or not reopened.isEmpty():
+            self.history.recompute(beta_dates, reopened)
 
     def _merge_snapshots(self, lines: DataFrame, batch_id: int) -> list[date]:
         def take_normalized() -> DataFrame:
@@ -71,7 +74,13 @@ class LiveWarehouse:
 
         touched = run_together(self.tables.spark, lambda: self.raw(lines, batch_id).files, take_normalized)
         day = date_in_name(F.col("file_name"), F.lit(panel.SNAPSHOT_PREFIX))
-        dates = distinct_values(DataFrame.union(*touched).select(day.alias("day")).dropna(), "day")
+        ever_accepted = DataFrame.union(
+            self.raw.verdicts.history().where("status = 'done'").select("file_id"),
+            self.normalized.verdicts.history().where("status = 'loaded' AND row_count > 0").select("file_id"),
+        )
+        effective = DataFrame.union(*touched).join(ever_accepted, "file_id", "left_semi")
+        if not (dates := distinct_values(effective.select(day.alias("day")).dropna(), "day")):
+            return dates
         file_ids = distinct_values(self.tables.read("snapshot_files").where(day.isin(dates)), "file_id")
 
         delivered = panel.delivered_rows(self.raw.results(file_ids))
@@ -82,9 +91,13 @@ class LiveWarehouse:
         return dates
 
     def _merge_holdings(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        reopened = self.holdings(lines, batch_id)
-        dates = distinct_values(reopened, "snapshot_date")
-        delivered = self.holdings.table.read(dates).drop("line_id").withColumnRenamed("landed_at", "loaded_at")
-        base = merges.as_history(self.tables.holdings().where(F.col("snapshot_date").isin(dates)))
-        self.history.holdings.replace_partitions(merges.replace_keys(base, delivered, SERIES_KEY, "replaced"), dates)
+        touched = self.holdings(lines, batch_id)
+        ever_accepted = self.holdings.verdicts.history().where("status = 'loaded' AND kept_rows > 0")
+        reopened = materialize(touched.join(ever_accepted, SERIES_KEY, "left_semi").distinct())
+        if dates := distinct_values(reopened, "snapshot_date"):
+            delivered = self.holdings.table.read(dates).drop("line_id", "file_id")
+            base = merges.as_history(self.tables.holdings().where(F.col("snapshot_date").isin(dates)))
+            base, delivered = (rows.join(reopened, SERIES_KEY, "left_semi") for rows in (base, delivered))
+            delivered = delivered.withColumnRenamed("landed_at", "loaded_at")
+            self.history.holdings.upsert(merges.replace_keys(base, delivered, SERIES_KEY, "replaced"), reopened, dates)
         return reopened

@@ -53,16 +53,23 @@ class RawIngest(_SnapshotIngest):
 
     def results(self, file_ids: Sequence[int]) -> FileDrop:
         """What some of the files were normalised to, as newly transformed files."""
-        done = matching(self.known.files, self.verdicts.current().where("status = 'done'"), "file_id")
         lines = raw_snapshots.with_text(self.table.read(file_ids)).drop("leading_text", "betas")
-        return FileDrop(done.withColumn("folder", F.lit(NEW_TRANSFORMED)), lines)
+        return FileDrop(self._normalized_files().withColumn("folder", F.lit(NEW_TRANSFORMED)), lines)
 
     def rejections(self) -> DataFrame:
         """The files that cannot be normalised, also those that never got a line."""
-        by_header = audit.check_readable(self.known, self.known.files)
-        verdicts = by_header.join(self.verdicts.current().select("file_id", "status"), "file_id", "left")
+        logged = self.verdicts.current().selectExpr("file_id", "status", "reason AS logged_reason")
+        verdicts = audit.check_readable(self.known, self.known.files).join(logged, "file_id", "left")
         status = F.coalesce("status", F.when(F.col("reason").isNotNull(), "unreadable"))
-        return rejected_files(verdicts.withColumn("status", status).where("status != 'done'"), "folder")
+        verdicts = verdicts.withColumns({"status": status, "reason": F.coalesce("logged_reason", "reason")})
+        return rejected_files(verdicts.where("status != 'done'"), "folder")
+
+    def refused_results(self) -> DataFrame:
+        """The files that were normalised, but whose results the panel does not take."""
+        return rejected_files(panel.check_normalized_files(self._normalized_files()), "folder")
+
+    def _normalized_files(self) -> DataFrame:
+        return matching(self.known.files, self.verdicts.current().where("status = 'done'"), "file_id")
 
 
 class PanelIngest(_SnapshotIngest):

@@ -3,8 +3,10 @@
 Tasks reach the storage through PyArrow, which knows shared local folders, HDFS, S3, GCS and Azure.
 """
 
+import os
 import posixpath
-from collections.abc import Iterator
+import shutil
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 from urllib.parse import quote
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 # PyArrow's names for Hadoop's schemes.
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_COPY_BYTES = 8 << 20
+
 
 class TaskFolder:
     """A folder, given by its qualified URI. All names are paths relative to it."""
@@ -42,12 +46,21 @@ class TaskFolder:
     def exists(self, name: str) -> bool:
         return self._system.get_file_info(self._path(name)).type != fs.FileType.NotFound
 
+    def entries(self, name: str) -> list[fs.FileInfo]:
+        """The files and folders directly in a folder; none if there is no such folder."""
+        if self._system.get_file_info(self._path(name)).type != fs.FileType.Directory:
+            return []
+        return self._system.get_file_info(fs.FileSelector(self._path(name), allow_not_found=True))
+
     def parts(self, name: str) -> list[str]:
         """A file itself, or the data files in a folder in the order of their names."""
         if self._system.get_file_info(self._path(name)).is_file:
             return [name]
+        return list(self.part_sizes(name))
+
+    def part_sizes(self, name: str) -> dict[str, int]:
         listed = self._system.get_file_info(fs.FileSelector(self._path(name)))
-        return sorted(f"{name}/{part.base_name}" for part in listed if part.base_name.startswith("part-"))
+        return dict(sorted((f"{name}/{part.base_name}", part.size) for part in listed if part.base_name[:5] == "part-"))
 
     def open(self, name: str) -> pa.NativeFile:
         return self._system.open_input_file(self._path(name))
@@ -60,6 +73,23 @@ class TaskFolder:
             yield stream
         self._system.move(unfinished, self._path(name))
 
+    @property
+    def writes_anywhere(self) -> bool:
+        """Whether several tasks can each write a range of one file. HDFS and object stores only append."""
+        return self.uri.startswith("file:")
+
+    def copy_into(self, name: str, offset: int, parts: Sequence[str]) -> None:
+        """Copy some files into another from an offset on, which must be 0 unless it ``writes_anywhere``."""
+        if self.writes_anywhere:
+            target = os.fdopen(os.open(self._path(name), os.O_WRONLY | os.O_CREAT, 0o666), "wb")
+            target.seek(offset)
+        else:
+            target = self._system.open_output_stream(self._path(name), compression=None)
+        with target:
+            for part in parts:
+                with self.open(part) as source:
+                    shutil.copyfileobj(source, target, _COPY_BYTES)
+
     def touch(self, name: str) -> None:
         self._system.open_output_stream(self._path(name)).close()
 

@@ -10,12 +10,15 @@ from betaloom.cli import main
 from betaloom.plans import stages
 from betaloom.plans.index_reports import index_summary
 
+ENTRY = {"name": "SMALL", "holdings_folder": "small", "weighted_betas_file": "small.parquet"}
 FILES = {
     "raw_data/inbox/master_factor_betas_01_12_2024.csv": "Symbol,Company Name,1,2\nAA,Alpha,9,1\nAAB,Beta,3,4\nCC,,1,2",
-    "raw_data/transformed/master_factor_betas_01_05_2024.csv": "Symbol,Company Name,2,1\nAA,Alpha,1,0.5\nAAB,Beta,,-1",
+    "raw_data/transformed/master_factor_betas_01_05_2024.csv": (
+        "Symbol,Company Name,2,1,89\nAA,Alpha,1,0.5,1.25\nAAB,Beta,,-1,1.375"
+    ),
     "raw_data/small/SMALL_Holdings_01_05_2024.csv": "Ticker,Weight (%)\nAA,75%\nAAB,25%",
     "raw_data/small/SMALL_Holdings_01_12_2024.csv": "Symbol,Weight\nAA,1",
-    "config.json": json.dumps({"indices": {"SMALL": {"name": "SMALL", "holdings_folder": "small"}}}),
+    "config.json": json.dumps({"indices": {"SMALL": ENTRY}}),
 }
 EXPORT = "data_marts/SMALL_weekly_factor_betas.csv"
 
@@ -58,13 +61,13 @@ def test_the_stages_one_by_one_give_the_same_export_and_tables_for_other_jobs(sp
 
     landed = index_summary(spark, str(tmp_path / "tables")).where("factor <= 2")
     exported = pd.read_csv(root / EXPORT, index_col="Date")
-    assert [row.mean_beta for row in landed.orderBy("factor").collect()] == pytest.approx(list(exported.mean()))
+    assert [row.mean_beta for row in landed.orderBy("factor").collect()] == pytest.approx(list(exported.mean())[:2])
 
 
 def test_a_second_run_gives_the_same_export_and_signals_failed_indices(root, capsys):
     export = root / EXPORT
     first = export.read_text().splitlines()
-    assert first[:2] == ["Date,1,2", "2024-01-05,0.125,0.75"] and first[2].startswith("2024-01-12,")
+    assert first[:2] == ["Date,1,2,89", "2024-01-05,0.125,0.75,1.28125"] and first[2].startswith("2024-01-12,")
 
     assert main(["run", str(root), "--export-csv", "--raw-folder", "inbox"]) == 1
     assert "no_folder" in capsys.readouterr().out
@@ -87,6 +90,14 @@ def test_a_second_run_gives_the_same_export_and_signals_failed_indices(root, cap
         ("lookup aab", 0, "Beta"),
         ("lookup b", 0, "AAB"),
         ("export SMALL", 0, "SMALL_weekly_factor_betas.csv"),
+        ("report", 0, "most_missed_symbols"),
+        ("report catalog_outputs", 0, "written"),
+        ("report coverage --version 1", 0, "100.0"),
+        ("panel", 0, "|89 "),
+        ("summary SMALL", 0, "|89 "),
+        ("dashboard SMALL --factors 89", 0, "|89    |2024-01-05   |1              |1.28125"),
+        ("ticker SMALL aab --factors 89", 0, "1.375"),
+        ("lookup aab", 0, "[89, "),
     ],
 )
 def test_reports_on_the_warehouse(root, capsys, command, exit_code, printed):

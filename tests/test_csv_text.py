@@ -31,7 +31,8 @@ def test_every_short_line_splits_as_in_the_standard_library(spark):
 
 def test_leading_text_keeps_the_first_two_fields(spark):
     readable = [line for line in short_lines() if standard_fields(line)]
-    for line, leading in evaluate(spark, readable, csv_text.leading_text(F.col("text"), 2)).items():
+    rewritten = csv_text.leading_text(csv_text.split_record(F.col("text")), 2)
+    for line, leading in evaluate(spark, readable, rewritten).items():
         assert standard_fields(leading + "x") == [*(standard_fields(line) + [""])[:2], "x"]
 
 

@@ -45,7 +45,7 @@ def test_dropped_holdings_lines_are_quarantined_with_their_text(run):
 
 def test_building_holdings_accounts_for_folders_and_files(run, odd_dir):
     warehouse = run(holdings.build_holdings_panel)
-    assert_same_rows(warehouse.holdings.read(), expected_rows(odd_dir, "build_holdings_panel"))
+    assert_same_rows(warehouse.holdings.read().drop("file_id"), expected_rows(odd_dir, "build_holdings_panel"))
     assert ("NESTED", True, False) in tuples(warehouse.report("holdings_folders").read())
     assert ("BROAD", 12, 10) in tuples(warehouse.report("holdings_totals").read())
     rejected = expected_rows(odd_dir, "holdings_ingest_report").filter(pc.field("status") != "loaded")

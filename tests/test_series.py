@@ -95,7 +95,7 @@ def test_the_job_stores_a_table_per_index_and_its_reports(spark, odd_dir, tmp_pa
     cells = [index_weighted_betas(spark, odd_dir, str(tmp_path)).count() for _ in range(2)]
     warehouse = Warehouse(spark, str(tmp_path))
     assert cells == [88 * warehouse.series.read().count()] * 2
-    assert "f88" in spark.read.parquet(f"{warehouse.series.location}/index=BROAD").columns
+    assert "f88" in spark.read.parquet(f"{warehouse.series.folders()[0]}/index=BROAD").columns
     assert tuples(warehouse.series.read_index("A/B"), "index_name") == [("A/B",)]
     assert_same_rows(warehouse.report("coverage").read(), expected_rows(odd_dir, "beta_coverage"))
     assert_same_rows(warehouse.report("most_missed_symbols").read(), expected_rows(odd_dir, "top_missing_symbols"))

@@ -1,5 +1,6 @@
 """Stored tables under merges, reruns and stops."""
 
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
@@ -18,16 +19,30 @@ def rows(spark, *values):
     return small_frame(spark, values, "name string, amount int, part int")
 
 
+@contextmanager
+def stopped_after(renames: int, monkeypatch):
+    allowed, move_to = iter(range(renames)), Location.move_to
+
+    def move_or_stop(source, target):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_or_stop)
+        yield
+
+
 def test_an_upsert_replaces_keys_empties_partitions_and_leaves_the_rest(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path)).table("things", "part")
     table.replace(rows(spark, ("a", 1, 1), ("b", 1, 1), ("c", 1, 2), ("d", 1, 3)))
-    untouched = file_states(tmp_path / "data_warehouse/things/part=3")
+    untouched = file_states(tmp_path / "tables/things/part=3")
 
     keys = small_frame(spark, [("a",), ("c",), ("e",)], "name string")
     table.upsert(rows(spark, ("a", 2, 1), ("e", 2, 4)), keys, partitions=[1, 2, 4, 5])
     assert tuples(table.read()) == [("a", 2, 1), ("b", 1, 1), ("d", 1, 3), ("e", 2, 4)]
     assert tuples(spark.read.parquet(table.location.uri)) == tuples(table.read())
-    assert file_states(tmp_path / "data_warehouse/things/part=3") == untouched
+    assert file_states(tmp_path / "tables/things/part=3") == untouched
 
 
 @pytest.mark.parametrize("renames", range(7))
@@ -35,15 +50,7 @@ def test_a_change_that_is_stopped_after_any_rename_is_completed_by_the_next(spar
     table = Warehouse(spark, str(tmp_path)).table("things", "part")
     table.replace(rows(spark, ("a", 1, 1), ("b", 1, 1), ("c", 1, 2), ("d", 1, 2), ("e", 1, 3)))
     update, keys = rows(spark, ("a", 2, 1), ("c", 2, 2)), small_frame(spark, [("a",), ("c",), ("e",)], "name string")
-    allowed, move_to = iter(range(renames)), Location.move_to
-
-    def move_or_stop(source, target):
-        if next(allowed, None) is None:
-            raise InterruptedError
-        move_to(source, target)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Location, "move_to", move_or_stop)
+    with stopped_after(renames, monkeypatch):
         table.upsert(update, keys, [1, 2, 3])
     with pytest.raises(MissingTableError, match="has not ended"):
         table.read()
@@ -56,23 +63,21 @@ def test_a_replaced_table_is_kept_as_an_earlier_version(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path)).table("things")
     table.replace(rows(spark, ("a", 1, 1)))
     assert tuples(table.stored(table.read().selectExpr("name", "amount + 1 AS amount"))) == [("a", 2)]
-    (earlier,) = tmp_path.glob("data_warehouse/_earlier_versions/*/things")
+    (earlier,) = tmp_path.glob("tables/_earlier_versions/*/things")
     assert tuples(ParquetTable(Location(spark, earlier)).read()) == [("a", 1, 1)]
     root = Location(spark, tmp_path)
     assert expired_versions(root, timedelta(days=1)) == []
     assert expired_versions(root, timedelta(seconds=-5)) == [str(earlier.parent.relative_to(tmp_path))]
 
 
-def test_indices_are_replaced_and_withdrawn_by_tasks_and_read_one_by_one(spark, tmp_path, monkeypatch):
-    def of_indices(numbers: range, amount: int):
-        return small_frame(spark, [(f"Ü/{n}", amount) for n in numbers], "index_name string, snapshot_date int")
-
-    table, moves, move_to = Warehouse(spark, str(tmp_path)).series, [], Location.move_to
-    table.replace_indices(of_indices(range(12), 1), of_indices(range(12), 0))
-    monkeypatch.setattr(Location, "move_to", lambda source, target: moves.append(source) or move_to(source, target))
-    table.replace_indices(of_indices(range(10), 2), of_indices(range(11), 0))
-    assert dict(tuples(table.read())) == {f"Ü/{n}": 2 for n in range(10)} | {"Ü/11": 1}
-    assert len(moves) == 2 and len(table.read_index("Ü/3").inputFiles()) == 1
+@pytest.mark.parametrize("renames", range(2))
+def test_a_replacement_that_is_stopped_is_never_taken_for_an_absent_table(spark, tmp_path, monkeypatch, renames):
+    table = Warehouse(spark, str(tmp_path)).table("things")
+    table.replace(rows(spark, ("a", 1, 1)))
+    with stopped_after(renames, monkeypatch):
+        table.replace(rows(spark, ("b", 2, 2)))
+    table.prepare(lambda: rows(spark))
+    assert tuples(table.read()) == [("b", 2, 2)]
 
 
 def test_publishing_again_after_a_stop_repeats_nothing(spark, tmp_path):
@@ -104,7 +109,7 @@ def test_files_without_an_ended_write_are_no_table(spark, tmp_path):
     ],
 )
 def test_applying_a_delivery_again_changes_nothing_and_rewrites_no_other_date(spark, odd_dir, tmp_path, job, table):
-    undelivered = tmp_path / "data_warehouse" / table / "snapshot_date=2023-07-07"
+    undelivered = tmp_path / "tables" / table / "snapshot_date=2023-07-07"
     job(spark, odd_dir, str(tmp_path))
     before = file_states(undelivered)
     assert_same_rows(job(spark, odd_dir, str(tmp_path)), expected_rows(odd_dir, job.__name__))

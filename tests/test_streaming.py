@@ -2,11 +2,13 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
 from betaloom.cross_check import with_shared_relations
 from betaloom.filesystem import Location
+from betaloom.plans.incremental import History
 from betaloom.runtime import small_frame
 from betaloom.sinks.warehouse import Warehouse
 from betaloom.sources.tables import InputTables
@@ -16,7 +18,7 @@ from betaloom.streaming.histories import stream_latest_betas, stream_weighted_be
 from betaloom.streaming.holdings import stream_holdings_ingest
 from betaloom.streaming.snapshots import stream_normalize_snapshots, stream_panel_ingest, stream_range_audit
 from tests.comparison import assert_same_rows, expected_rows, file_states, query, tuples
-from tests.odd_tables import delivery, holdings_files, odd_tables, write_table, write_tables
+from tests.odd_tables import beta_row, delivery, holding_row, holdings_files, odd_tables, write_table, write_tables
 
 
 def follow_drops(spark, data_dir, output_root):
@@ -106,6 +108,35 @@ def test_streams_reject_the_same_files_as_the_batch_jobs_also_those_without_line
     assert found == sorted((row["file_name"], row["status"]) for row in rejected)
 
 
+def test_the_drop_stream_gives_every_refused_file_its_reason(runs):
+    rejected = runs[follow_drops].result()[2].report("rejected_snapshot_drops").read()
+    assert tuples(rejected.where("folder = 'raw'"), "file_name", "status", "reason") == [
+        ("master_factor_betas_01_19_2024.csv", "not_numeric", None),
+        ("master_factor_betas_02_02_2024.csv", "no_values", None),
+        ("master_factor_betas_02_16_2024.csv", "unreadable", "open_quote"),
+        ("master_factor_betas_latest.csv", "bad_name", None),
+    ]
+
+
+def test_files_that_are_refused_on_arrival_recompute_nothing(spark, tmp_path, monkeypatch):
+    day = date(2024, 1, 5)
+    tables = {
+        **delivery("snapshot", {"transformed/master_factor_betas_01_05_2024.csv": ["Symbol,Name,1", "AA,a,1,more"]}),
+        **delivery("holdings", {"one/ONE_Holdings_01_05_2024.csv": ["Symbol,Shares", "AA,1"]}),
+        "index_configs": [(1, None, "ONE", None, "one", *[None] * 4)],
+        "beta_history": [beta_row("AA", day, [1.0]), beta_row("BB", day, [-1.0])],
+        "holdings_history": [holding_row("ONE", "AA", 0.75, day), holding_row("ONE", "BB", 0.25, day)],
+    }
+    monkeypatch.delattr(History, "recompute")
+    exposures = follow_drops(spark, write_tables(tmp_path / "in", tables), root := str(tmp_path / "out"))
+    assert tuples(exposures.where("factor = 1")) == [("ONE", day, 1, 0.5, 2)]
+    reports = [Warehouse(spark, root).report(f"rejected_{kind}_drops").read() for kind in ("snapshot", "holdings")]
+    assert [tuples(rows, "status", "reason") for rows in reports] == [
+        [("unreadable", "too_many_fields")],
+        [("no_weight_column", None)],
+    ]
+
+
 def test_the_streamed_panel_keeps_factors_beyond_the_standard_ones(runs):
     assert "f007" in runs[stream_panel_ingest].result()[2].table("live_panel", "file_id").read().columns
 

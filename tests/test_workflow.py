@@ -1,3 +1,4 @@
+import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -5,8 +6,10 @@ import pytest
 from betaloom.errors import UnknownIndexError, VerificationError, WorkflowError
 from betaloom.operators import panel
 from betaloom.operators.vectors import beta_cells, name_factors
+from betaloom.plans.ledger import StageLedger
 from betaloom.plans.panel import build_beta_panel
-from betaloom.plans.workflow import StageLedger, Workflow, WorkflowOptions, full_workflow, onboard_custom_indices
+from betaloom.plans.workflow import Workflow, WorkflowOptions, full_workflow, onboard_custom_indices
+from betaloom.runtime import run_together
 from betaloom.sinks.warehouse import Warehouse
 from betaloom.sources.tables import InputTables
 from tests.comparison import assert_same_rows, expected_rows, file_states, tuples
@@ -28,7 +31,7 @@ def stored_cells(finished: Workflow):
     return name_factors(beta_cells(finished.stored_series().drop("pairs")), finished.factors)
 
 
-def test_a_run_that_is_stopped_in_every_stage_gives_the_same_rows(workflow, odd_dir, monkeypatch):
+def test_a_run_that_is_stopped_in_every_stage_gives_the_same_rows(workflow, odd_dir, tmp_path, monkeypatch):
     attempts, run_stage = [], StageLedger.run
 
     def stop_once_before_recording(ledger, stage, action, skip=False):
@@ -41,10 +44,11 @@ def test_a_run_that_is_stopped_in_every_stage_gives_the_same_rows(workflow, odd_
         run_stage(ledger, stage, attempt, skip)
 
     monkeypatch.setattr(StageLedger, "run", stop_once_before_recording)
-    stages = ["preconditions", "audit", "normalize", "panel", "holdings", "series", "status"]
-    for _ in stages:
+    stages = ["preconditions", "audit", "normalize", "panel", "holdings", "series", "status", "commit"]
+    for stage in stages:
         with pytest.raises(InterruptedError):
             workflow().run(resume=True)
+        assert (tmp_path / "versions").exists() == (stage == "commit")
     for _ in range(2):
         finished = workflow()
         assert_same_rows(finished.run(resume=True), expected_rows(odd_dir, "workflow_status"))
@@ -75,10 +79,35 @@ def test_skipped_stages_write_nothing_and_other_indices_stay_untouched(workflow,
     assert_same_rows(stored_cells(second), expected)
     outputs = [path for path in file_states(tmp_path) if not path.startswith("runs/")]
     assert not [path for path in outputs if "normaliz" in path or "audit" in path or "raw_data" in path]
-    assert not (tmp_path / "data_warehouse/index_series/index=UNMATCHED").exists()
+    assert {folder.name for folder in tmp_path.glob("tables/index_series/*/index=*")} == {"index=007", "index=BROAD"}
     assert [(tmp_path / "runs/000002" / stage).read_text() for stage in ("audit", "panel")] == ["skipped", "done"]
 
 
+def test_two_whole_runs_at_once_fill_their_own_paths_and_lose_no_row(spark, tmp_path):
+    # The first index names the library's own tables, and the second one path for two outputs.
+    entries = [
+        ("BROAD", None, "broad", None, "holdings", "index_series", "b.csv"),
+        ("007", None, "seven", None, "7", "s", "s"),
+    ]
+    data_dir = write_tables(tmp_path / "in", odd_tables() | {"index_configs": [(1, None, *entry) for entry in entries]})
+    root, deliveries = tmp_path / "out", InputTables(spark, data_dir).deliveries()
+    options = [WorkflowOptions([name], publish=True) for name, *_ in entries]
+    run_together(spark, *(Workflow(deliveries, Warehouse(spark, str(root)), own).run for own in options))
+
+    together = Workflow(deliveries, warehouse := Warehouse(spark, str(root)))
+    assert_same_rows(stored_cells(together), expected_rows(data_dir, "full_workflow"))
+    assert_same_rows(together.status(), expected_rows(data_dir, "workflow_status"))
+    outputs = warehouse.report("catalog_outputs").read().drop("error")
+    assert_same_rows(outputs, expected_rows(data_dir, "workflow_to_catalog_paths"))
+
+    factors, series = together.factors, pd.read_parquet(root / "data_marts/index_series")
+    panel_columns = pd.read_parquet(root / "data_warehouse/consolidated_factor_betas.parquet").columns
+    assert list(panel_columns) == ["Symbol", "Company Name", "Date", *factors] and series.Date.is_monotonic_increasing
+    pd.testing.assert_frame_equal(pd.read_csv(root / "data_marts/b.csv")[factors], series[factors])
+    normalized = pd.read_csv(root / "raw_data/new_transformed/master_factor_betas_01_12_2024.csv")
+    assert list(normalized["Company Name"].fillna("")) == ['a"b', "xy", "", "d"]
+
+
 def test_an_error_in_normalisation_is_recorded_and_the_indices_are_still_built(workflow, odd_dir, tmp_path):
     (tmp_path / "raw_data").write_text("a file where the normalised snapshots should go")
     finished = workflow(index_names=["007"])
@@ -96,8 +125,8 @@ def test_onboarding_withdraws_what_a_redefined_index_had_and_touches_nothing_els
         return tuples(exposures.select("index_name", "action").distinct())
 
     def untouchable() -> list[dict]:
-        tables = tmp_path / "out/data_warehouse"
-        return [file_states(tables / "beta_panel"), file_states(tables / "index_series/index=007")]
+        tables = tmp_path / "out/tables"
+        return [file_states(folder) for folder in [tables / "beta_panel", *tables.glob("index_series/*/index=007")]]
 
     built_in = [(None, "007", None, "seven"), (None, "BROAD", None, "broad")]
     assert onboard("first", built_in, odd_tables()) == [("007", "kept"), ("BROAD", "kept")]
@@ -131,9 +160,9 @@ def test_without_betas_no_index_reaches_its_holdings(spark, tmp_path):
 
 def test_the_stored_panel_is_ordered_and_has_every_delivered_factor(spark, odd_dir, tmp_path):
     build_beta_panel(spark, odd_dir, str(tmp_path))
-    files = sorted((tmp_path / "data_warehouse/beta_panel").glob("part-*.snappy.parquet"))
-    stored = pq.read_table(files)
-    assert stored.column_names[5:] == ["f1", "f2", "f3", "f007", "f7", "f88", "f91"]
+    files = sorted(tmp_path.glob("tables/beta_panel/*/part-*.snappy.parquet"))
+    stored = pq.read_table(files, partitioning=None)
+    assert stored.column_names[6:] == ["f1", "f2", "f3", "f007", "f7", "f88", "f91"]
     order = [("symbol", "ascending"), ("snapshot_date", "ascending")]
     assert stored.equals(stored.sort_by(order, null_placement="at_start"))
     rejected = Warehouse(spark, str(tmp_path)).report("rejected_snapshots").read()
