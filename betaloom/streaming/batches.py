@@ -51,6 +51,9 @@ class ArrivalLog:
         staging.delete()
         return [name.partition("=")[2] for name in names]
 
+    def keys(self) -> list[str]:
+        return [name.partition("=")[2] for name in self.location.matches(f"{self.key}=*")]
+
     def read(self, keys: Iterable[object]) -> DataFrame:
         """The rows of some keys that have arrived, each with its ``batch``."""
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
