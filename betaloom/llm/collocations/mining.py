@@ -5,17 +5,19 @@ A phrase that occurs ``a`` times among ``n`` words, and is cut into parts that o
 of its prefixes ``l`` counts. The tightest of these bounds, that of the first word, holds for all that grows from it.
 
 So the frontier starts as the frequent words, the rarest being the most promising. A wave takes the best of them and
-grows them word by word for as long as the phrases stay frequent. Its phrases that are no mere part of a longer one
-compete for the list, and the score of the last place is the cutoff. Frontier words whose bound is below it are dropped;
-those that could tie with it are not. When none is left the list is settled, mostly before the common words, which start
-most of the occurrences, have been grown at all.
+grows them word by word for as long as the phrases stay frequent. A grown phrase knows both counts of its last cut,
+which bound it more tightly still. The best by that bound are scored in full, and those that are no mere part of a
+longer one compete for the list. The score of its last place is the cutoff: words and phrases whose bound is below it
+are dropped, but not those that could tie with it. When none is left the list is settled, mostly before the common
+words, which start most of the occurrences, have been grown at all.
 """
 
 import logging
+import math
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from betaloom.llm.collocations.counting import count_extensions, count_phrases, count_words, store_blocks
@@ -33,6 +35,11 @@ UNKNOWN_LANGUAGE = "und"
 FIRST_WAVE = 16
 WAVE_GROWTH = 8
 
+# Of a wave's phrases, this many times the length of the list are scored first, and so many times more at each step.
+FIRST_QUOTA = 1.25
+QUOTA_GROWTH = 2
+
+_SCORE = "(1000 * CAST(a AS DECIMAL(19)) * n) DIV (CAST(l AS DECIMAL(19)) * r)"
 _RESULT = "lang string, rank bigint, phrase string, a bigint, l bigint, r bigint, n bigint, score bigint"
 _LIMIT_PUSHDOWN_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -65,25 +72,47 @@ def _search(texts: DataFrame, rules: Rules) -> DataFrame:
     all_words = materialize(count_words(texts), compact=True)
     sizes = materialize(all_words.groupBy("lang").agg(F.sum("a").alias("n")))
     words = all_words.where(F.col("a") >= rules.min_count)
-    if not (word_count := words.count()):
+    frontier, waiting = _counted(_frontier(words, sizes))
+    if not waiting:
         return best
-    blocks, frontier = store_blocks(texts, sieve_of(words, word_count)), _frontier(words, sizes)
-
-    reach, waiting = FIRST_WAVE * rules.top * rules.min_count, word_count
+    blocks, reach = store_blocks(texts, sieve_of(words, waiting)), FIRST_WAVE * rules.top * rules.min_count
     while waiting:
-        wave = frontier.where(F.col("ahead") < reach)
-        grown, grown_count = _grow(wave, blocks, rules)
-        if grown_count:
-            scored = _scored(grown, grown_count, blocks, words, sizes, rules)
-            best = _ranked(scored.unionByName(best.drop("rank")), rules.top)
-        cutoffs = best.where(F.col("rank") == rules.top).select("lang", F.col("score").alias("cutoff"))
-        rest = frontier.where(F.col("ahead") >= reach).join(cutoffs, "lang", "left")
-        frontier = materialize(rest.where("cutoff IS NULL OR bound >= cutoff").drop("cutoff"))
-        reach, waiting = reach * WAVE_GROWTH, frontier.count()
-        log.info("A wave has grown %d phrases; %d of %d words are still open", grown_count, waiting, word_count)
+        grown, quota = _grow(frontier.where(F.col("ahead") < reach), blocks, words, rules), FIRST_QUOTA * rules.top
+        while True:
+            contenders, count = _first(_in_reach(grown, best, rules), [F.desc("bound"), "phrase"], math.ceil(quota))
+            if count:
+                scored = _scored(contenders.select("lang", "phrase"), count, blocks, words, sizes, rules)
+                rivals = scored.unionByName(best.drop("rank"))
+                ranked, _ = _first(rivals, [F.desc("score"), F.desc("a"), "phrase"], rules.top)
+                best = ranked.withColumn("rank", F.col("place").cast("bigint")).select(*best.columns)
+            if count < quota:
+                break
+            grown, quota = grown.join(contenders, ["lang", "phrase"], "left_anti"), quota * QUOTA_GROWTH
+        frontier, waiting = _counted(_in_reach(frontier.where(F.col("ahead") >= reach), best, rules))
+        reach *= WAVE_GROWTH
+        log.info("After a wave, %d words are still open", waiting)
     return best
 
 
+def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A stored table of some rows, and their number."""
+    stored = materialize(rows.observe(tally := Observation(), F.count("*").alias("rows")), compact=True)
+    return stored, tally.get["rows"]
+
+
+def _first(rows: DataFrame, order: list[Column | str], count: int) -> tuple[DataFrame, int]:
+    """The same for the first rows of each language."""
+    # With this setting every task cuts its own rows before they meet by language, also for a list this long.
+    with session_setting(rows.sparkSession, _LIMIT_PUSHDOWN_SETTING, str(max(count, 1000))):
+        return _counted(first_rows(rows, ["lang"], order, count))
+
+
+def _in_reach(bounded: DataFrame, best: DataFrame, rules: Rules) -> DataFrame:
+    """The words or phrases whose ``bound`` is at least the last score of their language's list, if that is full."""
+    cutoffs = best.where(F.col("rank") == rules.top).select("lang", F.col("score").alias("cutoff"))
+    return bounded.join(cutoffs, "lang", "left").where("cutoff IS NULL OR bound >= cutoff").drop("cutoff")
+
+
 def _frontier(words: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each word with its ``bound``, and with the occurrences of the words that are ``ahead`` of it by theirs."""
     # There are fewer distinct counts than the square root of twice the number of words.
@@ -93,33 +122,39 @@ def _frontier(words: DataFrame, sizes: DataFrame) -> DataFrame:
         .agg(F.sum("a").alias("occurrences"))
         .withColumn("ahead", F.zeroifnull(F.sum("occurrences").over(rarer)))
         .join(sizes, "lang")
-        .selectExpr("lang", "a", "ahead", "(1000 * CAST(n AS DECIMAL(19))) DIV a AS bound")
+        .selectExpr("lang", "a", "n", "ahead", "(1000 * CAST(n AS DECIMAL(19))) DIV a AS bound")
     )
-    return materialize(words.join(materialize(steps), ["lang", "a"]).drop("a"))
+    return words.join(materialize(steps), ["lang", "a"])
 
 
-def _grow(wave: DataFrame, blocks: DataFrame, rules: Rules) -> tuple[DataFrame, int]:
-    """All the frequent phrases that start with some words, and their number."""
-    levels, counts = [wave.select("lang", "phrase")], [wave.count()]
+def _grow(wave: DataFrame, blocks: DataFrame, words: DataFrame, rules: Rules) -> DataFrame:
+    """A stored table of all the frequent phrases that start with some words, each with its ``bound``."""
+    levels, counts = [wave.selectExpr("lang", "phrase", "a", "bigint(NULL) AS l", "n", "bound")], [wave.count()]
     while counts[-1] and len(levels) < rules.max_words:
         longer = count_extensions(blocks, sieve_of(reduce(DataFrame.union, levels), sum(counts)), len(levels) + 1)
         frequent = longer.where(F.col("a") >= rules.min_count)
         frequent = frequent.withColumn("prefix", F.substring_index("phrase", " ", len(levels)))
-        own = frequent.join(levels[-1].toDF("lang", "prefix"), ["lang", "prefix"], "left_semi")
-        levels.append(materialize(own.select("lang", "phrase"), compact=True))
-        counts.append(levels[-1].count())
-    return reduce(DataFrame.union, levels).where(F.contains("phrase", F.lit(" "))), sum(counts[1:])
+        prefixes = levels[-1].selectExpr("lang", "phrase AS prefix", "a AS l", "n", "bound")
+        level, count = _counted(frequent.join(prefixes, ["lang", "prefix"]).select(*levels[0].columns))
+        levels, counts = [*levels, level], [*counts, count]
+    phrases = reduce(DataFrame.union, levels).where("l IS NOT NULL")
+    at_last_cut = phrases.withColumn("tail", F.substring_index("phrase", " ", -1))
+    at_last_cut = at_last_cut.join(words.toDF("lang", "tail", "r"), ["lang", "tail"])
+    return materialize(at_last_cut.selectExpr("lang", "phrase", f"least(bound, {_SCORE}) AS bound"))
 
 
 def _scored(
     grown: DataFrame, count: int, blocks: DataFrame, words: DataFrame, sizes: DataFrame, rules: Rules
 ) -> DataFrame:
-    """The surviving phrases at their weakest cuts. One more pass counts their tails, which start with other words."""
+    """The surviving phrases at their weakest cuts. One more pass counts all their heads and tails."""
     grown = grown.withColumn("length", F.size(F.split("phrase", " ")))
-    # With the first words added, every prefix of a tail is in this table too, as the sieve needs.
-    tails = grown.selectExpr("*", "explode(array_append(sequence(-length, -1), 1)) AS kept")
-    tails = tails.selectExpr("lang", "substring_index(phrase, ' ', kept) AS phrase")
-    sieve = sieve_of(tails, count * rules.max_words)
+    # The sieve needs every prefix of what it is to let through, so it gets all the runs of words within a phrase.
+    parts = (
+        grown.selectExpr("*", "explode(sequence(1, length)) AS from_end")
+        .selectExpr("*", "explode(sequence(1, from_end)) AS kept")
+        .selectExpr("lang", "substring_index(substring_index(phrase, ' ', -from_end), ' ', kept) AS phrase")
+    )
+    sieve = sieve_of(parts, count * rules.max_words**2)
     measured = materialize(count_phrases(blocks, sieve, rules.max_words), compact=True)
     known = measured.drop("absorbed").unionByName(words)
 
@@ -132,14 +167,7 @@ def _scored(
         .join(known.toDF("lang", "head", "l").hint("merge"), ["lang", "head"])
         .join(known.toDF("lang", "tail", "r").hint("merge"), ["lang", "tail"])
         .join(sizes, "lang")
-        .selectExpr("*", "(1000 * CAST(a AS DECIMAL(19)) * n) DIV (CAST(l AS DECIMAL(19)) * r) AS score")
+        .selectExpr("*", f"{_SCORE} AS score")
     )
     weakest = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("weakest"))
     return weakest.select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
-
-
-def _ranked(scored: DataFrame, top: int) -> DataFrame:
-    first = first_rows(scored, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], top)
-    # With this setting every task cuts its own rows before they meet by language, also for a list this long.
-    with session_setting(scored.sparkSession, _LIMIT_PUSHDOWN_SETTING, str(max(top, 1000))):
-        return materialize(first.selectExpr("lang", "bigint(place) AS rank", "* EXCEPT (lang, place)"))

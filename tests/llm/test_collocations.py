@@ -70,11 +70,14 @@ def test_the_search_stops_early_and_loses_nothing_even_with_a_crowded_sieve(spar
         grown.append({row.phrase for row in wave.collect()})
         return grow(wave, *arguments)
 
+    scored, score = [], mining._scored
+    monkeypatch.setattr(mining, "_scored", lambda *arguments: scored.append(arguments[1]) or score(*arguments))
     monkeypatch.setattr(mining, "_grow", note_and_grow)
     monkeypatch.setattr(mining, "FIRST_WAVE", 4)
     monkeypatch.setattr(sieve, "MAX_BITS", 256)
     assert_rows(mine_collocations(corpus(spark, rows), rules), brute_force(rows, rules))
     assert len(grown) > 1 and "the" not in set().union(*grown)
+    assert scored[0] <= 2 * rules.top * len({lang or "und" for lang, _ in rows} | {""})
 
 
 def test_a_word_whose_bound_only_ties_with_the_cutoff_is_still_grown(spark, monkeypatch):
@@ -87,7 +90,8 @@ def test_a_word_whose_bound_only_ties_with_the_cutoff_is_still_grown(spark, monk
 def test_scores_are_exact_beyond_64_bits(spark):
     n, left, right = 9 * 10**18 + 1, 5 * 10**9 + 7, 3 * 10**9 + 1
     words = small_frame(spark, [("en", "a", left), ("en", "b", right)], "lang string, phrase string, a bigint")
-    blocks = store_blocks(small_frame(spark, [("en", "a b," * 7)], "lang string, text string"), sieve.sieve_of(words, 2))
+    texts = small_frame(spark, [("en", "a b," * 7)], "lang string, text string")
+    blocks = store_blocks(texts, sieve.sieve_of(words, 2))
     grown = small_frame(spark, [("en", "a b")], "lang string, phrase string")
     scored = mining._scored(grown, 1, blocks, words, small_frame(spark, [("en", n)], "lang string, n bigint"), Rules())
     assert scored.first().score == 7000 * n // (left * right)
