@@ -1,17 +1,19 @@
 """Main text of web pages by tag-path ratios (Wu, Li, Hu and Wu 2013, "Web news extraction via path ratios").
 
-The blocks of an article share a few root-to-leaf tag paths, which carry long, punctuated text; menus and notices have
-paths of their own with little of either. So each page's blocks are summed up by path, the ratios of a path are fused
-into one score, the scores are smoothed over the page so that headings and short lines share in the text around them,
-and the blocks above a threshold are kept. Pages are independent, so nothing is shuffled.
+The text of an article lies on a few root-to-leaf tag paths, which carry long, punctuated runs; menus and notices have
+paths of their own with little of either. So each page's text is summed up by path, the ratios of a path are fused into
+one score, the scores are smoothed over the page so that headings and short lines share in the text around them, and
+what lies above a threshold is kept. Tags and names that usually mark furniture only weigh a path's score down; they
+rule nothing out. Pages are independent, so nothing is shuffled.
 """
 
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,12 +37,16 @@ FURNITURE = frozenset("aside dialog footer form menu nav".split())
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDED_BY |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS | {"p"}, HEADINGS)
 
-# Words by which class, id and role attributes commonly name what is not the article.
+# Words by which class, id and role attributes name what is not the article, and words that may as well be its topic.
 FURNITURE_WORDS = frozenset(
-    """ad ads adv advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer legal masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply
-    respond share sharing side sidebar signup social sponsor sponsored subscribe teaser toolbar topbar widget""".split()
+    """ad ads adv advert adverts advertisement advertising anzeige breadcrumb breadcrumbs comentarios comment
+    commentaires commenti comments complementary consent contentinfo cookie cookies dialog footer kommentare masthead
+    menu modal nav navbar navigation newsletter pagination popup promo publicidad sidebar signup sponsored subscribe
+    toolbar topbar werbung""".split()
+)
+DOUBTFUL_WORDS = frozenset(
+    """alert banner copyright disclaimer discussion foot legal notice pager recommended related replies reply respond
+    share sharing side social sponsor teaser widget""".split()
 )
 
 # Words that name the article, and class names that only describe a state, such as "has-sidebar".
@@ -69,6 +75,13 @@ DECAY = 0.1
 # The weight of a path outside the page's article or main element, and of one away from its title.
 OUTSIDE_ARTICLE = 0.01
 AWAY_FROM_TITLE = 0.25
+# The weight of a path through an element that is named as furniture, and through one with a doubtful name.
+FURNITURE_WEIGHT = 0.003
+DOUBTFUL_WEIGHT = 0.1
+# The share of the score around them that reaches boxes which repeat under one name, as comments and teasers do.
+RECORD_SHARE = 0.25
+# The score of a single letter. A page whose best path scores less has no article.
+LEAST_SCORE = 1.0
 SLICE_BYTES = 4 << 20
 
 
@@ -80,8 +93,13 @@ class _Element:
     block: "_Element | None" = None
     container: "_Element | None" = None
     article: "_Element | None" = None
+    leaf: "_Element | None" = None
+    home: "_Element | None" = None
+    own_weight: float = 1.0
+    weight: float = 1.0
     unread: bool = False
-    suspect: bool = False
+    named: bool = False
+    is_record: bool = False
     in_story: bool = False
     has_title: bool = False
     may_wrap: bool = False
@@ -89,24 +107,29 @@ class _Element:
     chars: int = 0
 
 
-@dataclass(slots=True)
-class _Block:
+@dataclass(slots=True, eq=False)
+class _Run:
+    """Text of one line on one path. ``raw`` still has its white space."""
+
     element: _Element
+    line: int
+    raw: str
     text: str
     link_chars: int
 
 
 class _Page:
-    """The elements and text blocks of a page. Like a browser, it takes unclosed and stray tags in its stride."""
+    """The elements and runs of text of a page. Like a browser, it takes unclosed and stray tags in its stride."""
 
     def __init__(self, html: str):
         root = _Element("", 0)
-        root.block = root.container = root
+        root.block = root.container = root.leaf = root.home = root
         self.elements, self.stack, self.open_tags = [root], [root], Counter()
         self.paths: dict[tuple, int] = {}
-        self.blocks: list[_Block] = []
+        self.runs: list[_Run] = []
         self.parts: list[str] = []
-        self.link_chars = position = 0
+        self.leaf = root
+        self.line = self.link_chars = position = 0
         while match := MARKUP.search(html, position):
             self._text(html[position : match.start()])
             position, tag = match.end(), (match[2] or "").lower()
@@ -122,14 +145,21 @@ class _Page:
 
     def _text(self, raw: str) -> None:
         if raw and not self.stack[-1].unread:
+            if self.stack[-1].leaf is not self.leaf and not raw.isspace():
+                self._end_run()
+                self.leaf = self.stack[-1].leaf
             self.parts.append(text := unescape(NUMBERED_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw))
             self.link_chars += len(text) if self.open_tags["a"] else 0
 
-    def _end_block(self) -> None:
-        if self.parts and (text := " ".join("".join(self.parts).split())):
-            self.blocks.append(_Block(self.stack[-1].block, text, min(self.link_chars, len(text))))
+    def _end_run(self) -> None:
+        if self.parts and (text := " ".join((raw := "".join(self.parts)).split())):
+            self.runs.append(_Run(self.leaf, self.line, raw, text, min(self.link_chars, len(text))))
         self.parts, self.link_chars = [], 0
 
+    def _end_block(self) -> None:
+        self._end_run()
+        self.line += 1
+
     def _open(self, tag: str, attribute_text: str) -> None:
         if tag in BLOCKS or tag == "br":
             self._end_block()
@@ -143,9 +173,11 @@ class _Page:
         attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attribute_text)}
         if tag == "a" and "href" not in attributes:
             return
-        # The id of a heading is made of its own words, which say nothing of its role.
-        names = " ".join(attributes.get(name, "") for name in ("class", "role", "" if tag in HEADINGS else "id"))
-        words = frozenset(word.lower() for word in NAME_WORD.findall(STATE_NAME.sub("", names)))
+        names = STATE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('role', '')}")
+        words, id_words = _words(names), _words(attributes.get("id", ""))
+        # The id of a heading or section is mostly made of its title, which says nothing of its role.
+        if tag not in HEADINGS and (tag != "section" or id_words <= FURNITURE_WORDS | {tag}):
+            words |= id_words
         hidden = "hidden" in attributes or bool("style" in attributes and HIDING_STYLE.search(attributes["style"]))
 
         parent = self.stack[-1]
@@ -153,16 +185,21 @@ class _Page:
         element.block = element if tag in BLOCKS else parent.block
         element.container = element if tag in CONTAINERS else parent.container
         element.article = element if tag in ("article", "main") or attributes.get("role") == "main" else parent.article
-        element.unread = parent.unread or hidden or tag in UNREAD
-        if tag != "body":
+        element.unread, element.named = parent.unread or hidden or tag in UNREAD, bool(words)
+        # In a listing, names such as "comment" tell the parts of the program.
+        if tag != "body" and not (self.open_tags["pre"] or self.open_tags["code"]):
             element.in_story = parent.in_story or bool(element.article or words & ARTICLE_WORDS)
-            page_header = (tag == "header" or "header" in words) and tag not in HEADINGS and not element.in_story
+            page_header = (tag == "header" or "header" in words) and tag in CONTAINERS and not element.in_story
             # An article inside another is a comment on it.
             nested = tag == "article" and self.open_tags[tag] > 0
-            element.suspect = page_header or nested or tag in FURNITURE or bool(words & FURNITURE_WORDS)
-        if element.suspect:
-            element.may_wrap = tag == "form" or (tag == "div" and "sidebar" in words and bool(words & LAYOUT_WORDS))
-            parent.holds_frame |= tag in FRAME_NAMES or bool(words & FRAME_NAMES)
+            if page_header or nested or tag in FURNITURE or words & FURNITURE_WORDS:
+                element.own_weight = FURNITURE_WEIGHT
+                element.may_wrap = tag == "form" or (tag == "div" and "sidebar" in words and bool(words & LAYOUT_WORDS))
+                parent.holds_frame |= tag in FRAME_NAMES or bool(words & FRAME_NAMES)
+            elif tag in BLOCKS and words & DOUBTFUL_WORDS and ARTICLE_WORDS.isdisjoint([tag, *names.split()]):
+                element.own_weight = DOUBTFUL_WEIGHT
+        # Mere formatting leaves its text on the path of its block.
+        element.leaf = element if tag in BLOCKS or element.own_weight < 1 else parent.leaf
         element.has_title = tag in ("h1", "main")
         self.elements.append(element)
         self.stack.append(element)
@@ -177,43 +214,42 @@ class _Page:
                 self._end_block()
             self.open_tags[self.stack.pop().tag] -= 1
 
-    def candidates(self) -> list[_Block]:
-        """The blocks outside furniture. What holds the title and most of the text is a wrapper, whatever its name.
+    def weigh(self) -> None:
+        """Give each element the weight of its path, and the ``home`` in which it shares the best score.
 
-        If that leaves nothing but links, so is a form or a layout box that has a menu, sidebar or footer inside it.
+        What holds the title and most of the text is a wrapper, whatever its name. So is a form or a layout box that has
+        a menu, sidebar or footer inside it.
         """
-        for block in self.blocks:
-            block.element.chars += len(block.text) - block.link_chars
+        for run in self.runs:
+            run.element.chars += len(run.text) - run.link_chars
         root, *elements = self.elements
         for element in reversed(elements):
-            element.has_title &= element.tag != "header" or not element.suspect
-            if element.has_title or not element.suspect:
+            is_furniture = element.own_weight == FURNITURE_WEIGHT
+            element.has_title &= element.tag != "header" or not is_furniture
+            if element.has_title or not is_furniture:
                 element.parent.chars += element.chars
                 element.parent.has_title |= element.has_title
             element.parent.holds_frame |= element.holds_frame
-        wrappers = {element for element in elements if element.has_title and 2 * element.chars > root.chars}
-        blocks = self._outside_furniture(wrappers)
-        if any(len(block.text) > block.link_chars for block in blocks):
-            return blocks
-        return self._outside_furniture(wrappers.union(each for each in elements if each.may_wrap and each.holds_frame))
-
-    def _outside_furniture(self, wrappers: set[_Element]) -> list[_Block]:
-        furniture = set()
-        for element in self.elements:
-            if element.parent in furniture or (element.suspect and element not in wrappers):
-                furniture.add(element)
-        return [block for block in self.blocks if block.element not in furniture]
+        alike = Counter((each.parent, each.path) for each in elements if each.tag == "div" and each.named)
+        for element in elements:
+            if (element.has_title and 2 * element.chars > root.chars) or (element.may_wrap and element.holds_frame):
+                element.own_weight = 1.0
+            element.weight = element.parent.weight * element.own_weight
+            element.is_record = alike[element.parent, element.path] > 1
+            in_article = element.article and element.article.tag == "article" and element.article is not element
+            is_home = element.own_weight < 1 or element.is_record or (element.tag in CONTAINERS and not in_article)
+            element.home = element if is_home else element.parent.home
 
 
-def _home(element: _Element) -> _Element:
-    """What a block belongs to: its article, or else the container that it is or lies in."""
-    return element.article if element.article and element.article.tag == "article" else element.container
+def _words(names: str) -> frozenset[str]:
+    return frozenset(map(str.lower, NAME_WORD.findall(names)))
 
 
-def _under_title(page: _Page, blocks: list[_Block]) -> set[_Element]:
+def _under_title(page: _Page) -> set[_Element]:
     """The elements within the smallest one that has a title and a fair share of the text; all if there is none."""
     root, *elements = page.elements
-    titled, inside = {block.element: len(block.text) for block in blocks if block.element.tag == "h1"}, set()
+    titled = {run.element: len(run.text) for run in page.runs if run.element.tag == "h1" and run.element.weight == 1}
+    inside = set()
     for element in reversed(elements):
         if element in titled and 10 * (element.chars - titled[element]) > root.chars:
             inside.add(element)
@@ -226,29 +262,37 @@ def _under_title(page: _Page, blocks: list[_Block]) -> set[_Element]:
     return inside
 
 
-def _path_ratios(page: _Page, blocks: list[_Block]) -> tuple[dict[_Element, float], dict[int, float]]:
-    """The best fused score of a path in each home, and for each path the share of its text that is not links."""
+def fused_ratios(lengths: Sequence[int], plain_chars: int, marks: int, homes: int) -> float:
+    """The geometric mean of a path's text per run, punctuation per run, and text per home. Links are no text.
+
+    A short run counts as a fraction of one, so that a line such as "Yes." does not halve the ratios.
+    """
+    runs = sum(lengths) ** 2 / sum(length**2 for length in lengths)
+    return math.cbrt(plain_chars / runs * (1 + marks / runs) * plain_chars / homes)
+
+
+def _path_scores(page: _Page) -> tuple[dict[_Element, float], dict[int, float]]:
+    """The weighted score of each leaf's path, also as the best of its home, and each path's share of plain text."""
     by_path = defaultdict(list)
-    for block in blocks:
-        by_path[block.element.path].append(block)
-    marked, under_title = any(block.element.article for block in blocks), _under_title(page, blocks)
-    scores, plain_shares = defaultdict(float), {}
+    for run in page.runs:
+        by_path[run.element.path].append(run)
+    marked = any(run.element.article and run.element.weight > FURNITURE_WEIGHT for run in page.runs)
+    scores, plain_shares, under_title = defaultdict(float), {}, _under_title(page)
     for path, own in by_path.items():
-        homes = {block.element: _home(block.element) for block in own}
+        homes = {run.element: run.element.home for run in own}
         if len(homes) > 1 and all(element is home for element, home in homes.items()):
             # Containers that each hold just a text are paragraphs of the one around them.
-            homes = {element: _home(element.parent) for element in homes}
-        chars = sum(len(block.text) for block in own)
-        plain = chars - sum(block.link_chars for block in own)
-        marks = sum(len(PUNCTUATION.findall(block.text)) for block in own)
-        # Text per block, punctuation per block and text per home are fused by their geometric mean. A short block
-        # counts as a fraction of one, so that a line such as "Yes." does not halve the ratios.
-        n_blocks = chars**2 / sum(len(block.text) ** 2 for block in own)
-        fused = math.cbrt(plain / n_blocks * (1 + marks / n_blocks) * plain / len(set(homes.values())))
+            homes = {element: element.parent.home for element in homes}
+        lengths = [len(run.text) for run in own]
+        plain = sum(lengths) - sum(run.link_chars for run in own)
+        marks = sum(len(PUNCTUATION.findall(run.text)) for run in own)
+        fused = fused_ratios(lengths, plain, marks, len(set(homes.values())))
         for element, home in homes.items():
-            weight = OUTSIDE_ARTICLE if marked and not element.article else 1.0
-            scores[home] = max(scores[home], fused * weight * (1.0 if element in under_title else AWAY_FROM_TITLE))
-        plain_shares[path] = plain / chars
+            weight = element.weight * (OUTSIDE_ARTICLE if marked and not element.article else 1.0)
+            score = fused * weight * (1.0 if element in under_title else AWAY_FROM_TITLE)
+            for holder in (element, home):
+                scores[holder] = max(scores[holder], score)
+        plain_shares[path] = plain / sum(lengths)
     return scores, plain_shares
 
 
@@ -259,36 +303,55 @@ def _smoothed(page: _Page, scores: dict[_Element, float]) -> dict[_Element, floa
         fading = DECAY if element.tag in CONTAINERS else 1.0
         smoothed[element.parent] = max(smoothed[element.parent], smoothed[element] * fading)
     for element in page.elements[1:]:
-        smoothed[element] = max(smoothed[element], smoothed[element.parent])
+        share = element.own_weight * (RECORD_SHARE if element.is_record else 1.0)
+        smoothed[element] = max(smoothed[element], smoothed[element.parent] * share)
     return smoothed
 
 
-def main_text(html: str, threshold: float = 0.5) -> str:
-    """The blocks whose smoothed score is at least ``threshold`` times the page's best, one on each line."""
-    page = _Page(html)
-    blocks = page.candidates()
-    scores, plain_shares = _path_ratios(page, blocks)
-    smoothed, least = _smoothed(page, scores), threshold * max(scores.values(), default=0.0)
+def _selected(page: _Page, threshold: float) -> list[_Run]:
+    """The runs above the threshold, and those near them in score that lie between the title and the last of them."""
+    scores, plain_shares = _path_scores(page)
+    smoothed, least = _smoothed(page, scores), threshold * max([LEAST_SCORE, *scores.values()])
+
+    def is_link(run: _Run) -> bool:
+        return plain_shares[run.element.path] < 0.5 and 2 * run.link_chars > len(run.text)
+
+    if not (strong := [run for run in page.runs if smoothed[run.element] >= least and not is_link(run)]):
+        return []
+    least_weight = threshold * max(strong, key=lambda run: scores[run.element]).element.weight
+    plausible = {element for element in scores if element.weight >= least_weight}
+    near = [run for run in page.runs if smoothed[run.element] >= least * (DECAY if run.element in plausible else 1)]
+    titles = [run.line for run in near if run.element.tag == "h1" and run.line < strong[0].line]
+    first_line, last_line = max(titles, default=strong[0].line), strong[-1].line
+
     kept, before_content, before_links = [], False, None
-    for block in reversed(blocks):
-        element = block.element
-        is_link = plain_shares[element.path] < 0.5 and 2 * block.link_chars > len(block.text)
-        selected = smoothed[element] >= least and not is_link
+    for run in reversed(near):
+        element = run.element
+        selected = first_line <= run.line <= last_line and not is_link(run)
         if element.tag in HEADINGS:
             # A heading goes with what it stands above.
             above_links = before_links is element.container and element.tag != "h1"
-            selected = (selected and not above_links) or (before_content and smoothed[element] >= least * DECAY)
+            selected = (selected and not above_links) or before_content
         if selected:
-            kept.append(block.text)
-        before_content, before_links = selected, element.container if is_link else None
-    return "\n".join(reversed(kept))
+            kept.append(run)
+        before_content, before_links = selected, element.container if is_link(run) else None
+    return kept[::-1]
+
+
+def main_text(html: str, threshold: float = 0.5) -> str:
+    """The text whose smoothed score is at least ``threshold`` times the page's best, one block on each line."""
+    page = _Page(html)
+    page.weigh()
+    lines = groupby(_selected(page, threshold), key=lambda run: run.line)
+    return "\n".join(" ".join("".join(run.raw for run in runs).split()) for _, runs in lines)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Per row: ``page_id``, ``url`` and the main ``text`` of its whole ``html``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks, which a ``<br>`` also
-    ends, are joined by a line feed. A null page, or one with nothing but furniture, has an empty text.
+    ends, are joined by a line feed. A null page, or one with nothing but furniture, has an empty text. A page of
+    any length or depth is read whole.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

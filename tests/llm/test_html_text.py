@@ -1,10 +1,12 @@
 import html
+import random
 import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from betaloom.llm import html_text
 from betaloom.llm.html_text import main_text
 from betaloom.llm.queries import page_texts
 from tests.llm.corpus_cases import assert_rows, prose, write_corpus
@@ -79,6 +81,47 @@ def test_markup_is_read_as_a_browser_would(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><h1>Title</h1><p>Lead.<section id=related-work><p>{0}</section><section id=discussion><p>{1}",
+        "<h1>Title</h1><div class='story topic-social-policy'><p>Lead.<p>{0}<p>{1}</div>",
+        "<h1>Title</h1><div class=side-effects><p>Lead.<p>{0}<p>{1}</div>",
+        "<div><h1>Title</h1><div class=lead>Lead.</div><div class=text><p>{0}<p>{1}</div></div>",
+        "<article><h1>Title</h1><p>Le<span class=advert>Buy!</span>ad.<p>{0}</p><amp-ad class=ad>{2}</amp-ad><p>{1}",
+        "<div class=story><h1>Title</h1><p>Lead.<p>{0}<p>{1}<div class=kommentare><p>{2}<p>{2}</div></div>",
+        "<div class=x><h1>Title</h1><p>Lead.<p>{0}<p>{1}<div><div class=y><p>{2}</div><div class=y><p>{2}</div>",
+        "<article><h1>Title</h1><pre><span class=comment>Lead.</span></pre><p>{0}<div class=share>{2}</div><p>{1}",
+    ],
+    ids=["slugs", "topic", "doubtful story", "lead", "inline adverts", "foreign comments", "records", "listing"],
+)
+def test_a_name_only_weighs_a_path_and_text_is_scored_on_its_own_path(page):
+    assert main_text(page.format(FIRST, SECOND, OTHER)) == f"Title\nLead.\n{FIRST}\n{SECOND}"
+
+
+def test_among_nameless_boxes_the_ratios_alone_decide():
+    chance = random.Random(0)
+
+    def score(texts):
+        chars, marks = sum(map(len, texts)), sum(text.count(".") + text.count(",") for text in texts)
+        mean_length = sum(len(text) ** 2 for text in texts) / chars
+        return (mean_length * (1 + marks * mean_length / chars) * chars) ** (1 / 3)
+
+    for _ in range(100):
+        boxes = [[prose(chance.random(), chance.randint(1, 60)) for _ in range(chance.randint(1, 4))] for _ in "abcd"]
+        page = "".join(f"<div class={name}><p>{'<p>'.join(texts)}</div>" for name, texts in zip("wxyz", boxes))
+        strong = [place for place, texts in enumerate(boxes) if 2 * score(texts) >= max(map(score, boxes))]
+        assert main_text(page).splitlines() == sum(boxes[strong[0] : strong[-1] + 1], [])
+
+
+def test_sample_pages_need_no_list_of_furniture(sample_dir, monkeypatch):
+    pages = pq.read_table(f"{sample_dir}/pages.parquet")["html"].to_pylist()
+    with_lists = list(map(main_text, pages))
+    for name in ("FURNITURE", "FURNITURE_WORDS", "DOUBTFUL_WORDS"):
+        monkeypatch.setattr(html_text, name, frozenset())
+    assert list(map(main_text, pages)) == with_lists
+
+
 def test_odd_rows_each_get_a_text(spark, tmp_path):
     long = prose(5, 50_000)
     pages = pa.table(
