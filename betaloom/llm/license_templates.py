@@ -1,10 +1,15 @@
-"""The wording of common licence notices, under their SPDX identifiers."""
+"""The wording of common licences and of their notices, under their SPDX identifiers.
 
+The long licences lie in ``license_texts``, each as its publisher gives it. A further one needs only a file there.
+"""
+
+from importlib.resources import files
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice. A match must have all ``key_words``, which tell it from the notices of related licences."""
+    """A licence or notice. A match must have all ``key_words``, which tell it from those of its relatives."""
 
     license: str
     key_words: str
@@ -38,8 +43,10 @@ _GNU = """This program is free software: you can redistribute it and/or modify i
 General Public License as published by the Free Software Foundation, either version {version} of the License"""
 
 _GNU_LICENSES = {
+    "GPL-1.0": ("", "1"),
     "GPL-2.0": ("", "2"),
     "GPL-3.0": ("", "3"),
+    "LGPL-2.0": ("Library", "2"),
     "LGPL-2.1": ("Lesser", "2.1"),
     "LGPL-3.0": ("Lesser", "3"),
     "AGPL-3.0": ("Affero", "3"),
@@ -47,22 +54,26 @@ _GNU_LICENSES = {
 
 _COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 
 def _gnu_notices(name: str, kind: str, version: str) -> list[Template]:
-    texts = _GNU.format(kind=kind, version=version), f"under the GNU {kind} General Public License, version {version}"
-    return [Template(name, f"GNU {kind} {version}", text) for text in texts]
+    texts = _GNU.format(kind=kind, version=version), f"GNU {kind} General Public License, version {version}"
+    short = f"{name.partition('-')[0]}v{version}"
+    return [*(Template(name, f"GNU {kind} {version}", text) for text in texts), Template(name, short, f"under {short}")]
 
 
-def _commons_notices(code: str) -> list[Template]:
-    name, terms = f"CC-{code}-4.0", " ".join(_COMMONS_TERMS[term] for term in code.split("-"))
-    return [
-        Template(name, f"CC {code} 4.0", f"CC {code} 4.0"),
-        Template(name, f"Commons {terms} 4.0", f"Creative Commons {terms} 4.0 International"),
-    ]
+def _commons_notices(code: str, version: str) -> list[Template]:
+    name, terms = f"CC-{code}-{version}", " ".join(_COMMONS_TERMS[term] for term in code.split("-"))
+    return [Template(name, text, text) for text in (f"CC {code} {version}", f"Creative Commons {terms} {version}")]
 
 
-TEMPLATES = (
+def _full_texts() -> list[Template]:
+    found = sorted((files("betaloom.llm") / "license_texts").iterdir(), key=lambda file: file.name)
+    return [Template(file.name.removesuffix(".txt"), "", file.read_text(encoding="utf-8")) for file in found]
+
+
+_WORDINGS = (
     Template("MIT", "sublicense", _MIT),
     Template("MIT", "MIT License", "under the MIT License"),
     Template("ISC", "fee", _ISC),
@@ -73,9 +84,18 @@ TEMPLATES = (
     Template("Apache-2.0", "Apache 2.0", _APACHE),
     Template("Apache-2.0", "Apache 2.0", "under the Apache License, Version 2.0"),
     Template("MPL-2.0", "Mozilla 2.0", _MPL),
+    *(Template(f"MPL-{n}", f"Mozilla {n}", f"Mozilla Public License Version {n}") for n in (1.1, 2.0)),
+    *(Template(f"GFDL-{n}", f"Documentation {n}", f"GNU Free Documentation License, Version {n}") for n in (1.2, 1.3)),
     *(notice for name, (kind, version) in _GNU_LICENSES.items() for notice in _gnu_notices(name, kind, version)),
-    *(notice for code in _COMMONS_LICENSES for notice in _commons_notices(code)),
+    *(notice for terms in product(_COMMONS_LICENSES, _COMMONS_VERSIONS) for notice in _commons_notices(*terms)),
     Template("CC0-1.0", "CC0", "CC0 1.0"),
     Template("Unlicense", "unencumbered", "This is free and unencumbered software released into the public domain."),
+    *_full_texts(),
+)
+_LICENSES = sorted({template.license for template in _WORDINGS})
+
+TEMPLATES = (
+    *_WORDINGS,
+    *(Template(name, f"SPDX {name}", f"SPDX-License-Identifier: {name}") for name in _LICENSES),
     Template("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved."),
 )

@@ -4,6 +4,9 @@ A stretch of text is aligned with a template on the words that each has only onc
 those anchors is kept, and the gaps between them are aligned the same way, where more words have become unique. The
 share of the template that is aligned is the match's coverage, so notices are found in spite of comment marks, line
 breaks, names filled in and small changes. Documents are independent, so nothing is shuffled.
+
+A match starts from each occurrence of a word that its template has once, and ends where the gaps would cost more than
+the further words gain. The match that explains most words wins, so a full licence hides those that it only mentions.
 """
 
 import re
@@ -21,7 +24,11 @@ from betaloom.llm.batches import bounded_slices
 from betaloom.llm.corpus import utf8
 from betaloom.llm.license_templates import TEMPLATES, Template
 
-WORD = re.compile(r"[^\W_]+")
+# The "v" before a version number is a word of its own.
+WORD = re.compile(r"v(?=[0-9])|[^\W_]+")
+
+# An aligned word is worth so many words of the text that are skipped to reach it.
+WORD_GAIN = 4
 SLICE_BYTES = 4 << 20
 
 Pair = tuple[int, int]
@@ -51,20 +58,22 @@ def longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:
     return longest[::-1]
 
 
-def _anchors(text: Sequence[str], template: Sequence[str]) -> list[Pair]:
-    """The places of the words that are unique on both sides. Failing those, the first of the rarest shared word."""
+def _anchors(text: Sequence[str], template: Sequence[str], from_end: bool) -> list[Pair]:
+    """The places of the words that are unique on both sides. Failing those, the first or last of the rarest word."""
     in_text, in_template = Counter(text), Counter(template)
     shared = {word: in_text[word] + count for word, count in in_template.items() if word in in_text}
     places = {word: j for j, word in enumerate(template) if shared.get(word) == 2}
     if shared and not places:
         rarest = min(shared, key=shared.get)
-        return [(text.index(rarest), template.index(rarest))]
+        nearest = max if from_end else min
+        return [tuple(nearest(i for i, word in enumerate(words) if word == rarest) for words in (text, template))]
     return longest_increasing([(i, places[word]) for i, word in enumerate(text) if word in places])
 
 
-def align(text: Sequence[str], template: Sequence[str]) -> list[Pair]:
-    """The places of equal words in a text and a template, rising on both sides."""
-    aligned, gaps = [], [(0, len(text), 0, len(template))]
+def align(text: Sequence[str], template: Sequence[str], given: Sequence[Pair] = ()) -> list[Pair]:
+    """The places of equal words in a text and a template, rising on both sides and passing through the given ones."""
+    aligned = list(given)
+    gaps = [(a + 1, c, b + 1, d) for (a, b), (c, d) in pairwise([(-1, -1), *given, (len(text), len(template))])]
     while gaps:
         i, i_end, j, j_end = gaps.pop()
         # Equal words next to an anchor belong to it, unique or not.
@@ -74,13 +83,26 @@ def align(text: Sequence[str], template: Sequence[str]) -> list[Pair]:
         while j < j_end < len(template) and i < i_end and text[i_end - 1] == template[j_end - 1]:
             i_end, j_end = i_end - 1, j_end - 1
             aligned.append((i_end, j_end))
-        if i < i_end and j < j_end and (anchors := _anchors(text[i:i_end], template[j:j_end])):
+        is_leading = j == 0 and j_end < len(template)
+        if i < i_end and j < j_end and (anchors := _anchors(text[i:i_end], template[j:j_end], is_leading)):
             anchors = [(i + a, j + b) for a, b in anchors]
             aligned += anchors
             gaps += [(a + 1, c, b + 1, d) for (a, b), (c, d) in pairwise([(i - 1, j - 1), *anchors, (i_end, j_end)])]
     return sorted(aligned)
 
 
+def best_stretch(pairs: Sequence[Pair]) -> Sequence[Pair]:
+    """The run of an alignment in which the aligned words outweigh the skipped ones most."""
+    first, score, best = 0, 0, (0, 0, 0)
+    for place, (i, _) in enumerate(pairs):
+        score -= i - pairs[place - 1][0] - 1 if place else 0
+        if score < 0:
+            first, score = place, 0
+        score += WORD_GAIN
+        best = max(best, (score, place + 1, first))
+    return pairs[best[2] : best[1]]
+
+
 def _lowered(text: str) -> str:
     # Dotted I is the one letter that grows when lowered, which would shift the offsets.
     return text.replace("İ", "I").lower()
@@ -91,29 +113,43 @@ class _Matcher:
         self.license = template.license
         self.words = WORD.findall(_lowered(template.text))
         self.key_words = frozenset(WORD.findall(_lowered(template.key_words)))
-        self.min_coverage = min_coverage
-        # The text is searched around this word, as far as the template reaches with a quarter more words put in.
-        self.cue = max(sorted(self.key_words), key=len)
-        place, slack = self.words.index(self.cue), len(self.words) // 4
-        self.before, self.after = place + slack, len(self.words) - place + slack
-
-    def matches(self, words: list[str]) -> Iterator[tuple[int, Notice]]:
-        """The notices in a text, in word positions. Each comes with its merit: aligned words less all differences."""
-        for cue in (i for i, word in enumerate(words) if word == self.cue):
-            offset = max(cue - self.before, 0)
-            pairs = align(words[offset : cue + self.after], self.words)
-            coverage, start, end = len(pairs) / len(self.words), offset + pairs[0][0], offset + pairs[-1][0] + 1
-            if coverage >= self.min_coverage and self.key_words.issubset(self.words[j] for _, j in pairs):
-                yield 3 * len(pairs) - len(self.words) - (end - start), Notice(self.license, coverage, start, end)
+        self.counts, self.needed = Counter(self.words), max(min_coverage * len(self.words) - 1e-9, 1)
 
+    def may_match(self, length: int, present: frozenset[str]) -> bool:
+        """Whether a text of some words has enough of the template's. No text that would match is ruled out."""
+        if length < self.needed or not self.key_words <= present:
+            return False
+        return sum(self.counts[word] for word in present) >= self.needed
 
-def _notices(text: str, matchers: Sequence[_Matcher], key_words: frozenset[str]) -> list[Notice]:
+    def matches(self, words: list[str], counts: Counter) -> Iterator[tuple[int, Notice]]:
+        """The notices in a text, in word positions. Each comes with its merit: aligned words less all differences."""
+        cue = self._cue(counts)
+        place = self.words.index(cue)
+        for own in (i for i, word in enumerate(words) if word == cue):
+            # Farther out, the gaps would cost more than all the template's words on that side could gain.
+            low = max(own - (WORD_GAIN + 1) * place, 0)
+            high = own + (WORD_GAIN + 1) * (len(self.words) - place)
+            pairs = best_stretch(align(words[low:high], self.words, [(own - low, place)]))
+            start, end = low + pairs[0][0], low + pairs[-1][0] + 1
+            if len(pairs) >= self.needed and self.key_words.issubset(self.words[j] for _, j in pairs):
+                merit = 3 * len(pairs) - len(self.words) - (end - start)
+                yield merit, Notice(self.license, len(pairs) / len(self.words), start, end)
+
+    def _cue(self, counts: Counter) -> str:
+        """A word of which every copy of the template has one: a key word, or one that is as frequent as most others."""
+        shared = [word for word in self.counts if word in counts and (word in self.key_words or not self.key_words)]
+        ((copies, _),) = Counter(counts[word] / self.counts[word] for word in shared).most_common(1)
+        return min(shared, key=lambda word: (self.counts[word], counts[word] != copies, -len(word)))
+
+
+def _notices(text: str, matchers: Sequence[_Matcher], vocabulary: frozenset[str]) -> list[Notice]:
     text = _lowered(text)
     words = WORD.findall(text)
-    present = key_words.intersection(words)
-    found = [match for matcher in matchers if matcher.key_words <= present for match in matcher.matches(words)]
-    if not found:
+    present = vocabulary.intersection(words)
+    if not (possible := [matcher for matcher in matchers if matcher.may_match(len(words), present)]):
         return []
+    counts = Counter(words)
+    found = [match for matcher in possible for match in matcher.matches(words, counts)]
     notices, taken, spans = [], set(), [word.span() for word in WORD.finditer(text)]
     for _, notice in sorted(found, key=lambda match: -match[0]):
         if taken.isdisjoint(stretch := range(notice.start, notice.end)):
@@ -126,15 +162,16 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     """Per row: ``doc_id`` and the ``notices`` anywhere in its text, in order of place.
 
     A notice has a ``license``, a ``coverage``, and a ``start`` and exclusive ``end`` in code points. Where matches
-    overlap, the one that explains most words wins, and then the earlier template. A null text has no notices.
+    overlap, the one that explains most words wins, and then the earlier template. A null text has no notices, and
+    one of any length is searched whole.
     """
     matchers = [_Matcher(template, min_coverage) for template in templates]
-    key_words = frozenset().union(*(matcher.key_words for matcher in matchers))
+    vocabulary = frozenset().union(*(matcher.words for matcher in matchers))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "text", SLICE_BYTES):
             texts = (text.decode(errors="replace") for text in batch["text"].to_pylist())
-            notices = [_notices(text, matchers, key_words) for text in texts]
+            notices = [_notices(text, matchers, vocabulary) for text in texts]
             yield pa.record_batch([batch["doc_id"], notices], schema=schema)
 
     schema = pa.schema({"doc_id": pa.int64(), "notices": pa.list_(NOTICE)})

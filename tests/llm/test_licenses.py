@@ -1,8 +1,11 @@
 import random
 from itertools import combinations, pairwise
 
+import numpy as np
+import pytest
+
 from betaloom.llm.license_templates import TEMPLATES
-from betaloom.llm.licenses import align, find_licenses, longest_increasing
+from betaloom.llm.licenses import WORD, align, find_licenses, longest_increasing
 from betaloom.llm.queries import license_report
 from tests.llm.corpus_cases import assert_rows, documents, odd_documents, prose, sample_documents, write_corpus
 
@@ -49,6 +52,36 @@ def test_every_template_is_told_from_its_relatives_in_spite_of_edits(spark):
     assert_rows(found, [(i, template.license) for i, template in enumerate(TEMPLATES)])
 
 
+def test_usual_wordings_and_several_full_texts_in_one_document(spark):
+    full = {template.license: template.text for template in TEMPLATES if not template.key_words}
+    bundle = ["LGPL-3.0", "GPL-3.0", "MPL-2.0", "LGPL-3.0"]
+    texts = {
+        "Work under way. Distributed under the terms of the MIT License.": "MIT",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "GNU General Public License v3.0": "GPL-3.0",
+        "Text is available under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+        " ".join(map(full.get, bundle)): ",".join(bundle),
+    }
+    found = find_licenses(documents(spark, list(enumerate(texts))))
+    assert_rows(found.selectExpr("doc_id", "array_join(notices.license, ',')"), enumerate(texts.values()))
+
+
+def test_the_coverage_of_edited_licences_is_that_of_the_best_possible_alignment(spark):
+    def longest_common(text, template):
+        lengths = np.zeros(len(template) + 1, int)
+        for word in text:
+            lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (template == word)))
+        return lengths[-1]
+
+    chance, template = random.Random(1), next(each for each in TEMPLATES if each[:2] == ("LGPL-3.0", ""))
+    words = WORD.findall(template.text.lower())
+    texts = [[chance.choice(words) if chance.random() < rate else word for word in words] for rate in (0, 0.05, 0.15)]
+    found = find_licenses(documents(spark, list(enumerate(map(" ".join, texts)))), [template]).orderBy("doc_id")
+    best = [longest_common(text, np.array(words)) / len(words) for text in texts]
+    assert [notice.coverage for row in found.collect() for notice in row.notices] == pytest.approx(best, abs=0.01)
+
+
 def test_places_coverage_and_odd_rows(spark, tmp_path):
     long = prose(1, 30_000)
     texts = [
