@@ -133,11 +133,13 @@ def secret_report(spark: SparkSession, data_dir: str, ledger_dir: str | None = N
 
 def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its size and checksum, and its place in 40 shuffled shards whose row counts are equal to one."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return shuffle_into_shards(docs, SHARDS).select(
+    described = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.length(utf8("text")).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),
+    )
+    return shuffle_into_shards(described, SHARDS).select(
+        *described.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",

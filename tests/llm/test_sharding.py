@@ -23,15 +23,31 @@ def assert_even_and_gapless(places, n_rows, shards):
 
 @pytest.mark.parametrize(("draws", "good", "total"), [(5, 8, 20), (9, 7, 10), (300, 400, 1000), (0, 0, 0), (4, 6, 6)])
 def test_draws_follow_the_hypergeometric_law(spark, draws, good, total):
-    drawn = hypergeometric(*(F.lit(number).cast("bigint") for number in (draws, good, total)), F.col("id"))
+    drawn = F.expr(hypergeometric(f"{draws}L", f"{good}L", f"{total}L", "id"))
     counts = Counter(row[0] for row in spark.range(4000).select(drawn).collect())
     law = [comb(good, k) * comb(total - good, draws - k) / comb(total, draws) for k in range(draws + 1)]
     assert np.abs(np.cumsum([counts[k] / 4000 for k in range(draws + 1)]) - np.cumsum(law)).max() < 0.03
 
 
+def test_draws_from_a_huge_urn_have_its_mean_and_spread(spark):
+    drawn = F.expr(hypergeometric(f"{10**12}L", f"{10**12}L", f"{2 * 10**12}L", "id")).alias("n")
+    scores = (spark.range(4000).select(drawn).toPandas().n - 10**12 // 2) / (10**12 / 8) ** 0.5
+    assert abs(scores.mean()) < 0.06 and abs(scores.std() - 1) < 0.05
+
+
+def test_a_large_matrix_is_drawn_by_many_tasks_and_looks_like_that_of_a_plain_permutation(spark):
+    sizes = spark.range(300).selectExpr("int(id) AS source", "600L AS n")
+    cells = communication_matrix(sizes, 180_000, 300, seed=3).withColumn("task", F.spark_partition_id()).toPandas()
+    assert set(cells.groupby("source").n.sum()) == set(cells.groupby("target").n.sum()) == {600}
+    assert cells.task.value_counts(normalize=True).max() < 0.3
+    plain = np.bincount(np.random.default_rng(0).permutation(180_000) // 600 * 300 + np.arange(180_000) // 600)
+    frequencies = [np.bincount(counts, minlength=30)[1:] / 90_000 for counts in (cells.n, plain)]
+    assert np.abs(np.subtract(*frequencies)).max() < 0.008
+
+
 def test_the_matrix_has_exact_margins(spark):
     sizes = spark.createDataFrame([(0, 700), (2, 1), (3, 250), (4, 52)], "source int, n long")
-    cells = communication_matrix(sizes, 5, 1003, 21, seed=1).toPandas()
+    cells = communication_matrix(sizes, 1003, 21, seed=1).toPandas()
     assert cells.groupby("source").n.sum().to_dict() == {0: 700, 2: 1, 3: 250, 4: 52}
     assert cells.groupby("target").n.sum().tolist() == [(t + 1) * 1003 // 21 - t * 1003 // 21 for t in range(21)]
 
