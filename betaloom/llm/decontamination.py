@@ -2,7 +2,10 @@
 
 Both sides keep the smallest k-gram hash of every window of words. Equal windows keep the same k-gram, so joining the
 fingerprints finds every shared window. A fingerprint carries the few words around its k-gram; each hit is extended over
-those, word by word, and counts if it grows to a whole window. Hashes only propose, so the result is exact.
+those to whole windows, and counts where an item has the same words. Hashes only propose, so the result is exact.
+
+Hits meet distinct fingerprints and windows, never the items, so a passage that many documents and many items share does
+not multiply them. Items are looked up once for all the documents whose windows belong to the same sets of items.
 
 Before the join, a bitmap of fixed size sets aside the document fingerprints that no item has. Texts are not shuffled to
 find the passages, and the benchmark may have any size.
@@ -20,24 +23,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from betaloom.llm.batches import bounded_slices, gram_hashes, offsets_of, run_heads, word_hashes
 from betaloom.llm.corpus import addressed_texts, content_address, utf8
 from betaloom.llm.spans import let, reach_before
-from betaloom.runtime import materialize
+from betaloom.operators.matching import matching
+from betaloom.runtime import materialize, own_stage
 
 # Lowers A-Z and turns all other ASCII but letters and digits into spaces.
 WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 BITMAP_BITS = 1 << 26
 SLICE_BYTES = 1 << 20
 
-# The words before a gram are listed backwards, so that both lists lead away from it.
-FINGERPRINT = pa.struct(
-    {
-        "hash": pa.int64(),
-        "window": pa.int32(),
-        "position": pa.int32(),
-        "gram": pa.list_(pa.binary()),
-        "before": pa.list_(pa.binary()),
-        "after": pa.list_(pa.binary()),
-    }
-)
+# The words reach as far around the gram as a window with it can, and start at the position.
+FINGERPRINT = pa.struct({"hash": pa.int64(), "window": pa.int32(), "position": pa.int32(), "words": pa.binary()})
 
 
 class _Winnower:
@@ -66,9 +61,8 @@ class _Winnower:
             kept = kept[(bitmap[bits >> 6] >> (bits & 63)) & 1 == 1]
         owners = self.owners[kept]
         for owner, at, value in zip(owners.tolist(), (kept - self.starts[owners]).tolist(), grams[kept].tolist()):
-            words, end = self.texts[owner], at + size
-            before, after = words[max(at - slack, 0) : at], words[end : end + slack]
-            yield owner, (value, window, at, words[at:end], before[::-1], after)
+            start = max(at - slack, 0)
+            yield owner, (value, window, start, b" ".join(self.texts[owner][start : at + window]))
 
 
 def _item_fingerprints(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
@@ -83,7 +77,7 @@ def _item_fingerprints(benchmark: DataFrame, window: int, gram: int) -> DataFram
     schema = pa.schema({"item_id": pa.string(), "fingerprints": pa.list_(FINGERPRINT)})
     items = benchmark.select(benchmark["item_id"].cast("string"), utf8("text").alias("text"))
     winnowed = items.mapInArrow(winnow, from_arrow_schema(schema))
-    return winnowed.select("item_id", F.inline("fingerprints")).drop("position")
+    return winnowed.select("item_id", F.inline("fingerprints"))
 
 
 def _bitmap(fingerprints: DataFrame) -> np.ndarray:
@@ -117,10 +111,26 @@ def _document_fingerprints(docs: DataFrame, items: DataFrame, gram: int) -> Data
     return addressed_texts(docs).mapInArrow(winnow, from_arrow_schema(schema))
 
 
-def _agreeing(words: Column, others: Column) -> Column:
-    """How many words two lists share from their start."""
-    same = F.zip_with(words, others, lambda a, b: a.eqNullSafe(b))
-    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+def _extended(fingerprints: DataFrame, *carried: str) -> DataFrame:
+    """The ``text`` of each window around some fingerprints, with its ``start`` and ``end``."""
+    words = fingerprints.withColumn("words", F.split(F.col("words").cast("string"), " "))
+    return words.selectExpr("*", "explode(sequence(0, size(words) - window)) AS skipped").selectExpr(
+        *carried,
+        "array_join(slice(words, skipped + 1, window), ' ') AS text",
+        "position + skipped AS start",
+        "position + skipped + window AS end",
+    )
+
+
+class _Search:
+    """The ``scanned`` documents, and the ``candidates``: their windows around the fingerprints that an item has too."""
+
+    def __init__(self, docs: DataFrame, benchmark: DataFrame, window: int, gram: int):
+        items = materialize(_item_fingerprints(benchmark, window, gram))
+        numbered = _document_fingerprints(docs, items, gram).withColumn("row", F.monotonically_increasing_id())
+        self.scanned, self.item_windows = materialize(numbered), _extended(items, "item_id").select("text", "item_id")
+        hits = matching(self.scanned.select("row", "address", F.inline("fingerprints")), items, "hash", "window")
+        self.candidates = _extended(hits, "row", "address")
 
 
 def _merged(ranges: Column) -> Column:
@@ -143,23 +153,25 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lowered. A window is so many consecutive
     words of an item; a shorter item is one window, and one without words has none. Passages are the maximal ranges of
     word positions (``start``, exclusive ``end``) that windows cover. Items are distinct ids, as sorted strings; an item
-    with a null id makes hits but is not listed. A null text has no words. ``gram`` changes only the work.
+    with a null id makes hits but is not listed. A null text has no words, and one of any length is searched whole.
+    ``gram`` changes only the work.
     """
-    items = materialize(_item_fingerprints(benchmark, window, gram).distinct())
-    scanned = materialize(_document_fingerprints(docs, items, gram).withColumn("row", F.monotonically_increasing_id()))
-
-    probes = scanned.select("row", F.inline("fingerprints"))
-    items = items.withColumnsRenamed({"before": "item_before", "after": "item_after"})
-    start = F.col("position") - _agreeing(F.col("before"), F.col("item_before"))
-    end = F.col("position") + F.size("gram") + _agreeing(F.col("after"), F.col("item_after"))
-    hits = (
-        probes.join(items, ["hash", "window", "gram"])
-        .select("row", "item_id", "window", start.alias("start"), end.alias("end"))
-        .where("end - start >= window")
-        .groupBy("row")
-        .agg(F.collect_set(F.struct("start", "end")).alias("ranges"), F.collect_set("item_id").alias("items"))
-    )
-    return scanned.join(hits, "row", "left").select(
+    search = _Search(docs, benchmark, window, gram)
+    # A digest of 128 bits stands for the set of items that have a window.
+    holders = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item_id")) for half in range(2))).alias("holders")
+    windows = materialize(search.item_windows.distinct().groupBy("text").agg(holders))
+    examples = windows.groupBy("holders").agg(F.min("text").alias("text"))
+    members = search.item_windows.join(own_stage(examples), "text").select("holders", "item_id")
+
+    by_row = search.candidates.join(windows, "text").groupBy("row")
+    ranges, sets = F.collect_set(F.struct("start", "end")), F.sort_array(F.collect_set("holders"))
+    hits = by_row.agg(ranges.alias("ranges"), sets.alias("sets"))
+    hits = materialize(hits.withColumn("kind", content_address(F.col("sets").cast("string"))))
+    kinds = hits.dropDuplicates(["kind"]).select("kind", F.explode("sets").alias("holders"))
+    items = kinds.join(members, "holders").groupBy("kind").agg(F.collect_set("item_id").alias("items"))
+    # A clean row gets a kind of its own, so that they do not all meet in one task.
+    rows = search.scanned.join(hits, "row", "left").withColumn("kind", F.coalesce("kind", F.unhex(F.hex("row"))))
+    return rows.join(own_stage(items), "kind", "left").select(
         "doc_id",
         "address",
         "n_words",
@@ -168,8 +180,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows that hold no window of any item, with all their columns. Rows without words stay."""
-    found = find_contamination(docs, benchmark, window)
-    contaminated = materialize(found.where(F.size("passages") > 0).select("address").distinct())
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 6) -> DataFrame:
+    """The rows that hold no window of any item, however long they are, with all their columns. Wordless rows stay."""
+    search = _Search(docs, benchmark, window, gram)
+    contaminated = materialize(matching(search.candidates, search.item_windows, "text").select("address").distinct())
     return docs.join(contaminated, content_address(docs["text"]) == contaminated["address"], "left_anti")

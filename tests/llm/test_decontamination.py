@@ -1,6 +1,6 @@
 import random
 
-from betaloom.llm.decontamination import drop_contaminated, find_contamination
+from betaloom.llm.decontamination import _Search, drop_contaminated, find_contamination
 from betaloom.llm.queries import contamination_report
 from betaloom.llm.statements import CONTAMINATION_SQL
 from tests.llm.corpus_cases import assert_rows, documents, odd_documents, prose, write_corpus
@@ -51,3 +51,11 @@ def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, [(1, ITEM), (1, "clean"), (2, None), (None, ITEM), (3, "clean"), (3, "clean")])
     assert_rows(drop_contaminated(docs, benchmark(spark, [(1, ITEM)])), docs.where(f"NOT text <=> '{ITEM}'").collect())
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 6
+
+
+def test_a_prompt_that_all_documents_and_items_share_does_not_multiply_them(spark):
+    docs = documents(spark, [(i, f"d{i} {ITEM} {prose(i, 8)}") for i in range(300)])
+    items = benchmark(spark, [(i, f"{ITEM} i{i} {prose(-i - 1, 8)}") for i in range(300)])
+    assert _Search(docs, items, window=10, gram=6).candidates.count() <= 25 * 300
+    found = find_contamination(docs, items).selectExpr("string(passages)", "size(items)")
+    assert_rows(found, [("[{1, 13}]", 300)] * 300)
