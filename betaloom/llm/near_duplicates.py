@@ -7,7 +7,8 @@ Documents that share a band are candidates, but a bucket is never expanded into
    whatever its size, with a number of comparisons in proportion to it.
 3. A bucket that still has several groups is undecided, and its nodes outside the largest group are compared with the
    others. Where that is much work, an exact bound first rules out those that share only a passage or a template,
-   and a second one keeps two large groups from being compared member by member.
+   and a second one keeps two large groups from being compared member by member. Buckets with much the same nodes
+   are compared as one.
 
 Comparisons are made in tiles of bounded size, and only the links that join two groups leave a tile. No candidate pair
 is lost.
@@ -105,6 +106,31 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return docs.mapInArrow(sketch, from_arrow_schema(SKETCH))
 
 
+class _Postings:
+    """Some sets by their shingles, to count at once what another set shares with each.
+
+    The shingles that most of them have are counted in advance, so a common template costs a comparison nothing.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        order = np.argsort(hashes := np.concatenate(sets))
+        self.hashes, self.count = hashes[order], len(sets)
+        self.owners = np.repeat(np.arange(self.count), [len(own) for own in sets])[order]
+        firsts = np.flatnonzero(run_heads(self.hashes))
+        self.common = self.hashes[firsts[2 * np.diff(firsts, append=len(hashes)) > self.count]]
+        self.common_held = self._held(self.common)
+
+    def shared_with(self, other: np.ndarray) -> np.ndarray:
+        extra, lacking = np.setdiff1d(other, self.common, True), np.setdiff1d(self.common, other, True)
+        return self.common_held + self._held(extra) - self._held(lacking)
+
+    def _held(self, shingles: np.ndarray) -> np.ndarray:
+        starts, ends = (np.searchsorted(self.hashes, shingles, side) for side in ("left", "right"))
+        offsets = offsets_of(ends - starts)
+        places = np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])
+        return np.bincount(self.owners[places], minlength=self.count)
+
+
 def _link_tile(nodes: pa.Table, similarity: Similarity) -> pa.Table:
     """A forest over the groups in which a node that ``asks`` is similar to one that ``answers``.
 
@@ -115,14 +141,9 @@ def _link_tile(nodes: pa.Table, similarity: Similarity) -> pa.Table:
     if not len(asking) or not len(answering):
         return forest.stars()
     sets = similarity.hashed_shingles(texts)
-    sizes = np.array([len(own) for own in sets])
-    shingles, numbers = np.unique(np.concatenate([sets[i] for i in answering]), return_inverse=True)
-    starts = offsets_of(sizes[answering])[:-1]
+    sizes, postings = np.array([len(own) for own in sets]), _Postings([sets[i] for i in answering])
     for own in asking:
-        places, held = np.searchsorted(shingles[:-1], sets[own]), np.zeros(len(shingles), np.int32)
-        held[places[shingles[places] == sets[own]]] = 1
-        shared = np.add.reduceat(held.take(numbers), starts)
-        similar = answering[similarity.is_reached(shared, sizes[own], sizes[answering])]
+        similar = answering[similarity.is_reached(postings.shared_with(sets[own]), sizes[own], sizes[answering])]
         similar = similar[groups[similar] != groups[own]]
         words = similarity.shingles(texts[own]) if len(similar) else None
         for other in similar:
@@ -143,20 +164,17 @@ def _parts(weight: Column) -> Column:
 
 def _links(circles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The links that the nodes which ``ask`` have within their ``circle``, as forests over the ``group`` of each."""
-    rows, columns = _parts(F.when(F.col("ask"), _weight())), _parts(_weight())
-    grids = circles.groupBy("circle").agg(rows.alias("rows"), columns.alias("columns"))
-    # The tiles of a circle form a grid. A node asks along one row of it, and answers along one column.
+    asking, others = (_parts(F.when(F.col("ask") == ask, _weight()).otherwise(0)) for ask in (True, False))
+    grids = circles.groupBy("circle").agg(asking.alias("asking"), (asking + others).alias("parts")).where("asking > 0")
+    # The asking nodes fill the first parts of a circle. Each of those has a tile with itself and every later part.
+    part = "if(ask, pmod(xxhash64(node), asking), asking + pmod(xxhash64(node), parts - asking)) AS part"
     return (
         circles.join(own_stage(grids), "circle")
-        .selectExpr("*", "if(ask, pmod(hash(node), rows), -1) AS row", "pmod(xxhash64(node), columns) AS column")
+        .selectExpr("*", part)
         .join(texts, "node")
-        .selectExpr(
-            "*",
-            """explode(array_union(
-                transform(sequence(0, rows - 1), other -> other * columns + column),
-                if(ask, sequence(row * columns, (row + 1) * columns - 1), array()))) AS tile""",
-        )
-        .withColumns({"asks": F.expr("tile DIV columns = row"), "answers": F.expr("tile % columns = column")})
+        .selectExpr("*", "explode(sequence(0, if(ask, parts, asking) - 1)) AS other")
+        .withColumn("tile", F.expr("least(part, other) * parts + greatest(part, other)"))
+        .withColumns({"asks": F.expr("part <= other"), "answers": F.expr("part >= other")})
         .select("circle", "tile", "group", "text", "asks", "answers")
         .groupBy("circle", "tile")
         .applyInArrow(lambda nodes: _link_tile(nodes, similarity), LINK_SCHEMA)
@@ -188,6 +206,26 @@ def _undecided(members: DataFrame) -> DataFrame:
     )
 
 
+def _united(circles: DataFrame) -> DataFrame:
+    """Circles that share nodes become one wherever that is less work, so that their pairs meet only once.
+
+    A family of texts from one template falls into the buckets of every band anew, and so into dozens of circles.
+    """
+
+    def work(rows: DataFrame, *keys: str) -> DataFrame:
+        # Bringing a node to a circle costs about as much as comparing it with this many others.
+        return rows.groupBy(*keys).agg(((F.count_if("ask") + NODE_SHINGLES) * F.sum(_weight() / 1.0)).alias("work"))
+
+    first_circles = own_stage(circles.groupBy("node").agg(F.min("circle").alias("first")))
+    hubs = own_stage(circles.join(first_circles, "node").groupBy("circle").agg(F.min("first").alias("hub")))
+    placed = materialize(circles.join(hubs, "circle"))
+    apart = work(placed, "hub", "circle").groupBy("hub").agg(F.sum("work").alias("apart"))
+    members = placed.groupBy("hub", "node", "n_shingles").agg(F.bool_or("ask").alias("ask"))
+    lighter = own_stage(work(members, "hub").join(apart, "hub").where("work < apart"))
+    chosen = placed.join(lighter, "hub", "left").withColumn("circle", F.expr("if(work IS NULL, circle, hub)"))
+    return chosen.groupBy("circle", "node", "n_shingles", "group").agg(F.bool_or("ask").alias("ask"))
+
+
 def _overlaps(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per node, its ``overlap``: the shingles that any other group has too. Nodes without any are left out.
 
@@ -248,7 +286,7 @@ def _group_nodes(nodes: DataFrame, rows: DataFrame, similarity: Similarity) -> D
 
     roots = merge_forests(_links(_around_pivots(members), texts, similarity))
     members, nodes = (follow(own.withColumn("group", F.col("node")), "group", roots) for own in (members, nodes))
-    circles = _within_reach(materialize(_undecided(members)), texts, similarity)
+    circles = materialize(_united(_within_reach(materialize(_undecided(members)), texts, similarity)))
     return follow(nodes, "group", merge_forests(_links(circles, texts, similarity)))
 
 
@@ -257,7 +295,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     The component is named by the smallest id that links reach. ``leads`` marks the rows with that id and, should it
     have several texts, with the smallest address; a null id comes last. A text without words is linked with nothing:
-    it is its own component and leads.
+    it is its own component and leads. A text of any length is compared whole.
     """
     return distilled(docs.sparkSession, lambda: _components(docs, similarity))
 

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -25,6 +26,16 @@ def edited(text, edits, chance):
     return " ".join(words)
 
 
+def components_of_all_pairs(texts, shingle_words):
+    sets = [set(zip(*(text.split()[offset:] for offset in range(shingle_words)))) for text in texts]
+    labels = list(range(len(texts)))
+    for (i, own), (j, other) in combinations(enumerate(sets), 2):
+        if labels[i] != labels[j] and 5 * len(own & other) >= 4 * len(own | other):
+            low, high = sorted((labels[i], labels[j]))
+            labels = [low if label == high else label for label in labels]
+    return list(enumerate(labels))
+
+
 def full_signature(elements, slots):
     """Every element makes all its offers."""
     values = [EMPTY] * slots
@@ -109,6 +120,24 @@ def test_two_large_groups_just_apart_are_not_compared_member_by_member(spark, mo
     assert roots == (dict.fromkeys([1, 2, 3], 1) if bridged else dict.fromkeys([2, 3], 2))
 
 
+def test_form_letters_meet_in_one_circle_and_lose_no_link(spark, monkeypatch):
+    chance, similarity, circles, links = random.Random(1), Similarity(2), [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 30_000)
+    monkeypatch.setattr(near_duplicates, "_links", lambda *given: circles.append(given[0].toPandas()) or links(*given))
+    texts = [" ".join(f"w{i}" if i % 8 else f"s{i}-{chance.randrange(10)}" for i in range(200)) for _ in range(400)]
+    texts += [edited(text, 10, chance) for text in texts[-20:]]
+    grouped = group_near_duplicates(documents(spark, list(enumerate(texts))), similarity)
+    assert_rows(grouped.select("doc_id", "component_id"), components_of_all_pairs(texts, 2))
+    assert len(circles[-1]) < 1.1 * len(texts)
+
+
+def test_five_word_shingles_lose_no_link(spark):
+    chance = random.Random(2)
+    texts = [edited(prose(i % 12, 30 + 25 * (i % 12)), chance.randint(0, 5), chance) for i in range(240)]
+    grouped = group_near_duplicates(documents(spark, list(enumerate(texts))))
+    assert_rows(grouped.select("doc_id", "component_id"), components_of_all_pairs(texts, 5))
+
+
 def test_forests_are_merged_along_chains_of_any_length(spark):
     chains = spark.range(1, 400).where("id != 250").selectExpr("id AS node", "id - 1 AS root")
     components = merge_forests(chains, task_links=30).toPandas().groupby("root").node.agg(["min", "max", "count"])
