@@ -24,6 +24,10 @@ SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 DIGITS_AND_PUNCTUATION = (string.digits + string.punctuation).encode()
 UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
+
+# Per code point: 1 for a capital, -1 for any other letter. Beyond the table there are only ideographs, like its last.
+LOUDNESS = np.array([2 * sign.isupper() - 1 if sign.isalpha() else 0 for sign in map(chr, range(0x20001))], np.int8)
+
 REPEAT_WINDOW = 8
 SLICE_BYTES = 4 << 20
 
@@ -114,7 +118,9 @@ def few_letters(text: Text) -> bool:
 
 
 def shouting(text: Text) -> bool:
-    return text.count(string.ascii_uppercase.encode()) > text.count(string.ascii_lowercase.encode())
+    """Whether most letters are capitals, in whatever script."""
+    points = np.frombuffer(text.data.decode(errors="replace").encode("utf-32-le"), np.uint32)
+    return bool(LOUDNESS.take(points, mode="clip").sum() > 0)
 
 
 def odd_word_length(text: Text) -> bool:
@@ -202,6 +208,7 @@ def judge_quality(docs: DataFrame, cascade: Mapping[str, Rule], measures: Sequen
     """Per row: ``doc_id``, the wanted ``MEASURES``, and ``rejected_by``, the first rule to reject it or else null.
 
     A null text has no words and measures 0 throughout. Rows are judged one by one, so repeated rows get equal verdicts.
+    A very long text is measured whole, and no rule rejects it for its length.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

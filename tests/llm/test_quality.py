@@ -81,3 +81,9 @@ def test_verdicts_agree_with_the_labels_of_the_sample(spark, sample_dir):
     judged = quality_report(spark, sample_dir).toPandas().merge(labels)
     assert judged.query("quality == 1 and not base_failed").kept.all()
     assert judged.query("quality == 0").kept.mean() < 0.1
+
+
+def test_shouting_is_judged_on_the_letters_of_every_script():
+    calm = ["Агентство NASA запустило новый спутник", "Η NASA εκτόξευσε έναν δορυφόρο", "NASA 发射了一颗新的卫星"]
+    verdicts = [quality.shouting(quality.Text(text.encode())) for text in [*calm, calm[0].upper(), "LOUD Words"]]
+    assert verdicts == [False] * 3 + [True] * 2
