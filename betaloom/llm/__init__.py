@@ -2,5 +2,6 @@
 
 Unless its docstring says more, an operator reads only ``doc_id`` and ``text``, takes a null text as an empty one, and
 answers every input row with one output row, also where ids are null or rows repeat. An empty table gives an empty one.
+A very long text is never cut or skipped: it is processed whole, and needs memory in proportion to its length.
 Operators that filter or rewrite documents hand on all other columns untouched, whatever their names.
 """

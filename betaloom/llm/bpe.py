@@ -229,6 +229,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
     """Per row: ``doc_id`` and the token ``ids`` of its text, and with ``round_trip`` what they are ``decoded`` to.
 
     A null or empty text has no ids. The name of a special token inside a text becomes that token; none is added.
+    A very long text or word is encoded whole, without truncation.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 

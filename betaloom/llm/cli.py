@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from betaloom.errors import BetaloomError
 from betaloom.filesystem import Location
 from betaloom.llm import bpe
+from betaloom.llm.collocations.mining import Rules, mine_collocations
 from betaloom.llm.decontamination import drop_contaminated
 from betaloom.llm.html_text import extract_main_text
 from betaloom.llm.licenses import find_licenses
@@ -19,8 +20,10 @@ from betaloom.llm.pii.examples import synthetic_examples
 from betaloom.llm.pii.model import fit_span_model
 from betaloom.llm.quality import drop_low_quality, plan_cascade
 from betaloom.llm.repeats.removal import remove_repeats
+from betaloom.llm.search.index import SearchIndex
 from betaloom.llm.secret_scan import BlobLedger
 from betaloom.llm.sharding import shuffle_into_shards, write_shards
+from betaloom.llm.token_files.dataset import write_token_files
 from betaloom.runtime import scratch_scope
 from betaloom.session import build_session
 
@@ -83,6 +86,21 @@ def shard(rows: DataFrame, args: argparse.Namespace) -> DataFrame:
     return shuffle_into_shards(rows, args.shards, args.seed)
 
 
+def collocations(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """List the strongest phrases of each language."""
+    return mine_collocations(docs, Rules(args.top, args.min_count))
+
+
+def search(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Rank the documents for each of some queries."""
+    return SearchIndex.build(docs).search(docs.sparkSession.read.parquet(args.queries), args.top)
+
+
+def token_files(docs: DataFrame, args: argparse.Namespace) -> None:
+    """Write the token ids as compact binary files, in the order of the documents' ids."""
+    write_token_files(docs, Location(docs.sparkSession, args.target), args.tokenizer, args.end_id)
+
+
 def _length_column(docs: DataFrame) -> str | None:
     return "n_chars" if "n_chars" in docs.columns else None
 
@@ -95,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m betaloom.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(apply: Callable, write: Callable = _write_table) -> argparse.ArgumentParser:
+    def command(apply: Callable, write: Callable | None = _write_table) -> argparse.ArgumentParser:
         own = commands.add_parser(apply.__name__.replace("_", "-"), help=apply.__doc__, description=apply.__doc__)
         own.add_argument("source", help="the Parquet table to read")
         own.add_argument("target", help="the folder to write, which must not exist")
@@ -112,7 +130,15 @@ def _parser() -> argparse.ArgumentParser:
     command(redact_personal).add_argument("--examples", help="a Parquet table of texts and their true spans to fit on")
     command(redact_secrets).add_argument("--ledger", help="the folder in which earlier scans are recorded")
     command(licenses).add_argument("--min-coverage", type=float, default=0.8)
-    for coding in (command(encode), command(decode)):
+    phrases = command(collocations)
+    phrases.add_argument("--top", type=int, default=Rules().top, help="the phrases to list per language")
+    phrases.add_argument("--min-count", type=int, default=Rules().min_count, help="how often a phrase must occur")
+    ranking = command(search)
+    ranking.add_argument("--queries", required=True, help="a Parquet table of item_id and text")
+    ranking.add_argument("--top", type=int, default=50, help="the documents to list per query")
+    binary = command(token_files, write=None)
+    binary.add_argument("--end-id", type=int, required=True, help="the id that ends each document")
+    for coding in (command(encode), command(decode), binary):
         coding.add_argument("--tokenizer", required=True, help="a byte-level BPE file of the tokenizers library")
     sharding = command(shard, write_shards)
     sharding.add_argument("--shards", type=int, required=True)
@@ -127,7 +153,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         if Location(spark, args.target).exists():
             raise BetaloomError(f"{args.target} exists already")
         with scratch_scope(spark):
-            args.write(args.apply(spark.read.parquet(args.source), args), args.target)
+            rows = args.apply(spark.read.parquet(args.source), args)
+            if args.write:
+                args.write(rows, args.target)
     except (BetaloomError, AnalysisException) as error:
         log.error("%s", error)
         return 1

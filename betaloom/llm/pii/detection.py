@@ -31,7 +31,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, column: str = "persona
     """The rows with a struct of the well-formed ``base`` spans of their text and of all ``spans``.
 
     The model adds to the base spans and never takes from them. A null text has no spans. A column of that name is
-    replaced.
+    replaced. A very long text is searched whole.
     """
     text, accepted = or_empty("text"), F.filter(model.scored(column), model.accepts)
     found = let(base_spans(text), lambda base: F.struct(base.alias("base"), _combined(base, accepted).alias("spans")))

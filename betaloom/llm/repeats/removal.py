@@ -101,7 +101,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 8 << 20
 
     Per row: ``doc_id``, ``n_bytes``, the maximal ``removed`` ranges of UTF-8 bytes, and the ``kept`` bytes. A cut may
     fall inside a character. Strings are judged on the input and never cross documents. Rows with one id take nothing
-    from each other, a row without an id neither loses nor takes anything, and a null text is empty.
+    from each other, a row without an id neither loses nor takes anything, and a null text is empty. A very long text is
+    compared whole.
 
     Shards hold about ``shard_bytes`` of pieces, and their suffixes are sorted ``block`` at a time, so a shard may be
     far larger than memory. Neither number changes the result.

@@ -129,6 +129,7 @@ class BlobLedger:
 
         The rows may be any versions of any paths, repeated or not; only the text is read. A null text has no spans.
         A column of that name is replaced. Findings of rule versions that are no longer in use are left out.
+        A very long text is searched whole.
         """
         self.update(versions)
         names, kinds = F.lit(list(self.rules)), F.lit([rule.kind for rule in self.rules.values()])

@@ -1,18 +1,20 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from betaloom.llm import queries
+from betaloom.llm.corpus import read_table
+from betaloom.runtime import run_together
 from tests.llm.corpus_cases import assert_rows, odd_documents, prose, write_corpus
 
-pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
 JOBS = [
     queries.personal_data_report,
-    queries.token_report,
     queries.page_texts,
     queries.repeat_report,
     queries.contamination_report,
@@ -21,10 +23,13 @@ JOBS = [
     queries.shard_report,
     queries.quality_report,
     queries.near_duplicate_report,
-    corpus_pipeline.run,
+    queries.collocation_report,
+    queries.benchmark_search,
 ]
+TOKENIZING_JOBS = [queries.token_report, queries.token_file_report, corpus_pipeline.run]
 
 
+@needs_tokenizer
 def test_every_stage_takes_effect(spark, tmp_path):
     clean, item, tail = prose(10, 300), prose(11, 15), prose(12, 40)
     # The password is made up for the test.
@@ -36,15 +41,27 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert result.where("n_tokens = 0 OR n_tokens != size(ids)").isEmpty()
 
 
+@needs_tokenizer
+def test_each_later_stage_takes_odd_rows_by_itself(spark, tmp_path):
+    rows = odd_documents()
+    docs = read_table(spark, folder := write_corpus(tmp_path, rows, [(1, prose(11, 15))]), "documents")
+    unique, clean, redacted, encoded = run_together(
+        spark, *(partial(stage, spark, docs, folder) for _, stage in corpus_pipeline.STAGES[1:])
+    )
+    assert_rows(unique, set(docs.collect()))
+    assert_rows(clean.union(redacted), docs.collect() * 2)
+    assert_rows(encoded.select("doc_id", "text"), [(doc_id, text or "") for doc_id, text in rows])
+
+
 @pytest.fixture(scope="module")
 def results_on_empty_tables(spark, tmp_path_factory):
     """Jobs without rows mostly wait, so several are run at a time."""
     pages = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}).empty_table()
     folder = write_corpus(tmp_path_factory.mktemp("empty"), pages=pages)
     with ThreadPoolExecutor(6) as pool:
-        return {job: pool.submit(lambda job: job(spark, folder).collect(), job) for job in JOBS}
+        return {job: pool.submit(lambda job: job(spark, folder).collect(), job) for job in JOBS + TOKENIZING_JOBS}
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*JOBS, *(pytest.param(job, marks=needs_tokenizer) for job in TOKENIZING_JOBS)])
 def test_empty_tables_give_empty_results(results_on_empty_tables, job):
     assert results_on_empty_tables[job].result() == []
