@@ -2,7 +2,7 @@
 
 Every stage takes a session, the documents that the stage before has kept, and the folder of the tables. All but the
 last return the columns that they were given. Null and empty texts go in the first stage, and the later stages also take
-them; the operators' docstrings say how. An empty table stays empty.
+them; the operators' docstrings say how. An empty table stays empty. Every stage reads a very long text whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
