@@ -68,10 +68,13 @@ def write_token_files(
 
 def _encoded_blocks(docs: DataFrame, definition: Definition, end_id: int, block_text_bytes: int) -> DataFrame:
     """Blocks of plain ids, each with the ``start`` that it has within its ``partition`` of the sorted rows."""
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(definition))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": tuple(definition)})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = WordEncoder(Definition(*shared.value)), 0
+        # A Python worker keeps a broadcast value from task to task, and so the words that its encoder has learnt.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = WordEncoder(Definition(*shared.value["definition"]))
+        encoder, start = shared.value["encoder"], 0
         for batch in bounded_slices(batches, "text", block_text_bytes):
             ids, offsets = encoder.encode(batch["text"])
             ids = np.insert(ids, offsets[1:], end_id)
@@ -96,7 +99,8 @@ def _encoded_blocks(docs: DataFrame, definition: Definition, end_id: int, block_
 
 def _ids_by_frequency(blocks: DataFrame) -> np.ndarray:
     by_id = blocks.select(F.inline(F.arrays_zip("used_ids", "uses"))).groupBy("used_ids")
-    ranked = by_id.agg(F.sum("uses").alias("uses")).toArrow().sort_by([("uses", "descending"), ("used_ids", "ascending")])
+    uses = by_id.agg(F.sum("uses").alias("uses")).toArrow()
+    ranked = uses.sort_by([("uses", "descending"), ("used_ids", "ascending")])
     return ranked["used_ids"].to_numpy().astype("<u4")
 
 

@@ -68,7 +68,7 @@ def tokenizer_definition(path: str) -> Definition:
 
 
 class WordEncoder:
-    """Encodes the batches of one task, and remembers the words of one batch for the next."""
+    """Encodes one batch at a time, and remembers its words for the next."""
 
     def __init__(self, definition: Definition):
         # A task has one core. The library would start a thread for each of the machine's, each with a cache of its own.
