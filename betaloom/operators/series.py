@@ -78,7 +78,8 @@ def compare_series(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The cells of two stored series side by side, with their ``presence``: earlier, later or both."""
 
     def cells(wide: DataFrame) -> DataFrame:
-        return name_factors(beta_cells(pack_betas(wide, stored_factors(wide))), stored_factors(wide))
+        vectors = pack_betas(wide, factors := stored_factors(wide))
+        return name_factors(beta_cells(vectors), factors).withColumn("beta", F.col("beta").cast("double"))
 
     before, after, key = cells(earlier), cells(later), [*SERIES_KEY, "factor"]
     presence = "CASE WHEN pairs IS NULL THEN 'earlier' WHEN previous_pairs IS NULL THEN 'later' ELSE 'both' END"

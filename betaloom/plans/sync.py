@@ -178,12 +178,11 @@ class _Update(_Rebuild):
         judged = self._still_true("holdings_files", self._unchanged, ["file_id"])
         return materialize(judged.join(folders, folders.columns, "left_semi"))
 
-    @cached_property
-    def _cleaned_holdings(self) -> CleanedHoldings:
+    def _prepare_holdings(self) -> None:
         drop, kept = self.all_files.holdings, self._kept_holdings_files
         offered = drop.listing.join(self.catalog.selectExpr("index_name", "holdings_folder AS folder"), "folder")
         cleaned = clean_holdings(drop.only(offered.join(kept, _OFFER, "left_anti")), self.catalog)
-        return CleanedHoldings(*(rows.join(kept, _OFFER, "left_anti") for rows in cleaned))
+        self._cleaned_holdings = CleanedHoldings(*(rows.join(kept, _OFFER, "left_anti") for rows in cleaned))
 
     @cached_property
     def _replaced_holdings_files(self) -> DataFrame:
