@@ -49,7 +49,10 @@ def test_each_later_stage_takes_odd_rows_by_itself(spark, tmp_path):
         spark, *(partial(stage, spark, docs, folder) for _, stage in corpus_pipeline.STAGES[1:])
     )
     assert_rows(unique, set(docs.collect()))
-    assert_rows(clean.union(redacted), docs.collect() * 2)
+    assert_rows(clean, docs.collect())
+    # The long run of one letter is a hexadecimal number.
+    assert_rows(redacted.select("doc_id", "text"), [(i, "[HEX]" if text == "a" * 30_000 else text) for i, text in rows])
+    assert redacted.columns == docs.columns
     assert_rows(encoded.select("doc_id", "text"), [(doc_id, text or "") for doc_id, text in rows])
 
 
