@@ -10,7 +10,7 @@ from betaloom.cli import main
 from betaloom.plans import stages
 from betaloom.plans.index_reports import index_summary
 
-ENTRY = {"name": "SMALL", "holdings_folder": "small", "weighted_betas_file": "small.parquet"}
+ENTRY = {"name": "SMALL", "holdings_folder": "small", "holdings_consolidated_file": "small.parquet"}
 FILES = {
     "raw_data/inbox/master_factor_betas_01_12_2024.csv": "Symbol,Company Name,1,2\nAA,Alpha,9,1\nAAB,Beta,3,4\nCC,,1,2",
     "raw_data/transformed/master_factor_betas_01_05_2024.csv": (
@@ -64,6 +64,17 @@ def test_the_stages_one_by_one_give_the_same_export_and_tables_for_other_jobs(sp
     assert [row.mean_beta for row in landed.orderBy("factor").collect()] == pytest.approx(list(exported.mean())[:2])
 
 
+def test_a_synced_warehouse_can_be_taken_over_and_gives_the_same_export_from_buckets(root, tmp_path, capsys):
+    write_files(synced := tmp_path / "synced")
+    # The built-in indices have no folders, which the exit code tells.
+    assert main(["sync", str(synced), "--raw-folder", "inbox"]) == 1
+    assert "SMALL_Holdings_01_12_2024.csv" in capsys.readouterr().out
+
+    for name, *arguments in [("take-over", str(synced)), ("colocate",), ("build-series", "SMALL"), ("export", "SMALL")]:
+        assert main([name, str(tmp_path / "new"), *arguments, "--config", str(synced / "config.json")]) == 0
+    assert (tmp_path / "new" / EXPORT).read_text() == (root / EXPORT).read_text()
+
+
 def test_a_second_run_gives_the_same_export_and_signals_failed_indices(root, capsys):
     export = root / EXPORT
     first = export.read_text().splitlines()
