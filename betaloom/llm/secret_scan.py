@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from betaloom.filesystem import Location
 from betaloom.llm.corpus import content_address, free_name, or_empty
 from betaloom.llm.spans import as_span, find_matches, redact_rows, sorted_by
-from betaloom.runtime import BROADCAST_BYTES, materialize, scratch_folder, stored_bytes
+from betaloom.runtime import BROADCAST_BYTES, lookup_table, materialize, scratch_folder, stored_bytes
 
 LEDGER_SCHEMA = "blob_id binary, scanned array<string>, findings array<struct<rule: string, start: int, end: int>>"
 
@@ -94,18 +94,19 @@ class BlobLedger:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.folder.uri)
 
     def _gathered(self, entries: DataFrame, column: str) -> DataFrame:
-        """One list per blob. It is stored, so that a join with it can be broadcast if small and split if skewed."""
+        """One list per blob."""
         merged = F.array_distinct(F.flatten(F.collect_set(column)))
-        return materialize(entries.groupBy("blob_id").agg(merged.alias(column)))
+        return entries.groupBy("blob_id").agg(merged.alias(column))
 
     def unseen(self, versions: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """Each distinct ``text`` that a rule has yet to see, with its ``blob_id`` and the ``pending`` rule versions.
 
-        A ledger that has entries is first compared with the addresses alone. If the unseen ones fit into
-        ``broadcast_bytes``, their texts are picked out where they lie, and no text that was seen before is shuffled.
+        The addresses alone are compared first. If the unseen ones fit into ``broadcast_bytes``, their texts are picked
+        out where they lie, and no text that was seen before is shuffled. If the seen and repeated ones fit, as in a new
+        corpus without copies, only their texts are shuffled. Otherwise all are, once.
         """
         blobs = versions.select(content_address("text").alias("blob_id"), or_empty("text").alias("text"))
-        scanned = self._gathered(self.entries(), "scanned")
+        scanned = materialize(self._gathered(self.entries(), "scanned"))
         pending = F.array_except(F.lit(list(self.rules)), F.coalesce("scanned", F.array())).alias("pending")
 
         def outstanding(rows: DataFrame) -> DataFrame:
@@ -116,7 +117,12 @@ class BlobLedger:
             wanted = materialize(outstanding(blobs.select("blob_id")))
             if stored_bytes(wanted) <= broadcast_bytes:
                 return blobs.join(F.broadcast(wanted), "blob_id").dropDuplicates(["blob_id"])
-        return outstanding(blobs)
+        copies = blobs.groupBy("blob_id").count().join(scanned, "blob_id", "left")
+        familiar = materialize(copies.where("count > 1 OR scanned IS NOT NULL").select("blob_id"))
+        if stored_bytes(familiar) > broadcast_bytes:
+            return outstanding(blobs)
+        fresh, rest = (blobs.join(F.broadcast(familiar), "blob_id", how) for how in ("left_anti", "left_semi"))
+        return fresh.withColumn("pending", F.lit(list(self.rules))).union(outstanding(rest))
 
     def update(self, versions: DataFrame) -> None:
         """Search what is unseen and record it, also where nothing was found."""
@@ -139,7 +145,7 @@ class BlobLedger:
             lambda finding: as_span(F.map_from_arrays(names, kinds)[finding.rule], finding),
         )
         key, working = free_name(versions, f"{column}_blob"), free_name(versions, f"{column}_found")
-        found = self._gathered(self.entries().where(F.size("findings") > 0), "findings")
+        found = lookup_table(self._gathered(self.entries().where(F.size("findings") > 0), "findings"))
         found = found.select(F.col("blob_id").alias(key), spans.alias(working))
         joined = versions.withColumn(key, content_address("text")).join(found, key, "left")
         return joined.withColumn(column, F.coalesce(working, F.array())).drop(key, working)
