@@ -20,6 +20,7 @@ from betaloom.operators.vectors import factor_names, name_factors, pack_betas, s
 from betaloom.plans import stages
 from betaloom.plans.colocation import colocate
 from betaloom.plans.landing import land_tables
+from betaloom.plans.revisions import compare_versions
 from betaloom.plans.sync import synchronize
 from betaloom.plans.takeover import import_warehouse
 from betaloom.plans.workflow import Workflow, WorkflowOptions
@@ -134,6 +135,10 @@ class Commands:
         else:
             self._show(self.warehouse.snapshot(self.args.version).report(self.args.name).read())
 
+    def compare(self) -> None:
+        """Show which exposures the last run changed, or all runs since a version, and whether by weights or betas."""
+        self._show(compare_versions(self.warehouse, self.args.since, self.args.version))
+
     def panel(self) -> None:
         """Summarise the stored betas and describe each factor."""
         panel, factors = _vectors(self.stored.panel.read())
@@ -279,7 +284,10 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.indices)
     stored_report = command(Commands.report)
     stored_report.add_argument("name", nargs="?")
-    stored_report.add_argument("--version", type=int, help="the number of a folder in ROOT/versions")
+    compare = command(Commands.compare)
+    compare.add_argument("--since", type=int, help="the version to compare with (default: the last with other series)")
+    for versioned in (stored_report, compare):
+        versioned.add_argument("--version", type=int, help="the number of a folder in ROOT/versions")
     command(Commands.panel)
     command(Commands.summary, "index")
     command(Commands.dashboard, "index").add_argument("--factors", type=int, nargs="+", help="whose history to show")
