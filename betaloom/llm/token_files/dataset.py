@@ -2,10 +2,12 @@
 
 The texts are sorted, which is the only shuffle, and encoded into a stored table of blocks. That fixes their order, so a
 task that is run again writes the same bytes. Only a count per token id and one per partition reach the application;
-they give the ranks and the positions with which tasks then write the files. The table ``index``, with a row for each
-block, is committed last and marks the folder as complete.
+they give the ranks and the positions with which tasks then write the files. The table ``index`` has a row for each
+block. ``manifest.json`` names the tokenizer and the end id; it is written last and marks the folder as complete.
 """
 
+import hashlib
+import json
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, groupby
 
@@ -15,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from betaloom.errors import BetaloomError, MissingTableError
+from betaloom.errors import BetaloomError, MissingTableError, VerificationError
 from betaloom.filesystem import Location
 from betaloom.llm.batches import LARGE_ROWS, bounded_slices, offsets_of
 from betaloom.llm.corpus import or_empty
 from betaloom.llm.token_files.encoder import Definition, WordEncoder, tokenizer_definition
-from betaloom.llm.token_files.layout import RANKS_FILE, Block, block_bytes, file_name, read_blocks
+from betaloom.llm.token_files.layout import RANKS_FILE, Block, block_bytes, file_name, ranks_checksum, read_blocks
 from betaloom.runtime import materialize, scratch_scope
 from betaloom.task_files import TaskFolder
 
@@ -29,6 +31,7 @@ BLOCK_TEXT_BYTES = 2 << 20
 FILE_TOKENS = 1 << 28
 READ_TASK_TOKENS = 1 << 24
 
+_MANIFEST = "manifest.json"
 _INDEX = "index"
 _INDEX_SCHEMA = pa.schema(
     {"file": pa.string()} | dict.fromkeys(["offset", "start", "n_tokens", "first_doc_id", "last_doc_id"], pa.int64())
@@ -56,14 +59,24 @@ def write_token_files(
     """
     if folder.exists():
         raise BetaloomError(f"{folder} exists already")
+    definition = tokenizer_definition(tokenizer_file)
     with scratch_scope(docs.sparkSession):
-        encoded = _encoded_blocks(docs, tokenizer_definition(tokenizer_file), end_id, block_text_bytes)
+        encoded = _encoded_blocks(docs, definition, end_id, block_text_bytes)
         blocks = materialize(encoded, compact=True, options=LARGE_ROWS)
         id_of_rank = _ids_by_frequency(blocks)
         folder.make_folder()
         with TaskFolder(folder.qualified()).create(RANKS_FILE) as stream:
             stream.write(id_of_rank.tobytes())
         _written_blocks(blocks, id_of_rank, TaskFolder(folder.qualified())).write.parquet((folder / _INDEX).uri)
+    manifest = {"tokenizer_sha256": hashlib.sha256(definition.content.encode()).hexdigest(), "end_id": end_id}
+    (folder / _MANIFEST).write_text(json.dumps(manifest))
+
+
+def read_manifest(folder: Location) -> dict:
+    """The ``end_id`` and the ``tokenizer_sha256`` of complete token files, to tell whether they suit a model."""
+    if not (manifest := (folder / _MANIFEST).read_text()):
+        raise MissingTableError(f"There are no complete token files at {folder}")
+    return json.loads(manifest)
 
 
 def _encoded_blocks(docs: DataFrame, definition: Definition, end_id: int, block_text_bytes: int) -> DataFrame:
@@ -120,10 +133,10 @@ def _written_blocks(blocks: DataFrame, id_of_rank: np.ndarray, folder: TaskFolde
     rank_of_id = np.zeros(int(id_of_rank.max(initial=0)) + 1, np.uint32)
     rank_of_id[id_of_rank] = np.arange(len(id_of_rank))
     starts = dict(zip(totals, accumulate(totals.values(), initial=0)))
-    shared = blocks.sparkSession.sparkContext.broadcast((starts, rank_of_id))
+    shared = blocks.sparkSession.sparkContext.broadcast((starts, rank_of_id, ranks_checksum(id_of_rank)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partition_starts, ranks = shared.value
+        partition_starts, ranks, ranks_crc = shared.value
 
         def placed(row: pa.StructScalar) -> Block:
             start, ids = partition_starts[row["partition"].as_py()] + row["start"].as_py(), row["ids"].as_buffer()
@@ -137,7 +150,7 @@ def _written_blocks(blocks: DataFrame, id_of_rank: np.ndarray, folder: TaskFolde
                 for _, block in members:
                     ends = block.doc_ids[0].as_py(), block.doc_ids[-1].as_py()
                     entries.append((name, stream.tell(), block.start, len(block.ids), *ends))
-                    stream.write(block_bytes(block, ranks))
+                    stream.write(block_bytes(block, ranks, ranks_crc))
             yield pa.record_batch(list(map(list, zip(*entries))), schema=_INDEX_SCHEMA)
 
     return blocks.drop("used_ids", "uses").mapInArrow(write, from_arrow_schema(_INDEX_SCHEMA))
@@ -147,10 +160,10 @@ def read_token_files(folder: Location, between: tuple[int, int] | None = None, a
     """Per document: ``doc_id``, the number of tokens before it as ``start``, ``n_tokens``, and the ``ids``.
 
     With ``between``, only the documents whose ids lie in that inclusive range; no other block is opened. With
-    ``as_bytes``, the ids come as little-endian 32-bit numbers instead of an array. A damaged block fails the job.
+    ``as_bytes``, the ids come as little-endian 32-bit numbers instead of an array. A block that is damaged, missing
+    or out of place fails the job, and so do ranks that are not those it was written with.
     """
-    if not (folder / _INDEX / "_SUCCESS").exists():
-        raise MissingTableError(f"There are no complete token files at {folder}")
+    read_manifest(folder)
     spark, files = folder.spark, TaskFolder(folder.qualified())
     ids_type = pa.binary() if as_bytes else pa.list_(pa.int32())
     schema = pa.schema(dict.fromkeys(["doc_id", "start", "n_tokens"], pa.int64()) | {"ids": ids_type})
@@ -170,7 +183,10 @@ def read_token_files(folder: Location, between: tuple[int, int] | None = None, a
         for entry in (row for batch in batches for row in batch.to_pylist()):
             with files.open(entry["file"]) as stream:
                 stream.seek(entry["offset"])
-                yield documents_of(next(read_blocks(stream, id_of_rank)))
+                block = next(read_blocks(stream, id_of_rank), None)
+            if block is None or block.start != entry["start"]:
+                raise VerificationError(f"{entry['file']} lacks the tokens from position {entry['start']} on")
+            yield documents_of(block)
 
     index = spark.read.schema(from_arrow_schema(_INDEX_SCHEMA)).parquet((folder / _INDEX).uri)
     if between:
@@ -178,5 +194,6 @@ def read_token_files(folder: Location, between: tuple[int, int] | None = None, a
         index = index.where((F.col("last_doc_id") >= low) & (F.nvl("first_doc_id", F.lit(high)) <= high))
     tokens = index.agg(F.sum("n_tokens")).first()[0] or 0
     tasks = max(tokens // READ_TASK_TOKENS, spark.sparkContext.defaultParallelism)
-    rows = index.repartition(tasks, "start").select("file", "offset").mapInArrow(read, from_arrow_schema(schema))
+    entries = index.repartition(tasks, "start").select("file", "offset", "start")
+    rows = entries.mapInArrow(read, from_arrow_schema(schema))
     return rows.where(F.col("doc_id").between(*between)) if between else rows

@@ -4,7 +4,8 @@
 hold ranks in the place of ids, so the 256 most frequent tokens take one byte each. Such a file is a run of blocks:
 
 =========  =============================================================================================
-header     ``TOK1``; documents, CRC-32 of the rest (32 bits each); first position, tokens, bytes (64 each)
+seal       ``TOK2``; CRC-32 of ``ranks.bin`` followed by the header, so a block fits no other ranks
+header     documents, CRC-32 of the rest (32 bits each); first position, tokens, bytes (64 each)
 doc ids    64 bits per document
 has an id  one byte per document
 lengths    32 bits per document
@@ -25,8 +26,9 @@ from betaloom.llm import varbytes
 
 RANKS_FILE = "ranks.bin"
 
-_MAGIC = b"TOK1"
-_HEADER = "<4sIIQQQ"
+_MAGIC = b"TOK2"
+_SEAL_BYTES = len(_MAGIC) + 4
+_HEADER = "<IIQQQ"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 
 
@@ -44,7 +46,15 @@ def file_name(start: int) -> str:
     return f"tokens-{start:020}.bin"
 
 
-def block_bytes(block: Block, rank_of_id: np.ndarray) -> bytes:
+def ranks_checksum(id_of_rank: np.ndarray) -> int:
+    return zlib.crc32(id_of_rank.astype("<u4").tobytes())
+
+
+def _seal(header: bytes, ranks_crc: int) -> bytes:
+    return _MAGIC + struct.pack("<I", zlib.crc32(header, ranks_crc))
+
+
+def block_bytes(block: Block, rank_of_id: np.ndarray, ranks_crc: int) -> bytes:
     body = b"".join(
         [
             block.doc_ids.fill_null(0).to_numpy().astype("<i8").tobytes(),
@@ -53,16 +63,17 @@ def block_bytes(block: Block, rank_of_id: np.ndarray) -> bytes:
             varbytes.pack(rank_of_id.take(block.ids)),
         ]
     )
-    header = struct.pack(_HEADER, _MAGIC, len(block.doc_ids), zlib.crc32(body), block.start, len(block.ids), len(body))
-    return header + body
+    header = struct.pack(_HEADER, len(block.doc_ids), zlib.crc32(body), block.start, len(block.ids), len(body))
+    return _seal(header, ranks_crc) + header + body
 
 
 def read_blocks(stream: BinaryIO, id_of_rank: np.ndarray) -> Iterator[Block]:
-    """The blocks from a stream's position on. One that is cut off or damaged is an error."""
-    while header := stream.read(_HEADER_BYTES):
-        if len(header) < _HEADER_BYTES or not header.startswith(_MAGIC):
-            raise VerificationError("A token file has no block where one should start")
-        _, documents, checksum, start, tokens, size = struct.unpack(_HEADER, header)
+    """The blocks from a stream's position on. One that is cut off, damaged or made with other ranks is an error."""
+    ranks_crc = ranks_checksum(id_of_rank)
+    while seal := stream.read(_SEAL_BYTES):
+        if seal != _seal(header := stream.read(_HEADER_BYTES), ranks_crc):
+            raise VerificationError(f"The header of a block of tokens is damaged, or does not belong to {RANKS_FILE}")
+        documents, checksum, start, tokens, size = struct.unpack(_HEADER, header)
         if zlib.crc32(body := stream.read(size)) != checksum:
             raise VerificationError(f"The block of tokens from position {start} on is damaged")
         has_id = np.frombuffer(body, bool, documents, 8 * documents)

@@ -1,7 +1,10 @@
+import io
 import os
+import shutil
 import zlib
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +14,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from betaloom.errors import BetaloomError, MissingTableError
+from betaloom.errors import BetaloomError, MissingTableError, VerificationError
 from betaloom.filesystem import Location
 from betaloom.llm import varbytes
 from betaloom.llm.queries import TOKENIZER_FILE, token_file_report
 from betaloom.llm.token_files import encoder
-from betaloom.llm.token_files.dataset import read_token_files, write_token_files
-from betaloom.llm.token_files.layout import read_blocks
-from tests.llm.corpus_cases import assert_rows, documents, odd_documents, prose, sample_documents
+from betaloom.llm.token_files.dataset import read_manifest, read_token_files, write_token_files
+from betaloom.llm.token_files.layout import Block, block_bytes, ranks_checksum, read_blocks
+from tests.llm.corpus_cases import assert_rows, documents, odd_documents, prose, sample_documents, sha256
 
 TRICKY = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x85", "\x1c", "a", "é", "à"]
 TRICKY += ["ß", "7", "'s", "'", ".", ",", "?!", "<|endoftext|>", "<|", "中", "😀", "\x00", " the"]
@@ -117,3 +120,33 @@ def test_damage_is_noticed_and_no_folder_is_overwritten(spark, tokenizer_file, t
     path.write_bytes(path.read_bytes()[:-3])
     with pytest.raises(PythonException, match="is damaged"):
         read_token_files(folder).collect()
+
+
+def test_every_flipped_bit_every_cut_and_other_ranks_are_noticed():
+    id_of_rank, block = np.array([2, 0, 1], "<u4"), Block(9, pa.array([7, None]), np.array([3, 1]), [0, 1, 2, 2])
+    whole = block_bytes(block, np.argsort(id_of_rank), ranks_checksum(id_of_rank))
+    assert [found.ids.tolist() for found in read_blocks(io.BytesIO(whole), id_of_rank)] == [block.ids]
+
+    # The block is damaged on purpose.
+    flipped = [(int.from_bytes(whole) ^ 1 << bit).to_bytes(len(whole)) for bit in range(8 * len(whole))]
+    cut = [whole[:end] for end in range(1, len(whole))]
+    for content, ranks in [*((content, id_of_rank) for content in flipped + cut), (whole, id_of_rank[::-1])]:
+        with pytest.raises(VerificationError):
+            list(read_blocks(io.BytesIO(content), ranks))
+
+
+def test_whole_blocks_that_are_missing_or_out_of_place_are_noticed(spark, tokenizer_file, tmp_path):
+    folder = Location(spark, tmp_path / "out")
+    write_token_files(documents(spark, [(1, "same"), (2, "same")]), folder, tokenizer_file, 2, block_text_bytes=1)
+    (path,) = (tmp_path / "out").glob("tokens-*.bin")
+    first, second = (half.tobytes() for half in np.split(np.fromfile(path, np.uint8), 2))
+    # The two blocks are dropped and swapped on purpose.
+    for content in (first, second + first):
+        path.write_bytes(content)
+        with pytest.raises(PythonException, match="lacks the tokens"):
+            read_token_files(folder).collect()
+
+
+def test_the_manifest_names_the_tokenizer_and_the_end_id(spark, written, tokenizer_file):
+    expected = {"tokenizer_sha256": sha256(Path(tokenizer_file).read_bytes()), "end_id": 70_000}
+    assert read_manifest(Location(spark, written[1])) == expected
