@@ -91,9 +91,17 @@ def collocations(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     return mine_collocations(docs, Rules(args.top, args.min_count))
 
 
+def index(docs: DataFrame, args: argparse.Namespace) -> None:
+    """Store a search index, to search the same documents many times."""
+    SearchIndex.build(docs, args.target)
+
+
 def search(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
-    """Rank the documents for each of some queries."""
-    return SearchIndex.build(docs).search(docs.sparkSession.read.parquet(args.queries), args.top)
+    """Rank the documents of a table, or of a stored index, for each of some queries."""
+    spark = docs.sparkSession
+    is_stored = SearchIndex.is_at(Location(spark, args.source))
+    searched = SearchIndex(spark, args.source) if is_stored else SearchIndex.build(docs)
+    return searched.search(spark.read.parquet(args.queries), args.top)
 
 
 def token_files(docs: DataFrame, args: argparse.Namespace) -> None:
@@ -133,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     phrases = command(collocations)
     phrases.add_argument("--top", type=int, default=Rules().top, help="the phrases to list per language")
     phrases.add_argument("--min-count", type=int, default=Rules().min_count, help="how often a phrase must occur")
+    command(index, write=None)
     ranking = command(search)
     ranking.add_argument("--queries", required=True, help="a Parquet table of item_id and text")
     ranking.add_argument("--top", type=int, default=50, help="the documents to list per query")

@@ -8,9 +8,10 @@ Queries go to the shards in blocks of bounded size. A shard answers with at most
 query, and a task carries the best scores from one shard to the next, where they cut the search short.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from functools import cached_property, reduce
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from betaloom.errors import MissingTableError
+from betaloom.filesystem import Location
 from betaloom.llm import varbytes
 from betaloom.llm.batches import LARGE_ROWS, bounded_slices, laid_end_to_end, offsets_of, run_heads, split_at_spaces
 from betaloom.llm.corpus import or_empty
@@ -42,6 +45,7 @@ _TERM_BYTES = bytes(byte if byte > 0x7F or bytes([byte]).isalnum() else 0x20 for
 # ``terms`` names the rows, parted by spaces. ``holders`` and ``ceilings`` have a packed number for each row.
 _SHARD = "doc_ids array<bigint>, terms string, holders binary, ceilings binary, impacts array<bigint>, treap binary"
 _FOUND = "query bigint, doc_id bigint, score bigint"
+_MANIFEST = "_index.json"
 
 
 class Scoring(NamedTuple):
@@ -179,10 +183,22 @@ def _search_shard(
 
 
 class SearchIndex:
-    """The shards in a folder."""
+    """The shards in a folder. A manifest beside them is written last, and tells how many documents they hold.
+
+    An index whose build was stopped, or that has lost a file since, is an error: it would rank the rest wrongly.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        if not (manifest := (Location(spark, folder) / _MANIFEST).read_text()):
+            raise MissingTableError(f"There is no complete search index at {folder}")
         self.spark, self.shards = spark, spark.read.schema(_SHARD).parquet(folder)
+        self.documents = json.loads(manifest)["documents"]
+        if (found := self.shards.agg(F.sum(F.size("doc_ids"))).first()[0] or 0) != self.documents:
+            raise MissingTableError(f"The search index at {folder} has {found} documents instead of {self.documents}")
+
+    @staticmethod
+    def is_at(folder: Location) -> bool:
+        return (folder / _MANIFEST).exists()
 
     @classmethod
     def build(
@@ -204,6 +220,8 @@ class SearchIndex:
                 yield from _shard(batch, documents, all_terms, scoring)
 
         texts.mapInArrow(index, _SHARD).write.options(**LARGE_ROWS).parquet(folder, compression="zstd")
+        manifest = {"documents": documents, "terms": all_terms, **scoring._asdict()}
+        (Location(spark, folder) / _MANIFEST).write_text(json.dumps(manifest))
         return cls(spark, folder)
 
     def search(self, items: DataFrame, wanted: int = 50) -> DataFrame:
@@ -218,10 +236,6 @@ class SearchIndex:
         ranked = reduce(DataFrame.union, answers, small_frame(self.spark, [], f"{_FOUND}, rank int"))
         return ranked.join(queries.drop("text"), "query").select("item_id", "rank", "doc_id", "score")
 
-    @cached_property
-    def documents(self) -> int:
-        return self.shards.agg(F.sum(F.size("doc_ids"))).first()[0] or 0
-
     def _weights(self, vocabulary: pa.StringArray) -> np.ndarray:
         """The inverse document frequency of some terms, in thousandths."""
         shared = self.spark.sparkContext.broadcast(vocabulary)
@@ -234,6 +248,7 @@ class SearchIndex:
 
         counts = self.shards.select("terms", "holders").mapInArrow(count, "term bigint, holders bigint")
         totals, weights = counts.groupBy("term").sum("holders").toArrow(), np.zeros(len(vocabulary), np.int64)
+        shared.destroy()
         for term, holders in zip(*totals.to_pydict().values()):
             weights[term] = math.floor(1000 * math.log((2 * self.documents + 2) / (2 * holders + 1)))
         return weights
@@ -248,4 +263,6 @@ class SearchIndex:
                 yield from _search_shard(shard, queries, weights, best)
 
         found = self.shards.drop("holders").mapInArrow(search, _FOUND)
-        return materialize(first_rows(found, ["query"], [F.desc("score"), "doc_id"], wanted))
+        ranked = materialize(first_rows(found, ["query"], [F.desc("score"), "doc_id"], wanted))
+        shared.destroy()
+        return ranked

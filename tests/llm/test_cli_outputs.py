@@ -31,6 +31,11 @@ def test_rankings(spark, run, tmp_path):
     assert_rows(found.drop("score"), [(7, 1, 1)])
 
 
+def test_rankings_from_a_stored_index(spark, run, tmp_path):
+    assert main(["search", run("index"), f"{tmp_path}/hits", "--queries", f"{tmp_path}/benchmark.parquet"]) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/hits").drop("score"), [(7, 1, 1)])
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_token_files(spark, run):
     folder = run("token-files", "--tokenizer", f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}", "--end-id", "2")

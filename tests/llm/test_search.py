@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
 
+from betaloom.errors import MissingTableError
+from betaloom.filesystem import Location
 from betaloom.llm.queries import benchmark_search
 from betaloom.llm.search import descent, index
 from betaloom.llm.search.descent import Descent, QueryTerms
@@ -90,3 +92,20 @@ def test_a_stored_index_of_many_shards_answers_odd_items_in_blocks(spark, tmp_pa
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a")]), ([(1, None)], [(1, "a")]), ([(1, "a")], [])])
 def test_nothing_is_found_without_terms_on_either_side(spark, tmp_path, rows, items):
     assert benchmark_search(spark, write_corpus(tmp_path, rows, items)).collect() == []
+
+
+def test_an_index_that_is_unfinished_or_has_lost_a_file_is_not_searched(spark, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    docs = documents(spark, [(number, prose(number, 20)) for number in range(8)]).repartition(2)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "write_text", stop)
+        SearchIndex.build(docs, str(tmp_path / "stopped"))
+    with pytest.raises(MissingTableError, match="no complete search index"):
+        SearchIndex(spark, str(tmp_path / "stopped"))
+
+    SearchIndex.build(docs, str(tmp_path / "index"))
+    min(tmp_path.glob("index/part-*")).unlink()
+    with pytest.raises(MissingTableError, match="instead of 8"):
+        SearchIndex(spark, str(tmp_path / "index"))
