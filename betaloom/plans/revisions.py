@@ -38,10 +38,9 @@ def compare_versions(warehouse: Warehouse, since: int | None = None, version: in
 
 
 def _before_its_series(view: Warehouse) -> Warehouse:
-    """The last version with another series. Exports and reports make versions of their own, which are passed over."""
-    folders = view.series.folders()
+    """The last version with another series. Those of exports, reports and merged layers are passed over."""
     for earlier in map(view.snapshot, range(view.change.base.number - 1, 0, -1)):
-        if earlier.series.exists() and [own.uri for own in earlier.series.folders()] != [own.uri for own in folders]:
+        if earlier.series.last_write() not in (None, view.series.last_write()):
             return earlier
     raise MissingTableError(f"There is no earlier series at {view.root} to compare with")
 

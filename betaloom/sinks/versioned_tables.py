@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from betaloom.filesystem import Location
 from betaloom.functions.file_names import portable_name
 from betaloom.runtime import small_frame
 from betaloom.sinks.parquet_table import SCHEMA_FILE, write_partitioned
-from betaloom.sinks.versions import Change, Layer, Versions, depth_of, new_name
+from betaloom.sinks.versions import Change, Layer, Merge, Versions, depth_of, new_name
 
 # The partitions of up to so many indices are opened by name. Of more, it is cheaper to list the whole table.
 MAX_NAMED_PARTITIONS = 256
@@ -51,6 +52,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self._state.layers(self.name))
 
+    def last_write(self) -> str | None:
+        """A name that stays the same for as long as the rows do."""
+        return self._top(self.name)
+
     def is_current(self) -> bool:
         """Whether it exists, and none of the tables that it was derived from has changed since."""
         return self.exists() and all(self._top(name) == top for name, top in self._layers()[-1].sources.items())
@@ -62,7 +67,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, derived_from: Sequence[VersionedTable] = ()) -> None:
         """Make these rows the whole table."""
-        sources = {table.name: table._top(table.name) for table in derived_from}
+        sources = {table.name: table.last_write() for table in derived_from}
         with self._state.changing() as change:
             change.add(self.name, Layer(self._new_layer(rows), None, sources))
 
@@ -84,12 +89,28 @@ class VersionedTable:
         """Make these rows all that some indices have, and leave the others untouched."""
         self.replace_keys(rows, indices, ["index_name"])
 
+    def merge_small_layers(self, min_layers: int, large_bytes: int) -> list[Merge]:
+        """Within a change, write each run of so many small layers of the same columns and kind of key as one."""
+
+        def kind(layer: Layer) -> tuple[str, str] | None:
+            is_small = layer.claim and self._folder(layer.name).size() < large_bytes
+            return (layer.claim.schema, self._schema(layer).simpleString()) if is_small else None
+
+        def merged(run: list[Layer]) -> Merge:
+            (keys,) = self.versions.claimed_keys([layer.claim for layer in run])
+            claim = self.change.claim(keys, keys.drop("depth").columns)
+            name = self._new_layer(self._rows(run, [self._folder(layer.name) for layer in run]))
+            return Merge(frozenset(layer.name for layer in run), Layer(name, claim, {}, run[-1].write))
+
+        runs = (list(run) for alike, run in groupby(self._layers(), kind) if alike)
+        return [merged(run) for run in runs if len(run) >= min_layers]
+
     @property
     def _state(self) -> Change | Versions:
         return self.change or self.versions
 
     def _top(self, table: str) -> str | None:
-        return layers[-1].name if (layers := self._state.layers(table)) else None
+        return layers[-1].write if (layers := self._state.layers(table)) else None
 
     def _layers(self) -> list[Layer]:
         if not (layers := self._state.layers(self.name)):

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from betaloom.filesystem import Location
-from betaloom.runtime import run_together, scratch_folder
+from betaloom.runtime import run_together, scratch_folder, small_frame
 from betaloom.sinks.parquet_table import ParquetTable
 from betaloom.sinks.versioned_tables import PerIndexTable, VersionedTable
 from betaloom.sinks.versions import Change, Versions
@@ -28,6 +28,11 @@ SYMBOL_LOOKUP_OPTIONS = {
     "parquet.bloom.filter.max.bytes": 256 << 10,
 }
 
+# A layer of this size is worth a listing of its own, and is never rewritten to merge it with others.
+LARGE_LAYER_BYTES = 8 << 30
+
+_HISTORY = "version int, committed_at string, restores int, changed_tables array<string>, changed_reports int"
+
 
 class Warehouse:
     """The library's own tables in ``tables/`` and its reports in ``reports/``.
@@ -79,6 +84,37 @@ class Warehouse:
     def series(self) -> PerIndexTable:
         return self.versioned("index_series", PerIndexTable, made_by="build-series", sort_by=["snapshot_date"])
 
+    @property
+    def published(self) -> VersionedTable:
+        """The catalog's paths at the last publishing of all indices. While it is current, so are the copies there."""
+        return self.versioned("published_paths")
+
+    def compact(self, min_layers: int = 2, large_bytes: int = LARGE_LAYER_BYTES) -> None:
+        """Merge the small layers that updates and runs for single indices leave, so that readers open few folders.
+
+        No row changes, what was derived from the tables stays current, and other runs may go on meanwhile.
+        """
+        view = self.snapshot()
+        tables = [view.panel, view.holdings, view.series, *map(view.report, self.report_names())]
+        tables = [table for table in tables if len(view.change.layers(table.name)) >= min_layers]
+        merges = run_together(self.spark, *(partial(own.merge_small_layers, min_layers, large_bytes) for own in tables))
+        view.change.commit_merges({table.name: own for table, own in zip(tables, merges)})
+
+    def restore(self, version: int) -> None:
+        """Set all tables and reports back to an earlier version in one step. Runs that are under way then fail.
+
+        The copies at the catalog's paths are outdated from then on, until they are published again.
+        """
+        self.versions.restore(version, without=[self.published.name])
+
+    def history(self, count: int) -> DataFrame:
+        """The last versions, with what each has changed. One that only merged layers has changed nothing."""
+        rows = []
+        for version, changed in self.versions.history(count):
+            tables = [name.removeprefix("tables/") for name in changed if name.startswith("tables/")]
+            rows.append((version.number, version.time, version.restores, tables, len(changed) - len(tables)))
+        return small_frame(self.spark, rows, _HISTORY)
+
     def normalized_drop(self) -> FileDrop:
         """The files that the last normalisation wrote. Their lines also have their ``leading_text`` and ``betas``."""
         return FileDrop(self.versioned("normalized_files").read(), self.versioned("normalized_lines").read())

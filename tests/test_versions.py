@@ -1,6 +1,7 @@
 """Runs that share a warehouse: under stops, overlaps and conflicts."""
 
 import random
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import count
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from betaloom.errors import ConflictError, MissingTableError
 from betaloom.filesystem import Location
 from betaloom.runtime import small_frame
+from betaloom.sinks.versions import Change
 from betaloom.sinks.warehouse import Warehouse
 from tests.comparison import tuples
 
@@ -133,3 +135,104 @@ def test_reading_a_few_indices_lists_no_other(warehouse):
     few = warehouse.series.read(rows(warehouse, **{"Ü/1": 0, "Ü/3": 0, "absent": 0}))
     assert tuples(few) == [("Ü/1", 2), ("Ü/3", 1)] and len(few.inputFiles()) <= 4
     assert len(warehouse.snapshot(1).series.read_index("Ü/3").inputFiles()) == 1
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_a_whole_table_goes_to_the_run_that_started_last_whichever_ends_first(warehouse, order):
+    runs = [warehouse.snapshot(), warehouse.snapshot()]
+    for week, (run, index) in enumerate(zip(runs, "AB")):
+        run.panel.replace(rows(warehouse, week=week))
+        store(run, **{index: week})
+    for place in order:
+        runs[place].change.commit()
+    assert tuples(warehouse.panel.read()) == [("week", 1)] and shown(warehouse) == {"A": 0, "B": 1}
+
+
+def test_replacing_a_table_does_not_swallow_an_update_that_came_meanwhile(warehouse):
+    with pytest.raises(ConflictError), warehouse.transaction() as slower:
+        slower.panel.replace(rows(warehouse, A=1))
+        warehouse.panel.replace_indices(rows(warehouse, B=2), rows(warehouse, B=2))
+    assert tuples(warehouse.panel.read()) == [("B", 2)]
+
+
+def test_merged_layers_keep_their_withdrawals_and_leave_a_large_one_alone(warehouse):
+    table, everything = warehouse.report("cells"), warehouse.spark.range(20_000).selectExpr("id", "0 AS step")
+    table.replace_keys(everything, everything, ["id"])
+    (large,) = table.folders()
+    for step in (1, 2, 3):
+        claimed = everything.where(f"id IN (0, {step}, {step + 3})").selectExpr("id", f"{step} AS step")
+        table.replace_keys(claimed.where("id < 4"), claimed, ["id"])
+    warehouse.report("derived").replace(rows(warehouse), derived_from=[table])
+
+    for _ in range(2):
+        warehouse.compact(large_bytes=large.size())
+    assert len(table.folders()) == 2 and table.folders()[0].uri == large.uri
+    assert tuples(table.read().where("id < 8")) == [(0, 3), (1, 1), (2, 2), (3, 3), (7, 0)]
+    assert warehouse.report("derived").is_current()
+    assert tuples(warehouse.history(2), "version", "changed_reports") == [(5, 1), (6, 0)]
+
+
+def test_layers_of_other_columns_are_not_merged(warehouse):
+    table = warehouse.report("cells")
+    for name, column in [("A", "f1"), ("B", "f2"), ("C", "f1")]:
+        own = rows(warehouse, **{name: 1}).toDF("index_name", column)
+        table.replace_indices(own, own)
+        warehouse.compact()
+    assert tuples(table.read()) == [("A", 1), ("B", None), ("C", 1)]
+
+
+def test_merging_neither_stops_a_run_under_way_nor_hides_its_conflict(warehouse):
+    store(warehouse, A=1, B=1)
+    apart, clashing = warehouse.snapshot(), warehouse.snapshot()
+    store(apart, A=2)
+    store(clashing, B=2)
+    store(warehouse, B=3)
+    exclusive = warehouse.snapshot()
+    exclusive.save_reports(other=rows(warehouse))
+    warehouse.compact()
+    assert len(warehouse.series.folders()) == 1
+    exclusive.change.commit(exclusive=True)
+    apart.change.commit()
+    with pytest.raises(ConflictError):
+        clashing.change.commit()
+    assert shown(warehouse) == {"A": 2, "B": 3} and tuples(warehouse.series.read_index("B")) == [("B", 3)]
+
+
+def test_a_run_that_ends_while_layers_are_merged_stays_on_top(warehouse, monkeypatch):
+    def after_another_run(change, merges):
+        store(warehouse, B=2, C=2)
+        commit_merges(change, merges)
+
+    commit_merges = Change.commit_merges
+    monkeypatch.setattr(Change, "commit_merges", after_another_run)
+    store(warehouse, A=1)
+    store(warehouse, B=1)
+    warehouse.compact()
+    assert shown(warehouse) == {"A": 1, "B": 2, "C": 2}
+    store(warehouse, A=3)
+    assert shown(warehouse) == {"A": 3, "B": 2, "C": 2} and len(warehouse.series.folders()) == 2
+
+
+def test_a_restored_version_stops_the_runs_under_way_and_can_be_undone(warehouse):
+    store(warehouse, A=1, B=1)
+    store(warehouse, B=2, C=2)
+    with pytest.raises(ConflictError, match="set back"), warehouse.transaction() as under_way:
+        store(under_way, A=3)
+        warehouse.restore(1)
+    assert shown(warehouse) == {"A": 1, "B": 1}
+    warehouse.restore(2)
+    store(warehouse, A=3)
+    assert shown(warehouse) == {"A": 3, "B": 2, "C": 2}
+    history = tuples(warehouse.history(3), "version", "restores", "changed_tables")
+    assert history == [(3, 1, ["index_series"]), (4, 2, ["index_series"]), (5, None, ["index_series"])]
+
+
+def test_a_version_that_is_unknown_or_partly_removed_is_not_restored(warehouse):
+    store(warehouse, A=1)
+    (first,) = warehouse.series.folders()
+    store(warehouse, A=2)
+    shutil.rmtree(first.uri)
+    for number in (0, 1, 3):
+        with pytest.raises(MissingTableError):
+            warehouse.restore(number)
+    assert shown(warehouse) == {"A": 2}
