@@ -18,6 +18,7 @@ from betaloom.operators.holdings_files import clean_holdings
 from betaloom.operators.panel_reports import describe_factors, summarize_panel
 from betaloom.operators.vectors import factor_names, name_factors, pack_betas, stored_factors
 from betaloom.plans import stages
+from betaloom.plans.catalog_paths import named_outputs, publish_stored
 from betaloom.plans.colocation import colocate
 from betaloom.plans.landing import land_tables
 from betaloom.plans.revisions import compare_versions
@@ -89,6 +90,25 @@ class Commands:
         """Store bucketed copies of the panel and holdings, so that building a series no longer shuffles the panel."""
         colocate(self.warehouse)
 
+    def publish(self) -> None:
+        """Copy the stored panel, holdings and series to the paths that the catalog names."""
+        publish_stored(named_outputs(resolve_catalog(self.entries)), self.warehouse)
+        self._show(self.warehouse.report("catalog_outputs").read())
+
+    def versions(self) -> None:
+        """List the last committed versions, with what each has changed."""
+        self._show(self.warehouse.history(self.args.rows or SHOWN_ROWS))
+
+    def restore(self) -> None:
+        """Set all tables, reports and published copies back to an earlier version, to undo a bad delivery."""
+        self.warehouse.restore(self.args.version)
+        if self.args.publish:
+            self.publish()
+
+    def compact(self) -> None:
+        """Merge the small pieces that updates and runs for single indices have added to the tables. No row changes."""
+        self.warehouse.compact()
+
     def audit(self) -> None:
         """Check the snapshots of all three folders for betas outside the common scale."""
         verdicts = audit_drop(self._deliveries().snapshots)
@@ -268,11 +288,16 @@ def _parser() -> argparse.ArgumentParser:
     sync = command(Commands.sync)
     sync.add_argument("--rebuild", action="store_true", help="parse every file, and store each table in one piece")
     sync.add_argument("--reread", action="store_true", help="compare the bytes also of files whose size and time agree")
-    for whole_run in (run, sync):
+    restore = command(Commands.restore)
+    restore.add_argument("version", type=int, help="a number that the command versions lists")
+    for publishing in (run, sync, restore):
         purpose = "write no copies to the paths that the catalog names"
-        whole_run.add_argument("--skip-publishing", dest="publish", action="store_false", help=purpose)
+        publishing.add_argument("--skip-publishing", dest="publish", action="store_false", help=purpose)
     command(Commands.take_over, "source")
     command(Commands.colocate)
+    command(Commands.publish)
+    command(Commands.versions)
+    command(Commands.compact)
 
     command(Commands.audit)
     command(Commands.normalize)

@@ -2,7 +2,8 @@
 
 Every run stores a fingerprint of each input file, and every stored row knows its file. The next run parses the new and
 changed files, withdraws the rows of changed and deleted ones, and recomputes the indices and dates that these reach.
-All of it becomes visible in one step with the new fingerprints, so a run that was stopped is simply run again.
+All of it becomes visible in one step with the new fingerprints, so a run that was stopped is simply run again. Of the
+copies at the catalog's paths, too, only those that the changes reach are written again.
 
 The input folders are only read. Normalised snapshots go to ``normalized/`` under the root, where they are never taken
 for deliveries, and where the delivered file that one stands in for is not lost.
@@ -22,7 +23,7 @@ from betaloom.operators.matching import matching
 from betaloom.operators.panel import PANEL_FOLDERS
 from betaloom.operators.series import SERIES_KEY, weighted_series, with_factors
 from betaloom.operators.vectors import pack_betas, stored_factors, unpack_betas
-from betaloom.plans import stages
+from betaloom.plans import catalog_paths, stages
 from betaloom.plans.ledger import StageLedger
 from betaloom.plans.workflow import Workflow, WorkflowOptions
 from betaloom.runtime import distinct_values, materialize, run_together
@@ -125,6 +126,17 @@ class _Rebuild(Workflow):
         found = list_files(self.normalized_folder).selectExpr("file_name AS name")
         withdraw(self.normalized_folder, found.join(wanted, "name", "left_anti"))
 
+    def _publish(self) -> None:
+        view, outputs = self._view, materialize(catalog_paths.named_outputs(self.catalog))
+        outdated, with_panel = self._outdated(outputs)
+        panel_error = catalog_paths.publish_stored(outdated, self.warehouse, with_panel)
+        if not panel_error:
+            self.warehouse.published.replace(outputs, derived_from=[view.panel, view.holdings, view.series])
+
+    def _outdated(self, outputs: DataFrame) -> tuple[DataFrame, bool]:
+        """The outputs that have to be written, and whether the panel has to."""
+        return outputs, True
+
 
 class _Update(_Rebuild):
     """The same stages on the new and changed files alone. The verdicts and rows of all others are carried over."""
@@ -198,12 +210,21 @@ class _Update(_Rebuild):
         verdicts = files.select(*VERDICT_COLUMNS).unionByName(self._reached(self._kept_holdings_files))
         stages.report_holdings(matching(verdicts, replaced, "index_name"), table.read(replaced), replaced, self._view)
 
+    @cached_property
     def _beta_dates(self) -> list[date]:
         """The dates on which the panel has lost or gained rows."""
         verdicts = self.earlier.report("panel_files").read().unionByName(self._view.report("panel_files").read())
         replaced = verdicts.join(self._kept_panel_files, "file_id", "left_anti")
         return distinct_values(replaced.where("status = 'loaded' AND row_count > 0"), "snapshot_date")
 
+    @cached_property
+    def _affected(self) -> DataFrame:
+        """The indices and dates whose holdings or betas have changed."""
+        redelivered = self._replaced_holdings_files.where("status = 'loaded'").select(*SERIES_KEY)
+        restated = self._view.report("holdings_files").read().where("status = 'loaded'")
+        restated = restated.where(F.col("snapshot_date").isin(self._beta_dates)).select(*SERIES_KEY)
+        return materialize(redelivered.union(restated).distinct())
+
     def _build_series(self) -> None:
         view, factors, stored = self._view, self.factors, self.earlier.series.read()
         betas = pack_betas(self._stored_panel, factors)
@@ -212,10 +233,7 @@ class _Update(_Rebuild):
             stages.build_series(view.holdings.read(), self._with_earlier_indices(), view)
             return
 
-        redelivered = self._replaced_holdings_files.where("status = 'loaded'").select(*SERIES_KEY)
-        restated = view.report("holdings_files").read().where("status = 'loaded'")
-        restated = restated.where(F.col("snapshot_date").isin(self._beta_dates())).select(*SERIES_KEY)
-        affected = materialize(redelivered.union(restated).distinct())
+        affected = self._affected
         on_its_dates = F.col("snapshot_date").isin(distinct_values(affected, "snapshot_date"))
         holdings = view.holdings.read(affected)
         positions = holdings.where(on_its_dates).join(affected, SERIES_KEY, "left_semi")
@@ -232,6 +250,15 @@ class _Update(_Rebuild):
             partial(stages.report_coverage, holdings, betas, affected, view),
         )
 
+    def _outdated(self, outputs: DataFrame) -> tuple[DataFrame, bool]:
+        if not self.earlier.published.is_current() or stored_factors(self.earlier.panel.read()) != self.factors:
+            return outputs, True
+        moved = outputs.exceptAll(self.earlier.published.read())
+        failed = self.earlier.report("catalog_outputs").read().where("status = 'failed'")
+        indices = reduce(DataFrame.union, (rows.select("index_name") for rows in (self._affected, moved, failed)))
+        with_panel = bool(self._beta_dates) or not self._has_published_panel()
+        return outputs.join(indices, "index_name", "left_semi"), with_panel
+
     def _with_earlier_indices(self) -> DataFrame:
         """The catalogued indices and those that the last run had."""
         earlier = self.earlier.report("holdings_files").read()

@@ -44,11 +44,11 @@ def test_a_run_that_is_stopped_in_every_stage_gives_the_same_rows(workflow, odd_
         run_stage(ledger, stage, attempt, skip)
 
     monkeypatch.setattr(StageLedger, "run", stop_once_before_recording)
-    stages = ["preconditions", "audit", "normalize", "panel", "holdings", "series", "status", "commit"]
+    stages = ["preconditions", "audit", "normalize", "panel", "holdings", "series", "status", "commit", "compact"]
     for stage in stages:
         with pytest.raises(InterruptedError):
             workflow().run(resume=True)
-        assert (tmp_path / "versions").exists() == (stage == "commit")
+        assert (tmp_path / "versions").exists() == (stage in ("commit", "compact"))
     for _ in range(2):
         finished = workflow()
         assert_same_rows(finished.run(resume=True), expected_rows(odd_dir, "workflow_status"))
