@@ -66,7 +66,7 @@ def test_normalised_files_keep_their_names_headers_and_leading_fields(spark, odd
 
     header, *lines = (folder / "master_factor_betas_01_12_2024.csv").read_text().splitlines()
     assert header == "Symbol,Company Name,3,2,1,90,Price"
-    assert [line.split(",")[:2] for line in lines] == [["AA", 'a"b'], ["BB", '"x"y'], ["CC", ""], ["DD", "d"]]
+    assert [line.split(",")[:2] for line in lines] == [["AA", '"a""b"'], ["BB", "xy"], ["CC", ""], ["DD", "d"]]
     assert {line.count(",") for line in lines} == {6}
     assert tuples(Warehouse(spark, str(tmp_path)).report("normalized_audit").read(), "status") == [("passed",)] * 5
 
