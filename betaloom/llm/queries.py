@@ -19,7 +19,7 @@ from betaloom.llm.pii.model import fit_span_model
 from betaloom.llm.repeats.removal import remove_repeats
 from betaloom.llm.search.index import Scoring, SearchIndex
 from betaloom.llm.secret_scan import BASE_RULES, BlobLedger
-from betaloom.llm.sharding import shuffle_into_shards
+from betaloom.llm.sharding import shuffle_into_shards, write_shards
 from betaloom.llm.spans import listed
 from betaloom.llm.token_files.dataset import read_token_files, write_token_files
 from betaloom.runtime import scratch_folder
@@ -131,15 +131,19 @@ def secret_report(spark: SparkSession, data_dir: str, ledger_dir: str | None = N
     )
 
 
-def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its size and checksum, and its place in 40 shuffled shards whose row counts are equal to one."""
-    described = read_table(spark, data_dir, "documents").select(
+def shard_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all documents into 40 shuffled shards whose row counts are equal to one, and describe each as read back.
+
+    Without a ``folder`` the shards last as long as the Spark application.
+    """
+    folder = folder or scratch_folder(spark, "shards").uri
+    sharded = shuffle_into_shards(read_table(spark, data_dir, "documents"), SHARDS)
+    write_shards(sharded, folder)
+    stored = spark.read.schema(sharded.schema).parquet(folder)
+    return stored.select(
         "doc_id",
         (F.length(utf8("text")).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),
-    )
-    return shuffle_into_shards(described, SHARDS).select(
-        *described.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -148,7 +148,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, target_rows
             "row",
             F.spark_partition_id().alias("source"),
             F.monotonically_increasing_id().bitwiseAND(ROW_NUMBER_MASK).alias("rank"),
-        )
+        ),
+        compact=True,
     )
     sizes = permuted.groupBy("source").agg(F.count("*").alias("n"))
     last_source, n_rows = sizes.agg(F.max("source"), F.sum("n")).fillna(0).first()
@@ -177,4 +178,4 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, target_rows
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write a new Parquet table with a subfolder per shard, whose files hold their rows in order of slot."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder, compression="zstd")

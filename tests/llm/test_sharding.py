@@ -80,3 +80,12 @@ def test_written_shards_hold_every_row_with_its_columns(spark, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "shards"))
     assert_rows(stored.drop("shard", "slot"), docs.drop("shard", "slot").collect())
     assert_even_and_gapless(tuples(stored, "shard", "slot"), 7, 1)
+
+
+def test_the_report_describes_shards_that_hold_the_whole_texts(spark, tmp_path):
+    rows, folder = odd_documents(), str(tmp_path / "shards")
+    report = shard_report(spark, write_corpus(tmp_path, rows), folder)
+    stored = spark.read.parquet(folder)
+    assert_rows(stored.select("doc_id", "text"), rows)
+    assert tuples(report, "doc_id", "shard", "slot") == tuples(stored, "doc_id", "shard", "slot")
+    assert sorted(report.inputFiles()) == sorted(stored.inputFiles())
