@@ -1,17 +1,28 @@
 """How each factor changes from one date of the panel to the next: in its distribution, and in how it orders stocks."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from betaloom.factors import FACTOR_COUNT
+from betaloom.functions.matrices import to_matrix
 from betaloom.operators.distribution import running_counts
 from betaloom.operators.pairing import PAIR_KEY
-from betaloom.runtime import distinct_values, materialize, small_frame, spread
+from betaloom.runtime import distinct_values, materialize, small_frame, tasks_for
+from betaloom.task_files import runs_of
+
+# One task compares the betas of one factor on two dates, if these have no more rows together.
+MAX_COMPARED_ROWS = 2_000_000
 
 _KEYS = ["snapshot_date", "factor"]
 _SIDES = ("now", "before")
+_FACTORS = f"explode(sequence(1, {FACTOR_COUNT})) AS factor"
+_MEASURES = "observations bigint, distribution_gap double, common_symbols bigint, rank_correlation double"
+_COUNTS = ["observations", "common_symbols"]
 _RANK = "if({count} > 0, {count}_up_to - ({count} + {count}_total) / 2, NULL)"
 
 
@@ -34,22 +45,10 @@ def _steps(cells: DataFrame) -> DataFrame:
     )
 
 
-def factor_drift(unique_panel: DataFrame) -> DataFrame:
-    """Per date and factor: the exact Kolmogorov-Smirnov gap and Spearman correlation with the date before, if any.
-
-    Equal betas are counted before anything is ranked, and ranks come from bands of bounded size, so neither a wide date
-    nor a constant factor loads one task.
-    """
-    panel = materialize(unique_panel.select(*PAIR_KEY, "betas"))
-    dates = list(pairwise(distinct_values(panel, "snapshot_date")))
-    calendar = small_frame(panel.sparkSession, dates, "previous_date date, snapshot_date date")
-    now = panel.join(calendar, "snapshot_date").selectExpr(*PAIR_KEY, "betas AS now")
-    before = panel.withColumnRenamed("snapshot_date", "previous_date").join(calendar, "previous_date")
-    stocks = materialize(now.join(before.selectExpr(*PAIR_KEY, "betas AS before"), PAIR_KEY, "full"))
-    factors = f"explode(sequence(1, {FACTOR_COUNT})) AS factor"
-    cells = spread(stocks, *PAIR_KEY).selectExpr("*", factors)
+def _compared_in_bands(stocks: DataFrame) -> DataFrame:
+    """Equal betas are counted before anything is ranked, and ranks come from bands of bounded size."""
+    cells = stocks.selectExpr("*", _FACTORS)
     cells = cells.selectExpr(*_KEYS, *(f"get({side}, factor - 1) AS {side}" for side in _SIDES))
-
     steps, ranked = materialize(_steps(cells)), cells
     for side in _SIDES:
         ranks = steps.where(f"{side}_rank IS NOT NULL").selectExpr(*_KEYS, f"beta AS {side}", f"{side}_rank")
@@ -62,9 +61,70 @@ def factor_drift(unique_panel: DataFrame) -> DataFrame:
     gaps = steps.groupBy(*_KEYS).agg(
         F.sum("observations").alias("observations"), F.max("gap").alias("distribution_gap")
     )
-    return (
-        calendar.selectExpr("*", factors)
-        .join(gaps, _KEYS, "left")
-        .join(orderings, _KEYS, "left")
-        .fillna(0, ["observations", "common_symbols"])
-    )
+    return gaps.join(orderings, _KEYS, "left")
+
+
+def _by_factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the vectors of each run of stocks into a row per factor, with its betas as bytes and NaN for null."""
+
+    def columns(vectors: pa.Array) -> list[bytes]:
+        matrix = np.full((len(vectors), FACTOR_COUNT), np.nan, np.float32)
+        if len(present := vectors.drop_null()):
+            matrix[vectors.is_valid().to_numpy(zero_copy_only=False)] = to_matrix(present)
+        return [column.tobytes() for column in matrix.T]
+
+    for day, run in runs_of(batches, "snapshot_date"):
+        keys = {"snapshot_date": [day] * FACTOR_COUNT, "factor": np.arange(1, FACTOR_COUNT + 1, dtype=np.int32)}
+        for stocks in run:
+            yield pa.record_batch(keys | {side: columns(stocks[side]) for side in _SIDES})
+
+
+def _centred_ranks(betas: np.ndarray) -> np.ndarray:
+    _, places, repeats = np.unique(betas, return_inverse=True, return_counts=True)
+    return (np.cumsum(repeats) - (repeats + len(betas)) / 2)[places]
+
+
+def _compare_factor(runs: pa.Table) -> pa.Table:
+    now, before = (np.frombuffer(b"".join(runs[side].to_pylist()), np.float32) for side in _SIDES)
+    new, old = (np.sort(betas[~np.isnan(betas)]) for betas in (now, before))
+    gap = None
+    if len(new) and len(old):
+        steps = np.union1d(new, old)
+        gap = np.abs(new.searchsorted(steps, "right") / len(new) - old.searchsorted(steps, "right") / len(old)).max()
+    common = ~np.isnan(now) & ~np.isnan(before)
+    new_ranks, old_ranks = _centred_ranks(now[common]), _centred_ranks(before[common])
+    spreads = np.sqrt(np.square(new_ranks).sum()) * np.sqrt(np.square(old_ranks).sum())
+    measures = {
+        "observations": [len(new)],
+        "distribution_gap": pa.array([gap], pa.float64()),
+        "common_symbols": [len(new_ranks)],
+        "rank_correlation": pa.array([(new_ranks * old_ranks).sum() / spreads if spreads else None], pa.float64()),
+    }
+    return pa.table({key: runs[key][:1] for key in _KEYS} | measures)
+
+
+def factor_drift(unique_panel: DataFrame, max_compared_rows: int = MAX_COMPARED_ROWS) -> DataFrame:
+    """Per date and factor: the exact Kolmogorov-Smirnov gap and Spearman correlation with the date before, if any.
+
+    The betas are shuffled as packed columns, a group for each date and factor. Dates too wide for that get the same
+    measures from a row per beta, so neither a wide date nor a constant factor loads one task.
+    """
+    spark, panel = unique_panel.sparkSession, materialize(unique_panel.select(*PAIR_KEY, "betas"))
+    sizes = dict(panel.groupBy("snapshot_date").count().collect())
+    dates = list(pairwise(sorted(sizes)))
+    calendar = small_frame(spark, dates, "previous_date date, snapshot_date date")
+    tasks = tasks_for(spark, sum(sizes.values()) * FACTOR_COUNT)
+
+    def stocks_on(days: DataFrame) -> DataFrame:
+        now = panel.join(F.broadcast(days), "snapshot_date").selectExpr(*PAIR_KEY, "betas AS now")
+        before = panel.withColumnRenamed("snapshot_date", "previous_date").join(F.broadcast(days), "previous_date")
+        before = before.selectExpr(*PAIR_KEY, "betas AS before").repartition(tasks, *PAIR_KEY)
+        return now.repartition(tasks, *PAIR_KEY).join(before.hint("merge"), PAIR_KEY, "full")
+
+    wide = [later for earlier, later in dates if sizes[earlier] + sizes[later] > max_compared_rows]
+    is_wide, keys = F.col("snapshot_date").isin(wide), "snapshot_date date, factor int"
+    columns = stocks_on(calendar.where(~is_wide)).mapInArrow(_by_factor, f"{keys}, now binary, before binary")
+    measures = columns.repartition(tasks, *_KEYS).groupBy(*_KEYS).applyInArrow(_compare_factor, f"{keys}, {_MEASURES}")
+    if wide:
+        measures = measures.unionByName(_compared_in_bands(stocks_on(calendar.where(is_wide))))
+    return calendar.selectExpr("*", _FACTORS).join(measures, _KEYS, "left").fillna(0, _COUNTS)
