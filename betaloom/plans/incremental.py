@@ -1,6 +1,7 @@
 """Jobs that apply a delivery to the stored histories without rebuilding them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ class History:
         self.warehouse = warehouse
         self.betas = warehouse.table("beta_history", "snapshot_date", ["symbol"])
         self.holdings = warehouse.table("holdings_history", "snapshot_date", ["index_name"])
-        self.series = warehouse.table("series_history", "snapshot_date", ["index_name"])
+        self.series = replace(warehouse.table("series_history", "snapshot_date", ["index_name"]), clustered=True)
 
     def merge_snapshots(self, adopt_factors: bool = False) -> list[date]:
         """Upsert the delivered betas by date and symbol, quarantine those without one, and return their dates.

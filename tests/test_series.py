@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from betaloom.errors import MissingTableError
-from betaloom.operators.pairing import PAIR_KEY, pair
+from betaloom.operators.pairing import PAIR_KEY, aggregate_pairs, pair
 from betaloom.operators.series import series_strips, weighted_series
 from betaloom.operators.vectors import aggregate_strips, join_strips
 from betaloom.plans.exposures import holdings_without_betas, index_weighted_betas
@@ -106,3 +106,14 @@ def test_the_job_stores_a_table_per_index_and_its_reports(spark, odd_dir, tmp_pa
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(MissingTableError, match="holdings_history"):
         index_weighted_betas(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(("hot", "partition_load", "shuffles"), [((), 250_000, 2), (("snapshot_date",), 25_000, 5)])
+def test_only_the_sums_of_a_heavy_date_are_shuffled(spark, hot, partition_load, shuffles):
+    def totals(rows, keys):
+        return rows.groupBy(*keys).agg(F.expr("sum(weight * betas[0]) AS total"))
+
+    holdings, panel = skewed_tables(spark, hot, ())
+    found = aggregate_pairs(holdings, panel, totals, 2, partition_load)
+    assert len(re.findall(r"^\(\d+\) Exchange", physical_plan(found), re.MULTILINE)) == shuffles
+    assert_same_rows(found, totals(holdings.join(panel, PAIR_KEY), ["index_name", "snapshot_date"]))
