@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from betaloom.operators.vectors import (
     unpack_betas,
     with_factor_columns,
 )
-from betaloom.runtime import distinct_values, materialize, run_together, small_frame
+from betaloom.runtime import distinct_values, materialize, run_together, small_frame, tasks_for
 from betaloom.sinks.warehouse import Warehouse
 from betaloom.sources.tables import InputTables
 
@@ -139,6 +140,10 @@ def refresh_index_series(spark: SparkSession, data_dir: str, output_root: str |
     return beta_cells(series).select(*SERIES_KEY, "factor", "beta", "refreshed")
 
 
+def _by_name(rows: DataFrame, factor_count: int) -> DataFrame:
+    return rows.where("name IS NOT NULL").repartition(tasks_for(rows.sparkSession, rows.count() * factor_count), "name")
+
+
 def adopt_new_factors(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Apply a delivery with all the factors that it brings, and describe every stored factor.
 
@@ -148,12 +153,17 @@ def adopt_new_factors(spark: SparkSession, data_dir: str, output_root: str | Non
     history.refresh_series(adopt_factors=True)
     factors = stored_factors(wide := history.betas.read())
     betas, series = pack_betas(wide, factors), pack_betas(history.series.read(), factors)
-    scoped = (
-        betas.selectExpr("stack(2, 'panel', '', 'stock', symbol) AS (scope, name)", "betas")
-        .where("name IS NOT NULL")
-        .union(series.selectExpr("'index'", "index_name", "betas"))
-        # An empty panel is described too.
-        .union(small_frame(spark, [("panel", "", [])], "scope string, name string, betas array<double>"))
+    # An empty panel is described too.
+    whole = betas.select("betas").union(small_frame(spark, [([],)], "betas array<float>"))
+    # Stored by date, a stock or index has few rows in any task, and their partial statistics would outgrow them.
+    scopes = {
+        "panel": whole.selectExpr("'' AS name", "betas"),
+        "stock": _by_name(betas.selectExpr("symbol AS name", "betas"), len(factors)),
+        "index": _by_name(series.selectExpr("index_name AS name", "betas"), len(factors)),
+    }
+    described = (
+        beta_statistics(rows, ["name"], STATISTICS, length=len(factors)).select(F.lit(scope).alias("scope"), "*")
+        for scope, rows in scopes.items()
     )
-    strips = beta_statistics(scoped, ["scope", "name"], STATISTICS, length=len(factors))
+    strips = reduce(DataFrame.union, described)
     return name_factors(explode_factors(strips, *STATISTICS), factors)

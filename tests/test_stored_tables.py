@@ -1,5 +1,6 @@
 """Stored tables under merges, reruns and stops."""
 
+import re
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -12,7 +13,7 @@ from betaloom.runtime import distilled, materialize, run_together, scratch_scope
 from betaloom.sinks.parquet_table import ParquetTable
 from betaloom.sinks.publishing import expired_versions, publish_in_tasks
 from betaloom.sinks.warehouse import Warehouse
-from tests.comparison import assert_same_rows, expected_rows, file_states, tuples
+from tests.comparison import assert_same_rows, expected_rows, file_states, physical_plan, tuples
 
 
 def rows(spark, *values):
@@ -138,3 +139,8 @@ def test_a_distilled_result_outlives_the_tables_of_its_steps(spark):
 
     assert tuples(distilled(spark, build)) == [(1,), (2,), (3,)]
     assert not any(Location(spark, file).exists() for file in steps[0].inputFiles())
+
+
+def test_stocks_and_indices_are_described_without_shuffling_partial_statistics(spark, odd_dir):
+    plan = physical_plan(incremental.adopt_new_factors(spark, odd_dir))
+    assert len(re.findall(r"hashpartitioning\(name#\d+, \d+\)", plan)) == 2
