@@ -10,7 +10,7 @@ from betaloom.errors import MissingTableError
 from betaloom.operators.pairing import PAIR_KEY, aggregate_pairs, pair
 from betaloom.operators.series import series_strips, weighted_series
 from betaloom.operators.vectors import aggregate_strips, join_strips
-from betaloom.plans.exposures import holdings_without_betas, index_weighted_betas
+from betaloom.plans.exposures import exposure_change_attribution, holdings_without_betas, index_weighted_betas
 from betaloom.runtime import small_frame
 from betaloom.sinks.warehouse import Warehouse
 from betaloom.sources.tables import InputTables
@@ -117,3 +117,8 @@ def test_only_the_sums_of_a_heavy_date_are_shuffled(spark, hot, partition_load,
     found = aggregate_pairs(holdings, panel, totals, 2, partition_load)
     assert len(re.findall(r"^\(\d+\) Exchange", physical_plan(found), re.MULTILINE)) == shuffles
     assert_same_rows(found, totals(holdings.join(panel, PAIR_KEY), ["index_name", "snapshot_date"]))
+
+
+def test_the_sums_behind_a_change_of_exposure_are_shuffled_once(spark, odd_dir):
+    plan = physical_plan(exposure_change_attribution(spark, odd_dir))
+    assert len(re.findall(r"hashpartitioning\([^)]*strip_start", plan)) == 1
