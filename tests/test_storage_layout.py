@@ -85,3 +85,16 @@ def test_a_series_is_built_from_the_copy_only_while_that_is_current(colocated, m
     assert {row.snapshot_date for row in stages.build_series(holdings, holdings, view).collect()} == {date(1970, 1, 2)}
     with pytest.raises(MissingTableError, match="run colocate first"):
         Colocated(view).series()
+
+
+def test_dates_of_ordinary_weight_are_not_split_into_shards(spark, tmp_path):
+    dates = 3 * spark.sparkContext.defaultParallelism
+    keys = spark.range(20 * dates).selectExpr(
+        "string(id % 20) AS symbol", "date_from_unix_date(int(id DIV 20)) AS snapshot_date"
+    )
+    warehouse, holdings = Warehouse(spark, str(tmp_path)), keys.selectExpr("*", "'X' AS index_name", "1D AS weight")
+    warehouse.panel.replace(keys.selectExpr("*", "float(symbol) AS f1"))
+    warehouse.holdings.replace_indices(holdings, holdings)
+    colocate(warehouse)
+    assert {row.shards for row in Colocated(warehouse).shards.read().collect()} == {1}
+    assert [(row.betas, row.pairs) for row in Colocated(warehouse).series().collect()] == [([9.5], 20)] * dates
