@@ -35,9 +35,7 @@ def serve_requests(asked: DataFrame, catalog: DataFrame, warehouse: Warehouse) -
     panel, series = requests.rows_for(asked, stored.panel.read()), stored.series.read(asked)
     # The factor groups count on the standard factors being the first.
     factors = list(dict.fromkeys([*STANDARD_FACTORS, *stored_factors(panel), *stored_factors(series)]))
-    # The series is used several times, and is stored in a file per index.
-    series = materialize(pack_betas(series, factors))
-    return requests.serve(asked, catalog, pack_betas(panel, factors), series, factors)
+    return requests.serve(asked, catalog, pack_betas(panel, factors), pack_betas(series, factors), factors)
 
 
 def _store_panel_once(tables: InputTables, warehouse: Warehouse) -> None:
@@ -54,7 +52,7 @@ def serve_reports_from_warehouse(spark: SparkSession, data_dir: str, output_root
 
     def store_series() -> None:
         if not warehouse.series.exists():
-            series = unpack_betas(series_by_index(tables.holdings(), tables.panel()))
+            series = unpack_betas(weighted_series(tables.holdings(), tables.panel()))
             warehouse.series.replace_indices(series, tables.holdings())
 
     run_together(spark, partial(_store_panel_once, tables, warehouse), store_series)
