@@ -83,7 +83,7 @@ def publish_to_catalog_paths(spark: SparkSession, data_dir: str, output_root: st
     holdings = matching(tables.holdings(), outputs.where("path_fault IS NULL"), "index_name")
 
     def publish_series() -> DataFrame:
-        series = materialize(series_by_index(holdings, tables.panel()))
+        series = materialize(weighted_series(holdings, tables.panel()))
         return catalog_paths.publish_series(series, STANDARD_FACTORS, outputs, warehouse.root)
 
     publish_holdings = partial(catalog_paths.publish_holdings, holdings, outputs, warehouse.root)
