@@ -41,11 +41,12 @@ def index_factor_evolution(
     """
     count = 10 if factors is None else len(factors)
     series = materialize(current_series(spark, data_dir, series_root))
-    chosen = materialize(series_reports.choose_factors(series, count, factors))
-    histories = series_reports.factor_histories(series, chosen)
+    chosen = materialize(series_reports.choose_factors(series, count, factors).drop("std_beta"))
+    narrowed = materialize(series_reports.chosen_betas(series, chosen))
+    histories = series_reports.histories_of(narrowed)
     Warehouse(spark, output_root).save_reports(
         chosen_factor_statistics=series_reports.history_statistics(histories),
-        chosen_factor_correlations=series_reports.factor_correlations(series, chosen, count),
+        chosen_factor_correlations=series_reports.correlations_of(narrowed, count),
     )
     return histories
 
