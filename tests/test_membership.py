@@ -1,7 +1,9 @@
 """How the members of an index change over time."""
 
+import re
 from datetime import date
 
+from betaloom import runtime
 from betaloom.operators import holdings
 from betaloom.runtime import small_frame
 from tests.comparison import physical_plan, tuples
@@ -25,3 +27,11 @@ def test_spells_follow_the_calendar_of_their_index_without_broadcasting_it(spark
         ("B", day(2), day(5), 2, day(9)),
         ("C", day(20), day(20), 1, None),
     ]
+
+
+def test_turnover_gets_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_CELLS", 8)
+    copies = spark.sparkContext.defaultParallelism
+    found = holdings.turnover(held_on(spark, A=[1, 2] * copies, B=[2] * copies))
+    assert re.search(rf"hashpartitioning\(index_name#\d+, symbol#\d+, later#\d+, {3 * copies}\)", physical_plan(found))
+    assert tuples(found.selectExpr("round(turnover, 9) AS turnover", "entered", "exited")) == [(0.5, 1, 0)]
