@@ -2,8 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from betaloom.session import build_session
+from tests.comparison import physical_plan
 from tests.odd_tables import odd_tables, write_tables
 
 
@@ -39,6 +41,20 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch, settings) -> dict[str, str]:
+    """The plan behind each Parquet folder that Spark writes during one test, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str, *args, **options) -> None:
+        plans[path] = physical_plan(writer._df)
+        write(writer, path, *args, **options)
+
+    settings("spark.sql.maxMetadataStringLength", 1000)
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables of realistic shape and dirt."""

@@ -34,3 +34,29 @@ def test_layers_that_have_only_partitions_are_read_with_the_others(spark, tmp_pa
         table.replace_indices(rows := series_of(spark, 3, 1), rows)
     table.replace_indices(newer := series_of(spark, 1, 2), newer)
     assert tuples(table.read().select("index_name", "f1").distinct()) == [("I0", 2), ("I1", 1), ("I2", 1)]
+
+
+def test_merging_layers_shuffles_no_rows_and_keeps_the_partitions(spark, tmp_path, written_plans):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for rows in (series_of(spark, 3, 1), series_of(spark, 1, 2)):
+        warehouse.series.replace_indices(rows, rows)
+    written_plans.clear()
+    warehouse.compact()
+    (plan,) = (plan for path, plan in written_plans.items() if "index_series" in path)
+    assert ") Exchange" not in plan
+    (layer,) = warehouse.series.folders()
+    assert tuples(spark.read.parquet(layer.uri).select("index", "f1").distinct()) == [("I0", 2), ("I1", 1), ("I2", 1)]
+
+
+def test_partitions_keep_the_order_and_types_of_long_indices(spark, tmp_path):
+    rows = spark.range(0, 250_000, numPartitions=1).selectExpr(
+        "if(id < 3, NULL, 'I' || id DIV 110000) AS index_name",
+        "date_from_unix_date(int(id)) AS snapshot_date",
+        "'A' AS symbol",
+        "timestamp_micros(id) AS sent_at",
+        "cast(timestamp_micros(id) AS timestamp_ntz) AS loaded_at",
+    )
+    table = Warehouse(spark, str(tmp_path)).holdings
+    table.replace_indices(rows, rows)
+    assert spark.read.parquet(table.folders()[0].uri).count() == 250_000
+    assert table.read_index("I1").toArrow().columns == rows.where("index_name = 'I1'").toArrow().columns
