@@ -1,7 +1,9 @@
 """Tables with a partition for each of many indices."""
 
+from betaloom.plans.stages import rebuild_indices
 from betaloom.sinks.versioned_tables import PerIndexTable
 from betaloom.sinks.warehouse import Warehouse
+from betaloom.sources.tables import InputTables
 from tests.comparison import assert_same_rows, tuples
 
 
@@ -48,6 +50,15 @@ def test_merging_layers_shuffles_no_rows_and_keeps_the_partitions(spark, tmp_pat
     assert tuples(spark.read.parquet(layer.uri).select("index", "f1").distinct()) == [("I0", 2), ("I1", 1), ("I2", 1)]
 
 
+def test_a_rebuild_selects_its_holdings_once_and_writes_its_series_once(spark, odd_dir, tmp_path, written_plans):
+    tables, warehouse = InputTables(spark, odd_dir), Warehouse(spark, str(tmp_path))
+    warehouse.panel.replace(tables.read("beta_history"))
+    rebuild_indices(tables.holdings(), warehouse)
+    assert sum("holdings_history.parquet" in plan for plan in written_plans.values()) == 1
+    (paired,) = (path for path, plan in written_plans.items() if "ShuffledHashJoin" in plan)
+    assert "index_series" in paired
+
+
 def test_partitions_keep_the_order_and_types_of_long_indices(spark, tmp_path):
     rows = spark.range(0, 250_000, numPartitions=1).selectExpr(
         "if(id < 3, NULL, 'I' || id DIV 110000) AS index_name",
