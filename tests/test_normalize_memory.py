@@ -26,3 +26,17 @@ def test_a_whole_snapshot_is_ranked_with_one_sorted_copy_beside_its_result():
     assert peak < 3
     ranks = (to_matrix(rescaled["betas"]).ravel() * 34 + 50.5) / 100 * (SCORES.size + 1)
     np.testing.assert_allclose(ranks[np.argsort(SCORES.ravel())], np.r_[1, 1 : SCORES.size - 1, SCORES.size])
+
+
+def test_the_pieces_of_a_split_snapshot_are_cut_and_ranked_in_a_few_times_their_size():
+    def cut(number: int, scores: np.ndarray) -> pa.Table:
+        block = pa.table({"betas": to_vectors(scores)})
+        return normalize._cut_block((pa.scalar(0), pa.scalar(number)), block, pa.table({}))
+
+    assert with_peak(lambda: cut(0, SCORES))[1] < 3.5
+    pieces = pa.concat_tables(cut(*block) for block in enumerate(np.split(SCORES, 20)))
+    answers, peak = with_peak(lambda: normalize._rank_range(pieces))
+    assert peak < 5
+    ranks = normalize._received(answers) * (SCORES.size + 1)
+    places = np.searchsorted(np.sort(SCORES, axis=None), np.sort(SCORES.reshape(20, -1)).ravel())
+    np.testing.assert_allclose(ranks, np.r_[1, 1 : SCORES.size - 1, SCORES.size][places])
