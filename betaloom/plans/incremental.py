@@ -21,6 +21,7 @@ from betaloom.operators.vectors import (
     explode_factors,
     name_factors,
     pack_betas,
+    repack_betas,
     stored_factors,
     unpack_betas,
     with_factor_columns,
@@ -101,7 +102,12 @@ class History:
         return marked(pack_betas(self.series.read()))
 
     def seed_betas(self) -> None:
-        self.betas.prepare(lambda: merges.as_history(self.tables.read("beta_history")))
+        def by_date() -> DataFrame:
+            # In a shuffle, a 32-bit beta takes eight bytes as a column but four in a vector.
+            vectors = repack_betas(wide := self.tables.read("beta_history"), STANDARD_FACTORS)
+            return merges.as_history(unpack_betas(vectors.hint("rebalance", "snapshot_date")).select(*wide.columns))
+
+        replace(self.betas, clustered=True).prepare(by_date)
 
     def seed_holdings(self) -> None:
         self.holdings.prepare(lambda: merges.as_history(self.tables.holdings()))

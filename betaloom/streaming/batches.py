@@ -35,15 +35,25 @@ def drain(
 
 
 class ArrivalLog:
-    """All rows that have arrived, by a date or file and then by batch. A batch reads only the keys that it touches."""
+    """All rows that have arrived, by a date or file and then by batch. A batch reads only the keys that it touches.
 
-    def __init__(self, location: Location, key: str, schema: StructType | str, sort_by: Sequence[str] = ()):
-        self.location, self.key, self.schema, self.sort_by = location, key, schema, sort_by
+    Rows that come ``clustered``, as the lines of a file do, are written where they are.
+    """
+
+    def __init__(
+        self,
+        location: Location,
+        key: str,
+        schema: StructType | str,
+        sort_by: Sequence[str] = (),
+        clustered: bool = False,
+    ):
+        self.location, self.key, self.schema, self.sort_by, self.clustered = location, key, schema, sort_by, clustered
 
     def append(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Keep the rows of a batch, and return the keys that it has."""
         staging = UniqueFolder(self.location, "_staging")
-        write_partitioned(rows, staging, self.key, self.sort_by)
+        write_partitioned(rows, staging, self.key, self.sort_by, self.clustered)
         names = staging.matches(f"{self.key}=*")
         for name in names:
             (self.location / name).make_folder()

@@ -57,7 +57,6 @@ class LiveWarehouse:
         return beta_cells(pack_betas(self.history.series.read())).select(*SERIES_KEY, "factor", "beta", "pairs")
 
     def _apply(self, lines: DataFrame, batch_id: int) -> None:
-        lines = materialize(lines)
         beta_dates, reopened = run_together(
             self.tables.spark,
             partial(self._merge_snapshots, lines.where("kind = 'snapshot'").drop("kind"), batch_id),

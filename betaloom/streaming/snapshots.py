@@ -5,6 +5,7 @@ checked and written anew with each piece, and withdrawn if a later line makes it
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ class _SnapshotIngest:
     def __init__(self, tables: InputTables, warehouse: Warehouse, name: str, folders: Sequence[str]):
         self.state = warehouse.stream_state(name)
         self.known = FileDrop(tables.snapshot_drop().csv_files(*folders), tables.read("snapshot_lines")).without_lines()
-        self.arrivals = ArrivalLog(self.state / "arrivals", "file_id", LINES_SCHEMA)
+        self.arrivals = ArrivalLog(self.state / "arrivals", "file_id", LINES_SCHEMA, clustered=True)
         self.verdicts = ChangeLog(self.state / "verdicts", ["file_id"])
 
     def receive(self, lines: DataFrame, batch_id: int) -> tuple[list[str], FileDrop]:
@@ -41,7 +42,7 @@ class RawIngest(_SnapshotIngest):
 
     def __init__(self, tables: InputTables, warehouse: Warehouse, name: str = "normalization"):
         super().__init__(tables, warehouse, name, [RAW])
-        self.table = warehouse.table(f"live_{name}", "file_id")
+        self.table = replace(warehouse.table(f"live_{name}", "file_id"), clustered=True)
 
     def __call__(self, lines: DataFrame, batch_id: int) -> FileDrop:
         file_ids, drop = self.receive(lines, batch_id)
@@ -80,7 +81,7 @@ class PanelIngest(_SnapshotIngest):
 
     def __init__(self, tables: InputTables, warehouse: Warehouse, name: str = "panel"):
         super().__init__(tables, warehouse, name, panel.PANEL_FOLDERS)
-        self.table = warehouse.table(f"live_{name}", "file_id", ["symbol"])
+        self.table = replace(warehouse.table(f"live_{name}", "file_id", ["symbol"]), clustered=True)
         self.verdicts.append(panel.check_snapshot_files(self.known), BEFORE_FIRST_BATCH)
 
     def __call__(self, lines: DataFrame, batch_id: int) -> FileDrop:
