@@ -10,7 +10,7 @@ from betaloom.operators.stocks import distributions, volatile_cells
 from betaloom.plans.panel import approx_distinct_symbols, approx_factor_quantiles
 from betaloom.runtime import small_frame
 from betaloom.sources.tables import InputTables
-from tests.comparison import assert_same_rows, expected_rows, stored_betas, tuples
+from tests.comparison import assert_same_rows, expected_rows, physical_plan, stored_betas, tuples
 
 
 def cells(spark, groups: dict[int, list]):
@@ -49,6 +49,25 @@ def test_percentiles_are_interpolated_inside_the_range_and_null_outside(spark):
     assert percentiles == pytest.approx([None, 1 / 6, 1.5 / 6, 1.5 / 6, 3 / 6, 5 / 6, None, None, 1 / 3, None])
 
 
+@pytest.mark.parametrize("group_lookups", [1_000_000, 7])
+def test_lookups_are_shuffled_once_and_placed_exactly_however_crowded_their_band(spark, group_lookups):
+    rng = np.random.default_rng(0)
+    known = np.sort(np.float32(np.r_[rng.normal(size=300), rng.uniform(1, 1.01, 100), np.zeros(50), -0.0]))
+    asked = np.float32(np.r_[rng.normal(size=300) * 2, rng.uniform(1, 1.01, 100), known, -np.zeros(40), 1e-30])
+    lookups = small_frame(spark, [(1, *row) for row in enumerate(asked.tolist())], "factor int, id int, beta float")
+    placed = exclusive_percentiles(lookups, cells(spark, {1: known.tolist()}), "factor", group_lookups)
+    assert physical_plan(placed).count(") Exchange") == 1
+
+    def rank(beta: float) -> float:
+        if not known[0] < beta < known[-1]:
+            return {float(known[0]): 1, float(known[-1]): len(known)}.get(beta, np.nan)
+        low, high = known[(at_most := (known <= beta).sum()) - 1 : at_most + 1].tolist()
+        return at_most - 1 + (beta - low) / (high - low)
+
+    found = np.array([percentile for _, percentile in tuples(placed, "id", "percentile")], dtype=float)
+    np.testing.assert_allclose(found, [rank(beta) / (len(known) + 1) for beta in asked.tolist()], atol=1e-12)
+
+
 def assert_close_in_rank(quantiles, betas: np.ndarray) -> None:
     betas = betas[~np.isnan(betas)]
     assert list(quantiles.pct) == [1, 25, 50, 75, 99] and quantiles.beta.is_monotonic_increasing
