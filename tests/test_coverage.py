@@ -14,3 +14,11 @@ def test_missed_dates_are_counted_once_each_without_sets_per_member(spark):
     matches = member_matches(holdings.selectExpr("'X' AS index_name", "*"), keys(("A", 5), ("A", 5), ("B", 5)))
     assert tuples(matches) == [("X", "A", 5, 4, 3, 2), ("X", "B", 1, 1, 0, 0), ("X", "C", 1, 0, 1, 1)]
     assert "ObjectHashAggregate" not in physical_plan(matches)
+
+
+def test_missed_dates_are_told_apart_across_weekdays_and_years(spark):
+    days = spark.range(-1000, 1000).selectExpr("'A' AS symbol", "date_from_unix_date(int(id)) AS snapshot_date")
+    undated = small_frame(spark, [("A", None), ("B", None)], "symbol string, snapshot_date date")
+    holdings = days.union(days).union(undated).selectExpr("'X' AS index_name", "*")
+    matches = member_matches(holdings, days.where("unix_date(snapshot_date) % 10 = 0"))
+    assert tuples(matches) == [("X", "A", 4001, 400, 3601, 1800), ("X", "B", 1, 0, 1, 0)]

@@ -1,6 +1,10 @@
 """Tables with a partition for each of many indices."""
 
+from dataclasses import replace
+from threading import Barrier
+
 from betaloom.plans.stages import rebuild_indices
+from betaloom.sinks import versioned_tables
 from betaloom.sinks.versioned_tables import PerIndexTable
 from betaloom.sinks.warehouse import Warehouse
 from betaloom.sources.tables import InputTables
@@ -71,3 +75,15 @@ def test_partitions_keep_the_order_and_types_of_long_indices(spark, tmp_path):
     table.replace_indices(rows, rows)
     assert spark.read.parquet(table.folders()[0].uri).count() == 250_000
     assert table.read_index("I1").toArrow().columns == rows.where("index_name = 'I1'").toArrow().columns
+
+
+def test_the_packed_rows_can_be_worked_on_while_their_partitions_are_cut(spark, tmp_path, monkeypatch):
+    both_started, seen = Barrier(2, timeout=60), []
+
+    def report(packed) -> None:
+        both_started.wait()
+        seen.extend(tuples(packed))
+
+    monkeypatch.setattr(versioned_tables, "cut_parquet_files", lambda *arguments: both_started.wait())
+    replace(Warehouse(spark, str(tmp_path)).series, meanwhile=report).replace_indices(rows := series_of(spark, 3, 1))
+    assert seen == tuples(rows)

@@ -174,3 +174,17 @@ def test_a_panel_that_lost_rows_fails_its_verification(spark, odd_dir, monkeypat
     monkeypatch.setattr(panel, "panel_rows", lambda *arguments: panel_rows(*arguments).where("symbol != 'AA'"))
     with pytest.raises(VerificationError):
         build_beta_panel(spark, odd_dir)
+
+
+def test_a_run_repeats_no_pass_over_its_rows(workflow, written_plans):
+    workflow(index_names=["BROAD"], skip_validation=True, skip_transformation=True).run()
+
+    def plan_of(table: str) -> str:
+        (plan,) = (plan for path, plan in written_plans.items() if f"/{table}/" in path)
+        return plan
+
+    # A sort runs the plan below it twice, so that must not parse the text.
+    assert "line_text" not in plan_of("tables/beta_panel")
+    assert "is_percent" in plan_of("tables/holdings")
+    assert "/tables/holdings/" in plan_of("reports/holdings_summary")
+    assert "f1:double" in plan_of("reports/series_quality") and "f2:double" not in plan_of("reports/series_quality")
